@@ -1,0 +1,28 @@
+"""Creating a Spark session and reading the few settings that the jobs depend on."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Whatever is not given here is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("snapsift").config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process, so that every task sees the same disk."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for shuffles that adaptive execution cannot size."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,0 +1,74 @@
+"""Where backups, dumps and deltas live. The paths are the catalog; there is no metastore."""
+
+from dataclasses import dataclass
+
+from snapsift.keys import Snapshot
+
+# Folder and sidecar names that the backup writers and the receivers of deltas agree on.
+BACKUP_FOLDER = "{date}/{schema}/{table}"
+DUMP_FOLDER = "{date}H/{schema}/{table}"
+DELTA_FOLDER = "{date}T/{schema}/{table}"
+DUPLICATE_FOLDER = "{schema}/{table}/{date}"
+HEADER_FILE = "_HEADER_000"
+MARKER_FILE = "_SUCCESS"
+
+# Folders of the further outputs: removed lines, weekly deltas, fingerprint sets and quarantined rows.
+REMOVED_FOLDER = "{date}R/{schema}/{table}"
+WEEK_FOLDER = "{date}W/{schema}/{table}"
+FINGERPRINT_FOLDER = "{date}F/{schema}/{table}"
+QUARANTINE_FOLDER = "{date}Q/{schema}/{table}"
+
+
+def is_storable(snapshot: Snapshot) -> bool:
+    """Whether the schema and table names are single path segments, which keeps them inside their root."""
+    return all(name not in ("", ".", "..") and "/" not in name for name in snapshot.table)
+
+
+@dataclass(frozen=True)
+class Area:
+    """A tree with one folder per snapshot."""
+
+    root: str
+    template: str
+
+    def path(self, relative: str) -> str:
+        return f"{self.root.rstrip('/')}/{relative}"
+
+    def relative_folder(self, snapshot: Snapshot) -> str:
+        if not is_storable(snapshot):
+            raise ValueError(f"not a usable schema and table name: {snapshot.table}")
+        return self.template.format(
+            date=snapshot.snap_id, schema=snapshot.schema_name, table=snapshot.table_name
+        )
+
+    def folder(self, snapshot: Snapshot) -> str:
+        return self.path(self.relative_folder(snapshot))
+
+    def file(self, snapshot: Snapshot, name: str) -> str:
+        return f"{self.folder(snapshot)}/{name}"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The roots of a deployment. ``dup_root`` is an optional second destination for every delta."""
+
+    input_root: str
+    output_root: str
+    dup_root: str | None = None
+
+    @property
+    def backups(self) -> Area:
+        return Area(self.input_root, BACKUP_FOLDER)
+
+    @property
+    def dumps(self) -> Area:
+        return Area(self.input_root, DUMP_FOLDER)
+
+    @property
+    def deltas(self) -> Area:
+        return Area(self.output_root, DELTA_FOLDER)
+
+    @property
+    def sinks(self) -> list[Area]:
+        """Every area that receives the deltas."""
+        return [self.deltas, Area(self.dup_root, DUPLICATE_FOLDER)] if self.dup_root else [self.deltas]

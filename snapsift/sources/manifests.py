@@ -1,0 +1,44 @@
+"""Manifests: lists with one entry per folder or table, the only rows that jobs hold in Python."""
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+from snapsift.errors import ManifestTooLargeError
+from snapsift.keys import SNAPSHOT, Run, Snapshot
+
+MAX_ENTRIES = 1_000_000
+
+
+def manifest_frame(spark: SparkSession, entries: Iterable[Sequence], schema: str) -> DataFrame:
+    """A manifest as a DataFrame. Built through Arrow, so that Spark knows its size when it plans a join."""
+    struct = StructType.fromDDL(schema)
+    entries = list(entries)
+    columns = {name: [entry[n] for entry in entries] for n, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
+
+
+def collect_manifest(entries: DataFrame) -> list[Row]:
+    """Fetch a manifest whole, or fail if it is too long to hold; it is never cut short."""
+    rows = entries.take(MAX_ENTRIES + 1)
+    if len(rows) > MAX_ENTRIES:
+        raise ManifestTooLargeError(f"over {MAX_ENTRIES} entries; split the launch by date or table")
+    return rows
+
+
+def collect_snapshots(rows: DataFrame) -> list[Snapshot]:
+    """The snapshots that occur in ``rows``, oldest first."""
+    return sorted(Snapshot(*row) for row in collect_manifest(rows.select(*SNAPSHOT).distinct()))
+
+
+def collect_runs(rows: DataFrame) -> list[Run]:
+    """The comparisons that occur in ``rows``, oldest first."""
+    return sorted(Run(*row) for row in collect_manifest(rows.select(*Run._fields).distinct()))
+
+
+def collect_dates(rows: DataFrame) -> list[date]:
+    """The values of ``snap_date`` in ``rows``, oldest first."""
+    return sorted(row.snap_date for row in collect_manifest(rows.select("snap_date").distinct()))

@@ -1,0 +1,62 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapsift.errors import SnapsiftError
+from snapsift.session import is_local
+from snapsift.sources.storage import OwnFolder, literal_path
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_made: list[OwnFolder] = []
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise SnapsiftError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="snapsift-")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    folder = OwnFolder(spark, shared_root(spark), f"snapsift-{purpose}")
+    _made.append(folder)
+    return folder.path
+
+
+def discard_scratch() -> None:
+    """Delete the scratch folders of this process. Call it once no result that reads from them is needed."""
+    while _made:
+        _made.pop().discard()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage by writing a table, which also shows the planner its real size."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,115 @@
+"""Folder and small-file operations on any Hadoop file system (``s3a://``, ``hdfs://``, local paths).
+
+Table data never passes through here. This is for what Spark's readers and writers cannot see:
+headers, markers and the folders themselves.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from datetime import UTC, datetime
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_CALLS = 16
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
+
+def concurrently(
+    action: Callable[[Item], Result], items: Iterable[Item], workers: int = CONCURRENT_CALLS
+) -> list[Result]:
+    """Apply ``action`` to all items in threads, since calls to storage and to Spark mostly wait."""
+    items = list(items)
+    if len(items) <= 1:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(workers) as pool:
+        return list(pool.map(action, items))
+
+
+def unique_name() -> str:
+    """A folder name that no other run uses and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path for a glob pattern."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+class Storage:
+    """The file system that holds ``root``, configured like the Spark session."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        if not self._fs.mkdirs(self._path(path)):
+            raise OSError(f"cannot create the folder {path}")
+
+    def names(self, folder: str) -> list[str]:
+        """The names of everything directly in a folder; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def folders(self, root: str, pattern: str) -> list[str]:
+        """The folders that match a glob ``pattern`` below ``root``."""
+        matches = self._fs.globStatus(self._path(f"{literal_path(root)}/{pattern}")) or []
+        return [status.getPath().toString() for status in matches if status.isDirectory()]
+
+    def read(self, path: str) -> bytes | None:
+        """The content of a small file, or None if it is missing."""
+        if not self.exists(path):
+            return None
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, path: str, content: bytes) -> None:
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(content)
+
+    def create_whole(self, path: str, content: bytes) -> None:
+        """Create a new file so that readers see all of it or nothing."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.{unique_name()}"
+        self.write(draft, content)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that must be free."""
+        destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"cannot move {source} to {target}")
+
+
+class OwnFolder(Storage):
+    """A folder with a fresh name that this run makes for itself: the only thing the library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{unique_name()}"
+
+    def discard(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
