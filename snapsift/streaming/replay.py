@@ -1,0 +1,30 @@
+"""Feeding a stored table to a streaming job, to bootstrap the job or to try it on past data."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from snapsift.sources.scratch import scratch_folder
+from snapsift.sources.storage import Storage
+
+
+def replay(
+    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], *unit: Column | str, waves: int = 2
+) -> None:
+    """Deliver all rows as files in several waves, and run the job after each until it has caught up.
+
+    Rows that agree in the ``unit`` columns, such as those of one file, arrive together. Units are dealt out
+    by hash, so they come late and out of order, and each wave resumes the job from its checkpoint.
+    """
+    spark = rows.sparkSession
+    root = scratch_folder(spark, "replay")
+    pending, inbox = f"{root}/pending", f"{root}/inbox"
+    rows.withColumn("wave", F.pmod(F.xxhash64(*unit), F.lit(waves))).write.partitionBy("wave").parquet(pending)
+    storage = Storage(spark, root)
+    storage.make_folder(inbox)
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
+    for wave in sorted(name for name in storage.names(pending) if name.startswith("wave=")):
+        storage.move(f"{pending}/{wave}", f"{inbox}/{wave.replace('=', '-')}")
+        start(stream).awaitTermination()
