@@ -1,0 +1,16 @@
+WITH snapshots AS (
+    SELECT snap_date, schema_name, table_name FROM snapshot_lines
+    UNION SELECT snap_date, schema_name, table_name FROM snapshot_headers
+),
+contents AS (
+    SELECT snap_date, schema_name, table_name, count(line) AS n_rows,
+           coalesce(string_agg(line || chr(10), '' ORDER BY line), '') AS content,
+           sha256(concat_ws(':', count(line), sum(('0x' || sha256(line)[1:15])::BIGINT),
+                            sum(('0x' || sha256(line)[16:30])::BIGINT))) AS checksum
+    FROM snapshots LEFT JOIN snapshot_lines USING (snap_date, schema_name, table_name)
+    GROUP BY snap_date, schema_name, table_name
+)
+SELECT snap_date, schema_name, table_name, c.n_rows, c.checksum,
+       c.n_rows = p.n_rows AS same_count, c.content = p.content AS unchanged
+FROM contents c LEFT JOIN (SELECT * REPLACE (snap_date + 1 AS snap_date) FROM contents) p
+    USING (snap_date, schema_name, table_name)
