@@ -10,23 +10,31 @@ from snapsift.session import shuffle_width
 COPIES_PER_PIECE = 20_000
 
 
-def expand_copies(counted: DataFrame, copies: str = "copies") -> DataFrame:
+def cut_into_pieces(counted: DataFrame) -> DataFrame:
+    """Split each row into rows of at most ``COPIES_PER_PIECE`` ``copies``, told apart by ``_piece``."""
+    remaining = F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_PIECE))
+    return (
+        counted.where(F.col("copies") > 0)
+        .withColumn("_piece", F.explode(remaining))
+        .withColumn("copies", F.least("_piece", F.lit(COPIES_PER_PIECE)).cast("int"))
+    )
+
+
+def unfold_pieces(pieces: DataFrame) -> DataFrame:
+    """Repeat each piece as often as its ``copies`` say, in the task where it is."""
+    repeated = pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "copies")))
+    return repeated.drop("copies", "_piece", "_copy")
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
     """Turn each row into as many rows as its ``copies`` column says, and drop that column.
 
     Comparisons carry a repeated line as one counted row. To undo that without one task producing all
     copies, the count is cut into pieces that are dealt out first. The number of partitions is fixed because
     adaptive execution would judge the pieces by their small size and merge them again.
     """
-    columns = [name for name in counted.columns if name != copies]
-    remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_PER_PIECE))
-    piece = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(COPIES_PER_PIECE)).cast("int"))
-    return (
-        counted.where(F.col(copies) > 0)
-        .select(*columns, F.explode(remaining).alias("_remaining"))
-        .repartition(shuffle_width(counted.sparkSession), *columns, "_remaining")
-        .select(*columns, F.explode(piece).alias("_copy"))
-        .drop("_copy")
-    )
+    pieces = cut_into_pieces(counted)
+    return unfold_pieces(pieces.repartition(shuffle_width(counted.sparkSession), *pieces.columns))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

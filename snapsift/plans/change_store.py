@@ -12,9 +12,10 @@ from snapsift.operators.history import successive_line_changes
 from snapsift.operators.skew import expand_copies, lookup
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.sources import folders
+from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import Parquet
 from snapsift.sources.layout import Area
-from snapsift.sources.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.sources.manifests import collect_manifest, collect_snapshots, count_by_snapshot, manifest_frame
 from snapsift.sources.scratch import cached
 from snapsift.sources.stored_table import StoredTable
 
@@ -74,9 +75,10 @@ class ChangeStore:
     def _write_sets(self, changes: DataFrame, snapshots: list[Snapshot]) -> DataFrame:
         """Write the change sets and return their rows for the index."""
         with cached(changes.select(*SNAPSHOT, "line", "change")) as rows:
-            sizes = _sizes(rows)
-            folders.write_folders(folders.in_file_sized_tasks(rows), self.sets, snapshots, CHANGE_SET_FORMAT)
-        entries = [(*snapshot, sizes.get(snapshot, 0)) for snapshot in snapshots]
+            volumes = measure(rows.withColumn("copies", F.lit(1)), Snapshot, snapshots)
+            spread = spread_over_tasks(rows, {snapshot: size.n_bytes for snapshot, size in volumes.items()})
+            folders.write_folders(spread, self.sets, snapshots, CHANGE_SET_FORMAT)
+        entries = [(*snapshot, volume.n_rows) for snapshot, volume in volumes.items()]
         return manifest_frame(self.spark, entries, self.index.schema).coalesce(1)
 
     def _checked_sets(self, as_of: date) -> tuple[DataFrame, list[Snapshot]]:
@@ -87,16 +89,12 @@ class ChangeStore:
         expected = {Snapshot(*row[:3]): row.n_changes for row in listed}
         present = folders.existing_folders(self.spark, self.sets, expected)
         changes = folders.read_folders(self.spark, self.sets, present, CHANGE_SET_FORMAT)
-        found = dict.fromkeys(present, 0) | _sizes(changes)
+        found = dict.fromkeys(present, 0) | count_by_snapshot(changes)
         if broken := sorted(snapshot for snapshot, size in expected.items() if found.get(snapshot) != size):
             first = self.sets.folder(broken[0])
             raise IncompleteStoreError(f"{len(broken)} change sets are missing or cut short, first {first}")
         return changes, list(expected)
 
 
-def _sizes(changes: DataFrame) -> dict[Snapshot, int]:
-    return {Snapshot(*row[:3]): row["count"] for row in collect_manifest(changes.groupBy(*SNAPSHOT).count())}
-
-
 def _latest_per_table(snapshots: list[Snapshot]) -> dict[tuple[str, str], Snapshot]:
     return {snapshot.table: snapshot for snapshot in sorted(snapshots)}

@@ -9,13 +9,16 @@ from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot
 from snapsift.operators import legacy
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.sources import folders
+from snapsift.sources.backups import write_backups
 from snapsift.sources.deltas import write_deltas
+from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import GZIP_TEXT, Parquet
 from snapsift.sources.layout import FINGERPRINT_FOLDER, QUARANTINE_FOLDER, Area, Layout
-from snapsift.sources.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.sources.manifests import count_by_snapshot, manifest_frame
 from snapsift.sources.scratch import cached
 
 FINGERPRINT_SET_FORMAT = Parquet("digest binary, copies bigint")
+_SET_ROW_BYTES = 40
 
 
 def read_legacy_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> DataFrame:
@@ -34,11 +37,12 @@ def publish_by_old_hashes(spark: SparkSession, layout: Layout) -> dict[Snapshot,
     calendar = snapshot_calendar(manifest_frame(spark, stored, SNAPSHOT_SCHEMA))
     counts = {snapshot: 0 for snapshot in stored if Run.nightly(snapshot).prev in stored}
     with cached(legacy.new_hashes(dumps, calendar)) as hashes:
-        counted = collect_manifest(hashes.groupBy(*SNAPSHOT).count())
-        counts |= {Snapshot(*row[:3]): row["count"] for row in counted}
+        counts |= count_by_snapshot(hashes)
         with cached(legacy.lines_with_hashes(dumps, hashes)) as deltas:
+            measured = measure(deltas, Snapshot, counts)
+            volumes = {target: measured[target]._replace(n_entries=count) for target, count in counts.items()}
             for sink in layout.sinks:
-                write_deltas(deltas, sink, counts)
+                write_deltas(deltas, sink, volumes)
     return counts
 
 
@@ -48,16 +52,14 @@ def migrate_dumps(dumps: DataFrame, root: str) -> list[Snapshot]:
     Invalid rows go unchanged to ``{root}/{date}Q/{schema}/{table}/``, which is written first, so that a
     complete set implies a complete quarantine. Returns the dumps converted.
     """
-    snapshots = collect_snapshots(dumps)
-    outputs = (
-        (legacy.invalid_rows(dumps).withColumnRenamed("framed", "line"), QUARANTINE_FOLDER, GZIP_TEXT),
-        (legacy.fingerprint_sets(dumps), FINGERPRINT_FOLDER, FINGERPRINT_SET_FORMAT),
-    )
-    for rows, template, file_format in outputs:
-        area = Area(root, template)
-        folders.write_folders(folders.in_file_sized_tasks(rows), area, snapshots, file_format)
-        folders.seal_folders(dumps.sparkSession, area, dict.fromkeys(snapshots, b""))
-    return snapshots
+    invalid = legacy.invalid_rows(dumps).withColumnRenamed("framed", "line")
+    write_backups(invalid, {}, Area(root, QUARANTINE_FOLDER))
+    area = Area(root, FINGERPRINT_FOLDER)
+    sizes = {snapshot: n_rows * _SET_ROW_BYTES for snapshot, n_rows in count_by_snapshot(dumps).items()}
+    sets = spread_over_tasks(legacy.fingerprint_sets(dumps), sizes)
+    folders.write_folders(sets, area, sizes, FINGERPRINT_SET_FORMAT)
+    folders.seal_folders(dumps.sparkSession, area, dict.fromkeys(sizes, b""))
+    return sorted(sizes)
 
 
 def read_fingerprint_sets(spark: SparkSession, root: str, snapshots: Collection[Snapshot]) -> DataFrame:

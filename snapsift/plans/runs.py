@@ -14,14 +14,14 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from snapsift.keys import RUN_SCHEMA, Run, Snapshot
-from snapsift.operators.delta import delta_sizes
 from snapsift.operators.skew import lookup
 from snapsift.sources.backups import Backups, Inventory
-from snapsift.sources.deltas import DeltaSize, write_deltas
+from snapsift.sources.deltas import write_deltas
 from snapsift.sources.dumps import diff_dumps, refresh_dumps
+from snapsift.sources.file_sizing import measure
 from snapsift.sources.folders import unsealed
 from snapsift.sources.layout import Area, Layout
-from snapsift.sources.manifests import collect_manifest, manifest_frame
+from snapsift.sources.manifests import manifest_frame
 from snapsift.sources.scratch import cached
 from snapsift.sources.storage import Storage, concurrently
 
@@ -68,6 +68,10 @@ def _group_by_size(runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory])
     return list(groups.values())
 
 
+def _of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
+    return lookup(rows, manifest_frame(rows.sparkSession, runs, RUN_SCHEMA), Run._fields, "left_semi")
+
+
 def _input_record(run: Run, inventory: Mapping[Snapshot, Inventory]) -> bytes:
     return "".join(f"{side.snap_id} {inventory[side].signature}\n" for side in (run.prev, run.curr)).encode()
 
@@ -144,16 +148,14 @@ class DeltaJob:
         refresh_dumps(self.backups, self.layout.dumps, inventory)
         last_runs = {run.curr: run for run in runs}
         headers = self.backups.headers(last_runs.keys())
-        sizes = dict.fromkeys(runs, DeltaSize())
         with cached(diff_dumps(spark, self.layout.dumps, runs)) as counted:
-            for row in collect_manifest(delta_sizes(counted, *Run._fields)):
-                sizes[Run(*row[:4])] = DeltaSize(row.n_new_rows, row.n_new_keys)
+            volumes = measure(counted, Run, runs)
+            remaining = counted if len(last_runs) == len(volumes) else _of_runs(counted, last_runs.values())
             for sink in self.layout.sinks:
                 targets = unsealed(spark, sink, last_runs) if self.resume else last_runs
-                chosen = [last_runs[target] for target in targets]
-                _write_runs(counted, sink, {run: sizes[run] for run in chosen}, headers)
+                write_deltas(remaining, sink, {target: volumes[last_runs[target]] for target in targets}, headers)
         self._record_inputs(last_runs.values(), inventory)
-        return {run: Outcome(Status.PUBLISHED, *size) for run, size in sizes.items()}
+        return {run: Outcome(Status.PUBLISHED, size.n_rows, size.n_entries) for run, size in volumes.items()}
 
     def _record_path(self, run: Run) -> str:
         """Records lie outside the delta folders, which hold only what receivers expect."""
@@ -165,14 +167,6 @@ class DeltaJob:
         concurrently(lambda run: storage.write(self._record_path(run), _input_record(run, inventory)), runs)
 
 
-def _write_runs(
-    counted: DataFrame, sink: Area, sizes: Mapping[Run, DeltaSize], headers: Mapping[Snapshot, bytes]
-) -> None:
-    chosen = manifest_frame(counted.sparkSession, sizes.keys(), RUN_SCHEMA)
-    marker_counts = {run.curr: size.n_new_keys for run, size in sizes.items()}
-    write_deltas(lookup(counted, chosen, Run._fields, "left_semi"), sink, marker_counts, headers)
-
-
 def raise_failures(outcomes: Mapping[Run, Outcome]) -> None:
     """For callers that cannot go on past a failed run: raise the first run's error."""
     for outcome in outcomes.values():

@@ -11,9 +11,10 @@ from snapsift.functions.lines import is_sidecar, stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.operators.skew import lookup
 from snapsift.sources import folders
+from snapsift.sources.file_sizing import arrange_lines, has_leading_mark, measure, protect_leading_marks
 from snapsift.sources.formats import GZIP_TEXT, PLAIN_TEXT, TextLines
 from snapsift.sources.layout import HEADER_FILE, Area
-from snapsift.sources.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.sources.manifests import collect_manifest, manifest_frame
 from snapsift.sources.storage import Storage, literal_path
 
 GZIP_SUFFIX = ".gz"
@@ -136,11 +137,11 @@ def write_backups(
     lines: DataFrame, headers: Mapping[Snapshot, bytes], area: Area, text: TextLines = GZIP_TEXT
 ) -> list[Snapshot]:
     """Store a table of lines as backup folders, and return the snapshots written."""
-    snapshots = sorted({*collect_snapshots(lines), *headers})
-    rows = folders.in_file_sized_tasks(lines.select(*SNAPSHOT, "line"))
-    folders.write_folders(rows, area, snapshots, text)
-    folders.seal_folders(lines.sparkSession, area, dict.fromkeys(snapshots, b""), headers)
-    return snapshots
+    counted = lines.withColumn("copies", F.lit(1))
+    volumes = measure(counted, Snapshot, headers)
+    folders.write_folders(arrange_lines(counted, volumes), area, volumes, text)
+    folders.seal_folders(lines.sparkSession, area, dict.fromkeys(volumes, b""), headers)
+    return sorted(volumes)
 
 
 def write_file_rows(file_rows: DataFrame, area: Area, snapshot: Snapshot) -> None:
@@ -150,8 +151,11 @@ def write_file_rows(file_rows: DataFrame, area: Area, snapshot: Snapshot) -> Non
     """
     spark = file_rows.sparkSession
     is_gzip = F.col("file_name").endswith(GZIP_SUFFIX)
-    folders.write_folders(data_lines(file_rows.where(~is_gzip)), area, [snapshot], PLAIN_TEXT)
-    GZIP_TEXT.write(data_lines(file_rows.where(is_gzip)), area.folder(snapshot))
+    plain, packed = data_lines(file_rows.where(~is_gzip)), data_lines(file_rows.where(is_gzip))
+    if not file_rows.where(has_leading_mark()).isEmpty():
+        plain, packed = protect_leading_marks(plain), protect_leading_marks(packed)
+    folders.write_folders(plain, area, [snapshot], PLAIN_TEXT)
+    GZIP_TEXT.write(packed, area.folder(snapshot))
     header = collect_manifest(file_rows.where(F.col("file_name") == HEADER_FILE).select("line"))
     if header:
         content = "".join(f"{row.line}\n" for row in header).encode()

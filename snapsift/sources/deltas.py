@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
-from snapsift.operators.delta import delta_sizes
-from snapsift.operators.skew import expand_copies
 from snapsift.sources import folders
+from snapsift.sources.file_sizing import Volume, arrange_lines, measure
 from snapsift.sources.formats import GZIP_TEXT
 from snapsift.sources.layout import HEADER_FILE, MARKER_FILE, Area
-from snapsift.sources.manifests import collect_manifest, manifest_frame
+from snapsift.sources.manifests import manifest_frame
 from snapsift.sources.scratch import cached
 
 
 class DeltaSize(NamedTuple):
     """A delta's lines, counted with and without their copies."""
 
-    n_new_rows: int = 0
-    n_new_keys: int = 0
+    n_new_rows: int
+    n_new_keys: int
+
+
+def count_marker(count: int) -> bytes:
+    return f"{count}\n".encode()
 
 
 def write_deltas(
     counted: DataFrame,
     area: Area,
-    marker_counts: Mapping[Snapshot, int],
+    volumes: Mapping[Snapshot, Volume],
     headers: Mapping[Snapshot, bytes] | None = None,
 ) -> None:
-    """Replace the folder of each snapshot in ``marker_counts`` by its ``copies`` of each ``line``."""
-    lines = folders.in_file_sized_tasks(expand_copies(counted.select(*SNAPSHOT, "line", "copies")))
-    folders.write_folders(lines, area, marker_counts.keys(), GZIP_TEXT)
-    markers = {snapshot: f"{count}\n".encode() for snapshot, count in marker_counts.items()}
+    """Replace the folder of each snapshot in ``volumes`` by its ``copies`` of each ``line``, and seal it."""
+    folders.write_folders(arrange_lines(counted, volumes), area, volumes, GZIP_TEXT)
+    markers = {snapshot: count_marker(volume.n_entries) for snapshot, volume in volumes.items()}
     folders.seal_folders(counted.sparkSession, area, markers, headers)
 
 
@@ -43,12 +45,10 @@ def publish_deltas(
     headers: Mapping[Snapshot, bytes] | None = None,
 ) -> dict[Snapshot, DeltaSize]:
     """Count and write the deltas of ``snapshots``. One without new lines is published empty, with a 0."""
-    sizes = dict.fromkeys(snapshots, DeltaSize())
     with cached(counted):
-        for row in collect_manifest(delta_sizes(counted, *SNAPSHOT)):
-            sizes[Snapshot(*row[:3])] = DeltaSize(row.n_new_rows, row.n_new_keys)
-        write_deltas(counted, area, {snapshot: size.n_new_keys for snapshot, size in sizes.items()}, headers)
-    return sizes
+        volumes = measure(counted, Snapshot, snapshots)
+        write_deltas(counted, area, volumes, headers)
+    return {snapshot: DeltaSize(volume.n_rows, volume.n_entries) for snapshot, volume in volumes.items()}
 
 
 def read_deltas(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> DataFrame:

@@ -22,7 +22,7 @@ def _blocks(path: str, content: bytes) -> Iterator[str]:
     """Runs of whole lines, joined by line feeds whatever ended them in the file."""
     raw = io.BytesIO(content)
     text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, encoding="utf-8")
-    start = text.read(1).removeprefix("\ufeff")
+    start = text.read(1).removeprefix("\N{BYTE ORDER MARK}")
     while block := start + text.read(BLOCK_CHARACTERS) + text.readline():
         yield block.removesuffix("\n")
         start = ""

@@ -106,11 +106,6 @@ def _partition_of(folder: str) -> Snapshot:
     return Snapshot(date.fromisoformat(day), schema_name, table_name)
 
 
-def in_file_sized_tasks(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that a small folder gets one file and a large one is split over many tasks."""
-    return rows.hint("rebalance", *SNAPSHOT)
-
-
 def read_sidecars(
     spark: SparkSession, area: Area, snapshots: Iterable[Snapshot], name: str
 ) -> dict[Snapshot, bytes]:

@@ -2,15 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from snapsift.session import shuffle_width
 from snapsift.sources.storage import literal_path
 
-BYTE_ORDER_MARK = "\ufeff"
-
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that adds files and leaves the marker to the caller, who writes it after the header."""
@@ -23,20 +20,16 @@ def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class TextLines:
-    """Text files with one ``line`` per row. Readers recognise compression by the file name."""
+    """Text files with one ``line`` per row, one file per task and folder. Readers go by the file's suffix."""
 
     compression: str
+    schema: ClassVar[str] = "line string"
 
     def read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         return spark.read.schema(self.schema).text([literal_path(folder) for folder in folders])
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        writer = _writer(_protect_leading_marks(rows, partition_by), partition_by)
-        writer.option("maxRecordsPerFile", 0).text(path, compression=self.compression)
-
-    @property
-    def schema(self) -> str:
-        return "line string"
+        _writer(rows, partition_by).option("maxRecordsPerFile", 0).text(path, compression=self.compression)
 
 
 @dataclass(frozen=True)
@@ -56,27 +49,3 @@ FileFormat = TextLines | Parquet
 
 PLAIN_TEXT = TextLines("none")
 GZIP_TEXT = TextLines("gzip")
-
-
-def _protect_leading_marks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Keep lines that begin with a byte order mark intact, although readers drop one from every file.
-
-    Such lines go to tasks, and so to files, of their own, and each file's first line gets a spare mark.
-    """
-    columns = [*partition_by, "line"]
-    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
-    tasks = shuffle_width(rows.sparkSession)
-    file_order = Window.partitionBy("_task", *partition_by).orderBy("line")
-    spare_mark = F.when(F.col("_position") == 1, BYTE_ORDER_MARK).otherwise("")
-    marked = (
-        rows.where(is_marked)
-        .withColumn("_task", F.spark_partition_id() % tasks)
-        .repartitionById(tasks, "_task")
-        .withColumn("_position", F.row_number().over(file_order))
-        .select(*partition_by, F.concat(spare_mark, "line").alias("line"), "_position")
-    )
-    ordinary = rows.where(~is_marked).select(*columns, F.lit(0).alias("_position"))
-    together = ordinary.unionByName(marked)
-    if partition_by:
-        together = together.sortWithinPartitions(*partition_by, "_position")
-    return together.select(*columns)

@@ -34,6 +34,11 @@ def collect_snapshots(rows: DataFrame) -> list[Snapshot]:
     return sorted(Snapshot(*row) for row in collect_manifest(rows.select(*SNAPSHOT).distinct()))
 
 
+def count_by_snapshot(rows: DataFrame) -> dict[Snapshot, int]:
+    """The number of rows of each snapshot that has any."""
+    return {Snapshot(*row[:3]): row["count"] for row in collect_manifest(rows.groupBy(*SNAPSHOT).count())}
+
+
 def collect_runs(rows: DataFrame) -> list[Run]:
     """The comparisons that occur in ``rows``, oldest first."""
     return sorted(Run(*row) for row in collect_manifest(rows.select(*Run._fields).distinct()))

@@ -48,6 +48,9 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._fs.getUri().getScheme() == "file":
+            # The checksumming wrapper of local disks would put a second, hidden file beside every sidecar.
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

@@ -9,6 +9,7 @@ from snapsift.operators.compare import count_copies
 from snapsift.operators.skew import expand_copies
 from snapsift.session import shuffle_width
 from snapsift.sources.backups import data_lines
+from snapsift.sources.deltas import count_marker
 from snapsift.sources.layout import MARKER_FILE
 from snapsift.sources.storage import Storage
 from snapsift.sources.stored_table import StoredTable
@@ -48,7 +49,7 @@ class TableDeltaStream:
         n_new_keys = self.read().select("line").distinct().count()
         storage, marker = Storage(self.spark, self.path), f"{self.path}/{MARKER_FILE}"
         if not storage.exists(marker):
-            storage.create_whole(marker, f"{n_new_keys}\n".encode())
+            storage.create_whole(marker, count_marker(n_new_keys))
         return n_new_keys
 
     def read(self) -> DataFrame:
