@@ -47,7 +47,7 @@ def similar_pairs(lines: DataFrame, threshold: float = 0.5) -> DataFrame:
     n_both = F.size(F.array_intersect("hashes", "base_hashes"))
     n_either = n_below_both_cuts("hashes") + n_below_both_cuts("base_hashes") - n_both
     return (
-        _candidates(signed, threshold - PROBE_SLACK)
+        candidate_pairs(signed, threshold - PROBE_SLACK)
         .join(signed, list(SNAPSHOT))
         .join(bases, list(_BASE))
         .select(*SNAPSHOT, *_BASE, F.try_divide(n_both, n_either).alias("similarity"))
@@ -55,7 +55,7 @@ def similar_pairs(lines: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def _candidates(signed: DataFrame, min_shared: float) -> DataFrame:
+def candidate_pairs(signed: DataFrame, min_shared: float) -> DataFrame:
     """The pairs that may share ``min_shared`` of their probe hashes, found by prefix filtering.
 
     With all hashes ordered from rare to common, two sets that share such a part must share one that is not

@@ -4,47 +4,45 @@ import gzip
 import io
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 BLOCKS_SCHEMA = "file_path string, block string, damage string"
 
-BLOCK_CHARACTERS = 1 << 18
-HELD_CHARACTERS = 1 << 25
-
 # Tasks receive this module with the plan, so it needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _blocks(path: str, content: bytes) -> Iterator[str]:
+def _blocks(path: str, content: bytes, characters: int) -> Iterator[str]:
     """Runs of whole lines, joined by line feeds whatever ended them in the file."""
     raw = io.BytesIO(content)
     text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, encoding="utf-8")
     start = text.read(1).removeprefix("\N{BYTE ORDER MARK}")
-    while block := start + text.read(BLOCK_CHARACTERS) + text.readline():
+    while block := start + text.read(characters) + text.readline():
         yield block.removesuffix("\n")
         start = ""
 
 
-def _checked_blocks(path: str, content: bytes) -> Iterator[tuple[str | None, str | None]]:
+def _checked(read: Callable[[], Iterator[str]], held_characters: int) -> Iterator[tuple[str | None, ...]]:
     """``(block, None)`` for each block of a sound file, or only ``(None, damage)``.
 
     A file is read to its end before any of it is passed on. One too large to hold unpacked is read twice.
     """
     held, size = [], 0
     try:
-        for block in _blocks(path, content):
+        for block in read():
             size += len(block)
-            if size <= HELD_CHARACTERS:
+            if size <= held_characters:
                 held.append(block)
     except UnicodeDecodeError:
         yield None, "not_utf8"
     except (gzip.BadGzipFile, EOFError, zlib.error):
         yield None, "broken_gzip"
     else:
-        for block in held if size <= HELD_CHARACTERS else _blocks(path, content):
+        for block in held if size <= held_characters else read():
             yield block, None
 
 
@@ -53,15 +51,18 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["file_path", "block", "damage"])
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    batches: Iterable[pa.RecordBatch], block_characters: int = 1 << 18, held_characters: int = 1 << 25
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``(file_path, file_bytes)`` into batches of bounded size in ``BLOCKS_SCHEMA``."""
     for files in batches:
         rows, size = [], 0
         for path, content in zip(files["file_path"].to_pylist(), files["file_bytes"], strict=True):
-            for block, damage in _checked_blocks(path, content.as_py()):
+            read = partial(_blocks, path, content.as_py(), block_characters)
+            for block, damage in _checked(read, held_characters):
                 rows.append((path, block, damage))
                 size += len(block or "")
-                if size > HELD_CHARACTERS:
+                if size > held_characters:
                     yield _batch(rows)
                     rows, size = [], 0
         if rows:

@@ -21,15 +21,15 @@ from snapsift.sources.manifests import manifest_frame
 from snapsift.sources.storage import OwnFolder, Storage, concurrently, unique_name
 
 REPLACED = "_replaced"
+_ANY_NAME = "(?s).+"
 
 
 def list_folders(spark: SparkSession, area: Area) -> list[Snapshot]:
     """The snapshots that have a folder in the area, oldest first."""
-    names = area.template.split("/")
-    pattern = area.template.format(date="[0-9]" * 8, schema="*", table="*")
+    patterns = area.template.format(date="[0-9]{8}", schema=_ANY_NAME, table=_ANY_NAME).split("/")
     found = []
-    for folder in Storage(spark, area.root).folders(area.root, pattern):
-        segments = dict(zip(names, folder.split("/")[-len(names) :], strict=True))
+    for names in Storage(spark, area.root).walk(area.root, patterns):
+        segments = dict(zip(area.template.split("/"), names, strict=True))
         schema_name, table_name = segments.pop("{schema}"), segments.pop("{table}")
         (dated,) = segments.values()
         try:
@@ -97,12 +97,13 @@ def write_folders(
     elif snapshots:
         with OwnFolder(spark, area.root, "_staging") as staging:
             file_format.write(rows, staging.path, SNAPSHOT)
-            written = {_partition_of(folder): folder for folder in storage.folders(staging.path, "*/*/*")}
+            partitions = storage.walk(staging.path, [_ANY_NAME] * len(SNAPSHOT))
+            written = {_partition_of(names): "/".join((staging.path, *names)) for names in partitions}
             concurrently(lambda snapshot: place(snapshot, written.get(snapshot)), snapshots)
 
 
-def _partition_of(folder: str) -> Snapshot:
-    day, schema_name, table_name = (unquote(name.partition("=")[2]) for name in folder.split("/")[-3:])
+def _partition_of(names: tuple[str, ...]) -> Snapshot:
+    day, schema_name, table_name = (unquote(name.partition("=")[2]) for name in names)
     return Snapshot(date.fromisoformat(day), schema_name, table_name)
 
 

@@ -6,7 +6,7 @@ headers, markers and the folders themselves.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import UTC, datetime
@@ -68,10 +68,18 @@ class Storage:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
-    def folders(self, root: str, pattern: str) -> list[str]:
-        """The folders that match a glob ``pattern`` below ``root``."""
-        matches = self._fs.globStatus(self._path(f"{literal_path(root)}/{pattern}")) or []
-        return [status.getPath().toString() for status in matches if status.isDirectory()]
+    def walk(self, root: str, patterns: Sequence[str]) -> list[tuple[str, ...]]:
+        """The folders below ``root`` whose names match one regular expression per level, as those names."""
+
+        def children(parent: tuple[str, ...]) -> list[tuple[str, ...]]:
+            listed = self._fs.listStatus(self._path("/".join((root, *parent))))
+            names = (status.getPath().getName() for status in listed if status.isDirectory())
+            return [(*parent, name) for name in names if re.fullmatch(patterns[len(parent)], name)]
+
+        level = [()] if self.exists(root) else []
+        for _ in patterns:
+            level = [child for found in concurrently(children, level) for child in found]
+        return level
 
     def read(self, path: str) -> bytes | None:
         """The content of a small file, or None if it is missing."""
