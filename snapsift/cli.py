@@ -10,15 +10,15 @@ from pyspark.sql import SparkSession
 
 from snapsift.errors import SnapsiftError
 from snapsift.keys import Run
+from snapsift.layout import Layout
 from snapsift.plans.daily_batch import publish_batch
 from snapsift.plans.late_files import rerun_stale
 from snapsift.plans.runs import Status
 from snapsift.plans.table_job import publish_table
-from snapsift.session import build_session
+from snapsift.runtime.scratch import discard_scratch
+from snapsift.runtime.session import build_session
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.folders import list_folders
-from snapsift.sources.layout import Layout
-from snapsift.sources.scratch import discard_scratch
 
 log = logging.getLogger("snapsift")
 

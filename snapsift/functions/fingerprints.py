@@ -16,8 +16,9 @@ _LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_CHECKSUM_LANES = 2
-_LANE_HEX_DIGITS = 15
+_LANES = 3
+_LANE_BITS = 20
+_CHECKSUM_WORDS = 2
 
 
 def fingerprint(line: Column | str) -> Column:
@@ -49,12 +50,19 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     return fingerprint(F.to_json(F.struct(*columns), _LOSSLESS_JSON))
 
 
-def content_checksum(fingerprints: Column) -> Column:
-    """Aggregate fingerprints into a checksum that ignores their order but not their number of copies.
+def lane_sums(hashes: Column) -> list[Column]:
+    """Aggregates that stand for a multiset of 60-bit hashes, whatever their order.
 
-    Slices of the fingerprints are added up as numbers. Sums combine on the map side, so no row is shuffled,
-    and unlike exclusive-or they do not let two copies cancel out.
+    Sums combine on the map side, so no row is shuffled, and unlike exclusive-or they do not let two copies
+    cancel out. Each takes only 20 bits of a hash, which leaves room to add up trillions.
     """
-    slices = (fingerprints.substr(1 + n * _LANE_HEX_DIGITS, _LANE_HEX_DIGITS) for n in range(_CHECKSUM_LANES))
-    sums = (F.sum(F.conv(digits, 16, 10).cast("bigint").cast("decimal(28,0)")) for digits in slices)
+    lanes = (F.shiftrightunsigned(hashes, n * _LANE_BITS).bitwiseAND((1 << _LANE_BITS) - 1) for n in range(_LANES))
+    return [F.sum(lane) for lane in lanes]
+
+
+def content_checksum(fingerprints: Column) -> Column:
+    """Aggregate fingerprints into a checksum that ignores their order but not their number of copies."""
+    n_digits = _LANES * _LANE_BITS // 4
+    words = (F.conv(fingerprints.substr(1 + n * n_digits, n_digits), 16, 10) for n in range(_CHECKSUM_WORDS))
+    sums = (total for word in words for total in lane_sums(word.cast("bigint")))
     return fingerprint(F.concat_ws(":", F.count(fingerprints), *sums))

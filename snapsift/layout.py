@@ -11,6 +11,7 @@ DELTA_FOLDER = "{date}T/{schema}/{table}"
 DUPLICATE_FOLDER = "{schema}/{table}/{date}"
 HEADER_FILE = "_HEADER_000"
 MARKER_FILE = "_SUCCESS"
+GZIP_SUFFIX = ".gz"
 
 # Folders of the further outputs: removed lines, weekly deltas, fingerprint sets and quarantined rows.
 REMOVED_FOLDER = "{date}R/{schema}/{table}"

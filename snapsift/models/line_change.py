@@ -15,7 +15,7 @@ from snapsift.functions.lines import record_key
 from snapsift.keys import ONE_DAY, RECORD, TABLE
 from snapsift.operators.compare import compare
 from snapsift.operators.skew import lookup
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.scratch import materialize
 
 HISTORY_DAYS = 60
 MAX_VERSIONS = 4

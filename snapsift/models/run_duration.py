@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import seconds_between
 from snapsift.keys import SNAPSHOT
+from snapsift.layout import GZIP_SUFFIX
 from snapsift.operators.objects import BACKUP, DELTA, DUMP, bytes_of, is_data, is_kind, is_marker, puts
-from snapsift.sources.backups import GZIP_SUFFIX
-from snapsift.sources.scratch import cached, materialize
+from snapsift.runtime.scratch import cached, materialize
 
 # A gzip file cannot be split, so the largest one bounds a run however many executors there are.
 FEATURES = ("plain_bytes", "gzip_bytes", "largest_gzip_bytes", "n_files", "n_unsized_files")

@@ -1,10 +1,10 @@
 """Following parent pointers to any depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapsift.operators.skew import lookup
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.scratch import materialize
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -22,12 +22,15 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     state = nodes.withColumns(
         {"target": F.coalesce("parent", "node"), "depth": (~is_root).cast("bigint"), "settled": is_root}
     ).drop("parent")
-    n_marked = F.count_if("marked") if has_marks else F.lit(0)
+    tallies = [F.count_if(~F.col("settled")).alias("n_open")]
+    if has_marks:
+        tallies.append(F.count_if("marked").alias("n_marked"))
     progress = None
     while True:
-        state = materialize(state, "chains")
-        before, progress = progress, state.agg(F.count_if(~F.col("settled")).alias("n_open"), n_marked).first()
-        if progress.n_open == 0 or progress == before:
+        observation = Observation()
+        state = materialize(state.observe(observation, *tallies), "chains")
+        before, progress = progress, observation.get
+        if not progress.get("n_open") or progress == before:
             break
         state = _jump(_mark_targets(state) if has_marks else state, state)
     settled = F.col("settled")

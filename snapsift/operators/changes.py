@@ -3,15 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.functions.lines import DELIMITER
+from snapsift.functions.lines import DELIMITER, has_key
 from snapsift.keys import SNAPSHOT, TABLE
-from snapsift.operators.compare import (
-    compare_daily_lines,
-    compare_daily_records,
-    is_new,
-    is_removed,
-    with_record_key,
-)
+from snapsift.operators.compare import compare_daily_lines, compare_daily_records, is_new, is_removed
 from snapsift.operators.skew import lookup
 from snapsift.operators.timeline import on_consecutive_days
 
@@ -30,7 +24,7 @@ def line_changes(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def changed_records(lines: DataFrame) -> DataFrame:
     """Each ``record_key`` whose ``curr_line`` differs from the ``prev_line`` of the calendar day before."""
-    records = compare_daily_records(with_record_key(lines))
+    records = compare_daily_records(lines.where(has_key("line")))
     return records.where(~F.col("prev_line").eqNullSafe(F.col("curr_line")))
 
 

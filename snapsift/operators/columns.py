@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from snapsift.functions.fingerprints import line_identity
 from snapsift.functions.lines import DELIMITER, field_count, fields, record_key
 from snapsift.keys import SNAPSHOT, TABLE, Run
-from snapsift.operators.compare import compare_daily_records, compare_runs, count_copies, is_new
+from snapsift.operators.compare import compare_daily_lines, compare_daily_records, compare_runs, is_new
 from snapsift.operators.skew import expand_copies, lookup
 from snapsift.operators.timeline import table_timeline
-from snapsift.sources.manifests import collect_runs
+from snapsift.runtime.manifests import collect_runs
 
 VOLATILE_COLUMNS = ("updated_at",)
 
@@ -56,6 +56,7 @@ def _shared_columns(headers: DataFrame, ignored: tuple[str, ...] = ()) -> DataFr
         positions("names").alias("curr_positions"),
         F.size("prev_names").alias("prev_width"),
         F.size("names").alias("curr_width"),
+        (F.col("names") == F.col("prev_names")).alias("same_layout"),
     )
 
 
@@ -70,35 +71,33 @@ def new_by_columns(
 
     An added, dropped or moved column then republishes nothing. A line that is not well-formed cannot be
     read by column and is compared whole. Days without both headers give nothing.
+
+    Whole lines are compared first. That settles every line that stayed under an unchanged header, and all
+    of a table that has no ignored column, so few lines are ever taken apart.
     """
-    layouts = _shared_columns(headers, ignored).drop("shared")
-    width = F.size("values")
+    comparison = lookup(compare_daily_lines(lines), _shared_columns(headers, ignored), SNAPSHOT)
+    same_layout = F.col("same_layout")
+    all_columns_count = same_layout & (F.size("shared") == F.col("curr_width"))
 
-    def with_layout(rows: DataFrame) -> DataFrame:
-        return lookup(rows, layouts, SNAPSHOT).withColumn("values", fields("line"))
+    def is_well_formed(side: str) -> Column:
+        return (F.col(f"{side}_copies") > 0) & (field_count("line") == F.col(f"{side}_width"))
 
-    def match_key(kind: str, text: Column) -> Column:
-        return line_identity(F.concat(F.lit(kind), text))
+    later = _with_match_key(comparison.where(is_new() | (~same_layout & is_well_formed("curr"))), "curr")
+    earlier = _with_match_key(comparison.where(~all_columns_count & is_well_formed("prev")), "prev")
+    keys = ["match_key", *SNAPSHOT]
+    unmatched = lookup(later, earlier.select(keys).distinct(), keys, "left_anti")
+    return expand_copies(unmatched.select(*SNAPSHOT, "line", F.col("curr_copies").alias("copies")))
 
-    def by_columns(positions: str) -> Column:
-        return match_key("c", F.array_join(_pick("values", positions), DELIMITER))
 
-    whole = match_key("w", F.col("line"))
-    rows = lines.select("line", *SNAPSHOT)
-    later_key = F.when(width == F.col("curr_width"), by_columns("curr_positions")).otherwise(whole)
-    later = with_layout(count_copies(rows)).select(*SNAPSHOT, "line", "copies", later_key.alias("match_key"))
-    earlier_keys = F.array(
-        F.when(width == F.col("prev_width"), by_columns("prev_positions")),
-        F.when(width != F.col("curr_width"), whole),
-    )
-    earlier = (
-        with_layout(rows.withColumn("snap_date", F.date_add("snap_date", 1)))
-        .select(F.explode(earlier_keys).alias("match_key"), *SNAPSHOT)
-        .dropna()
-        .distinct()
+def _with_match_key(rows: DataFrame, side: str) -> DataFrame:
+    """Add a ``match_key`` for the compared fields. A line feed keeps a malformed line from matching any."""
+    compared = F.array_join(_pick("values", f"{side}_positions"), DELIMITER)
+    text = F.when(F.size("values") == F.col(f"{side}_width"), compared).otherwise(F.concat(F.lit("\n"), "line"))
+    return (
+        rows.withColumn("values", fields("line"))
+        .withColumn("match_key", text)
+        .withColumn("match_key", line_identity(F.col("match_key")))
     )
-    unmatched = lookup(later, earlier, ["match_key", *SNAPSHOT], "left_anti")
-    return expand_copies(unmatched.select(*SNAPSHOT, "line", "copies"))
 
 
 def column_changes(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -107,8 +106,7 @@ def column_changes(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``n_sole_change`` counts the updates that only this column caused. Records are first counted by the set
     of columns that changed, so the rows are multiplied by the columns only when few are left.
     """
-    keyed = well_formed_lines(lines, headers).withColumn("record_key", record_key("line"))
-    records = compare_daily_records(keyed.where(F.col("record_key") != "")).dropna()
+    records = compare_daily_records(well_formed_lines(lines, headers).where(record_key("line") != "")).dropna()
     layouts = _shared_columns(headers)
 
     untouched = (F.col("prev_line") == F.col("curr_line")) & (F.col("prev_positions") == F.col("curr_positions"))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from snapsift.functions.lines import has_key, record_key
 from snapsift.keys import RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run
 from snapsift.operators.skew import lookup
-from snapsift.sources.manifests import manifest_frame
+from snapsift.runtime.manifests import manifest_frame
 
 Measure = tuple[Callable[[Column], Column], Column]
 
 BLOCK_DAYS = 7
+_SLOTS = range(BLOCK_DAYS + 1)
 
 
 def is_new() -> Column:
@@ -81,33 +82,41 @@ def compare_runs(lines: DataFrame, runs: Collection[Run]) -> DataFrame:
     return _count_sides(assign_sides(lines.select(*SNAPSHOT, "line"), runs))
 
 
-def adjacent_days(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
-    """Measure each key on every ``snap_date`` and on the calendar day before, for a whole history at once.
+def _into_blocks(rows: DataFrame) -> DataFrame:
+    """Give each row its block of days, named by the ``_eve`` of its first day, and its ``_slot`` in that.
 
-    A measure ``name=(aggregate, value)`` yields the columns ``prev_name`` and ``curr_name``. Each key is
-    aggregated into one wide row per block of days, and only a block's last day is sent twice, to open the
-    next block. So little more than the input is shuffled, where a self-join would shuffle it twice.
-    Days of a block on which a key is absent from both sides are returned too. Works on streams.
+    The rows of a block's last day are sent twice, to stand in slot 0 of the next block as well.
     """
     position = F.pmod(F.unix_date("snap_date"), F.lit(BLOCK_DAYS)) + 1
     slots = F.when(position == BLOCK_DAYS, F.array(position, F.lit(0))).otherwise(F.array(position))
-    slot = F.col("_slot")
-    per_slot = [
-        aggregate(F.when(slot == n, value)).alias(f"{name}_{n}")
-        for name, (aggregate, value) in measures.items()
-        for n in range(BLOCK_DAYS + 1)
-    ]
-    blocks = (
-        rows.withColumn("_slot", F.explode(slots))
-        .groupBy(*keys, F.date_sub("snap_date", slot).alias("_eve"))
-        .agg(*per_slot)
-    )
+    return rows.withColumn("_slot", F.explode(slots)).withColumn("_eve", F.date_sub("snap_date", "_slot"))
+
+
+def _day_by_day(blocks: DataFrame, keys: Sequence[str], names: Collection[str]) -> DataFrame:
+    """Turn one row per block, with a column ``name_{slot}`` for each slot, into one row per ``snap_date``."""
 
     def day(n: int) -> str:
-        sides = (f"{name}_{n - 1} AS prev_{name}, {name}_{n} AS curr_{name}" for name in measures)
+        sides = (f"{name}_{n - 1} AS prev_{name}, {name}_{n} AS curr_{name}" for name in names)
         return f"struct(date_add(_eve, {n}) AS snap_date, {', '.join(sides)})"
 
-    return blocks.select(*keys, F.inline(F.array(*(F.expr(day(n)) for n in range(1, BLOCK_DAYS + 1)))))
+    return blocks.select(*keys, F.inline(F.array(*(F.expr(day(n)) for n in _SLOTS[1:]))))
+
+
+def adjacent_days(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
+    """Measure each key on every ``snap_date`` and on the calendar day before, for a whole history at once.
+
+    A measure ``name=(aggregate, value)`` yields the columns ``prev_name`` and ``curr_name``. Each key is
+    aggregated into one wide row per block of days, so little more than the input is shuffled, where a
+    self-join would shuffle it twice. Days of a block on which a key is absent from both sides are returned
+    too. Works on streams.
+    """
+    in_slot = [F.col("_slot") == n for n in _SLOTS]
+    per_slot = (
+        aggregate(F.when(in_slot[n], value)).alias(f"{name}_{n}")
+        for name, (aggregate, value) in measures.items()
+        for n in _SLOTS
+    )
+    return _day_by_day(_into_blocks(rows).groupBy(*keys, "_eve").agg(*per_slot), keys, measures)
 
 
 def compare_days(rows: DataFrame) -> DataFrame:
@@ -131,10 +140,14 @@ def with_record_key(lines: DataFrame) -> DataFrame:
     return lines.where(has_key("line")).withColumn("record_key", record_key("line"))
 
 
-def compare_daily_records(keyed_lines: DataFrame) -> DataFrame:
+def compare_daily_records(lines: DataFrame) -> DataFrame:
     """Per ``snap_date``, table and ``record_key``: ``prev_line`` and ``curr_line``, null where absent.
 
-    Where a snapshot repeats a key, its greatest line stands for it.
+    The key is a line's first field, and where a snapshot repeats a key, its greatest line stands for it.
+    Spark has to sort to find the greatest text, so a line's days are first folded into the bits of one row.
     """
-    days = adjacent_days(keyed_lines, RECORD, line=(F.max, F.col("line")))
-    return days.where(F.coalesce("prev_line", "curr_line").isNotNull())
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("_slot"))).alias("days")
+    folded = _on_line_bytes(_into_blocks(lines), lambda ready: ready.groupBy("line", *TABLE, "_eve").agg(days))
+    greatest = (F.max(F.when(F.getbit("days", F.lit(n)) == 1, F.col("line"))).alias(f"line_{n}") for n in _SLOTS)
+    blocks = folded.withColumn("record_key", record_key("line")).groupBy(*RECORD, "_eve").agg(*greatest)
+    return _day_by_day(blocks, RECORD, ["line"]).where(F.coalesce("prev_line", "curr_line").isNotNull())

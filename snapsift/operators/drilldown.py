@@ -10,7 +10,7 @@ from snapsift.functions.fingerprints import digest, digest_hex
 from snapsift.keys import TABLE
 from snapsift.operators.compare import compare
 from snapsift.operators.skew import lookup
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.scratch import materialize
 
 MAX_RANGE_LINES = 16
 DIGITS_PER_PASS = 4

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import snap_id
 from snapsift.functions.paths import bucket_and_prefix, fill_template, without_trailing_slashes
-from snapsift.sources.layout import BACKUP_FOLDER, DELTA_FOLDER, DUMP_FOLDER, DUPLICATE_FOLDER
+from snapsift.layout import BACKUP_FOLDER, DELTA_FOLDER, DUMP_FOLDER, DUPLICATE_FOLDER
 
 
 def with_default_ids(requests: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from snapsift.keys import SNAPSHOT
 from snapsift.operators.compare import compare, compare_days, count_copies, is_new
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
-from snapsift.operators.timeline import on_consecutive_days, snapshot_calendar
+from snapsift.operators.timeline import on_consecutive_days
+from snapsift.runtime.manifests import collect_dates
 
 
 def parse_dumps(dumps: DataFrame) -> DataFrame:
@@ -69,11 +70,8 @@ def audit_dumps(dumps: DataFrame, lines: DataFrame) -> DataFrame:
     ``n_missing`` counts what only the backup has, ``n_extra`` what only the dump has and ``n_invalid`` the
     unreadable rows. ``verdict`` is 'no_dump', 'stale' (extra lines), 'incomplete' or 'ok'.
     """
-    dumped_dates = snapshot_calendar(dumps).select("snap_date").distinct()
     identity = line_identity(F.col("line"))
-    backed_up = lookup(lines, dumped_dates, ["snap_date"], "left_semi").select(
-        identity.alias("identity"), *SNAPSHOT
-    )
+    backed_up = lines.where(F.col("snap_date").isin(collect_dates(dumps))).select(identity.alias("identity"), *SNAPSHOT)
     dumped = parse_dumps(dumps).select(
         F.when(F.col("old_hash").isNotNull(), identity).alias("identity"), *SNAPSHOT
     )

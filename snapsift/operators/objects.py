@@ -1,12 +1,14 @@
 """Object store notifications read as facts about backup, dump and delta folders."""
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.functions.dates import leading_date
+from snapsift import layout
+from snapsift.functions.dates import parse_snap_id
 from snapsift.functions.lines import is_sidecar
-from snapsift.functions.paths import segment_from_end, template_segment
-from snapsift.sources import layout
 
 BACKUP, DUMP, DELTA, DUPLICATE = "snapshot", "dump", "delta", "duplicate"
 
@@ -18,30 +20,51 @@ FOLDERS = {
     DUPLICATE: f"drop/{layout.DUPLICATE_FOLDER}",
 }
 
-
-def _lies_in(uri: Column, *kinds: str) -> Column:
-    folders = "|".join(FOLDERS[kind].format(date="[0-9]{8}", schema="[^/]+", table="[^/]+") for kind in kinds)
-    return uri.rlike(rf"\A[^/]+://[^/]+/(?:{folders})/[^/]+\z")
+_DATE_LENGTH = len("yyyyMMdd")
+
+
+def _may_lie_in(kinds: tuple[str, ...]) -> Column:
+    """A quick test, which also reaches the scan, that rules out most URIs of other kinds."""
+    tops = sorted({FOLDERS[kind].partition("/")[0] for kind in kinds})
+    return reduce(or_, (F.col("object_uri").contains(f"/{top}/") for top in tops))
+
+
+def _location(kind: str) -> Column:
+    """From a URI's ``_segments``: the location that they spell in a folder of that kind; null if they do not."""
+    template = ["{scheme}", "", "{bucket}", *FOLDERS[kind].split("/"), "{name}"]
+    found, tests = {}, [F.size("_segments") == len(template)]
+    for index, part in enumerate(template):
+        segment = F.get("_segments", index)
+        field, _, suffix = part.removeprefix("{").partition("}")
+        if field == part:
+            tests.append(segment == part)
+        elif field == "date":
+            found[field] = F.left(segment, F.lit(_DATE_LENGTH))
+            tests.append(F.substr(segment, F.lit(_DATE_LENGTH + 1)) == suffix)
+        else:
+            found[field] = segment
+            tests.append(segment.endswith(":") & (segment != ":") if field == "scheme" else segment != "")
+    location = F.struct(
+        found["bucket"].alias("bucket"),
+        F.lit(kind).alias("kind"),
+        parse_snap_id(found["date"]).alias("snap_date"),
+        found["schema"].alias("schema_name"),
+        found["table"].alias("table_name"),
+        found["name"].alias("name"),
+    )
+    return F.when(reduce(and_, tests), location)
 
 
 def _with_location(objects: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Add the location columns to rows whose URI is known to have the shape of one of the ``kinds``."""
-    uri = F.col("object_uri")
-
-    def location(kind: str) -> Column:
-        template = "{bucket}/" + FOLDERS[kind]
-        return F.struct(
-            template_segment(uri, template, "bucket").alias("bucket"),
-            F.lit(kind).alias("kind"),
-            leading_date(template_segment(uri, template, "date")).alias("snap_date"),
-            template_segment(uri, template, "schema").alias("schema_name"),
-            template_segment(uri, template, "table").alias("table_name"),
-            segment_from_end(uri, 1).alias("name"),
-        )
+    """The objects in folders of the ``kinds``, with their location.
 
-    *tested, remaining = kinds
-    found = F.coalesce(*(F.when(_lies_in(uri, kind), location(kind)) for kind in tested), location(remaining))
-    return objects.select("*", F.inline(F.array(found))).where(F.col("snap_date").isNotNull())
+    The generators yield one row each. They keep Spark from splitting the URI anew wherever a part is used.
+    """
+    return (
+        objects.withColumn("_segments", F.explode(F.array(F.split("object_uri", "/"))))
+        .select(*objects.columns, F.inline(F.array(F.coalesce(*map(_location, kinds)))))
+        .where(F.col("snap_date").isNotNull())
+    )
 
 
 def puts(events: DataFrame, *kinds: str) -> DataFrame:
@@ -50,19 +73,13 @@ def puts(events: DataFrame, *kinds: str) -> DataFrame:
     Added are ``bucket``, ``kind``, the snapshot columns and the object's ``name``. URIs that fit no layout or
     hold an impossible date are left out.
     """
-    wanted = (F.col("event_kind") == "put") & _lies_in(F.col("object_uri"), *kinds)
-    return _with_location(events.where(wanted), kinds)
+    return _with_location(events.where((F.col("event_kind") == "put") & _may_lie_in(kinds)), kinds)
 
 
 def live_objects(events: DataFrame, *kinds: str) -> DataFrame:
     """Like ``puts``, but one row for each object whose latest event is a put, with that event's columns."""
     latest = F.max(F.struct("event_at", "event_id", "event_kind", "size_bytes")).alias("latest")
-    objects = (
-        events.where(_lies_in(F.col("object_uri"), *kinds))
-        .groupBy("object_uri")
-        .agg(latest)
-        .select("object_uri", "latest.*")
-    )
+    objects = events.where(_may_lie_in(kinds)).groupBy("object_uri").agg(latest).select("object_uri", "latest.*")
     return _with_location(objects.where(F.col("event_kind") == "put"), kinds)
 
 

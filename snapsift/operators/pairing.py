@@ -7,7 +7,7 @@ from snapsift.functions.fingerprints import digest
 from snapsift.functions.lines import field_count, fields
 from snapsift.operators.compare import compare, is_new, is_removed
 from snapsift.operators.skew import lookup
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.scratch import materialize
 
 MIN_FIELDS = 3
 

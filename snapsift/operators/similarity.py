@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT
 from snapsift.operators.skew import lookup
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.scratch import materialize
 
 # Gives a standard error of at most 0.016.
 SIGNATURE_SIZE = 1024

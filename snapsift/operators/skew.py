@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.session import shuffle_width
+from snapsift.runtime.session import shuffle_width
 
 COPIES_PER_PIECE = 20_000
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, TABLE
 from snapsift.operators.skew import lookup
+from snapsift.runtime.manifests import held_if_short
 
 
 def table_timeline() -> WindowSpec:
@@ -22,12 +23,13 @@ def snapshot_calendar(lines: DataFrame, headers: DataFrame | None = None) -> Dat
     if headers is not None:
         evidence = evidence.unionByName(headers.select(*SNAPSHOT))
     prev_date = F.lag("snap_date").over(table_timeline())
-    return evidence.distinct().select(
+    calendar = evidence.distinct().select(
         *SNAPSHOT,
         prev_date.alias("prev_date"),
         F.lead("snap_date").over(table_timeline()).alias("next_date"),
         prev_date.eqNullSafe(F.date_sub("snap_date", 1)).alias("consecutive"),
     )
+    return held_if_short(calendar)
 
 
 def consecutive_snapshots(calendar: DataFrame) -> DataFrame:

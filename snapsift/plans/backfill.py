@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
 from snapsift.keys import ONE_DAY, TABLE, Run, Snapshot
+from snapsift.layout import Area
 from snapsift.operators.changes import week_start, weekly_deltas
 from snapsift.operators.compare import compare_daily_lines, compare_runs
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.timeline import snapshot_calendar
+from snapsift.runtime.manifests import collect_runs, collect_snapshots
+from snapsift.runtime.scratch import materialize
 from snapsift.sources.backups import header_files, rows_of
 from snapsift.sources.deltas import publish_deltas
-from snapsift.sources.layout import Area
-from snapsift.sources.manifests import collect_runs, collect_snapshots
-from snapsift.sources.scratch import materialize
 
 
 def backfill(

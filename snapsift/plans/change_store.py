@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from snapsift.errors import IncompleteStoreError
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Snapshot
+from snapsift.layout import Area
 from snapsift.operators.history import successive_line_changes
 from snapsift.operators.skew import expand_copies, lookup
 from snapsift.operators.timeline import snapshot_calendar
+from snapsift.runtime.manifests import collect_manifest, collect_snapshots, count_by_snapshot, manifest_frame
+from snapsift.runtime.scratch import cached
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import Parquet
-from snapsift.sources.layout import Area
-from snapsift.sources.manifests import collect_manifest, collect_snapshots, count_by_snapshot, manifest_frame
-from snapsift.sources.scratch import cached
 from snapsift.sources.stored_table import StoredTable
 
 CHANGE_SET_FOLDER = "{schema}/{table}/{date}"

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.keys import ONE_DAY, SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot, today
+from snapsift.layout import HEADER_FILE, Layout
 from snapsift.plans.runs import DeltaJob, Outcome, Status
-from snapsift.sources.backups import BackupFolders
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.sources.backups import BackupFolders, Backups
 from snapsift.sources.dumps import ensure_dumps, read_dumps
-from snapsift.sources.folders import list_folders, read_sidecars, unsealed
-from snapsift.sources.layout import HEADER_FILE, Layout
-from snapsift.sources.manifests import manifest_frame
+from snapsift.sources.folders import read_sidecars, unsealed
 
 _COUNTS_SCHEMA = "status string, n_new_rows bigint, n_new_keys bigint"
 
@@ -63,15 +63,14 @@ def publish_batch(
     return manifest_frame(spark, map(entry, tables), schema)
 
 
-def publish_history(spark: SparkSession, layout: Layout, days_per_pass: int = 7) -> DataFrame:
-    """Run every backup under the input root against the day before, oldest days first.
+def publish_history(backups: Backups, layout: Layout, days_per_pass: int = 7) -> DataFrame:
+    """Run every backup against the day before, oldest days first.
 
     A pass takes ``days_per_pass`` days through the same Spark jobs, and a table's markers appear in date
     order. Each backup is read once, to make its dump, which is then both that day's later side and the next
     day's earlier side. Returns one row per snapshot with ``status``, ``n_dump_rows`` and the delta's size.
     """
-    backups = BackupFolders(spark, layout.backups)
-    snapshots = list_folders(spark, layout.backups)
+    spark, snapshots = backups.spark, backups.snapshots()
     days = sorted({snapshot.snap_date for snapshot in snapshots})
     outcomes: dict[Run, Outcome] = {}
     for start in range(0, len(days), days_per_pass):

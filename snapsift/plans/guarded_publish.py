@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA
+from snapsift.layout import Area
 from snapsift.models.suspects import judge_snapshots
 from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
+from snapsift.runtime.manifests import collect_runs, manifest_frame
+from snapsift.runtime.scratch import materialize
 from snapsift.sources.backups import header_files
 from snapsift.sources.deltas import publish_deltas
-from snapsift.sources.layout import Area
-from snapsift.sources.manifests import collect_runs, manifest_frame
-from snapsift.sources.scratch import materialize
 
 
 def publish_trusted(lines: DataFrame, headers: DataFrame, area: Area) -> DataFrame:

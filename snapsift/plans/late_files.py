@@ -6,27 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, Run
+from snapsift.layout import Layout
 from snapsift.operators.compare import compare
 from snapsift.plans.runs import DeltaJob, raise_failures
+from snapsift.runtime.scratch import materialize
 from snapsift.sources.backups import Backups, BackupTable
 from snapsift.sources.deltas import read_deltas
 from snapsift.sources.folders import unsealed
-from snapsift.sources.layout import Layout
-from snapsift.sources.scratch import materialize
 
 
 def publish_as_of_each_night(arrivals: DataFrame, layout: Layout, runs: Sequence[Run]) -> None:
     """Make nightly runs from the lines that had ``arrived_at`` the store by the midnight ending their day.
 
     A backup takes part in two runs, one night apart, and may have grown in between. Runs two days apart
-    share no backup, so two passes, one over every other day, give each run its own view.
+    share no backup, so two passes, one over every other day, give each run its own view. A backup of which
+    nothing has arrived yet counts as empty.
     """
+    announced = {side for run in runs for side in (run.prev, run.curr)}
     for parity in (0, 1):
         nights = [run for run in runs if run.snap_date.toordinal() % 2 == parity]
         is_later_side = F.col("snap_date").isin(sorted({run.snap_date for run in nights}))
         run_date = F.when(is_later_side, F.col("snap_date")).otherwise(F.date_add("snap_date", 1))
         seen = arrivals.where(F.col("arrived_at").cast("date") <= run_date)
-        raise_failures(DeltaJob(BackupTable(seen), layout).publish(nights))
+        raise_failures(DeltaJob(BackupTable(seen, announced=announced), layout).publish(nights))
 
 
 def rerun_stale(backups: Backups, layout: Layout, runs: Sequence[Run]) -> DataFrame:

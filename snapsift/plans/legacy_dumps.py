@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.functions.fingerprints import digest_hex
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot
+from snapsift.layout import FINGERPRINT_FOLDER, QUARANTINE_FOLDER, Area, Layout
 from snapsift.operators import legacy
 from snapsift.operators.timeline import snapshot_calendar
+from snapsift.runtime.manifests import count_by_snapshot, manifest_frame
+from snapsift.runtime.scratch import cached
 from snapsift.sources import folders
 from snapsift.sources.backups import write_backups
 from snapsift.sources.deltas import write_deltas
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import GZIP_TEXT, Parquet
-from snapsift.sources.layout import FINGERPRINT_FOLDER, QUARANTINE_FOLDER, Area, Layout
-from snapsift.sources.manifests import count_by_snapshot, manifest_frame
-from snapsift.sources.scratch import cached
 
 FINGERPRINT_SET_FORMAT = Parquet("digest binary, copies bigint")
 _SET_ROW_BYTES = 40

@@ -9,8 +9,8 @@ from snapsift.keys import ONE_DAY, RECORD
 from snapsift.operators.compare import compare_daily_lines, is_new, with_record_key
 from snapsift.operators.mirror import RECORDS_SCHEMA, merge_outcomes, newest_per_key, one_line_per_key
 from snapsift.operators.timeline import snapshot_calendar
-from snapsift.sources.manifests import collect_dates
-from snapsift.sources.scratch import materialize
+from snapsift.runtime.manifests import collect_dates
+from snapsift.runtime.scratch import materialize
 from snapsift.sources.stored_table import StoredTable
 
 

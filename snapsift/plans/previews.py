@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from snapsift.errors import IncompleteStoreError
 from snapsift.keys import SNAPSHOT_SCHEMA
 from snapsift.operators import sketches
+from snapsift.runtime.storage import Storage
 from snapsift.sources.formats import Parquet
-from snapsift.sources.storage import Storage
 
 CODE_SPACE_FILE = "_CODE_SPACE"
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, TABLE, Run, Snapshot
+from snapsift.layout import HEADER_FILE, Area
 from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
 from snapsift.plans.runs import Status
+from snapsift.runtime.manifests import collect_manifest, manifest_frame
 from snapsift.sources.deltas import publish_deltas
-from snapsift.sources.layout import HEADER_FILE, Area
-from snapsift.sources.manifests import collect_manifest, manifest_frame
 from snapsift.sources.raw_files import locate_files, scan_files
 
 DAMAGED = "damaged"

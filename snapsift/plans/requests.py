@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import parse_snap_id
 from snapsift.keys import RUN_SCHEMA, Run
+from snapsift.layout import Layout
 from snapsift.operators.launches import with_default_ids
 from snapsift.operators.skew import lookup
 from snapsift.plans.runs import DeltaJob, Status
-from snapsift.sources.backups import BackupFolders
-from snapsift.sources.layout import Layout
-from snapsift.sources.manifests import collect_manifest, manifest_frame
+from snapsift.runtime.manifests import collect_manifest, manifest_frame
+from snapsift.sources.backups import Backups
 
 
-def serve_requests(requests: DataFrame, layout: Layout) -> DataFrame:
-    """Carry out the requests in ``layout``, which stands in for the roots they name, and answer each.
+def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> DataFrame:
+    """Carry out the requests and answer each. ``backups`` and ``layout`` stand in for the roots they name.
 
     Repeated requests are computed once. Where several succeed for the same table and later date, the delta
     of the highest ``request_id`` remains. ``status`` is 'done', 'bad_date', 'missing_curr', 'missing_prev'
@@ -30,7 +30,7 @@ def serve_requests(requests: DataFrame, layout: Layout) -> DataFrame:
         .agg(F.max("request_id").alias("request_id"))
     )
     runs = [Run(*row[:4]) for row in sorted(collect_manifest(latest), key=lambda row: row.request_id)]
-    outcomes = DeltaJob(BackupFolders(spark, layout.backups), layout).publish(runs)
+    outcomes = DeltaJob(backups, layout, keep_dumps=False).publish(runs)
 
     entries = [(*run, done.status.value, done.n_new_rows, done.n_new_keys) for run, done in outcomes.items()]
     schema = f"{RUN_SCHEMA}, status string, n_new_rows bigint, n_new_keys bigint"

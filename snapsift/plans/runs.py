@@ -14,16 +14,18 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from snapsift.keys import RUN_SCHEMA, Run, Snapshot
+from snapsift.layout import Layout
+from snapsift.operators.compare import compare_runs
+from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.scratch import cached
+from snapsift.runtime.storage import Storage, concurrently
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.deltas import write_deltas
 from snapsift.sources.dumps import diff_dumps, refresh_dumps
 from snapsift.sources.file_sizing import measure
 from snapsift.sources.folders import unsealed
-from snapsift.sources.layout import Area, Layout
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.scratch import cached
-from snapsift.sources.storage import Storage, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -80,12 +82,14 @@ def _input_record(run: Run, inventory: Mapping[Snapshot, Inventory]) -> bytes:
 class DeltaJob:
     """Publishes deltas of ``backups`` to the sinks of ``layout``.
 
-    With ``resume``, folders that already have their marker are left untouched.
+    With ``resume``, folders that already have their marker are left untouched. Without ``keep_dumps`` the
+    backups are compared directly, which suits one-off runs whose dumps no later run would use.
     """
 
     backups: Backups
     layout: Layout
     resume: bool = False
+    keep_dumps: bool = True
 
     def publish(self, runs: Sequence[Run]) -> dict[Run, Outcome]:
         """Carry out the runs and report on each. Of several runs for one folder, the last one remains."""
@@ -145,10 +149,9 @@ class DeltaJob:
         self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]
     ) -> dict[Run, Outcome]:
         spark = self.backups.spark
-        refresh_dumps(self.backups, self.layout.dumps, inventory)
         last_runs = {run.curr: run for run in runs}
         headers = self.backups.headers(last_runs.keys())
-        with cached(diff_dumps(spark, self.layout.dumps, runs)) as counted:
+        with cached(self._counted_deltas(runs, inventory)) as counted:
             volumes = measure(counted, Run, runs)
             remaining = counted if len(last_runs) == len(volumes) else _of_runs(counted, last_runs.values())
             for sink in self.layout.sinks:
@@ -157,6 +160,12 @@ class DeltaJob:
         self._record_inputs(last_runs.values(), inventory)
         return {run: Outcome(Status.PUBLISHED, size.n_rows, size.n_entries) for run, size in volumes.items()}
 
+    def _counted_deltas(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        if not self.keep_dumps:
+            return counted_delta(compare_runs(self.backups.lines(inventory), runs))
+        refresh_dumps(self.backups, self.layout.dumps, inventory)
+        return diff_dumps(self.backups.spark, self.layout.dumps, runs)
+
     def _record_path(self, run: Run) -> str:
         """Records lie outside the delta folders, which hold only what receivers expect."""
         deltas = self.layout.deltas

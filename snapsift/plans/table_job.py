@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
 from snapsift.keys import ONE_DAY, Run, today
+from snapsift.layout import REMOVED_FOLDER, Area, Layout
 from snapsift.plans.runs import DeltaJob, Status, raise_failures
-from snapsift.sources.backups import BackupFolders
+from snapsift.sources.backups import BackupFolders, Backups
 from snapsift.sources.deltas import DeltaSize, publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
-from snapsift.sources.layout import REMOVED_FOLDER, Area, Layout
 
 
 def publish_table(
@@ -46,15 +46,14 @@ def removed_area(layout: Layout) -> Area:
     return Area(layout.output_root, REMOVED_FOLDER)
 
 
-def publish_removed(spark: SparkSession, layout: Layout, run: Run) -> DeltaSize:
+def publish_removed(backups: Backups, layout: Layout, run: Run) -> DeltaSize:
     """Publish the lines that vanished, which the delta never shows, with the earlier backup's header.
 
     This is the delta with the sides swapped. It goes to ``{output_root}/{curr}R/{schema}/{table}/`` and
     uses the same dumps as the ordinary run.
     """
-    backups = BackupFolders(spark, layout.backups)
     ensure_dumps(backups, layout.dumps, {run.prev, run.curr})
     swapped = Run(*run.prev, run.snap_date)
-    removed = diff_dumps(spark, layout.dumps, [swapped]).withColumn("snap_date", F.col("prev_date"))
+    removed = diff_dumps(backups.spark, layout.dumps, [swapped]).withColumn("snap_date", F.col("prev_date"))
     headers = {run.curr: header for header in backups.headers([run.prev]).values()}
     return publish_deltas(removed, removed_area(layout), [run.curr], headers)[run.curr]

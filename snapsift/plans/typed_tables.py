@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from snapsift.functions.encoding import encode_row
 from snapsift.functions.lines import DELIMITER
 from snapsift.keys import SNAPSHOT, Snapshot
+from snapsift.layout import BACKUP_FOLDER, QUARANTINE_FOLDER, Area
 from snapsift.operators.field_types import Field, parse_lines
 from snapsift.operators.skew import expand_copies
+from snapsift.runtime.manifests import collect_dates, manifest_frame
+from snapsift.runtime.scratch import cached
 from snapsift.sources import folders
 from snapsift.sources.backups import write_backups
 from snapsift.sources.formats import Parquet
-from snapsift.sources.layout import BACKUP_FOLDER, QUARANTINE_FOLDER, Area
-from snapsift.sources.manifests import collect_dates, manifest_frame
-from snapsift.sources.scratch import cached
 
 QUARANTINE_FORMAT = Parquet("line string, reject_reason string")
 

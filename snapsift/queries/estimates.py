@@ -11,7 +11,7 @@ from snapsift.operators.similarity import similar_pairs
 from snapsift.plans import previews
 from snapsift.plans.guarded_publish import publish_trusted
 from snapsift.queries import site
-from snapsift.sources.scratch import scratch_folder
+from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.tables import load_table
 
 FIRST_HELD_OUT_DAY = date(2024, 3, 2)

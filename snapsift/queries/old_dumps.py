@@ -1,7 +1,5 @@
 """Using, checking and converting old ``line^hash`` dumps."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA
@@ -9,10 +7,10 @@ from snapsift.operators import legacy
 from snapsift.operators.skew import lookup
 from snapsift.plans import legacy_dumps
 from snapsift.queries import site
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.backups import write_backups
 from snapsift.sources.deltas import read_deltas
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.scratch import scratch_folder
 from snapsift.sources.tables import load_table
 
 
@@ -23,7 +21,7 @@ def legacy_dump_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hashed_dump_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish deltas from folders of old dumps by their hashes alone, and return them with their counts."""
-    layout = replace(site.empty_layout(spark), dup_root=None)
+    layout = site.empty_layout(spark)
     write_backups(load_table(spark, sf_dir, "hashed_dumps").withColumnRenamed("framed", "line"), {}, layout.dumps)
     counts = legacy_dumps.publish_by_old_hashes(spark, layout)
     entries = [(*snapshot, count) for snapshot, count in counts.items()]

@@ -1,6 +1,5 @@
 """The jobs that read backups, keep dumps and publish deltas with header and marker."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from snapsift.functions.dates import snap_id
 from snapsift.functions.fingerprints import digest_hex
 from snapsift.keys import ONE_DAY, RUN_SCHEMA, SNAPSHOT
+from snapsift.layout import WEEK_FOLDER, Area, Layout
 from snapsift.operators.launches import resolve_locations
 from snapsift.operators.skew import lookup
 from snapsift.operators.timeline import snapshot_calendar
@@ -17,17 +17,17 @@ from snapsift.plans.raw_publish import publish_raw_files
 from snapsift.plans.requests import serve_requests
 from snapsift.queries import site
 from snapsift.queries.site import LEDGER_RUN
-from snapsift.sources.backups import BackupFolders, BackupTable
+from snapsift.runtime.manifests import collect_manifest, collect_runs, manifest_frame
+from snapsift.runtime.scratch import scratch_folder
+from snapsift.sources.backups import BackupFolders, BackupTable, write_file_rows
 from snapsift.sources.deltas import read_deltas, read_published
 from snapsift.sources.dumps import ensure_dumps, read_dumps
-from snapsift.sources.layout import WEEK_FOLDER, Area, Layout
-from snapsift.sources.manifests import collect_manifest, collect_runs, manifest_frame
 from snapsift.sources.raw_files import scan_files
-from snapsift.sources.scratch import scratch_folder
 from snapsift.sources.tables import load_table
 
 
-def _publish_ledger(spark: SparkSession, layout: Layout) -> None:
+def _publish_ledger(spark: SparkSession, sf_dir: str, layout: Layout) -> None:
+    site.export_ledger(spark, sf_dir, layout.backups)
     table_job.publish_table(
         spark,
         layout.input_root,
@@ -42,15 +42,15 @@ def _publish_ledger(spark: SparkSession, layout: Layout) -> None:
 
 def table_delta_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the one-table job on the ledger and return the published folder: data, header and marker."""
-    layout = replace(site.ledger_folders(spark, sf_dir), dup_root=None)
-    _publish_ledger(spark, layout)
+    layout = site.empty_layout(spark)
+    _publish_ledger(spark, sf_dir, layout)
     return read_published(spark, layout.deltas, [LEDGER_RUN.curr]).select("kind", "line")
 
 
 def table_delta_dual_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the one-table job with a partner's second destination and return both published folders."""
-    layout = site.ledger_folders(spark, sf_dir)
-    _publish_ledger(spark, layout)
+    layout = site.empty_layout(spark, with_duplicate=True)
+    _publish_ledger(spark, sf_dir, layout)
     folders = (
         read_published(spark, sink, [LEDGER_RUN.curr]).select(
             F.lit(sink.relative_folder(LEDGER_RUN.curr)).alias("folder"), "kind", "line"
@@ -62,25 +62,25 @@ def table_delta_dual_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def removed_lines_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the ledger's vanished lines, so that receivers can delete them, and return them."""
-    layout = site.ledger_folders(spark, sf_dir)
-    table_job.publish_removed(spark, layout, LEDGER_RUN)
+    layout = site.empty_layout(spark)
+    table_job.publish_removed(site.ledger_backups(spark, sf_dir), layout, LEDGER_RUN)
     return read_deltas(spark, table_job.removed_area(layout), [LEDGER_RUN.curr]).select("line")
 
 
 def hashed_dump_create(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dump both ledger backups with a fingerprint per line and return the dumps."""
-    layout = site.ledger_folders(spark, sf_dir)
-    sides = [LEDGER_RUN.prev, LEDGER_RUN.curr]
-    ensure_dumps(BackupFolders(spark, layout.backups), layout.dumps, sides)
-    return read_dumps(spark, layout.dumps, sides).select(
+    area = site.empty_layout(spark).dumps
+    ensure_dumps(site.ledger_backups(spark, sf_dir), area, site.LEDGER_TABLES)
+    return read_dumps(spark, area, site.LEDGER_TABLES).select(
         snap_id(F.col("snap_date")).alias("snap_id"), "line", digest_hex("digest").alias("fp")
     )
 
 
 def snapshot_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the ledger's later backup from a folder of plain and gzip files, leaving out its sidecars."""
-    layout = site.ledger_folders(spark, sf_dir)
-    return BackupFolders(spark, layout.backups).lines([LEDGER_RUN.curr]).select("line")
+    area = site.empty_layout(spark).backups
+    write_file_rows(load_table(spark, sf_dir, "backup_curr"), area, LEDGER_RUN.curr)
+    return BackupFolders(spark, area).lines([LEDGER_RUN.curr]).select("line")
 
 
 def snapshot_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,22 +97,21 @@ def raw_files_delta_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_batch_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the batch of the night after the last backups over the hand-kept list, and report each label."""
-    in_batch = F.col("snap_date").isin(site.DAY_BEFORE_LAST, site.LAST_DAY)
-    layout = site.backup_folders(*(table.where(in_batch) for table in site.lines_and_headers(spark, sf_dir)))
+    layout = site.empty_layout(spark, with_duplicate=True)
+    site.export_last_two_days(spark, sf_dir, layout.backups)
     labels = [label for (label,) in collect_manifest(load_table(spark, sf_dir, "batch_tables").distinct())]
     return daily_batch.publish_batch(spark, labels, layout, site.LAST_DAY + ONE_DAY).drop("error")
 
 
 def daily_runs_dump_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all tables through all days, each dump serving two comparisons, and return the manifest."""
-    layout = site.backup_folders(*site.lines_and_headers(spark, sf_dir))
-    return daily_batch.publish_history(spark, replace(layout, dup_root=None))
+    return daily_batch.publish_history(site.all_backups(spark, sf_dir), site.empty_layout(spark))
 
 
 def late_files_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make each night's runs from what had arrived by then, rerun the stale ones and list the corrections."""
     lines = load_table(spark, sf_dir, "snapshot_lines")
-    layout = replace(site.empty_layout(spark), dup_root=None)
+    layout = site.empty_layout(spark)
     runs = collect_runs(snapshot_calendar(lines).where("consecutive"))
     late_files.publish_as_of_each_night(lines, layout, runs)
     return late_files.rerun_stale(BackupTable(lines), layout, runs)
@@ -120,8 +119,8 @@ def late_files_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def requested_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve every requested launch and return its status and the size of its delta."""
-    layout = site.backup_folders(*site.lines_and_headers(spark, sf_dir))
-    return serve_requests(load_table(spark, sf_dir, "run_requests"), replace(layout, dup_root=None))
+    requests = load_table(spark, sf_dir, "run_requests")
+    return serve_requests(requests, site.all_backups(spark, sf_dir), site.empty_layout(spark))
 
 
 def run_locations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from snapsift.operators.mirror import append_drift, one_line_per_key
 from snapsift.plans import archives, mirrors
 from snapsift.plans.change_store import ChangeStore
 from snapsift.queries import site
-from snapsift.sources.manifests import collect_dates
-from snapsift.sources.scratch import scratch_folder
+from snapsift.runtime.manifests import collect_dates
+from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.tables import load_table
 
 

@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapsift.keys import ONE_DAY, Run
+from snapsift.keys import ONE_DAY, Run, Snapshot
+from snapsift.layout import Area, Layout
 from snapsift.operators.timeline import snapshot_calendar
-from snapsift.sources.backups import data_lines, header_files, write_backups, write_file_rows
+from snapsift.runtime.scratch import scratch_folder
+from snapsift.runtime.storage import concurrently
+from snapsift.sources.backups import BackupTable, data_lines, header_file, header_files, write_backups, write_file_rows
 from snapsift.sources.formats import PLAIN_TEXT
-from snapsift.sources.layout import Layout
-from snapsift.sources.scratch import scratch_folder
-from snapsift.sources.storage import concurrently
 from snapsift.sources.tables import load_table
 
 FIRST_DAY = date(2024, 2, 21)
@@ -19,11 +20,12 @@ DAY_BEFORE_LAST = LAST_DAY - ONE_DAY
 
 # The run whose two backups are the tables backup_prev and backup_curr.
 LEDGER_RUN = Run(LAST_DAY, "books", "ledger", DAY_BEFORE_LAST)
+LEDGER_TABLES = {LEDGER_RUN.prev: "backup_prev", LEDGER_RUN.curr: "backup_curr"}
 
 
 def ledger_lines(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The data lines of the ledger's earlier and later backup."""
-    prev, curr = (data_lines(load_table(spark, sf_dir, name)) for name in ("backup_prev", "backup_curr"))
+    prev, curr = (data_lines(load_table(spark, sf_dir, name)) for name in LEDGER_TABLES.values())
     return prev, curr
 
 
@@ -36,22 +38,40 @@ def lines_and_calendar(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Dat
     return lines, snapshot_calendar(lines, headers)
 
 
-def empty_layout(spark: SparkSession) -> Layout:
-    """Unused roots in the shared folder, a second destination included."""
+def ledger_backups(spark: SparkSession, sf_dir: str) -> BackupTable:
+    """The ledger's two backups, read straight from their tables."""
+    sides = {snapshot: load_table(spark, sf_dir, name) for snapshot, name in LEDGER_TABLES.items()}
+    prev, curr = (
+        data_lines(rows, *(F.lit(value).alias(name) for name, value in snapshot._asdict().items()))
+        for snapshot, rows in sides.items()
+    )
+    headers = {snapshot: header for snapshot, rows in sides.items() if (header := header_file(rows))}
+    return BackupTable(prev.unionByName(curr), headers, announced=sides.keys())
+
+
+def all_backups(spark: SparkSession, sf_dir: str) -> BackupTable:
+    """The backups of all tables and days, read straight from the table of lines."""
+    lines, headers = lines_and_headers(spark, sf_dir)
+    return BackupTable(lines, header_files(headers))
+
+
+def empty_layout(spark: SparkSession, with_duplicate: bool = False) -> Layout:
+    """Unused roots in the shared folder."""
     root = scratch_folder(spark, "site")
-    return Layout(f"{root}/inbound", f"{root}/outbound", f"{root}/drop")
+    return Layout(f"{root}/inbound", f"{root}/outbound", f"{root}/drop" if with_duplicate else None)
+
+
+def export_ledger(spark: SparkSession, sf_dir: str, area: Area) -> None:
+    """Lay out the ledger's two backups as folders of plain and gzip text."""
 
+    def export(snapshot: Snapshot) -> None:
+        write_file_rows(load_table(spark, sf_dir, LEDGER_TABLES[snapshot]), area, snapshot)
 
-def ledger_folders(spark: SparkSession, sf_dir: str) -> Layout:
-    """A layout whose input root holds the ledger's two backups as plain and gzip text."""
-    layout = empty_layout(spark)
-    sides = {"backup_prev": LEDGER_RUN.prev, "backup_curr": LEDGER_RUN.curr}
-    concurrently(lambda name: write_file_rows(load_table(spark, sf_dir, name), layout.backups, sides[name]), sides)
-    return layout
+    concurrently(export, LEDGER_TABLES)
 
 
-def backup_folders(lines: DataFrame, headers: DataFrame) -> Layout:
-    """A layout whose input root holds the given snapshots as text folders."""
-    layout = empty_layout(lines.sparkSession)
-    write_backups(lines, header_files(headers), layout.backups, PLAIN_TEXT)
-    return layout
+def export_last_two_days(spark: SparkSession, sf_dir: str, area: Area) -> None:
+    """Lay out the backups that the last nightly batch compares as folders of text."""
+    in_batch = F.col("snap_date").isin(DAY_BEFORE_LAST, LAST_DAY)
+    lines, headers = (table.where(in_batch) for table in lines_and_headers(spark, sf_dir))
+    write_backups(lines, header_files(headers), area, PLAIN_TEXT)

@@ -2,12 +2,15 @@ WITH snapshots AS (
     SELECT snap_date, schema_name, table_name FROM snapshot_lines
     UNION SELECT snap_date, schema_name, table_name FROM snapshot_headers
 ),
+hashed AS (
+    SELECT *, [('0x' || substr(sha256(line), 5 * n + 1, 5))::BIGINT FOR n IN range(6)] AS lanes FROM snapshot_lines
+),
 contents AS (
     SELECT snap_date, schema_name, table_name, count(line) AS n_rows,
            coalesce(string_agg(line || chr(10), '' ORDER BY line), '') AS content,
-           sha256(concat_ws(':', count(line), sum(('0x' || sha256(line)[1:15])::BIGINT),
-                            sum(('0x' || sha256(line)[16:30])::BIGINT))) AS checksum
-    FROM snapshots LEFT JOIN snapshot_lines USING (snap_date, schema_name, table_name)
+           sha256(concat_ws(':', count(line), sum(lanes[3]), sum(lanes[2]), sum(lanes[1]),
+                            sum(lanes[6]), sum(lanes[5]), sum(lanes[4]))) AS checksum
+    FROM snapshots LEFT JOIN hashed USING (snap_date, schema_name, table_name)
     GROUP BY snap_date, schema_name, table_name
 )
 SELECT snap_date, schema_name, table_name, c.n_rows, c.checksum,

@@ -1,24 +1,20 @@
-"""The streaming jobs, each fed a whole table in waves and restarted in between."""
+"""The streaming jobs, each fed a table's files as a stream until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsift.keys import SNAPSHOT
-from snapsift.sources.scratch import scratch_folder
-from snapsift.sources.tables import load_table
+from snapsift.runtime.scratch import scratch_folder
+from snapsift.sources.tables import load_table, stream_table
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines
 from snapsift.streaming.mirror import MirrorStream
-from snapsift.streaming.replay import replay
 from snapsift.streaming.store_watch import RunTriggers, UploadVolume
 from snapsift.streaming.table_delta import TableDeltaStream
 
-_BACKUP_FILE = (*SNAPSHOT, "file_name")
-
 
 def stream_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger's new lines, published while the files of the later backup arrive."""
     job = TableDeltaStream(load_table(spark, sf_dir, "backup_prev"), scratch_folder(spark, "table-delta"))
-    replay(load_table(spark, sf_dir, "backup_curr"), job.start, "file_name")
+    job.start(stream_table(spark, sf_dir, "backup_curr")).awaitTermination()
     job.finish()
     return job.read()
 
@@ -26,14 +22,14 @@ def stream_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All tables' daily deltas, corrected as the files of either day come late."""
     job = DailyDeltaStream(spark, scratch_folder(spark, "daily-deltas"))
-    replay(load_table(spark, sf_dir, "snapshot_lines"), job.start, *_BACKUP_FILE)
+    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
     return job.read()
 
 
 def stream_first_seen_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct line of each table, sent exactly once."""
     job = FirstSeenLines(spark, scratch_folder(spark, "first-seen"))
-    replay(load_table(spark, sf_dir, "snapshot_lines"), job.start, *_BACKUP_FILE)
+    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
     return job.read()
 
 
@@ -41,19 +37,19 @@ def stream_mirror_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The receiver's copy after all backup files have streamed into it, in any order."""
     job = MirrorStream(spark, scratch_folder(spark, "mirror"))
     job.seed(load_table(spark, sf_dir, "mirror_rows"))
-    replay(load_table(spark, sf_dir, "snapshot_lines"), job.start, *_BACKUP_FILE)
+    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
     return job.read()
 
 
 def stream_run_triggers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One trigger for each run whose two backups have been marked complete."""
     job = RunTriggers(spark, scratch_folder(spark, "triggers"))
-    replay(load_table(spark, sf_dir, "store_events"), job.start, "event_id")
+    job.start(stream_table(spark, sf_dir, "store_events")).awaitTermination()
     return job.read()
 
 
 def stream_upload_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of arriving backup files per schema."""
     job = UploadVolume(spark, scratch_folder(spark, "upload-volume"))
-    replay(load_table(spark, sf_dir, "store_events"), job.start, "event_id")
+    job.start(stream_table(spark, sf_dir, "store_events")).awaitTermination()
     return job.read()

@@ -12,8 +12,8 @@ from snapsift.operators.lineage import load_order
 from snapsift.operators.skew import expand_copies
 from snapsift.plans.typed_tables import TypedLoad, unload
 from snapsift.queries import site
+from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.backups import BackupFolders
-from snapsift.sources.scratch import scratch_folder
 from snapsift.sources.tables import load_table
 
 LEDGER_COLUMNS = (

@@ -11,11 +11,12 @@ from snapsift.errors import ManifestTooLargeError
 from snapsift.keys import SNAPSHOT, Run, Snapshot
 
 MAX_ENTRIES = 1_000_000
+MAX_HELD_FOR_JOINS = 100_000
 
 
-def manifest_frame(spark: SparkSession, entries: Iterable[Sequence], schema: str) -> DataFrame:
+def manifest_frame(spark: SparkSession, entries: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A manifest as a DataFrame. Built through Arrow, so that Spark knows its size when it plans a join."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     entries = list(entries)
     columns = {name: [entry[n] for entry in entries] for n, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
@@ -29,6 +30,16 @@ def collect_manifest(entries: DataFrame) -> list[Row]:
     return rows
 
 
+def held_if_short(entries: DataFrame) -> DataFrame:
+    """The same rows: as a manifest if they are few, and otherwise as they are, distributed.
+
+    Spark cannot foresee that a summary of a huge table is tiny. It would shuffle whatever is joined to the
+    summary before it finds out, whereas it knows the size of a manifest from the start.
+    """
+    rows = entries.take(MAX_HELD_FOR_JOINS + 1)
+    return entries if len(rows) > MAX_HELD_FOR_JOINS else manifest_frame(entries.sparkSession, rows, entries.schema)
+
+
 def collect_snapshots(rows: DataFrame) -> list[Snapshot]:
     """The snapshots that occur in ``rows``, oldest first."""
     return sorted(Snapshot(*row) for row in collect_manifest(rows.select(*SNAPSHOT).distinct()))

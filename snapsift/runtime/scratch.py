@@ -8,8 +8,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.errors import SnapsiftError
-from snapsift.session import is_local
-from snapsift.sources.storage import OwnFolder, literal_path
+from snapsift.runtime.session import is_local
+from snapsift.runtime.storage import OwnFolder, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

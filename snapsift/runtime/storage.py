@@ -1,4 +1,4 @@
-"""Folder and small-file operations on any Hadoop file system (``s3a://``, ``hdfs://``, local paths).
+"""Folder and small-file operations, on any file system that Spark can reach.
 
 Table data never passes through here. This is for what Spark's readers and writers cannot see:
 headers, markers and the folders themselves.
@@ -8,12 +8,13 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from snapsift.runtime.file_systems import file_system_of
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,37 +44,30 @@ def literal_path(path: str) -> str:
 
 
 class Storage:
-    """The file system that holds ``root``, configured like the Spark session."""
+    """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._fs.getUri().getScheme() == "file":
-            # The checksumming wrapper of local disks would put a second, hidden file beside every sidecar.
-            self._fs = self._fs.getRawFileSystem()
+        self._files = file_system_of(spark, root)
 
     def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        return self._files.exists(path)
 
     def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
+        return self._files.is_folder(path)
 
     def make_folder(self, path: str) -> None:
-        if not self._fs.mkdirs(self._path(path)):
-            raise OSError(f"cannot create the folder {path}")
+        self._files.make_folder(path)
 
     def names(self, folder: str) -> list[str]:
         """The names of everything directly in a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+        return list(self._files.entries(folder)) if self.exists(folder) else []
 
     def walk(self, root: str, patterns: Sequence[str]) -> list[tuple[str, ...]]:
         """The folders below ``root`` whose names match one regular expression per level, as those names."""
 
         def children(parent: tuple[str, ...]) -> list[tuple[str, ...]]:
-            listed = self._fs.listStatus(self._path("/".join((root, *parent))))
-            names = (status.getPath().getName() for status in listed if status.isDirectory())
+            entries = self._files.entries("/".join((root, *parent)))
+            names = (name for name, is_folder in entries.items() if is_folder)
             return [(*parent, name) for name in names if re.fullmatch(patterns[len(parent)], name)]
 
         level = [()] if self.exists(root) else []
@@ -83,14 +77,10 @@ class Storage:
 
     def read(self, path: str) -> bytes | None:
         """The content of a small file, or None if it is missing."""
-        if not self.exists(path):
-            return None
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes())
+        return self._files.read(path) if self.exists(path) else None
 
     def write(self, path: str, content: bytes) -> None:
-        with closing(self._fs.create(self._path(path), True)) as stream:
-            stream.write(content)
+        self._files.write(path, content)
 
     def create_whole(self, path: str, content: bytes) -> None:
         """Create a new file so that readers see all of it or nothing."""
@@ -101,12 +91,10 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must be free."""
-        destination = self._path(target)
-        if self._fs.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
-        self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path(source), destination):
-            raise OSError(f"cannot move {source} to {target}")
+        self.make_folder(target.rpartition("/")[0])
+        self._files.rename(source, target)
 
 
 class OwnFolder(Storage):
@@ -117,7 +105,7 @@ class OwnFolder(Storage):
         self.path = f"{parent.rstrip('/')}/{prefix}-{unique_name()}"
 
     def discard(self) -> None:
-        self._fs.delete(self._path(self.path), True)
+        self._files.delete_folder(self.path)
 
     def __enter__(self) -> "OwnFolder":
         return self

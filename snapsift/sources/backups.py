@@ -1,23 +1,35 @@
 """Full backups as the delta job sees them: folders of text files, or a table of their lines."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
+from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
 from snapsift.operators.skew import lookup
+from snapsift.runtime.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.runtime.session import shuffle_width
+from snapsift.runtime.storage import Storage, literal_path
 from snapsift.sources import folders
-from snapsift.sources.file_sizing import arrange_lines, has_leading_mark, measure, protect_leading_marks
+from snapsift.sources.file_sizing import (
+    arrange_lines,
+    has_leading_mark,
+    measure,
+    protect_leading_marks,
+    spread_over_tasks,
+)
 from snapsift.sources.formats import GZIP_TEXT, PLAIN_TEXT, TextLines
-from snapsift.sources.layout import HEADER_FILE, Area
-from snapsift.sources.manifests import collect_manifest, manifest_frame
-from snapsift.sources.storage import Storage, literal_path
 
-GZIP_SUFFIX = ".gz"
+# One task has to unpack a gzip file whole. Above this size, other tasks take over the rest of the work.
+LARGE_GZIP_BYTES = 512 << 20
+
+# A table's rows may come in any order. Beyond this many folders, not every task should write to each.
+MAX_FOLDERS_PER_TASK = 4
 
 
 class Inventory(NamedTuple):
@@ -35,12 +47,18 @@ class Backups(Protocol):
     def spark(self) -> SparkSession:
         """The session that reads them."""
 
+    def snapshots(self) -> list[Snapshot]:
+        """All that exist, oldest first."""
+
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         """The state of those of the snapshots that exist."""
 
     def lines(self, snapshots: Collection[Snapshot]) -> DataFrame:
         """The snapshot columns and ``line`` for all data lines of the snapshots."""
 
+    def lines_to_copy(self, inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        """The same rows, shuffled only as far as writing them to one folder per snapshot calls for."""
+
     def headers(self, snapshots: Collection[Snapshot]) -> Mapping[Snapshot, bytes]:
         """The header files of those of the snapshots that have one."""
 
@@ -48,7 +66,7 @@ class Backups(Protocol):
 def _take_inventory(items: DataFrame) -> dict[Snapshot, Inventory]:
     """Sum up files or lines, given the snapshot columns, ``item_hash``, ``n_bytes`` and ``is_gzip``."""
     totals = items.groupBy(*SNAPSHOT).agg(
-        F.concat_ws(":", F.count("*"), F.sum(F.col("item_hash").cast("decimal(28,0)"))),
+        F.concat_ws(":", F.count("*"), *lane_sums(F.col("item_hash"))),
         F.sum("n_bytes"),
         F.max(F.when(F.col("is_gzip"), F.col("n_bytes")).otherwise(0)),
     )
@@ -62,6 +80,9 @@ class BackupFolders:
     spark: SparkSession
     area: Area
 
+    def snapshots(self) -> list[Snapshot]:
+        return folders.list_folders(self.spark, self.area)
+
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         """Signatures come from the names, sizes and times of the data files; no file is opened."""
         present = sorted(folders.existing_folders(self.spark, self.area, snapshots))
@@ -86,20 +107,33 @@ class BackupFolders:
     def lines(self, snapshots: Collection[Snapshot]) -> DataFrame:
         return folders.read_folders(self.spark, self.area, snapshots, PLAIN_TEXT)
 
+    def lines_to_copy(self, inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        packed = {snapshot for snapshot, state in inventory.items() if state.largest_gzip_bytes > LARGE_GZIP_BYTES}
+        lines = self.lines(inventory.keys() - packed)
+        return lines.unionByName(self.lines(packed).repartition(shuffle_width(self.spark))) if packed else lines
+
     def headers(self, snapshots: Collection[Snapshot]) -> Mapping[Snapshot, bytes]:
         return folders.read_sidecars(self.spark, self.area, snapshots, HEADER_FILE)
 
 
 @dataclass(frozen=True)
 class BackupTable:
-    """Backups held as a table of lines. It has no headers, and a snapshot without rows counts as empty."""
+    """Backups held as a table with the snapshot columns and ``line``.
+
+    A snapshot exists if it has rows or a header file. Those ``announced`` exist even while they have neither.
+    """
 
     rows: DataFrame
+    header_files: Mapping[Snapshot, bytes] = field(default_factory=dict)
+    announced: Collection[Snapshot] = ()
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def snapshots(self) -> list[Snapshot]:
+        return sorted({*collect_snapshots(self.rows), *self.header_files, *self.announced})
+
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         items = self.lines(snapshots).select(
             *SNAPSHOT,
@@ -107,13 +141,20 @@ class BackupTable:
             stored_size("line").alias("n_bytes"),
             F.lit(False).alias("is_gzip"),
         )
-        return dict.fromkeys(snapshots, Inventory()) | _take_inventory(items)
+        known = {*self.header_files, *self.announced}.intersection(snapshots)
+        return dict.fromkeys(known, Inventory()) | _take_inventory(items)
 
     def lines(self, snapshots: Collection[Snapshot]) -> DataFrame:
         return rows_of(self.rows, snapshots).select(*SNAPSHOT, "line")
 
+    def lines_to_copy(self, inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        lines = self.lines(inventory)
+        if len(inventory) <= MAX_FOLDERS_PER_TASK:
+            return lines
+        return spread_over_tasks(lines, {snapshot: state.n_bytes for snapshot, state in inventory.items()})
+
     def headers(self, snapshots: Collection[Snapshot]) -> Mapping[Snapshot, bytes]:
-        return {}
+        return {snapshot: self.header_files[snapshot] for snapshot in snapshots if snapshot in self.header_files}
 
 
 def rows_of(rows: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
@@ -133,6 +174,12 @@ def data_lines(file_rows: DataFrame, *extra: Column | str) -> DataFrame:
     return file_rows.where(~is_sidecar("file_name")).select(*extra, "line")
 
 
+def header_file(file_rows: DataFrame) -> bytes | None:
+    """The content of the header file among the rows of a ``(file_name, line)`` table, if there is one."""
+    rows = collect_manifest(file_rows.where(F.col("file_name") == HEADER_FILE).select("line"))
+    return "".join(f"{row.line}\n" for row in rows).encode() or None
+
+
 def write_backups(
     lines: DataFrame, headers: Mapping[Snapshot, bytes], area: Area, text: TextLines = GZIP_TEXT
 ) -> list[Snapshot]:
@@ -149,14 +196,11 @@ def write_file_rows(file_rows: DataFrame, area: Area, snapshot: Snapshot) -> Non
 
     Lines of ``.gz`` files are compressed and the others are not. Spark chooses how they split into files.
     """
-    spark = file_rows.sparkSession
     is_gzip = F.col("file_name").endswith(GZIP_SUFFIX)
     plain, packed = data_lines(file_rows.where(~is_gzip)), data_lines(file_rows.where(is_gzip))
     if not file_rows.where(has_leading_mark()).isEmpty():
         plain, packed = protect_leading_marks(plain), protect_leading_marks(packed)
     folders.write_folders(plain, area, [snapshot], PLAIN_TEXT)
     GZIP_TEXT.write(packed, area.folder(snapshot))
-    header = collect_manifest(file_rows.where(F.col("file_name") == HEADER_FILE).select("line"))
-    if header:
-        content = "".join(f"{row.line}\n" for row in header).encode()
-        Storage(spark, area.root).write(area.file(snapshot, HEADER_FILE), content)
+    if header := header_file(file_rows):
+        Storage(file_rows.sparkSession, area.root).write(area.file(snapshot, HEADER_FILE), header)

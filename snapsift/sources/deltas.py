@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
+from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot
+from snapsift.layout import HEADER_FILE, MARKER_FILE, Area
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.scratch import cached
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import Volume, arrange_lines, measure
 from snapsift.sources.formats import GZIP_TEXT
-from snapsift.sources.layout import HEADER_FILE, MARKER_FILE, Area
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.scratch import cached
 
 
 class DeltaSize(NamedTuple):

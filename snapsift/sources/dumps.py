@@ -13,19 +13,15 @@ from pyspark.sql import functions as F
 from snapsift.errors import MissingBackupError
 from snapsift.functions.fingerprints import digest
 from snapsift.keys import Run, Snapshot
+from snapsift.layout import MARKER_FILE, Area
 from snapsift.operators.compare import assign_sides
 from snapsift.operators.delta import counted_delta_by_digest
-from snapsift.session import shuffle_width
 from snapsift.sources import folders
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.formats import Parquet
-from snapsift.sources.layout import MARKER_FILE, Area
 
 DUMP_FORMAT = Parquet("line string, digest binary")
 
-# One task has to unpack a gzip file whole. Above this size, other tasks take over the hashing and writing.
-LARGE_GZIP_BYTES = 512 << 20
-
 
 def _marker(inventory: Inventory) -> bytes:
     return f"sha256 {inventory.signature}\n".encode()
@@ -35,17 +31,10 @@ def refresh_dumps(backups: Backups, area: Area, inventory: Mapping[Snapshot, Inv
     """Write the dumps that are missing, incomplete or outdated, and return which these were."""
     spark = backups.spark
     markers = folders.read_sidecars(spark, area, inventory, MARKER_FILE)
-    due = {snapshot for snapshot, state in inventory.items() if markers.get(snapshot) != _marker(state)}
-    unsplittable = {snapshot for snapshot in due if inventory[snapshot].largest_gzip_bytes > LARGE_GZIP_BYTES}
-
-    def write(lines: DataFrame, snapshots: Collection[Snapshot]) -> None:
-        folders.write_folders(lines.withColumn("digest", digest("line")), area, snapshots, DUMP_FORMAT)
-        folders.seal_folders(spark, area, {snapshot: _marker(inventory[snapshot]) for snapshot in snapshots})
-
-    if splittable := due - unsplittable:
-        write(backups.lines(splittable), splittable)
-    for snapshot in unsplittable:
-        write(backups.lines([snapshot]).repartition(shuffle_width(spark)), [snapshot])
+    due = {snapshot: state for snapshot, state in inventory.items() if markers.get(snapshot) != _marker(state)}
+    if due:
+        folders.write_folders(backups.lines_to_copy(due).withColumn("digest", digest("line")), area, due, DUMP_FORMAT)
+        folders.seal_folders(spark, area, {snapshot: _marker(state) for snapshot, state in due.items()})
     return sorted(due)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from snapsift.functions.lines import stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot
 from snapsift.operators.skew import cut_into_pieces, lookup, unfold_pieces
-from snapsift.session import shuffle_width
-from snapsift.sources.manifests import collect_manifest, manifest_frame
+from snapsift.runtime.manifests import collect_manifest, manifest_frame
+from snapsift.runtime.session import shuffle_width
 
 Key = TypeVar("Key", Snapshot, Run)
 

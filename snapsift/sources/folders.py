@@ -15,10 +15,10 @@ from snapsift.functions.dates import leading_date
 from snapsift.functions.lines import is_sidecar
 from snapsift.functions.paths import percent_decoded, template_segment
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
+from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, is_storable
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.storage import OwnFolder, Storage, concurrently, unique_name
 from snapsift.sources.formats import FileFormat
-from snapsift.sources.layout import HEADER_FILE, MARKER_FILE, Area, is_storable
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.storage import OwnFolder, Storage, concurrently, unique_name
 
 REPLACED = "_replaced"
 _ANY_NAME = "(?s).+"

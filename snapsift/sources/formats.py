@@ -6,7 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from snapsift.sources.storage import literal_path
+from snapsift.runtime.storage import literal_path
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -34,7 +34,10 @@ class TextLines:
 
 @dataclass(frozen=True)
 class Parquet:
-    """Parquet files with a fixed schema, so that an empty folder can be read too."""
+    """Parquet files with a fixed schema, so that an empty folder can be read too.
+
+    Lines and digests hardly ever repeat, so no time is spent on trying a dictionary for them.
+    """
 
     schema: str
 
@@ -42,7 +45,8 @@ class Parquet:
         return spark.read.schema(self.schema).parquet(*(literal_path(folder) for folder in folders))
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        _writer(rows, partition_by).parquet(path)
+        options = {f"parquet.enable.dictionary#{column}": "false" for column in ("line", "digest")}
+        _writer(rows, partition_by).options(**options).parquet(path)
 
 
 FileFormat = TextLines | Parquet

@@ -13,9 +13,9 @@ from snapsift.functions.dates import parse_snap_id
 from snapsift.functions.lines import is_sidecar
 from snapsift.functions.paths import segment_from_end, template_segment
 from snapsift.keys import SNAPSHOT
+from snapsift.layout import BACKUP_FOLDER
+from snapsift.runtime.scratch import materialize
 from snapsift.sources.file_decoding import BLOCKS_SCHEMA, decode_batches
-from snapsift.sources.layout import BACKUP_FOLDER
-from snapsift.sources.scratch import materialize
 
 _FOUR_SEGMENTS = r"\A[^/]+/[^/]+/[^/]+/[^/]+\z"
 

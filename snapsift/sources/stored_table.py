@@ -7,9 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.storage import Storage, unique_name
 from snapsift.sources.formats import Parquet
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.storage import Storage, unique_name
 
 
 @dataclass(frozen=True)

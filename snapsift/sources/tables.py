@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.keys import SNAPSHOT_SCHEMA
-from snapsift.sources.storage import literal_path
+from snapsift.runtime.session import shuffle_width
+from snapsift.runtime.storage import literal_path
+
+STREAM_BYTES_PER_TASK = 128 << 20
 
 SCHEMAS = {
     "snapshot_lines": f"{SNAPSHOT_SCHEMA}, file_name string, arrived_at timestamp_ntz, line string",
@@ -32,3 +35,11 @@ SCHEMAS = {
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same table as a stream of its files, oldest first, in batches that are sized to the cluster."""
+    # A stream takes a folder or a pattern but no single file. This pattern matches the table in either form.
+    pattern = literal_path(f"{folder}/{name}") + ".{parquet}"
+    batch_bytes = STREAM_BYTES_PER_TASK * shuffle_width(spark)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

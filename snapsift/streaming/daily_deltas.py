@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE
 from snapsift.operators.compare import adjacent_days, is_new
 from snapsift.operators.timeline import on_consecutive_days, snapshot_calendar
-from snapsift.sources.scratch import cached
+from snapsift.runtime.scratch import cached
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
 

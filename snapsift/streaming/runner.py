@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapsift.session import SHUFFLE_PARTITIONS, shuffle_width
+from snapsift.runtime.session import SHUFFLE_PARTITIONS, shuffle_width
 from snapsift.sources.stored_table import StoredTable
 
 # No row is ever dropped as late, so state has no watermark to bound it and must be able to outgrow memory.

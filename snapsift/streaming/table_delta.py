@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapsift.functions.fingerprints import line_identity
+from snapsift.layout import MARKER_FILE
 from snapsift.operators.compare import count_copies
 from snapsift.operators.skew import expand_copies
-from snapsift.session import shuffle_width
+from snapsift.runtime.session import shuffle_width
+from snapsift.runtime.storage import Storage
 from snapsift.sources.backups import data_lines
 from snapsift.sources.deltas import count_marker
-from snapsift.sources.layout import MARKER_FILE
-from snapsift.sources.storage import Storage
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
 

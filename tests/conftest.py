@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from snapsift.session import build_session
-from snapsift.sources.layout import Layout
-from snapsift.sources.scratch import discard_scratch
+from snapsift.layout import Layout
+from snapsift.runtime.scratch import discard_scratch
+from snapsift.runtime.session import build_session
 from tests import awkward_site
 from tests.support import write_tables
 

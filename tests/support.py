@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot
-from snapsift.sources.layout import HEADER_FILE, Area
-from snapsift.sources.manifests import manifest_frame
+from snapsift.layout import HEADER_FILE, Area
+from snapsift.runtime.manifests import manifest_frame
 from snapsift.sources.tables import SCHEMAS
 
 

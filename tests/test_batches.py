@@ -7,17 +7,17 @@ from pathlib import Path
 import pytest
 
 from snapsift.errors import ManifestTooLargeError, MissingBackupError
-from snapsift.keys import Run
+from snapsift.keys import TABLE, Run
+from snapsift.layout import HEADER_FILE, MARKER_FILE, WEEK_FOLDER, Area
 from snapsift.plans import runs
 from snapsift.plans.backfill import backfill, catch_up, compact_weeks
 from snapsift.plans.daily_batch import publish_batch, publish_history
 from snapsift.plans.late_files import rerun_stale
 from snapsift.plans.requests import serve_requests
-from snapsift.sources import manifests
+from snapsift.runtime import manifests
+from snapsift.runtime.storage import Storage
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.folders import list_folders
-from snapsift.sources.layout import HEADER_FILE, MARKER_FILE, WEEK_FOLDER, Area
-from snapsift.sources.storage import Storage
 from snapsift.sources.tables import SCHEMAS
 from tests.support import (
     bag,
@@ -103,7 +103,7 @@ def test_through_a_history_each_backup_is_read_exactly_once(spark, layout, monke
     read, lines_of = [], BackupFolders.lines
     monkeypatch.setattr(BackupFolders, "lines", lambda self, due: read.extend(due) or lines_of(self, due))
 
-    manifest = publish_history(spark, layout, days_per_pass=1).drop("schema_name", "table_name")
+    manifest = publish_history(BackupFolders(spark, layout.backups), layout, days_per_pass=1).drop(*TABLE)
     assert sorted(read) == [snap(day) for day in (1, 2, 3, 4, 7)]
     assert sorted(map(tuple, manifest.collect())) == [
         (march(1), "missing_prev", 1, None, None),
@@ -136,7 +136,8 @@ def test_of_requests_for_one_folder_the_highest_successful_one_remains(spark, la
         (request_id, datetime(2024, 3, 3), "in", "out", "s", "t", prev_id, None, None)
         for request_id, prev_id in {1: "20240301", 2: None, 3: "20240301", 4: "20240101"}.items()
     ]
-    answers = serve_requests(manifests.manifest_frame(spark, rows, SCHEMAS["run_requests"]), layout)
+    requests = manifests.manifest_frame(spark, rows, SCHEMAS["run_requests"])
+    answers = serve_requests(requests, BackupFolders(spark, layout.backups), layout)
     assert bag(answers.select("request_id", "status", "n_new_rows")) == bag(
         [(1, "done", 2), (2, "done", 1), (3, "done", 2), (4, "missing_prev", None)]
     )

@@ -1,8 +1,8 @@
 """What the jobs on old ``line^hash`` dumps leave in storage."""
 
+from snapsift.layout import MARKER_FILE, QUARANTINE_FOLDER, Area
 from snapsift.plans.legacy_dumps import migrate_dumps, publish_by_old_hashes, read_legacy_dumps
 from snapsift.sources.folders import list_folders
-from snapsift.sources.layout import MARKER_FILE, QUARANTINE_FOLDER, Area
 from tests.support import file_states, published_lines, put_backup, sidecar, snap
 
 

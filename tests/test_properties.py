@@ -11,7 +11,7 @@ from snapsift.operators.chains import follow_chains
 from snapsift.operators.compare import compare_days, stack_sides
 from snapsift.operators.delta import counted_delta_by_digest, new_fingerprints, new_rows
 from snapsift.operators.quality import checksums
-from snapsift.sources.manifests import manifest_frame
+from snapsift.runtime.manifests import manifest_frame
 from tests.awkward_site import ODD_LINES
 from tests.support import bag, headers_frame, history_frame, lines_frame, march, snap
 

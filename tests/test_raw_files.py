@@ -11,11 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from snapsift.keys import Snapshot
+from snapsift.layout import HEADER_FILE
 from snapsift.plans.raw_publish import publish_raw_files
 from snapsift.queries.publishing import raw_files_delta_publish, snapshot_file_scan
 from snapsift.sources import file_decoding
 from snapsift.sources.folders import list_folders
-from snapsift.sources.layout import HEADER_FILE
 from snapsift.sources.tables import load_table
 from tests.awkward_site import BOM
 from tests.support import bag, march, sql_rows

@@ -15,8 +15,8 @@ from snapsift.plans import archives, mirrors
 from snapsift.plans.change_store import ChangeStore
 from snapsift.queries import plain_sql, site
 from snapsift.queries.receivers import mirror_checksum_drilldown
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.storage import Storage
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.storage import Storage
 from snapsift.sources.stored_table import StoredTable
 from snapsift.sources.tables import load_table
 from tests.support import assert_matches_sql, bag, headers_frame, history_frame, march, snap, sql_rows

@@ -10,11 +10,11 @@ from snapsift.errors import SnapsiftError
 from snapsift.operators.compare import compare, compare_daily_lines
 from snapsift.operators.skew import COPIES_PER_PIECE, expand_copies, lookup
 from snapsift.queries import audits, comparisons, old_dumps, receivers, site, typed
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.scratch import CHECKPOINT_DIR, shared_root
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.scratch import CHECKPOINT_DIR, shared_root
 from snapsift.sources.tables import load_table
 from tests.support import bag, published_lines, put_backup, settings, snap
 

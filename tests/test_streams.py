@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapsift.layout import MARKER_FILE
 from snapsift.queries.streams import stream_first_seen_lines
-from snapsift.sources.layout import MARKER_FILE
-from snapsift.sources.manifests import manifest_frame
-from snapsift.sources.storage import Storage
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.storage import Storage
 from snapsift.sources.tables import SCHEMAS
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines

@@ -7,12 +7,12 @@ import pytest
 
 from snapsift.errors import MissingBackupError
 from snapsift.keys import ONE_DAY, Run, Snapshot, today
+from snapsift.layout import HEADER_FILE, MARKER_FILE
 from snapsift.plans.table_job import publish_removed, publish_table, removed_area
-from snapsift.sources import dumps
+from snapsift.runtime.storage import Storage
+from snapsift.sources import backups, dumps
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import read_deltas
-from snapsift.sources.layout import HEADER_FILE, MARKER_FILE
-from snapsift.sources.storage import Storage
 from tests.awkward_site import BOM
 from tests.support import bag, file_states, march, published_lines, put_backup, put_header, sidecar, snap
 
@@ -118,7 +118,7 @@ def test_removed_lines_get_their_own_folder_and_the_earlier_header(spark, layout
     put_backup(layout.backups, CURR, ["fewer", "new"])
     put_header(layout.backups, CURR, "later")
 
-    assert publish_removed(spark, layout, Run.nightly(CURR)) == (2, 1)
+    assert publish_removed(BackupFolders(spark, layout.backups), layout, Run.nightly(CURR)) == (2, 1)
     area = removed_area(layout)
     assert published_lines(area, CURR) == ["gone", "gone"]
     assert [sidecar(area, CURR, name) for name in (HEADER_FILE, MARKER_FILE)] == ["earlier\n", "1\n"]
@@ -155,7 +155,7 @@ def test_an_unfinished_dump_or_one_in_the_old_format_is_rebuilt(spark, layout, h
 
 
 def test_a_large_gzip_file_is_dumped_by_several_tasks(spark, layout, monkeypatch):
-    monkeypatch.setattr(dumps, "LARGE_GZIP_BYTES", 100)
+    monkeypatch.setattr(backups, "LARGE_GZIP_BYTES", 100)
     lines = sorted(map(str, range(500)))
     put_backup(layout.backups, CURR, lines, "all.gz")
     dump(spark, layout, CURR)

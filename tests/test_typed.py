@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.encoding import encode_row
 from snapsift.functions.fingerprints import row_fingerprint
+from snapsift.layout import HEADER_FILE
 from snapsift.operators.field_types import id_field, text_field
 from snapsift.plans.typed_tables import TypedLoad, unload
 from snapsift.queries.typed import typed_row_fingerprint
-from snapsift.sources.layout import HEADER_FILE
-from snapsift.sources.manifests import manifest_frame
+from snapsift.runtime.manifests import manifest_frame
 from snapsift.sources.tables import load_table
 from tests.support import bag, file_states, hashable, march, published_lines, settings, sidecar, snap
 
