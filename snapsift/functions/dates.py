@@ -1,14 +1,22 @@
 """Strict date handling that depends neither on the session's time zone nor on its parser policy."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = "(?!0000)[0-9]{4}"
-_SNAP_ID = rf"\A{_YEAR}[0-9]{{4}}\z"
+SNAP_ID_PATTERN = f"{_YEAR}[0-9]{{4}}"
 _ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 _TEN_CHARACTERS_AND_TIME = r"\A.{10} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
+def is_dated(days: Iterable[date]) -> Column:
+    """Whether ``snap_date`` is one of the days. They go as text: PySpark cannot pass a date before the year 1000."""
+    return F.col("snap_date").isin([F.lit(day.isoformat()).cast("date") for day in sorted(set(days))])
+
+
 def snap_id(day: Column) -> Column:
     """A date as ``yyyyMMdd``."""
     return F.replace(day.cast("string"), F.lit("-"))
@@ -21,7 +29,7 @@ def leading_date(text: Column) -> Column:
 
 def parse_snap_id(text: Column) -> Column:
     """The date of a ``yyyyMMdd`` id; null unless it is eight ASCII digits that form a real date."""
-    return F.when(text.rlike(_SNAP_ID), leading_date(text))
+    return F.when(text.rlike(rf"\A{SNAP_ID_PATTERN}\z"), leading_date(text))
 
 
 def parse_iso_date(text: Column) -> Column:

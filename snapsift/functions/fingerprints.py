@@ -18,7 +18,6 @@ _LOSSLESS_JSON = {
 
 _LANES = 3
 _LANE_BITS = 20
-_CHECKSUM_WORDS = 2
 
 
 def fingerprint(line: Column | str) -> Column:
@@ -61,8 +60,10 @@ def lane_sums(hashes: Column) -> list[Column]:
 
 
 def content_checksum(fingerprints: Column) -> Column:
-    """Aggregate fingerprints into a checksum that ignores their order but not their number of copies."""
-    n_digits = _LANES * _LANE_BITS // 4
-    words = (F.conv(fingerprints.substr(1 + n * n_digits, n_digits), 16, 10) for n in range(_CHECKSUM_WORDS))
-    sums = (total for word in words for total in lane_sums(word.cast("bigint")))
+    """Aggregate fingerprints into a checksum that ignores their order but not their number of copies.
+
+    Each half of a fingerprint is hashed into a number, which Spark does much faster than it reads hex digits.
+    """
+    words = (F.when(fingerprints.isNotNull(), F.xxhash64(fingerprints.substr(start, 32))) for start in (1, 33))
+    sums = (total for word in words for total in lane_sums(word))
     return fingerprint(F.concat_ws(":", F.count(fingerprints), *sums))

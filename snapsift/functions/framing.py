@@ -6,6 +6,8 @@ Lines may hold carets and quotes themselves, so a row is cut at its last caret a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapsift.functions.lines import without_last_bytes
+
 SEPARATOR = "^"
 _HASH = r"\A-?[0-9]+\z"
 
@@ -16,7 +18,7 @@ def _tail(framed: Column) -> Column:
 
 def framed_line(framed: Column) -> Column:
     """The text before the last caret, or the whole row if it has none."""
-    line = F.left(framed, F.length(framed) - F.length(_tail(framed)) - 1)
+    line = without_last_bytes(framed, F.octet_length(_tail(framed)) + 1)
     return F.when(framed.contains(SEPARATOR), line).otherwise(framed)
 
 

@@ -40,3 +40,8 @@ def after_key(line: Column | str) -> Column:
 def stored_size(line: Column | str) -> Column:
     """The bytes that a line takes in a plain text file, its line feed included."""
     return F.octet_length(line).cast("bigint") + 1
+
+
+def without_last_bytes(text: Column, n_bytes: Column) -> Column:
+    """Cut off a suffix of known size. Unlike ``left``, this need not walk through the characters."""
+    return F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - n_bytes).cast("string")

@@ -5,6 +5,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapsift.functions.lines import without_last_bytes
+
 _SCHEME_END = "://"
 
 
@@ -13,11 +15,14 @@ def segment_from_end(path: Column, position: int) -> Column:
     return F.substring_index(F.substring_index(path, "/", -position), "/", 1)
 
 
+def template_position(template: str, field: str) -> int:
+    """Which segment of a path template, counted from 0, holds ``field``."""
+    return template.count("/", 0, template.index(f"{{{field}}}"))
+
+
 def template_segment(file_path: Column, template: str, field: str) -> Column:
     """The segment that holds ``field`` in the path of a file whose folder follows ``template``."""
-    segments = template.split("/")
-    index = next(n for n, segment in enumerate(segments) if f"{{{field}}}" in segment)
-    return segment_from_end(file_path, len(segments) - index + 1)
+    return segment_from_end(file_path, template.count("/") + 2 - template_position(template, field))
 
 
 def fill_template(template: str, **values: Column) -> Column:
@@ -32,7 +37,16 @@ def fill_template(template: str, **values: Column) -> Column:
 
 def parent_folder(path: Column) -> Column:
     """A path up to and including its last slash."""
-    return F.left(path, F.length(path) - F.length(segment_from_end(path, 1)))
+    return without_last_bytes(path, F.octet_length(segment_from_end(path, 1)))
+
+
+def scanned_folder(n_segments: int) -> Column:
+    """In a scan of files: the last segments of the folder that holds each row's file, as plain text.
+
+    This runs once per row, so the long file name is cut off by its size in bytes instead of being searched.
+    """
+    folder = without_last_bytes(F.col("_metadata.file_path"), F.octet_length("_metadata.file_name"))
+    return percent_decoded(F.substring_index(folder, "/", -n_segments - 1))
 
 
 def without_trailing_slashes(path: Column) -> Column:
@@ -42,7 +56,7 @@ def without_trailing_slashes(path: Column) -> Column:
 def percent_decoded(segment: Column) -> Column:
     """A URI segment as plain text. Unlike in a form field, a plus sign stays a plus sign."""
     decoded = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    return F.when(segment.contains("%"), decoded).otherwise(segment)
+    return F.coalesce(F.when(segment.contains("%"), decoded), segment)
 
 
 def bucket_and_prefix(uri: Column) -> tuple[Column, Column]:

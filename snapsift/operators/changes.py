@@ -8,6 +8,7 @@ from snapsift.keys import SNAPSHOT, TABLE
 from snapsift.operators.compare import compare_daily_lines, compare_daily_records, is_new, is_removed
 from snapsift.operators.skew import lookup
 from snapsift.operators.timeline import on_consecutive_days
+from snapsift.runtime.scratch import materialize
 
 
 def line_changes(lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -41,22 +42,14 @@ def line_moves(lines: DataFrame) -> DataFrame:
     """Records that left one table and entered another on the same night, as with archiving or a rename.
 
     Fragments without a delimiter are skipped. A line leaves or enters a table once a night at most, however
-    many copies it has, so the lists built here are no longer than the list of tables.
+    many copies it has, so the join meets no pair that is not in the result.
     """
-    records = lines.where(F.col("line").contains(DELIMITER))
-    table = F.struct(*TABLE)
-    return (
-        compare_daily_lines(records)
-        .where(is_new() | is_removed())
-        .groupBy("line", "snap_date")
-        .agg(
-            F.collect_list(F.when(is_removed(), table)).alias("left"),
-            F.collect_list(F.when(is_new(), table)).alias("entered"),
-        )
-        .select("snap_date", "line", "entered", F.inline("left").alias("from_schema", "from_table"))
-        .select("*", F.inline("entered").alias("to_schema", "to_table"))
-        .drop("entered")
-    )
+    comparison = compare_daily_lines(lines.where(F.col("line").contains(DELIMITER)))
+    changes = materialize(comparison.where(is_new() | is_removed()), "line-changes")
+    night = ("snap_date", "line")
+    left = changes.where(is_removed()).select(*night, *TABLE).toDF(*night, "from_schema", "from_table")
+    entered = changes.where(is_new()).select(*night, *TABLE).toDF(*night, "to_schema", "to_table")
+    return lookup(left, entered, night)
 
 
 def week_start(day: Column) -> Column:

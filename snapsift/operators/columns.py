@@ -6,6 +6,7 @@ A line is well-formed if it has as many fields as the header of its own snapshot
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsift.functions.evaluation import computed_once
 from snapsift.functions.fingerprints import line_identity
 from snapsift.functions.lines import DELIMITER, field_count, fields, record_key
 from snapsift.keys import SNAPSHOT, TABLE, Run
@@ -72,31 +73,30 @@ def new_by_columns(
     An added, dropped or moved column then republishes nothing. A line that is not well-formed cannot be
     read by column and is compared whole. Days without both headers give nothing.
 
-    Whole lines are compared first. That settles every line that stayed under an unchanged header, and all
-    of a table that has no ignored column, so few lines are ever taken apart.
+    Whole lines are compared first. That settles every later line that stayed under an unchanged header, and
+    earlier lines need not be taken apart at all unless the table has an ignored column or a new layout.
     """
-    comparison = lookup(compare_daily_lines(lines), _shared_columns(headers, ignored), SNAPSHOT)
-    same_layout = F.col("same_layout")
-    all_columns_count = same_layout & (F.size("shared") == F.col("curr_width"))
+    layouts, same_layout = _shared_columns(headers, ignored), F.col("same_layout")
+    unsettled = is_new() | (~same_layout & (F.col("curr_copies") > 0) & (field_count("line") == F.col("curr_width")))
+    later = _with_match_key(lookup(compare_daily_lines(lines), layouts, SNAPSHOT).where(unsettled), "curr")
 
-    def is_well_formed(side: str) -> Column:
-        return (F.col(f"{side}_copies") > 0) & (field_count("line") == F.col(f"{side}_width"))
+    read_by_column = layouts.where(~same_layout | (F.size("shared") < F.col("curr_width")))
+    day_before = lines.select(F.date_add("snap_date", 1).alias("snap_date"), *TABLE, "line")
+    earlier = _with_match_key(lookup(day_before, read_by_column, SNAPSHOT), "prev")
 
-    later = _with_match_key(comparison.where(is_new() | (~same_layout & is_well_formed("curr"))), "curr")
-    earlier = _with_match_key(comparison.where(~all_columns_count & is_well_formed("prev")), "prev")
     keys = ["match_key", *SNAPSHOT]
     unmatched = lookup(later, earlier.select(keys).distinct(), keys, "left_anti")
     return expand_copies(unmatched.select(*SNAPSHOT, "line", F.col("curr_copies").alias("copies")))
 
 
 def _with_match_key(rows: DataFrame, side: str) -> DataFrame:
-    """Add a ``match_key`` for the compared fields. A line feed keeps a malformed line from matching any."""
+    """Add a ``match_key`` for the compared fields. A line feed keeps a malformed line from matching any fields."""
     compared = F.array_join(_pick("values", f"{side}_positions"), DELIMITER)
     text = F.when(F.size("values") == F.col(f"{side}_width"), compared).otherwise(F.concat(F.lit("\n"), "line"))
     return (
         rows.withColumn("values", fields("line"))
-        .withColumn("match_key", text)
-        .withColumn("match_key", line_identity(F.col("match_key")))
+        .withColumn("compared", text)
+        .select(*rows.columns, computed_once(match_key=line_identity(F.col("compared"))))
     )
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsift.functions.dates import is_dated
 from snapsift.functions.lines import has_key, record_key
 from snapsift.keys import RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run
 from snapsift.operators.skew import lookup
@@ -72,8 +73,8 @@ def assign_sides(rows: DataFrame, runs: Collection[Run]) -> DataFrame:
     roles = [(*run, run.prev_date, False) for run in set(runs)]
     roles += [(*run, run.snap_date, True) for run in set(runs)]
     role_frame = manifest_frame(rows.sparkSession, roles, f"{RUN_SCHEMA}, row_date date, is_curr boolean")
-    dates = sorted({day for run in runs for day in (run.prev_date, run.snap_date)})
-    needed = rows.where(F.col("snap_date").isin(dates)).withColumnRenamed("snap_date", "row_date")
+    days = (day for run in runs for day in (run.prev_date, run.snap_date))
+    needed = rows.where(is_dated(days)).withColumnRenamed("snap_date", "row_date")
     return lookup(needed, role_frame, ["row_date", *TABLE]).drop("row_date")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import digest, digest_hex
-from snapsift.operators.compare import compare, compare_days, is_new, side_counts
+from snapsift.operators.compare import compare, compare_days, is_new, side_counts, stack_sides
 from snapsift.operators.skew import expand_copies
 
 
@@ -40,12 +40,12 @@ def new_fingerprints(prev: DataFrame, curr: DataFrame) -> DataFrame:
     return compare(prev_digests, curr_digests).where(is_new()).select(digest_hex("digest").alias("fp"))
 
 
-def counted_delta_by_digest(tagged: DataFrame) -> DataFrame:
-    """The counted delta of rows tagged with ``is_curr`` and compared by their ``digest``.
+def counted_delta_by_digest(prev: DataFrame, curr: DataFrame) -> DataFrame:
+    """The counted delta of two sides whose lines are compared by their ``digest``.
 
     Only the later side needs a ``line``, so the earlier one costs 32 bytes a row however wide the table is.
     Any further columns keep separate comparisons apart.
     """
-    scope = [name for name in tagged.columns if name not in ("digest", "line", "is_curr")]
-    comparison = tagged.groupBy("digest", *scope).agg(F.max("line").alias("line"), *side_counts())
-    return counted_delta(comparison).drop("digest")
+    keys = ["digest", *(name for name in curr.columns if name not in ("digest", "line"))]
+    sides = stack_sides(prev.withColumn("line", F.lit(None)), curr)
+    return counted_delta(sides.groupBy(keys).agg(F.max("line").alias("line"), *side_counts())).drop("digest")

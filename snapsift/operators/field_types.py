@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import is_iso_timestamp, parse_iso_date
 from snapsift.functions.lines import fields
-from snapsift.keys import TABLE
-from snapsift.operators.columns import well_formed_lines
+from snapsift.keys import SNAPSHOT, TABLE
+from snapsift.operators.columns import header_names
+from snapsift.operators.skew import lookup
 
 MIN_FIT_PERCENT = 95
 
@@ -24,31 +25,41 @@ _TYPE_SHAPES = {
 
 
 def _shape(value: Column) -> Column:
-    """The narrowest shape of a value. Text that starts with neither digit nor minus skips the patterns."""
-    first = value.substr(1, 1)
+    """The narrowest shape of a value. Cheap tests of its first byte and its size spare it most patterns."""
+    size = F.octet_length(value)
     return (
-        F.when(value == "", "empty")
+        F.when(size == 0, "empty")
         .when(value.isin("t", "f"), "boolean")
-        .when(~first.between("0", "9") & (first != "-"), "text")
+        .when(~value.between("-", ":"), "text")
+        .when(value.contains("."), F.when(value.rlike(r"\A-?[0-9]+\.[0-9]+\z"), "fraction").otherwise("text"))
         .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
-        .when(value.rlike(r"\A-?[0-9]+\.[0-9]+\z"), "fraction")
-        .when(parse_iso_date(value).isNotNull(), "date")
+        .when((size == len("yyyy-MM-dd")) & parse_iso_date(value).isNotNull(), "date")
         .when(is_iso_timestamp(value), "timestamp")
         .otherwise("text")
     )
 
 
+def _count_shapes(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per snapshot, ``column_name`` and ``shape``: the number ``n`` of such values in well-formed lines.
+
+    Values are counted by their position where they are read. Only the counts are shuffled and meet the headers.
+    """
+    counts = (
+        lines.select(*SNAPSHOT, fields("line").alias("values"))
+        .withColumn("width", F.size("values"))
+        .select(*SNAPSHOT, "width", F.posexplode("values").alias("index", "value"))
+        .groupBy(*SNAPSHOT, "width", "index", _shape(F.col("value")).alias("shape"))
+        .agg(F.count("*").alias("n"))
+    )
+    named = lookup(counts, header_names(headers), SNAPSHOT).where(F.col("width") == F.size("names"))
+    return named.withColumn("column_name", F.get("names", F.col("index")))
+
+
 def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per table and column, the first type that nearly all non-empty values fit, or else 'text'.
 
     ``n_misfits`` counts the non-empty values that a load with this type would reject.
     """
-    shapes = (
-        well_formed_lines(lines, headers)
-        .select(*TABLE, F.inline(F.arrays_zip("names", fields("line"))).alias("column_name", "value"))
-        .groupBy(*TABLE, "column_name", _shape(F.col("value")).alias("shape"))
-        .agg(F.count("*").alias("n"))
-    )
 
     def n_shaped(*names: str) -> Column:
         return F.sum(F.when(F.col("shape").isin(*names), F.col("n")).otherwise(0))
@@ -66,7 +77,8 @@ def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ]
     chosen = F.coalesce(*fitting, choice("text", F.lit(0).cast("bigint")))
     return (
-        shapes.groupBy(*TABLE, "column_name")
+        _count_shapes(lines, headers)
+        .groupBy(*TABLE, "column_name")
         .agg(chosen.alias("chosen"), F.sum("n").alias("n_values"), n_shaped("empty").alias("n_empty"))
         .select(*TABLE, "column_name", "chosen.inferred_type", "n_values", "n_empty", "chosen.n_misfits")
     )

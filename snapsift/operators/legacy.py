@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapsift.functions.evaluation import computed_once
 from snapsift.functions.fingerprints import digest, line_identity
 from snapsift.functions.framing import framed_hash, framed_line
 from snapsift.keys import SNAPSHOT
@@ -16,7 +17,7 @@ from snapsift.runtime.manifests import collect_dates
 def parse_dumps(dumps: DataFrame) -> DataFrame:
     """Each ``framed`` row as ``line`` and ``old_hash``; the hash is null if the row is invalid."""
     framed = F.col("framed")
-    return dumps.select(*SNAPSHOT, framed_line(framed).alias("line"), framed_hash(framed).alias("old_hash"))
+    return dumps.select(*SNAPSHOT, computed_once(line=framed_line(framed), old_hash=framed_hash(framed)))
 
 
 def valid_rows(dumps: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Object store notifications read as facts about backup, dump and delta folders."""
 
+from collections import defaultdict
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsift import layout
-from snapsift.functions.dates import parse_snap_id
+from snapsift.functions.dates import SNAP_ID_PATTERN, leading_date
+from snapsift.functions.evaluation import computed_once
 from snapsift.functions.lines import is_sidecar
+from snapsift.functions.paths import template_position
 
 BACKUP, DUMP, DELTA, DUPLICATE = "snapshot", "dump", "delta", "duplicate"
 
@@ -20,8 +23,6 @@ FOLDERS = {
     DUPLICATE: f"drop/{layout.DUPLICATE_FOLDER}",
 }
 
-_DATE_LENGTH = len("yyyyMMdd")
-
 
 def _may_lie_in(kinds: tuple[str, ...]) -> Column:
     """A quick test, which also reaches the scan, that rules out most URIs of other kinds."""
@@ -29,40 +30,33 @@ def _may_lie_in(kinds: tuple[str, ...]) -> Column:
     return reduce(or_, (F.col("object_uri").contains(f"/{top}/") for top in tops))
 
 
-def _location(kind: str) -> Column:
-    """From a URI's ``_segments``: the location that they spell in a folder of that kind; null if they do not."""
-    template = ["{scheme}", "", "{bucket}", *FOLDERS[kind].split("/"), "{name}"]
-    found, tests = {}, [F.size("_segments") == len(template)]
-    for index, part in enumerate(template):
-        segment = F.get("_segments", index)
-        field, _, suffix = part.removeprefix("{").partition("}")
-        if field == part:
-            tests.append(segment == part)
-        elif field == "date":
-            found[field] = F.left(segment, F.lit(_DATE_LENGTH))
-            tests.append(F.substr(segment, F.lit(_DATE_LENGTH + 1)) == suffix)
-        else:
-            found[field] = segment
-            tests.append(segment.endswith(":") & (segment != ":") if field == "scheme" else segment != "")
-    location = F.struct(
-        found["bucket"].alias("bucket"),
-        F.lit(kind).alias("kind"),
-        parse_snap_id(found["date"]).alias("snap_date"),
-        found["schema"].alias("schema_name"),
-        found["table"].alias("table_name"),
-        found["name"].alias("name"),
-    )
-    return F.when(reduce(and_, tests), location)
+def _uri_template(kind: str) -> str:
+    return f"{{scheme}}://{{bucket}}/{FOLDERS[kind]}/{{name}}"
 
 
-def _with_location(objects: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """The objects in folders of the ``kinds``, with their location.
+def _lies_in(kind: str) -> Column:
+    pattern = _uri_template(kind).format_map(defaultdict(lambda: "[^/]+", date=SNAP_ID_PATTERN))
+    return F.col("object_uri").rlike(rf"\A{pattern}\z")
 
-    The generators yield one row each. They keep Spark from splitting the URI anew wherever a part is used.
-    """
+
+def _with_location(objects: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """The objects in folders of the ``kinds``, with their location."""
+
+    def segment(field: str) -> Column:
+        positions = (F.when(is_kind(kind), template_position(_uri_template(kind), field)) for kind in kinds)
+        return F.get("_segments", F.coalesce(*positions))
+
+    found_kind = F.coalesce(*(F.when(_lies_in(kind), kind) for kind in kinds))
+    location = computed_once(
+        bucket=segment("bucket"),
+        snap_date=leading_date(segment("date")),
+        schema_name=segment("schema"),
+        table_name=segment("table"),
+        name=segment("name"),
+    )
     return (
-        objects.withColumn("_segments", F.explode(F.array(F.split("object_uri", "/"))))
-        .select(*objects.columns, F.inline(F.array(F.coalesce(*map(_location, kinds)))))
+        objects.select("*", computed_once(kind=found_kind, _segments=F.split("object_uri", "/")))
+        .select(*objects.columns, "kind", location)
         .where(F.col("snap_date").isNotNull())
     )
 

@@ -60,22 +60,26 @@ def candidate_pairs(signed: DataFrame, min_shared: float) -> DataFrame:
 
     With all hashes ordered from rare to common, two sets that share such a part must share one that is not
     among the commonest such part of either. So a line that every table has, like the empty one, pairs nothing.
+    Hashes that the very same snapshots hold count as one, so the backups of a stable table meet only once.
     """
     probe = F.slice("hashes", 1, PROBE_SIZE)
     n_needed = F.size(probe) - F.ceil(F.size(probe) * min_shared) + 1
     hashes = signed.select(*SNAPSHOT, n_needed.alias("n_needed"), probe.alias("probe")).select(
         *SNAPSHOT, "n_needed", F.explode("probe").alias("hash")
     )
-    holders = hashes.groupBy("hash").agg(F.count("*").alias("n_holders"))
-    rarest_first = Window.partitionBy(*SNAPSHOT).orderBy("n_holders", "hash")
+    holders = hashes.groupBy("hash").agg(
+        F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64(*SNAPSHOT)).alias("holder_set")
+    )
+    rarest_first = Window.partitionBy(*SNAPSHOT).orderBy("n_holders", "holder_set", "hash")
     rare = (
         lookup(hashes, holders, ["hash"])
         .withColumn("place", F.row_number().over(rarest_first))
         .where((F.col("place") <= F.col("n_needed")) & (F.col("n_holders") > 1))
-        .select("hash", *SNAPSHOT)
+        .select("holder_set", *SNAPSHOT)
+        .distinct()
     )
     return (
-        rare.join(rare.toDF("hash", *_BASE), "hash")
+        lookup(rare, rare.toDF("holder_set", *_BASE), ["holder_set"])
         .where(F.col("base_date") < F.col("snap_date"))
         .select(*SNAPSHOT, *_BASE)
         .distinct()

@@ -4,7 +4,26 @@ Each takes a session and the folder that holds the tables, and returns a DataFra
 below ``spark.checkpoint.dir``. Where plain SQL can state a query's result, ``sql/`` has it under its name.
 """
 
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("publishing", "comparisons", "typed", "old_dumps", "receivers", "audits", "estimates", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name: the public functions that the modules of this package define."""
+    modules = (import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def plain_sql(name: str) -> str:

@@ -8,6 +8,24 @@ from snapsift.operators.integrity import orphaned_new_rows
 from snapsift.queries import site
 from snapsift.sources.tables import load_table
 
+# The result of snapshot_checksums in plain SQL, with the sorted lines in place of their checksum.
+SNAPSHOT_CONTENTS_SQL = """
+WITH snapshots AS (
+    SELECT snap_date, schema_name, table_name FROM snapshot_lines
+    UNION SELECT snap_date, schema_name, table_name FROM snapshot_headers
+),
+contents AS (
+    SELECT snap_date, schema_name, table_name, count(line) AS n_rows,
+           coalesce(list(line ORDER BY line) FILTER (line IS NOT NULL), []) AS lines
+    FROM snapshots LEFT JOIN snapshot_lines USING (snap_date, schema_name, table_name)
+    GROUP BY snap_date, schema_name, table_name
+)
+SELECT snap_date, schema_name, table_name, c.n_rows, c.lines,
+       c.n_rows = p.n_rows AS same_count, c.lines = p.lines AS unchanged
+FROM contents c LEFT JOIN (SELECT * REPLACE (snap_date + 1 AS snap_date) FROM contents) p
+    USING (snap_date, schema_name, table_name)
+"""
+
 
 def snapshot_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each table gained and lost each day, and how small its delta is against the full backup."""

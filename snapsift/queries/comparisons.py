@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapsift.functions.fingerprints import digest, fingerprint
 from snapsift.keys import TABLE
 from snapsift.operators import changes, columns, delta, lineage
-from snapsift.operators.compare import compare, stack_sides
+from snapsift.operators.compare import compare
 from snapsift.operators.pairing import pair_changed_lines
 from snapsift.queries import site
 from snapsift.sources.tables import load_table
@@ -20,7 +20,7 @@ def delta_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def delta_rows_by_fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger's new lines with their copies, knowing only the fingerprints of the earlier backup."""
     prev, curr = (side.withColumn("digest", digest("line")) for side in site.ledger_lines(spark, sf_dir))
-    return delta.counted_delta_by_digest(stack_sides(prev.withColumn("line", F.lit(None)), curr))
+    return delta.counted_delta_by_digest(prev.drop("line"), curr)
 
 
 def delta_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,24 @@ from snapsift.sources.tables import load_table
 
 FIRST_HELD_OUT_DAY = date(2024, 3, 2)
 
+# What the models are to predict, in plain SQL: how long each run took, and which lines were gone on the last day.
+RUN_SECONDS_SQL = """
+WITH puts AS (
+    SELECT event_at, string_split(object_uri, '/') AS p, try_strptime(p[5][:8], '%Y%m%d')::DATE AS day
+    FROM store_events WHERE event_kind = 'put' AND object_uri SIMILAR TO '[^/]+:/(/[^/]+){6}'
+)
+SELECT day, p[6], p[7],
+       epoch(min(event_at) FILTER (p[4] = 'outbound' AND p[5] SIMILAR TO '[0-9]{8}T' AND p[8] = '_SUCCESS')
+           - min(event_at) FILTER (p[4] = 'inbound' AND p[5] SIMILAR TO '[0-9]{8}H')) AS seconds
+FROM puts WHERE day IS NOT NULL GROUP BY ALL HAVING seconds > 0
+"""
+
+LINES_GONE_SQL = """
+WITH later AS (SELECT DISTINCT schema_name, table_name, line FROM snapshot_lines WHERE snap_date = '2024-03-05')
+SELECT DISTINCT schema_name, table_name, line, (schema_name, table_name, line) NOT IN (FROM later)
+FROM snapshot_lines SEMI JOIN later USING (schema_name, table_name) WHERE snap_date = '2024-03-04'
+"""
+
 
 def approx_delta_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's new and removed lines, estimated from one small stored sketch per backup."""

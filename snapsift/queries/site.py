@@ -11,6 +11,7 @@ from snapsift.operators.timeline import snapshot_calendar
 from snapsift.runtime.scratch import scratch_folder
 from snapsift.runtime.storage import concurrently
 from snapsift.sources.backups import BackupTable, data_lines, header_file, header_files, write_backups, write_file_rows
+from snapsift.sources.folders import snapshot_literals
 from snapsift.sources.formats import PLAIN_TEXT
 from snapsift.sources.tables import load_table
 
@@ -41,10 +42,7 @@ def lines_and_calendar(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Dat
 def ledger_backups(spark: SparkSession, sf_dir: str) -> BackupTable:
     """The ledger's two backups, read straight from their tables."""
     sides = {snapshot: load_table(spark, sf_dir, name) for snapshot, name in LEDGER_TABLES.items()}
-    prev, curr = (
-        data_lines(rows, *(F.lit(value).alias(name) for name, value in snapshot._asdict().items()))
-        for snapshot, rows in sides.items()
-    )
+    prev, curr = (data_lines(rows, *snapshot_literals(snapshot)) for snapshot, rows in sides.items())
     headers = {snapshot: header for snapshot, rows in sides.items() if (header := header_file(rows))}
     return BackupTable(prev.unionByName(curr), headers, announced=sides.keys())
 

@@ -6,6 +6,17 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark's defaults suit large files in a distant store. These suit many short jobs on one machine's own disk.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Whatever is not given here is left to ``spark-submit``."""
@@ -15,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, with one shuffle partition per core."""
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, SHUFFLE_PARTITIONS: str(cores), **(settings or {})})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process, so that every task sees the same disk."""
     master = spark.sparkContext.master

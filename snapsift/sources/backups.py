@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsift.functions.dates import is_dated
 from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
@@ -90,18 +91,14 @@ class BackupFolders:
             return {}
         paths = [literal_path(self.area.folder(snapshot)) for snapshot in present]
         name = F.col("_metadata.file_name")
-        files = (
-            self.spark.read.format("binaryFile")
-            .load(paths)
-            .where(~is_sidecar(name))
-            .select(
-                *folders.folder_keys(self.area, present),
-                F.xxhash64(name, "length", "modificationTime").alias("item_hash"),
-                F.col("length").alias("n_bytes"),
-                name.endswith(GZIP_SUFFIX).alias("is_gzip"),
-            )
-            .coalesce(self.spark.sparkContext.defaultParallelism)
-        )
+        files = folders.scanned_data(
+            self.spark.read.format("binaryFile").load(paths),
+            self.area,
+            present,
+            F.xxhash64(name, "length", "modificationTime").alias("item_hash"),
+            F.col("length").alias("n_bytes"),
+            name.endswith(GZIP_SUFFIX).alias("is_gzip"),
+        ).coalesce(self.spark.sparkContext.defaultParallelism)
         return dict.fromkeys(present, Inventory()) | _take_inventory(files)
 
     def lines(self, snapshots: Collection[Snapshot]) -> DataFrame:
@@ -159,7 +156,7 @@ class BackupTable:
 
 def rows_of(rows: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
     """The rows that belong to the snapshots. The dates are also given as a filter, which reaches the scan."""
-    dated = rows.where(F.col("snap_date").isin(sorted({snapshot.snap_date for snapshot in snapshots})))
+    dated = rows.where(is_dated(snapshot.snap_date for snapshot in snapshots))
     return lookup(dated, manifest_frame(rows.sparkSession, snapshots, SNAPSHOT_SCHEMA), SNAPSHOT, "left_semi")
 
 

@@ -8,14 +8,13 @@ made before a late file arrived is never reused.
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
 from snapsift.functions.fingerprints import digest
-from snapsift.keys import Run, Snapshot
+from snapsift.keys import RUN_SCHEMA, SNAPSHOT, Run, Snapshot
 from snapsift.layout import MARKER_FILE, Area
-from snapsift.operators.compare import assign_sides
 from snapsift.operators.delta import counted_delta_by_digest
+from snapsift.runtime.manifests import manifest_frame
 from snapsift.sources import folders
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.formats import Parquet
@@ -52,11 +51,10 @@ def read_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot])
 
 
 def diff_dumps(spark: SparkSession, area: Area, runs: Collection[Run]) -> DataFrame:
-    """The counted delta of each run, from the dumps alone."""
-    later = {run.curr for run in runs}
-    only_earlier = {run.prev for run in runs} - later
-    rows = read_dumps(spark, area, later).unionByName(
-        read_dumps(spark, area, only_earlier).drop("line"), allowMissingColumns=True
-    )
-    tagged = assign_sides(rows, runs).withColumn("line", F.when(F.col("is_curr"), F.col("line")))
-    return counted_delta_by_digest(tagged)
+    """The counted delta of each run, from the dumps alone. Through the shuffle, a number stands for the run."""
+    runs = sorted(set(runs))
+    earlier = folders.read_numbered_folders(spark, area, [run.prev for run in runs], DUMP_FORMAT)
+    later = folders.read_numbered_folders(spark, area, [run.curr for run in runs], DUMP_FORMAT)
+    counted = counted_delta_by_digest(earlier.drop(*SNAPSHOT), later.drop(*SNAPSHOT))
+    numbered = manifest_frame(spark, [(n, *run) for n, run in enumerate(runs)], f"folder_no int, {RUN_SCHEMA}")
+    return counted.join(numbered, "folder_no").drop("folder_no")

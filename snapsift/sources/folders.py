@@ -4,16 +4,15 @@ A folder is complete once it has a marker, and the marker is always written last
 destroys anything: its former content is kept under ``{root}/_replaced/``.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.functions.dates import leading_date
 from snapsift.functions.lines import is_sidecar
-from snapsift.functions.paths import percent_decoded, template_segment
+from snapsift.functions.paths import scanned_folder
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, is_storable
 from snapsift.runtime.manifests import manifest_frame
@@ -22,6 +21,7 @@ from snapsift.sources.formats import FileFormat
 
 REPLACED = "_replaced"
 _ANY_NAME = "(?s).+"
+_NUMBERED_SCHEMA = f"folder_no int, {SNAPSHOT_SCHEMA}"
 
 
 def list_folders(spark: SparkSession, area: Area) -> list[Snapshot]:
@@ -47,25 +47,43 @@ def existing_folders(spark: SparkSession, area: Area, snapshots: Iterable[Snapsh
     return {snapshot for snapshot, is_present in zip(candidates, present, strict=True) if is_present}
 
 
-def folder_keys(area: Area, snapshots: Collection[Snapshot]) -> list[Column]:
-    """The snapshot columns for rows read from the folders of ``snapshots``, told by each file's path."""
+def snapshot_literals(snapshot: Snapshot) -> list[Column]:
+    """The snapshot columns for rows that all belong to one snapshot."""
+    return [F.lit(value).alias(name) for name, value in zip(SNAPSHOT, snapshot, strict=True)]
+
+
+def scanned_data(scan: DataFrame, area: Area, snapshots: Sequence[Snapshot], *columns: Column | str) -> DataFrame:
+    """From a scan of the snapshots' folders: ``folder_no``, the snapshot columns and ``columns`` of all data rows.
+
+    ``folder_no`` is the position in ``snapshots``; the rows of a snapshot that is listed twice come twice.
+    Each row's folder is looked up, which takes a fraction of the time that parsing its path would.
+    """
+    data = scan.where(~is_sidecar("_metadata.file_name"))
     if len(snapshots) == 1:
-        values = [F.lit(value) for value in next(iter(snapshots))]
-    else:
-        path = F.col("_metadata.file_path")
-        dated, *names = (template_segment(path, area.template, part) for part in ("date", "schema", "table"))
-        values = [leading_date(dated), *map(percent_decoded, names)]
-    return [value.alias(name) for value, name in zip(values, SNAPSHOT, strict=True)]
+        return data.select(F.lit(0).alias("folder_no"), *snapshot_literals(snapshots[0]), *columns)
+    entries = [(f"{area.relative_folder(snapshot)}/", number, *snapshot) for number, snapshot in enumerate(snapshots)]
+    known = manifest_frame(scan.sparkSession, entries, f"_folder string, {_NUMBERED_SCHEMA}")
+    located = data.select(scanned_folder(area.template.count("/") + 1).alias("_folder"), *columns)
+    unexpected = F.raise_error(F.concat(F.lit("found data in the unexpected folder "), "_folder"))
+    keys = (F.coalesce(name, unexpected).alias(name) for name in ("folder_no", *SNAPSHOT))
+    return located.join(known, "_folder", "left").select(*keys, *located.columns[1:])
+
+
+def read_numbered_folders(
+    spark: SparkSession, area: Area, snapshots: Sequence[Snapshot], file_format: FileFormat
+) -> DataFrame:
+    """The rows of all data files in the snapshots' folders, as ``scanned_data`` gives them."""
+    if not snapshots:
+        return manifest_frame(spark, [], f"{_NUMBERED_SCHEMA}, {file_format.schema}")
+    scan = file_format.read(spark, [area.folder(snapshot) for snapshot in sorted(set(snapshots))])
+    return scanned_data(scan, area, snapshots, *scan.columns)
 
 
 def read_folders(
     spark: SparkSession, area: Area, snapshots: Collection[Snapshot], file_format: FileFormat
 ) -> DataFrame:
     """The rows of all data files in the snapshots' folders, led by the snapshot columns."""
-    if not snapshots:
-        return manifest_frame(spark, [], f"{SNAPSHOT_SCHEMA}, {file_format.schema}")
-    rows = file_format.read(spark, [area.folder(snapshot) for snapshot in sorted(set(snapshots))])
-    return rows.where(~is_sidecar("_metadata.file_name")).select(*folder_keys(area, snapshots), *rows.columns)
+    return read_numbered_folders(spark, area, sorted(set(snapshots)), file_format).drop("folder_no")
 
 
 def write_folders(

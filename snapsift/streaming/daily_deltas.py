@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE
 from snapsift.operators.compare import adjacent_days, is_new
 from snapsift.operators.timeline import on_consecutive_days, snapshot_calendar
-from snapsift.runtime.scratch import cached
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
 
@@ -21,12 +20,33 @@ def _merge_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_updates(lines: DataFrame) -> DataFrame:
+    """Of the lines that a batch touches: those that are new so far, and those that it shows to be old.
+
+    Every row is also counted under a null line, which records that its snapshot has begun. Only a line that
+    an earlier batch stored needs withdrawing, so the many lines that were never new are never written.
+    """
+    this_batch = F.current_timestamp()
+    line_and_null = F.explode(F.array("line", F.lit(None))).alias("line")
+    days = adjacent_days(
+        lines.select(*SNAPSHOT, line_and_null, this_batch.alias("batch_time")),
+        ["line", *TABLE],
+        copies=(F.count, F.lit(1)),
+        first_batch=(F.min, F.col("batch_time")),
+    )
+    has_line = F.col("line").isNotNull()
+    was_stored = F.col("curr_first_batch") != this_batch
+    withdrawn = F.coalesce(has_line & was_stored & (F.col("prev_first_batch") == this_batch), F.lit(False))
+    return days.where((F.col("curr_copies") > 0) & (is_new() | withdrawn | ~has_line)).select(
+        *SNAPSHOT, "line", F.col("curr_copies").alias("copies"), withdrawn.alias("withdrawn")
+    )
+
+
 @dataclass(frozen=True)
 class DailyDeltaStream:
     """Stores a line as new when it arrives, and withdraws it if it turns up for the day before after all.
 
-    The state counts each line per day, so a batch costs only as much as its own lines and writes only what
-    it changes.
+    The state counts each line per day, so a batch costs only as much as its own lines.
     """
 
     spark: SparkSession
@@ -35,40 +55,15 @@ class DailyDeltaStream:
     @property
     def _candidates(self) -> StoredTable:
         schema = f"{SNAPSHOT_SCHEMA}, line string, copies bigint, withdrawn boolean"
-        return StoredTable(self.spark, f"{self.path}/lines", schema, _merge_candidates)
-
-    @property
-    def _snapshots(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/snapshots", SNAPSHOT_SCHEMA, lambda rows: rows.distinct())
+        return StoredTable(self.spark, self.path, schema, _merge_candidates)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        batch_time = F.col("batch_time")
-        days = adjacent_days(
-            lines.withColumn("batch_time", F.current_timestamp()),
-            [*TABLE, "line"],
-            copies=(F.count, F.lit(1)),
-            first_batch=(F.min, batch_time),
-            last_batch=(F.max, batch_time),
-        )
-        this_batch = F.current_timestamp()
-        arrived = F.col("curr_last_batch") == this_batch
-        withdrawn = F.col("prev_first_batch").eqNullSafe(this_batch) & (F.col("curr_first_batch") != this_batch)
-        updates = days.where(arrived | withdrawn).select(
-            *SNAPSHOT,
-            F.when(is_new() | withdrawn, F.col("line")).alias("line"),
-            F.col("curr_copies").alias("copies"),
-            withdrawn.alias("withdrawn"),
-        )
-        return start_stream(updates, self.path, self._store, every)
-
-    def _store(self, updates: DataFrame, batch_id: int) -> None:
-        """Updates without a line only show that their snapshot has begun. Readers must learn that last."""
-        with cached(updates):
-            add_batch(self._candidates, updates.where(F.col("line").isNotNull()), batch_id)
-            add_batch(self._snapshots, updates.select(*SNAPSHOT).distinct(), batch_id)
+        updates = _candidate_updates(lines)
+        return start_stream(updates, self.path, lambda rows, n: add_batch(self._candidates, rows, n), every)
 
     def read(self) -> DataFrame:
         """The counted deltas so far, of the days whose table has lines on the day before."""
-        standing = self._candidates.read().where("NOT withdrawn")
-        calendar = snapshot_calendar(self._snapshots.read())
+        candidates, has_line = self._candidates.read(), F.col("line").isNotNull()
+        standing = candidates.where(has_line & ~F.col("withdrawn"))
+        calendar = snapshot_calendar(candidates.where(~has_line))
         return on_consecutive_days(standing, calendar).select(*SNAPSHOT, "line", "copies")

@@ -7,21 +7,17 @@ import pytest
 
 from snapsift.layout import Layout
 from snapsift.runtime.scratch import discard_scratch
-from snapsift.runtime.session import build_session
+from snapsift.runtime.session import local_session
 from tests import awkward_site
 from tests.support import write_tables
 
-TEST_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-    # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
+# Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
+TEST_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    session = local_session(8, TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     discard_scratch()

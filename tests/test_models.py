@@ -10,37 +10,21 @@ from snapsift.models.line_change import backtest_change_scores, score_lines
 from snapsift.models.run_duration import predict_durations
 from snapsift.plans.guarded_publish import publish_trusted
 from snapsift.queries import estimates
+from snapsift.queries.estimates import LINES_GONE_SQL, RUN_SECONDS_SQL
 from snapsift.sources.folders import list_folders
 from snapsift.sources.tables import load_table
 from tests.support import bag, headers_frame, history_frame, march, published_lines, snap, sql_rows
 
-RUN_SECONDS = """
-WITH puts AS (
-    SELECT event_at, string_split(object_uri, '/') AS p, try_strptime(p[5][:8], '%Y%m%d')::DATE AS day
-    FROM store_events WHERE event_kind = 'put' AND object_uri SIMILAR TO '[^/]+:/(/[^/]+){6}'
-)
-SELECT day, p[6], p[7],
-       epoch(min(event_at) FILTER (p[4] = 'outbound' AND p[5] SIMILAR TO '[0-9]{8}T' AND p[8] = '_SUCCESS')
-           - min(event_at) FILTER (p[4] = 'inbound' AND p[5] SIMILAR TO '[0-9]{8}H')) AS seconds
-FROM puts WHERE day IS NOT NULL GROUP BY ALL HAVING seconds > 0
-"""
-
-LINES_GONE = """
-WITH later AS (SELECT DISTINCT schema_name, table_name, line FROM snapshot_lines WHERE snap_date = '2024-03-05')
-SELECT DISTINCT schema_name, table_name, line, (schema_name, table_name, line) NOT IN (FROM later)
-FROM snapshot_lines SEMI JOIN later USING (schema_name, table_name) WHERE snap_date = '2024-03-04'
-"""
-
 
 def test_every_later_run_gets_its_duration_and_a_positive_prediction(spark, tables):
-    expected = {row[:3]: row[3] for row in sql_rows(tables, RUN_SECONDS) if row[0] >= march(2)}
+    expected = {row[:3]: row[3] for row in sql_rows(tables, RUN_SECONDS_SQL) if row[0] >= march(2)}
     rows = estimates.run_duration_model(spark, tables).collect()
     assert {row[:3]: row.seconds for row in rows} == pytest.approx(expected)
     assert len(rows) == len(expected) and all(row.predicted_seconds > 0 for row in rows)
 
 
 def test_predicted_durations_have_under_half_the_error_of_the_median(spark, large_tables):
-    median = statistics.median(row[3] for row in sql_rows(large_tables, RUN_SECONDS) if row[0] < march(2))
+    median = statistics.median(row[3] for row in sql_rows(large_tables, RUN_SECONDS_SQL) if row[0] < march(2))
     rows = estimates.run_duration_model(spark, large_tables).collect()
     error = sum(abs(row.seconds - row.predicted_seconds) for row in rows)
     assert error < 0.5 * sum(abs(row.seconds - median) for row in rows)
@@ -53,7 +37,7 @@ def test_without_runs_to_learn_from_there_is_no_prediction(spark, sample_tables)
 
 def test_every_line_gets_its_outcome_and_a_probability(spark, tables):
     rows = estimates.line_change_model(spark, tables).collect()
-    assert bag(row[:4] for row in rows) == bag(sql_rows(tables, LINES_GONE))
+    assert bag(row[:4] for row in rows) == bag(sql_rows(tables, LINES_GONE_SQL))
     assert all(0 <= row.score <= 1 for row in rows)
 
 

@@ -2,28 +2,10 @@
 
 import pytest
 
-from snapsift.queries import (
-    audits,
-    comparisons,
-    estimates,
-    names_with_sql,
-    old_dumps,
-    plain_sql,
-    publishing,
-    receivers,
-    streams,
-    typed,
-)
+from snapsift.queries import all_queries, names_with_sql, plain_sql
 from tests.support import assert_matches_sql
 
-MODULES = (audits, comparisons, estimates, old_dumps, publishing, receivers, streams, typed)
-
 
 @pytest.mark.parametrize("name", names_with_sql())
 def test_query_returns_what_its_sql_states(spark, tables, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name) and _defines(module, name))
-    assert_matches_sql(query(spark, tables), tables, plain_sql(name))
-
-
-def _defines(module, name: str) -> bool:
-    return getattr(module, name).__module__ == module.__name__
+    assert_matches_sql(all_queries()[name](spark, tables), tables, plain_sql(name))

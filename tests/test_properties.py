@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import digest, line_identity
 from snapsift.operators.chains import follow_chains
-from snapsift.operators.compare import compare_days, stack_sides
+from snapsift.operators.compare import compare_days
 from snapsift.operators.delta import counted_delta_by_digest, new_fingerprints, new_rows
 from snapsift.operators.quality import checksums
 from snapsift.runtime.manifests import manifest_frame
@@ -28,7 +28,7 @@ def test_the_delta_is_the_same_by_lines_and_by_fingerprints(spark, prev, curr):
     sides = [lines_frame(spark, side) for side in (prev, curr)]
     assert Counter(row.line for row in new_rows(*sides).collect()) == expected
     assert new_fingerprints(*sides).count() == len(expected)
-    by_digest = counted_delta_by_digest(stack_sides(*sides).withColumn("digest", digest("line")))
+    by_digest = counted_delta_by_digest(*(side.withColumn("digest", digest("line")) for side in sides))
     assert dict(by_digest.collect()) == expected
 
 
