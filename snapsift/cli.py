@@ -1,4 +1,4 @@
-"""The command line: the one-table job, the nightly batch and the rerun for late files."""
+"""The command line: publish one table or a batch, rerun or verify published deltas, or run a query."""
 
 import argparse
 import json
@@ -6,19 +6,21 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from snapsift.errors import SnapsiftError
 from snapsift.keys import Run
 from snapsift.layout import Layout
 from snapsift.plans.daily_batch import publish_batch
 from snapsift.plans.late_files import rerun_stale
-from snapsift.plans.runs import Status
+from snapsift.plans.runs import DeltaJob, Status
 from snapsift.plans.table_job import publish_table
+from snapsift.plans.verification import SOUND, verify_deltas
+from snapsift.queries import all_queries
+from snapsift.runtime.manifests import collect_manifest
 from snapsift.runtime.scratch import discard_scratch
 from snapsift.runtime.session import build_session
 from snapsift.sources.backups import BackupFolders
-from snapsift.sources.folders import list_folders
 
 log = logging.getLogger("snapsift")
 
@@ -29,33 +31,58 @@ def yyyymmdd(text: str) -> date:
     return date.fromisoformat(text)
 
 
-def _table(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
-    size = publish_table(
-        spark, layout.input_root, layout.output_root, args.schema, args.table, args.prev, args.curr, args.dup
-    )
+def _layout(args: argparse.Namespace) -> Layout:
+    return Layout(args.input_root, args.output_root, args.dup)
+
+
+def _published_runs(spark: SparkSession, args: argparse.Namespace) -> tuple[BackupFolders, list[Run]]:
+    backups = BackupFolders(spark, _layout(args).backups)
+    return backups, DeltaJob(backups, _layout(args)).published_since(args.since)
+
+
+def _print_report(report: DataFrame, **context: str) -> list[Row]:
+    entries = collect_manifest(report)
+    for entry in entries:
+        print(json.dumps(context | entry.asDict(), default=str))
+    return entries
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
+    roots = args.input_root, args.output_root
+    size = publish_table(spark, *roots, args.schema, args.table, args.prev, args.curr, args.dup)
     print(json.dumps(size._asdict()))
-    return 0
+    return True
 
 
-def _batch(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
-    report = publish_batch(spark, args.labels, layout, args.run_date, args.resume).collect()
-    for entry in report:
-        print(json.dumps(entry.asDict()))
-    return 0 if all(entry.status in (Status.PUBLISHED, Status.KEPT) for entry in report) else 1
+def _batch(spark: SparkSession, args: argparse.Namespace) -> bool:
+    report = _print_report(publish_batch(spark, args.labels, _layout(args), args.run_date, args.resume))
+    return all(entry.status in (Status.PUBLISHED, Status.KEPT) for entry in report)
 
 
-def _rerun(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
-    published = list_folders(spark, layout.deltas)
-    runs = [Run.nightly(snapshot) for snapshot in published if snapshot.snap_date >= args.since]
-    rerun_stale(BackupFolders(spark, layout.backups), layout, runs).write.parquet(args.corrections)
-    return 0
+def _rerun(spark: SparkSession, args: argparse.Namespace) -> bool:
+    backups, runs = _published_runs(spark, args)
+    rerun_stale(backups, _layout(args), runs).write.parquet(args.corrections)
+    return True
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> bool:
+    backups, runs = _published_runs(spark, args)
+    reports = [_print_report(verify_deltas(backups, sink, runs), root=sink.root) for sink in _layout(args).sinks]
+    return all(entry.verdict == SOUND for report in reports for entry in report)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
+    all_queries()[args.name](spark, args.tables).write.parquet(args.output)
+    return True
 
 
 def build_parser() -> argparse.ArgumentParser:
     roots = argparse.ArgumentParser(add_help=False)
     roots.add_argument("input_root", help="holds the backups as {date}/{schema}/{table}/, and the dumps")
     roots.add_argument("output_root", help="receives the deltas as {date}T/{schema}/{table}/")
-    roots.add_argument("--dup", metavar="ROOT", help="also publish to ROOT/{schema}/{table}/{date}")
+    roots.add_argument("--dup", metavar="ROOT", help="a second destination, as ROOT/{schema}/{table}/{date}")
+    recent = argparse.ArgumentParser(add_help=False, parents=[roots])
+    recent.add_argument("--since", type=yyyymmdd, required=True, help="the first day to check")
 
     parser = argparse.ArgumentParser(prog="snapsift", description="Publish what is new in full backups.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -73,18 +100,26 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--resume", action="store_true", help="leave finished folders untouched")
     batch.set_defaults(command=_batch)
 
-    rerun = commands.add_parser("rerun", parents=[roots], help="redo deltas whose backups have changed since")
-    rerun.add_argument("--since", type=yyyymmdd, required=True, help="the first day to check")
+    rerun = commands.add_parser("rerun", parents=[recent], help="redo deltas whose backups have changed since")
     rerun.add_argument("--corrections", metavar="PATH", required=True, help="new folder for the changed lines")
     rerun.set_defaults(command=_rerun)
+
+    verify = commands.add_parser("verify", parents=[recent], help="check published deltas against the backups")
+    verify.set_defaults(command=_verify)
+
+    query = commands.add_parser("query", help="run a ready-made query and store its result as Parquet")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("tables", help="the folder of the site's Parquet tables")
+    query.add_argument("output", help="new folder for the result")
+    query.set_defaults(command=_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if any table could not be published."""
+    """Run a command. The exit status is 1 if any table could not be published or any folder is wrong."""
     args = build_parser().parse_args(argv)
     try:
-        return args.command(build_session(), Layout(args.input_root, args.output_root, args.dup), args)
+        return 0 if args.command(build_session(), args) else 1
     except SnapsiftError as error:
         log.error("%s", error)
         return 1

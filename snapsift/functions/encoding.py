@@ -1,4 +1,4 @@
-"""Typed rows as text lines that are equal exactly when the rows are and never span two lines."""
+"""Typed rows as text lines that are equal exactly when the rows are and never span two lines, and back."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,7 @@ NULL = r"\N"
 
 # Characters with a meaning in a line, and their escapes. The backslash must be replaced first.
 ESCAPES = (("\\", r"\\"), ("|", r"\p"), (",", r"\c"), ("\n", r"\n"), ("\r", r"\r"))
+_BACKSLASH_ASIDE = r"\b"
 
 
 def encode_row(columns: Sequence[T.StructField]) -> Column:
@@ -59,3 +60,43 @@ def _with_microseconds(moment: Column) -> Column:
     text = moment.cast("string")
     fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
     return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
+
+
+def decode_fields(values: Column, columns: Sequence[T.StructField]) -> list[Column]:
+    """The typed columns for the fields of a line made by ``encode_row``. Lists and structs must be flat."""
+    return [_decode(F.get(values, index), column.dataType).alias(column.name) for index, column in enumerate(columns)]
+
+
+def _decode(text: Column, data_type: T.DataType) -> Column:
+    items = F.split(text.substr(F.lit(2), F.length(text) - 2), ",", -1)
+    match data_type:
+        case T.ArrayType(elementType=element_type):
+            value = F.transform(F.slice(items, 1, F.size(items) - 1), lambda item: _decode_plain(item, element_type))
+        case T.StructType(fields=members):
+            parts = (_decode_plain(F.get(items, index), member.dataType) for index, member in enumerate(members))
+            value = F.struct(*(part.alias(member.name) for part, member in zip(parts, members, strict=True)))
+        case _:
+            return _decode_plain(text, data_type)
+    return F.when(text != NULL, value)
+
+
+def _decode_plain(text: Column, data_type: T.DataType) -> Column:
+    present = F.when(text != NULL, text)
+    match data_type:
+        case T.StringType():
+            return _unescape(present)
+        case T.TimestampType():
+            return F.concat(present, F.lit("Z")).cast(data_type)
+        case T.BinaryType():
+            return F.unhex(present)
+        case T.NumericType() | T.BooleanType() | T.DateType() | T.TimestampNTZType():
+            return present.cast(data_type)
+    raise TypeError(f"cannot decode values of type {data_type.simpleString()}")
+
+
+def _unescape(text: Column) -> Column:
+    """Escaped backslashes are set aside first, or the second half of one could be taken for another escape."""
+    (backslash, doubled), *others = ESCAPES
+    for restored, escape in ((_BACKSLASH_ASIDE, doubled), *others, (backslash, _BACKSLASH_ASIDE)):
+        text = F.replace(text, F.lit(escape), F.lit(restored))
+    return text

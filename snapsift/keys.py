@@ -1,5 +1,6 @@
 """How tables, snapshots and comparisons are identified, as columns and as Python values."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
@@ -52,6 +53,11 @@ class Run(NamedTuple):
         return Snapshot(self.prev_date, self.schema_name, self.table_name)
 
 
+def sides_of(runs: Iterable[Run]) -> set[Snapshot]:
+    """All snapshots that the runs compare."""
+    return {side for run in runs for side in (run.prev, run.curr)}
+
+
 def today() -> date:
     """Today in UTC, the zone in which backups are dated."""
     return datetime.now(UTC).date()

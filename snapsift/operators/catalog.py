@@ -18,9 +18,10 @@ from snapsift.operators.objects import (
     is_kind,
     is_marker,
     live_objects,
+    puts,
 )
 from snapsift.operators.skew import lookup
-from snapsift.operators.timeline import table_timeline
+from snapsift.operators.timeline import on_day_before, table_timeline
 
 
 def folder_catalog(events: DataFrame) -> DataFrame:
@@ -141,3 +142,29 @@ def plan_dump_retention(events: DataFrame) -> DataFrame:
         .otherwise("keep")
     )
     return days.withColumn("decision", decision).where("has_dump").select(*SNAPSHOT, "n_bytes", "decision")
+
+
+def find_outdated_deltas(events: DataFrame) -> DataFrame:
+    """The deltas that were ``published_at`` a time when their input was not whole, and so need a rerun.
+
+    ``reason`` is the first that applies. 'no_earlier_backup': nothing of the day before had arrived, so the
+    whole table went out. 'late_files' and 'late_earlier_files': a data file of the day itself, or of the day
+    before, came after that day's dump or after the delta.
+    """
+    event_at, published_at = F.col("event_at"), F.col("published_at")
+    days = (
+        puts(events, BACKUP, DUMP, DELTA)
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.min(F.when(is_kind(BACKUP), event_at)).alias("begun_at"),
+            F.max(F.when(is_kind(BACKUP) & is_data(), event_at)).alias("uploaded_at"),
+            F.max(F.when(is_kind(DUMP) & is_marker(), event_at)).alias("dumped_at"),
+            F.max(F.when(is_kind(DELTA) & is_marker(), event_at)).alias("published_at"),
+        )
+    )
+    reason = (
+        F.when(F.coalesce(on_day_before("begun_at") > published_at, F.lit(True)), "no_earlier_backup")
+        .when(F.col("uploaded_at") > F.least("dumped_at", published_at), "late_files")
+        .when(on_day_before("uploaded_at") > F.least(on_day_before("dumped_at"), published_at), "late_earlier_files")
+    )
+    return days.select(*SNAPSHOT, published_at, reason.alias("reason")).dropna()

@@ -100,16 +100,38 @@ def _with_match_key(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _lasting_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ``prev_line`` and ``curr_line`` of each record that is well-formed on two consecutive days."""
+    return compare_daily_records(well_formed_lines(lines, headers).where(record_key("line") != "")).dropna()
+
+
+def _is_untouched() -> Column:
+    return (F.col("prev_line") == F.col("curr_line")) & (F.col("prev_positions") == F.col("curr_positions"))
+
+
+def field_changes(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each field that an update changed: ``record_key``, ``column_name``, ``old_value`` and ``new_value``.
+
+    Fields are matched by the names that both days' headers have, so a new layout changes nothing by itself.
+    """
+    pairs = F.arrays_zip("shared", _pick("prev_values", "prev_positions"), _pick("curr_values", "curr_positions"))
+    return (
+        lookup(_lasting_records(lines, headers), _shared_columns(headers), SNAPSHOT)
+        .where(~_is_untouched())
+        .withColumns({f"{side}_values": fields(f"{side}_line") for side in ("prev", "curr")})
+        .select(*SNAPSHOT, "record_key", F.inline(pairs).alias("column_name", "old_value", "new_value"))
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+
+
 def column_changes(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per table and column, over all records present on two consecutive days: how often it changed.
 
     ``n_sole_change`` counts the updates that only this column caused. Records are first counted by the set
     of columns that changed, so the rows are multiplied by the columns only when few are left.
     """
-    records = compare_daily_records(well_formed_lines(lines, headers).where(record_key("line") != "")).dropna()
-    layouts = _shared_columns(headers)
-
-    untouched = (F.col("prev_line") == F.col("curr_line")) & (F.col("prev_positions") == F.col("curr_positions"))
+    records, layouts = _lasting_records(lines, headers), _shared_columns(headers)
+    untouched = _is_untouched()
     differs = F.zip_with(
         _pick("prev_values", "prev_positions"), _pick("curr_values", "curr_positions"), lambda a, b: a != b
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import is_dated
 from snapsift.functions.lines import has_key, record_key
-from snapsift.keys import RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run
+from snapsift.keys import RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run, sides_of
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
 
@@ -73,7 +73,7 @@ def assign_sides(rows: DataFrame, runs: Collection[Run]) -> DataFrame:
     roles = [(*run, run.prev_date, False) for run in set(runs)]
     roles += [(*run, run.snap_date, True) for run in set(runs)]
     role_frame = manifest_frame(rows.sparkSession, roles, f"{RUN_SCHEMA}, row_date date, is_curr boolean")
-    days = (day for run in runs for day in (run.prev_date, run.snap_date))
+    days = (side.snap_date for side in sides_of(runs))
     needed = rows.where(is_dated(days)).withColumnRenamed("snap_date", "row_date")
     return lookup(needed, role_frame, ["row_date", *TABLE]).drop("row_date")
 

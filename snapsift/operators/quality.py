@@ -1,6 +1,6 @@
-"""Per-snapshot reports: churn, checksums, validation and repeated lines."""
+"""Per-snapshot reports: churn, checksums, validation, and repeated lines and files."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import content_checksum, fingerprint, line_identity
@@ -8,19 +8,13 @@ from snapsift.functions.lines import field_count, has_key, record_key, stored_si
 from snapsift.keys import SNAPSHOT
 from snapsift.operators.compare import compare_days, count_copies, is_new, is_removed
 from snapsift.operators.skew import lookup
-from snapsift.operators.timeline import consecutive_snapshots, table_timeline
+from snapsift.operators.timeline import consecutive_snapshots, on_day_before
 
 MAX_MALFORMED_PERCENT = 5
 MIN_SIZE_RATIO = 0.5
 MAX_SIZE_RATIO = 1.5
 
 
-def _day_before(column: str) -> Column:
-    """In a report with one row per snapshot: the value of the previous calendar day, if that has a row."""
-    consecutive = F.lag("snap_date").over(table_timeline()) == F.date_sub("snap_date", 1)
-    return F.when(consecutive, F.lag(column).over(table_timeline()))
-
-
 def churn(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per snapshot with one on the day before: rows added and removed, and the delta's share of the bytes."""
     line, size = F.col("line"), F.col("size")
@@ -52,8 +46,8 @@ def checksums(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .agg(F.count("fp").alias("n_rows"), content_checksum(F.col("fp")).alias("checksum"))
         .withColumns(
             {
-                "same_count": F.col("n_rows") == _day_before("n_rows"),
-                "unchanged": F.col("checksum") == _day_before("checksum"),
+                "same_count": F.col("n_rows") == on_day_before("n_rows"),
+                "unchanged": F.col("checksum") == on_day_before("checksum"),
             }
         )
     )
@@ -87,7 +81,7 @@ def validate(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.when(~has_header, "no_header")
         .when(n_rows == 0, "empty")
         .when(F.col("n_malformed") * 100 > n_rows * MAX_MALFORMED_PERCENT, "malformed")
-        .when(~F.try_divide(n_rows, _day_before("n_rows")).between(MIN_SIZE_RATIO, MAX_SIZE_RATIO), "size_jump")
+        .when(~F.try_divide(n_rows, on_day_before("n_rows")).between(MIN_SIZE_RATIO, MAX_SIZE_RATIO), "size_jump")
         .otherwise("ok")
     )
     return (
@@ -115,3 +109,23 @@ def top_repeated_lines(lines: DataFrame, places: int = 10) -> DataFrame:
     return top.join(sizes, list(SNAPSHOT)).select(
         *SNAPSHOT, "place", "line", "copies", (F.col("copies") / F.col("n_rows")).alias("row_share")
     )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each file that holds the same lines as an ``original_file`` that arrived earlier for the same snapshot.
+
+    Every copy of a new line is published, so a file sent twice under two names doubles its part of the delta.
+    Files are compared by checksums that are added up where they are read; no line is shuffled.
+    """
+    alike = Window.partitionBy("checksum", *SNAPSHOT).orderBy("arrived_at", "file_name")
+    return (
+        lines.withColumn("fp", fingerprint("line"))
+        .groupBy(*SNAPSHOT, "file_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("arrived_at").alias("arrived_at"),
+            content_checksum(F.col("fp")).alias("checksum"),
+        )
+        .select(*SNAPSHOT, "file_name", F.first("file_name").over(alike).alias("original_file"), "n_rows")
+        .where(F.col("file_name") != F.col("original_file"))
+    )

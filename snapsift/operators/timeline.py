@@ -1,6 +1,6 @@
 """Which snapshots exist and how they follow each other. Everything here has one row per table and day."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, TABLE
@@ -13,6 +13,12 @@ def table_timeline() -> WindowSpec:
     return Window.partitionBy(*TABLE).orderBy("snap_date")
 
 
+def on_day_before(column: str) -> Column:
+    """In a report with one row per snapshot: the value of the previous calendar day, if that has a row."""
+    consecutive = F.lag("snap_date").over(table_timeline()) == F.date_sub("snap_date", 1)
+    return F.when(consecutive, F.lag(column).over(table_timeline()))
+
+
 def snapshot_calendar(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per snapshot. A header without lines is a snapshot too: the table was empty that day.
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT, Run
+from snapsift.functions.dates import is_dated
+from snapsift.keys import SNAPSHOT, Run, sides_of
 from snapsift.layout import Layout
 from snapsift.operators.compare import compare
 from snapsift.plans.runs import DeltaJob, raise_failures
@@ -22,13 +23,12 @@ def publish_as_of_each_night(arrivals: DataFrame, layout: Layout, runs: Sequence
     share no backup, so two passes, one over every other day, give each run its own view. A backup of which
     nothing has arrived yet counts as empty.
     """
-    announced = {side for run in runs for side in (run.prev, run.curr)}
     for parity in (0, 1):
         nights = [run for run in runs if run.snap_date.toordinal() % 2 == parity]
-        is_later_side = F.col("snap_date").isin(sorted({run.snap_date for run in nights}))
+        is_later_side = is_dated(run.snap_date for run in nights)
         run_date = F.when(is_later_side, F.col("snap_date")).otherwise(F.date_add("snap_date", 1))
         seen = arrivals.where(F.col("arrived_at").cast("date") <= run_date)
-        raise_failures(DeltaJob(BackupTable(seen, announced=announced), layout).publish(nights))
+        raise_failures(DeltaJob(BackupTable(seen, announced=sides_of(runs)), layout).publish(nights))
 
 
 def rerun_stale(backups: Backups, layout: Layout, runs: Sequence[Run]) -> DataFrame:

@@ -12,7 +12,7 @@ from snapsift.operators.timeline import snapshot_calendar
 from snapsift.runtime.manifests import count_by_snapshot, manifest_frame
 from snapsift.runtime.scratch import cached
 from snapsift.sources import folders
-from snapsift.sources.backups import write_backups
+from snapsift.sources.backups import Backups, write_backups
 from snapsift.sources.deltas import write_deltas
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import GZIP_TEXT, Parquet
@@ -26,23 +26,25 @@ def read_legacy_dumps(spark: SparkSession, area: Area, snapshots: Collection[Sna
     return folders.read_folders(spark, area, snapshots, GZIP_TEXT).withColumnRenamed("line", "framed")
 
 
-def publish_by_old_hashes(spark: SparkSession, layout: Layout) -> dict[Snapshot, int]:
+def publish_by_old_hashes(backups: Backups, layout: Layout) -> dict[Snapshot, int]:
     """Publish the delta of every old dump that has one on the day before, judged by the hashes alone.
 
-    This gives what the old dumps always gave, collisions included. Returns the number of distinct new
-    hashes of each delta, which is also what its marker holds.
+    This gives what the old dumps always gave, collisions included; the backups only supply the headers.
+    Returns the number of distinct new hashes of each delta, which is also what its marker holds.
     """
+    spark = backups.spark
     stored = set(folders.list_folders(spark, layout.dumps))
     dumps = read_legacy_dumps(spark, layout.dumps, stored)
     calendar = snapshot_calendar(manifest_frame(spark, stored, SNAPSHOT_SCHEMA))
     counts = {snapshot: 0 for snapshot in stored if Run.nightly(snapshot).prev in stored}
+    headers = backups.headers(counts)
     with cached(legacy.new_hashes(dumps, calendar)) as hashes:
         counts |= count_by_snapshot(hashes)
         with cached(legacy.lines_with_hashes(dumps, hashes)) as deltas:
             measured = measure(deltas, Snapshot, counts)
             volumes = {target: measured[target]._replace(n_entries=count) for target, count in counts.items()}
             for sink in layout.sinks:
-                write_deltas(deltas, sink, volumes)
+                write_deltas(deltas, sink, volumes, headers)
     return counts
 
 

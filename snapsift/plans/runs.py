@@ -9,29 +9,30 @@ import logging
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from snapsift.keys import RUN_SCHEMA, Run, Snapshot
+from snapsift.keys import RUN_SCHEMA, Run, Snapshot, sides_of
 from snapsift.layout import Layout
 from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import cached
-from snapsift.runtime.storage import Storage, concurrently
+from snapsift.runtime.storage import concurrently
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.deltas import write_deltas
 from snapsift.sources.dumps import diff_dumps, refresh_dumps
 from snapsift.sources.file_sizing import measure
-from snapsift.sources.folders import unsealed
+from snapsift.sources.folders import list_folders, unsealed
+from snapsift.sources.input_records import InputRecord, read_input_records, write_input_records
 
 log = logging.getLogger(__name__)
 
 OWN_JOB_BYTES = 4 << 30
 CONCURRENT_JOBS = 8
-INPUT_RECORDS = "_inputs"
 
 
 class Status(StrEnum):
@@ -54,10 +55,6 @@ class Outcome:
     error: Exception | None = None
 
 
-def _snapshots_of(runs: Iterable[Run]) -> set[Snapshot]:
-    return {snapshot for run in runs for snapshot in (run.prev, run.curr)}
-
-
 def _group_by_size(runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> list[list[Run]]:
     """One group for each large table and one for all others. No two groups touch the same folder."""
     table_bytes: Counter[tuple[str, str]] = Counter()
@@ -74,10 +71,6 @@ def _of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     return lookup(rows, manifest_frame(rows.sparkSession, runs, RUN_SCHEMA), Run._fields, "left_semi")
 
 
-def _input_record(run: Run, inventory: Mapping[Snapshot, Inventory]) -> bytes:
-    return "".join(f"{side.snap_id} {inventory[side].signature}\n" for side in (run.prev, run.curr)).encode()
-
-
 @dataclass(frozen=True)
 class DeltaJob:
     """Publishes deltas of ``backups`` to the sinks of ``layout``.
@@ -94,7 +87,7 @@ class DeltaJob:
     def publish(self, runs: Sequence[Run]) -> dict[Run, Outcome]:
         """Carry out the runs and report on each. Of several runs for one folder, the last one remains."""
         try:
-            inventory = self.backups.inventory(_snapshots_of(runs))
+            inventory = self.backups.inventory(sides_of(runs))
         except Exception as error:
             return self._isolate_failure(runs, error)
         outcomes = self._settled_without_work(runs, inventory)
@@ -105,17 +98,21 @@ class DeltaJob:
 
     def stale(self, runs: Collection[Run]) -> list[Run]:
         """The runs whose backups exist and whose delta is missing or was made from other input."""
-        inventory = self.backups.inventory(_snapshots_of(runs))
+        inventory = self.backups.inventory(sides_of(runs))
         possible = [run for run in runs if run.prev in inventory and run.curr in inventory]
-        storage = Storage(self.backups.spark, self.layout.output_root)
-        records = concurrently(lambda run: storage.read(self._record_path(run)), possible)
+        records = read_input_records(self.backups.spark, self.layout.deltas, {run.curr for run in possible})
         unfinished = self._unfinished(possible)
         return [
-            run
-            for run, record in zip(possible, records, strict=True)
-            if run.curr in unfinished or record != _input_record(run, inventory)
+            run for run in possible if run.curr in unfinished or records.get(run.curr) != InputRecord.of(run, inventory)
         ]
 
+    def published_since(self, day: date) -> list[Run]:
+        """The run behind each delta folder from that day on. Without a record it is taken to be the nightly one."""
+        spark, deltas = self.backups.spark, self.layout.deltas
+        found = [folder for folder in list_folders(spark, deltas) if folder.snap_date >= day]
+        records = read_input_records(spark, deltas, found)
+        return [Run(*curr, records[curr].prev_date) if curr in records else Run.nightly(curr) for curr in found]
+
     def _settled_without_work(
         self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]
     ) -> dict[Run, Outcome]:
@@ -133,7 +130,7 @@ class DeltaJob:
 
     def _attempt(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> dict[Run, Outcome]:
         try:
-            return self._publish_together(runs, {side: inventory[side] for side in _snapshots_of(runs)})
+            return self._publish_together(runs, {side: inventory[side] for side in sides_of(runs)})
         except Exception as error:
             return self._isolate_failure(runs, error)
 
@@ -151,13 +148,16 @@ class DeltaJob:
         spark = self.backups.spark
         last_runs = {run.curr: run for run in runs}
         headers = self.backups.headers(last_runs.keys())
+        rewritten = set(last_runs)
         with cached(self._counted_deltas(runs, inventory)) as counted:
             volumes = measure(counted, Run, runs)
             remaining = counted if len(last_runs) == len(volumes) else _of_runs(counted, last_runs.values())
             for sink in self.layout.sinks:
                 targets = unsealed(spark, sink, last_runs) if self.resume else last_runs
                 write_deltas(remaining, sink, {target: volumes[last_runs[target]] for target in targets}, headers)
-        self._record_inputs(last_runs.values(), inventory)
+                rewritten.intersection_update(targets)
+        records = {target: InputRecord.of(run, inventory) for target, run in last_runs.items() if target in rewritten}
+        write_input_records(spark, self.layout.deltas, records)
         return {run: Outcome(Status.PUBLISHED, size.n_rows, size.n_entries) for run, size in volumes.items()}
 
     def _counted_deltas(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
@@ -166,15 +166,6 @@ class DeltaJob:
         refresh_dumps(self.backups, self.layout.dumps, inventory)
         return diff_dumps(self.backups.spark, self.layout.dumps, runs)
 
-    def _record_path(self, run: Run) -> str:
-        """Records lie outside the delta folders, which hold only what receivers expect."""
-        deltas = self.layout.deltas
-        return deltas.path(f"{INPUT_RECORDS}/{deltas.relative_folder(run.curr)}")
-
-    def _record_inputs(self, runs: Iterable[Run], inventory: Mapping[Snapshot, Inventory]) -> None:
-        storage = Storage(self.backups.spark, self.layout.output_root)
-        concurrently(lambda run: storage.write(self._record_path(run), _input_record(run, inventory)), runs)
-
 
 def raise_failures(outcomes: Mapping[Run, Outcome]) -> None:
     """For callers that cannot go on past a failed run: raise the first run's error."""

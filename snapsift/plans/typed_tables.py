@@ -1,13 +1,14 @@
-"""Between typed tables and text: unloading one into backups, and loading a delta into one."""
+"""Between typed tables and text: unloading one into backups, reloading its lines, and loading a delta."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snapsift.functions.encoding import encode_row
-from snapsift.functions.lines import DELIMITER
+from snapsift.functions.encoding import decode_fields, encode_row
+from snapsift.functions.lines import DELIMITER, fields
 from snapsift.keys import SNAPSHOT, Snapshot
 from snapsift.layout import BACKUP_FOLDER, QUARANTINE_FOLDER, Area
 from snapsift.operators.field_types import Field, parse_lines
@@ -35,6 +36,13 @@ def unload(history: DataFrame, area: Area, schema_name: str, table_name: str) ->
     return write_backups(lines, headers, area)
 
 
+def reload(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the lines of an unloaded table, or of its deltas, back into rows with that table's ``schema``."""
+    columns = [column for column in schema if column.name != "snap_date"]
+    split = lines.select("snap_date", fields("line").alias("_values"))
+    return split.select("snap_date", *decode_fields(F.col("_values"), columns)).select(schema.names)
+
+
 @dataclass(frozen=True)
 class TypedLoad:
     """A typed table fed by deltas, with a quarantine beside it. Both have one Parquet folder per day."""

@@ -47,6 +47,11 @@ def most_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.top_repeated_lines(load_table(spark, sf_dir, "snapshot_lines"))
 
 
+def resent_backup_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files to remove from a doubled backup: those whose lines an earlier file already brought."""
+    return quality.resent_files(load_table(spark, sf_dir, "snapshot_lines"))
+
+
 def header_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Changed table layouts, and how much of the table each change turned into delta."""
     return layout_changes(*site.lines_and_headers(spark, sf_dir))
@@ -80,3 +85,8 @@ def sink_parity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dump_retention_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which dumps can go, which must be rebuilt, and how much space each holds."""
     return catalog.plan_dump_retention(load_table(spark, sf_dir, "store_events"))
+
+
+def outdated_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The deltas to rerun because they were published before both of their backups were whole."""
+    return catalog.find_outdated_deltas(load_table(spark, sf_dir, "store_events"))

@@ -80,6 +80,11 @@ def column_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return columns.column_changes(*site.lines_and_headers(spark, sf_dir))
 
 
+def field_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The old and the new value of every field that a daily update changed, as an audit trail or a patch."""
+    return columns.field_changes(*site.lines_and_headers(spark, sf_dir))
+
+
 def changed_line_pairing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger's new lines matched to removed lines that differ in a single field."""
     return pair_changed_lines(*site.ledger_lines(spark, sf_dir))

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run
 from snapsift.operators import legacy
 from snapsift.operators.skew import lookup
 from snapsift.plans import legacy_dumps
+from snapsift.plans.verification import verify_deltas
 from snapsift.queries import site
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import scratch_folder
-from snapsift.sources.backups import write_backups
+from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import read_deltas
 from snapsift.sources.tables import load_table
 
@@ -22,13 +23,21 @@ def legacy_dump_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hashed_dump_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish deltas from folders of old dumps by their hashes alone, and return them with their counts."""
     layout = site.empty_layout(spark)
-    write_backups(load_table(spark, sf_dir, "hashed_dumps").withColumnRenamed("framed", "line"), {}, layout.dumps)
-    counts = legacy_dumps.publish_by_old_hashes(spark, layout)
+    site.export_old_dumps(spark, sf_dir, layout.dumps)
+    counts = legacy_dumps.publish_by_old_hashes(BackupFolders(spark, layout.backups), layout)
     entries = [(*snapshot, count) for snapshot, count in counts.items()]
     markers = manifest_frame(spark, entries, f"{SNAPSHOT_SCHEMA}, n_new_keys bigint")
     return lookup(read_deltas(spark, layout.deltas, counts), markers, SNAPSHOT)
 
 
+def published_delta_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check the folders published from the old dumps against the backups, to learn which must be sent again."""
+    backups, layout = site.all_backups(spark, sf_dir), site.empty_layout(spark)
+    site.export_old_dumps(spark, sf_dir, layout.dumps)
+    runs = [Run.nightly(snapshot) for snapshot in legacy_dumps.publish_by_old_hashes(backups, layout)]
+    return verify_deltas(backups, layout.deltas, runs)
+
+
 def legacy_dump_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the old dumps into portable fingerprint sets and return those."""
     root = scratch_folder(spark, "fingerprint-sets")

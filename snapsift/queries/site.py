@@ -73,3 +73,8 @@ def export_last_two_days(spark: SparkSession, sf_dir: str, area: Area) -> None:
     in_batch = F.col("snap_date").isin(DAY_BEFORE_LAST, LAST_DAY)
     lines, headers = (table.where(in_batch) for table in lines_and_headers(spark, sf_dir))
     write_backups(lines, header_files(headers), area, PLAIN_TEXT)
+
+
+def export_old_dumps(spark: SparkSession, sf_dir: str, area: Area) -> None:
+    """Lay out the old dumps as folders of gzip text."""
+    write_backups(load_table(spark, sf_dir, "hashed_dumps").withColumnRenamed("framed", "line"), {}, area)

@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import snap_id
 from snapsift.functions.fingerprints import row_fingerprint
+from snapsift.keys import Run
 from snapsift.operators.compare import compare, count_copies
 from snapsift.operators.delta import counted_delta, daily_new_rows
 from snapsift.operators.field_types import date_field, decimal_field, id_field, infer_column_types, text_field
 from snapsift.operators.lineage import load_order
 from snapsift.operators.skew import expand_copies
-from snapsift.plans.typed_tables import TypedLoad, unload
+from snapsift.plans.runs import DeltaJob, raise_failures
+from snapsift.plans.typed_tables import TypedLoad, reload, unload
 from snapsift.queries import site
 from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.backups import BackupFolders
+from snapsift.sources.deltas import read_deltas
+from snapsift.sources.folders import list_folders
 from snapsift.sources.tables import load_table
 
+TICKETS = ("support", "tickets")
 LEDGER_COLUMNS = (
     id_field("entry_id", required=True),
     id_field("account_id"),
@@ -44,10 +49,18 @@ def typed_snapshot_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 def typed_table_unload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unload the tickets into daily text backups, one lossless line per row, and return the lines."""
     area = site.empty_layout(spark).backups
-    snapshots = unload(load_table(spark, sf_dir, "ticket_snapshots"), area, "support", "tickets")
+    snapshots = unload(load_table(spark, sf_dir, "ticket_snapshots"), area, *TICKETS)
     return BackupFolders(spark, area).lines(snapshots).select(snap_id(F.col("snap_date")).alias("snap_id"), "line")
 
 
+def typed_delta_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unload the tickets, publish the daily deltas of the text, and return the typed rows that a receiver gets."""
+    tickets, layout = load_table(spark, sf_dir, "ticket_snapshots"), site.empty_layout(spark)
+    runs = [Run.nightly(snapshot) for snapshot in unload(tickets, layout.backups, *TICKETS)]
+    raise_failures(DeltaJob(BackupFolders(spark, layout.backups), layout, keep_dumps=False).publish(runs))
+    return reload(read_deltas(spark, layout.deltas, list_folders(spark, layout.deltas)), tickets.schema)
+
+
 def delta_typed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the ledger's delta into a typed table and a quarantine, and return the rows of both."""
     ledger = TypedLoad(spark, scratch_folder(spark, "typed-ledger"), LEDGER_COLUMNS)

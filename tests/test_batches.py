@@ -96,6 +96,18 @@ def test_a_resumed_batch_finishes_the_rest_and_touches_no_finished_folder(spark,
     assert file_states(tmp_path) == everything
 
 
+def test_a_folder_kept_on_resuming_is_stale_if_a_file_came_in_between(spark, layout, tmp_path):
+    put_two_days(layout, "a")
+    statuses(spark, layout, "a")
+    put_backup(layout.backups, snap(5, "a"), ["late"], "part-1.txt")
+    layout = replace(layout, dup_root=f"{tmp_path}/drop")
+    assert statuses(spark, layout, "a", resume=True) == ["published"]
+
+    night = [Run.nightly(snap(5, "a"))]
+    assert published_lines(layout.deltas, snap(5, "a")) == ["new in a"]
+    assert runs.DeltaJob(BackupFolders(spark, layout.backups), layout).stale(night) == night
+
+
 def test_through_a_history_each_backup_is_read_exactly_once(spark, layout, monkeypatch):
     for day, lines in {1: ["a"], 2: ["a", "b"], 4: ["a"], 7: ["alone"]}.items():
         put_backup(layout.backups, snap(day), lines)

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from snapsift.cli import main
-from tests.support import bag, published_lines, put_backup, snap
+from snapsift.queries import plain_sql
+from tests.support import assert_matches_sql, bag, published_lines, put_backup, snap
 
 
 @pytest.fixture
@@ -31,6 +32,26 @@ def test_batch_reports_every_label_and_exits_with_1_if_any_is_unpublished(layout
     assert published_lines(layout.deltas, snap(5)) == ["b", "b"]
 
 
+def test_rerun_and_verify_keep_to_the_earlier_backup_that_a_delta_was_made_from(layout, roots, tmp_path, capsys):
+    put_backup(layout.backups, snap(1), ["b"])
+    recent = [*roots, "--dup", f"{tmp_path}/drop", "--since", "20240301"]
+    assert main(["table", *recent[:4], "s", "t", "--prev", "20240301", "--curr", "20240305"]) == 0
+    assert main(["verify", *recent]) == 0
+
+    put_backup(layout.backups, snap(5), ["late"], "late.txt")
+    capsys.readouterr()
+    assert main(["verify", *recent]) == 1
+    assert [json.loads(line)["n_missing"] for line in capsys.readouterr().out.splitlines()] == [1, 1]
+    assert main(["rerun", *recent, "--corrections", f"{tmp_path}/fixes"]) == 0
+    assert published_lines(layout.deltas, snap(5)) == ["a", "late"]
+    assert main(["verify", *recent]) == 0
+
+
+def test_query_stores_the_result(spark, sample_tables, tmp_path):
+    assert main(["query", "delta_rows", sample_tables, f"{tmp_path}/result"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sample_tables, plain_sql("delta_rows"))
+
+
 def test_a_missing_backup_exits_with_1(roots):
     assert main(["table", *roots, "s", "t", "--prev", "20240101", "--curr", "20240305"]) == 1
 

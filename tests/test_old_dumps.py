@@ -1,9 +1,10 @@
 """What the jobs on old ``line^hash`` dumps leave in storage."""
 
-from snapsift.layout import MARKER_FILE, QUARANTINE_FOLDER, Area
+from snapsift.layout import HEADER_FILE, MARKER_FILE, QUARANTINE_FOLDER, Area
 from snapsift.plans.legacy_dumps import migrate_dumps, publish_by_old_hashes, read_legacy_dumps
+from snapsift.sources.backups import BackupFolders
 from snapsift.sources.folders import list_folders
-from tests.support import file_states, published_lines, put_backup, sidecar, snap
+from tests.support import file_states, published_lines, put_backup, put_header, sidecar, snap
 
 
 def test_markers_count_new_hashes_even_if_there_are_none(spark, layout):
@@ -11,10 +12,12 @@ def test_markers_count_new_hashes_even_if_there_are_none(spark, layout):
     put_backup(layout.dumps, snap(2), ["lost^1", "old^2", "a^b^2", "a^b^2", "garbled^x"], "part-0.gz")
     put_backup(layout.dumps, snap(3), ["old^2"], "part-0.gz")
 
-    assert publish_by_old_hashes(spark, layout) == {snap(2): 1, snap(3): 0}
+    put_header(layout.backups, snap(2), "id")
+    assert publish_by_old_hashes(BackupFolders(spark, layout.backups), layout) == {snap(2): 1, snap(3): 0}
     assert list_folders(spark, layout.deltas) == [snap(2), snap(3)]
     assert published_lines(layout.deltas, snap(2)) == ["a^b", "a^b", "old"]
     assert [sidecar(layout.deltas, snap(day), MARKER_FILE) for day in (2, 3)] == ["1\n", "0\n"]
+    assert [sidecar(layout.deltas, snap(day), HEADER_FILE) for day in (2, 3)] == ["id\n", None]
 
 
 def test_migration_quarantines_invalid_rows_and_leaves_the_old_dumps_alone(spark, layout):

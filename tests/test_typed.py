@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from snapsift.functions.encoding import encode_row
+from snapsift.functions.encoding import decode_fields, encode_row
 from snapsift.functions.fingerprints import row_fingerprint
+from snapsift.functions.lines import fields
 from snapsift.layout import HEADER_FILE
 from snapsift.operators.field_types import id_field, text_field
 from snapsift.plans.typed_tables import TypedLoad, unload
@@ -48,6 +50,25 @@ def test_a_type_without_an_encoding_is_refused(spark):
         encode_row(spark.sql("SELECT INTERVAL 1 DAY AS span").schema.fields)
 
 
+def test_decoding_gives_back_the_rows(spark):
+    texts = [None, *("".join(letters) for letters in product("\\bnN,|\n]", repeat=3))]
+    rows = manifest_frame(spark, [(text,) for text in texts], "text string").selectExpr(
+        "text",
+        "array(text, '', text) AS list",
+        "struct(text, 1.5D AS number) AS pair",
+        "cast(text AS binary) AS bytes",
+        "timestamp_micros(length(text)) AS moment",
+        "text > 'a' AS flag",
+    )
+    lines = rows.select(fields(encode_row(rows.schema.fields)).alias("values"))
+    assert lines.select(decode_fields(F.col("values"), rows.schema.fields)).collect() == rows.collect()
+
+
+def test_values_nested_twice_cannot_be_decoded(spark):
+    with pytest.raises(TypeError):
+        decode_fields(F.col("values"), spark.sql("SELECT array(array(1)) AS nested").schema.fields)
+
+
 def test_an_unload_writes_gzip_backups_with_a_header(spark, layout):
     rows = [(1, march(1), "two\nlines"), (2, march(2), None)]
     table = manifest_frame(spark, rows, "id bigint, snap_date date, body string")
