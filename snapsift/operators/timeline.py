@@ -1,11 +1,14 @@
-"""Which snapshots exist and how they follow each other. Everything here has one row per table and day."""
+"""Which snapshots exist, how they follow each other, and the rows that belong to them."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT, TABLE
+from snapsift.functions.dates import is_dated
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Snapshot
 from snapsift.operators.skew import lookup
-from snapsift.runtime.manifests import held_if_short
+from snapsift.runtime.manifests import held_if_short, manifest_frame
 
 
 def table_timeline() -> WindowSpec:
@@ -38,6 +41,12 @@ def snapshot_calendar(lines: DataFrame, headers: DataFrame | None = None) -> Dat
     return held_if_short(calendar)
 
 
+def rows_of(rows: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
+    """The rows that belong to the snapshots. The dates are also given as a filter, which reaches the scan."""
+    dated = rows.where(is_dated(snapshot.snap_date for snapshot in snapshots))
+    return lookup(dated, manifest_frame(rows.sparkSession, snapshots, SNAPSHOT_SCHEMA), SNAPSHOT, "left_semi")
+
+
 def consecutive_snapshots(calendar: DataFrame) -> DataFrame:
     """The snapshots whose table has one on the previous calendar day too."""
     return calendar.where("consecutive").select(*SNAPSHOT)

@@ -11,10 +11,10 @@ from snapsift.layout import Area
 from snapsift.operators.changes import week_start, weekly_deltas
 from snapsift.operators.compare import compare_daily_lines, compare_runs
 from snapsift.operators.delta import counted_delta
-from snapsift.operators.timeline import snapshot_calendar
+from snapsift.operators.timeline import rows_of, snapshot_calendar
 from snapsift.runtime.manifests import collect_runs, collect_snapshots
 from snapsift.runtime.scratch import materialize
-from snapsift.sources.backups import header_files, rows_of
+from snapsift.sources.backups import header_files
 from snapsift.sources.deltas import publish_deltas
 
 

@@ -7,13 +7,12 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.functions.dates import is_dated
 from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
+from snapsift.keys import SNAPSHOT, Snapshot
 from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
-from snapsift.operators.skew import lookup
-from snapsift.runtime.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.operators.timeline import rows_of
+from snapsift.runtime.manifests import collect_manifest, collect_snapshots
 from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import Storage, literal_path
 from snapsift.sources import folders
@@ -154,12 +153,6 @@ class BackupTable:
         return {snapshot: self.header_files[snapshot] for snapshot in snapshots if snapshot in self.header_files}
 
 
-def rows_of(rows: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
-    """The rows that belong to the snapshots. The dates are also given as a filter, which reaches the scan."""
-    dated = rows.where(is_dated(snapshot.snap_date for snapshot in snapshots))
-    return lookup(dated, manifest_frame(rows.sparkSession, snapshots, SNAPSHOT_SCHEMA), SNAPSHOT, "left_semi")
-
-
 def header_files(headers: DataFrame) -> dict[Snapshot, bytes]:
     """The content of the header file for each ``header_line`` of a table of headers."""
     rows = collect_manifest(headers.select(*SNAPSHOT, "header_line"))

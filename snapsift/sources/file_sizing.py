@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.lines import stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot
-from snapsift.operators.skew import cut_into_pieces, lookup, unfold_pieces
+from snapsift.operators.skew import COPIES_PER_PIECE, cut_into_pieces, lookup, unfold_pieces
+from snapsift.operators.timeline import rows_of
 from snapsift.runtime.manifests import collect_manifest, manifest_frame
 from snapsift.runtime.session import shuffle_width
 
@@ -24,6 +25,10 @@ MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 512 << 20
 FILE_COST_BYTES = 1 << 20
 
+# Files of this average size are good enough to be written without a shuffle.
+MIN_FILE_BYTES = 8 << 20
+MAX_FILE_BYTES = 2 << 30
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -33,6 +38,7 @@ class Volume(NamedTuple):
     n_rows: int = 0
     n_entries: int = 0
     n_bytes: int = 0
+    most_copies: int = 0
     has_leading_marks: bool = False
 
 
@@ -43,7 +49,11 @@ def has_leading_mark() -> Column:
 def measure(counted: DataFrame, key: type[Key], expected: Iterable[Key] = ()) -> dict[Key, Volume]:
     """The volume of ``line`` and ``copies`` per snapshot or run. Those ``expected`` appear even if empty."""
     totals = counted.groupBy(*key._fields).agg(
-        F.sum("copies"), F.count("*"), F.sum(stored_size("line") * F.col("copies")), F.bool_or(has_leading_mark())
+        F.sum("copies"),
+        F.count("*"),
+        F.sum(stored_size("line") * F.col("copies")),
+        F.max("copies"),
+        F.bool_or(has_leading_mark()),
     )
     width = len(key._fields)
     measured = {key(*row[:width]): Volume(*row[width:]) for row in collect_manifest(totals)}
@@ -51,7 +61,22 @@ def measure(counted: DataFrame, key: type[Key], expected: Iterable[Key] = ()) ->
 
 
 def spread_over_tasks(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) -> DataFrame:
-    """Shuffle the rows of the given folders, and no others, into tasks of about equal work."""
+    """The rows of the given folders, and no others, in tasks that will write files of a useful size.
+
+    A large table that is stored by date and table, or in order of arrival, lies like that already and is
+    not shuffled. Finding that out reads only the snapshot columns.
+    """
+    total = sum(folder_bytes.values())
+    if total >= MIN_FILE_BYTES * max(len(folder_bytes), shuffle_width(rows.sparkSession)):
+        wanted = rows_of(rows, folder_bytes)
+        n_files = wanted.select(*SNAPSHOT, F.spark_partition_id()).distinct().count()
+        if n_files * MIN_FILE_BYTES <= total <= n_files * MAX_FILE_BYTES:
+            return wanted
+    return _deal_out(rows, folder_bytes)
+
+
+def _deal_out(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) -> DataFrame:
+    """Shuffle the rows of the given folders into tasks of about equal work."""
     spark = rows.sparkSession
     total = sum(folder_bytes.values()) + len(folder_bytes) * FILE_COST_BYTES
     task_bytes = min(max(ceil(total / shuffle_width(spark)), MIN_TASK_BYTES), MAX_TASK_BYTES)
@@ -70,9 +95,11 @@ def spread_over_tasks(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) ->
 
 
 def arrange_lines(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFrame:
-    """Counted lines made ready for a text writer. Copies are only spelled out after the shuffle."""
+    """Counted lines made ready for a text writer. The copies of a hot line are dealt out, then spelled out."""
     pieces = cut_into_pieces(counted.select(*SNAPSHOT, "line", "copies"))
-    lines = unfold_pieces(spread_over_tasks(pieces, {folder: size.n_bytes for folder, size in volumes.items()}))
+    has_hot_line = any(volume.most_copies > COPIES_PER_PIECE for volume in volumes.values())
+    spread = _deal_out if has_hot_line else spread_over_tasks
+    lines = unfold_pieces(spread(pieces, {folder: volume.n_bytes for folder, volume in volumes.items()}))
     if any(volume.has_leading_marks for volume in volumes.values()):
         return protect_leading_marks(lines, SNAPSHOT)
     return lines

@@ -12,6 +12,7 @@ from snapsift.operators.skew import COPIES_PER_PIECE, expand_copies, lookup
 from snapsift.queries import audits, comparisons, old_dumps, receivers, site, typed
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import CHECKPOINT_DIR, shared_root
+from snapsift.sources import file_sizing
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
@@ -103,6 +104,17 @@ def test_a_hot_line_is_written_to_many_files_and_a_small_delta_to_one(spark, lay
     assert len(published_lines(layout.deltas, snap(1, "hot"))) == 300_000
 
 
+@pytest.mark.parametrize(("day_of_row", "is_shuffled"), [("id DIV 1000", False), ("id % 8", True)])
+def test_rows_are_shuffled_for_writing_only_if_they_lie_scattered(spark, plan_of, monkeypatch, day_of_row, is_shuffled):
+    monkeypatch.setattr(file_sizing, "MIN_FILE_BYTES", 2000)
+    rows = spark.range(8000, numPartitions=8).selectExpr(
+        f"DATE'2024-03-01' + int({day_of_row}) AS snap_date", "'s' AS schema_name", "'t' AS table_name", "id"
+    )
+    spread = file_sizing.spread_over_tasks(rows, {snap(day): 5000 for day in range(1, 8)})
+    assert ("REPARTITION" in plan_of(spread)) == is_shuffled
+    assert spread.count() == 7000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, plan_of, how):
     rows = spark.range(400_000, numPartitions=8).select("id", F.least("id", F.lit(20_000)).alias("key"))
