@@ -45,7 +45,7 @@ class HadoopFileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_mounted(self) -> bool:
         return self._fs.getUri().getScheme() == "file"

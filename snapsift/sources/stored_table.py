@@ -60,6 +60,11 @@ class StoredTable:
         else:
             self._commit(latest, latest.parts, rows, note)
 
+    def unused_parts(self) -> list[str]:
+        """The folders that were superseded or never committed. They can go once no job is using the table."""
+        names = set(Storage(self.spark, self.path).names(f"{self.path}/parts")) - set(self._latest().parts)
+        return [f"{self.path}/parts/{name}" for name in sorted(names)]
+
     def _latest(self) -> Commit:
         storage = Storage(self.spark, self.path)
         names = [name for name in storage.names(f"{self.path}/commits") if name.endswith(".json")]
