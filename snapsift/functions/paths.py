@@ -40,13 +40,13 @@ def parent_folder(path: Column) -> Column:
     return without_last_bytes(path, F.octet_length(segment_from_end(path, 1)))
 
 
-def scanned_folder(n_segments: int) -> Column:
-    """In a scan of files: the last segments of the folder that holds each row's file, as plain text.
+def scanned_folder(template: str) -> Column:
+    """In a scan of files: the part of each row's folder that follows ``template``, with a slash at its end.
 
     This runs once per row, so the long file name is cut off by its size in bytes instead of being searched.
     """
     folder = without_last_bytes(F.col("_metadata.file_path"), F.octet_length("_metadata.file_name"))
-    return percent_decoded(F.substring_index(folder, "/", -n_segments - 1))
+    return percent_decoded(F.substring_index(folder, "/", -template.count("/") - 2))
 
 
 def without_trailing_slashes(path: Column) -> Column:

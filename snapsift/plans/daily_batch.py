@@ -10,7 +10,7 @@ from snapsift.keys import ONE_DAY, SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot, tod
 from snapsift.layout import HEADER_FILE, Layout
 from snapsift.plans.runs import DeltaJob, Outcome, Status
 from snapsift.runtime.manifests import manifest_frame
-from snapsift.sources.backups import BackupFolders, Backups
+from snapsift.sources.backups import BackupFolders, Backups, header_line
 from snapsift.sources.dumps import ensure_dumps, read_dumps
 from snapsift.sources.folders import read_sidecars, unsealed
 
@@ -49,15 +49,14 @@ def publish_batch(
     cleared = [run for run in runs.values() if run.prev not in held and run.curr not in held]
     outcomes = DeltaJob(BackupFolders(spark, layout.backups), layout, resume).publish(cleared)
     published = [run.curr for run, outcome in outcomes.items() if outcome.status == Status.PUBLISHED]
-    headers = read_sidecars(spark, layout.deltas, published, HEADER_FILE)
+    sidecars = read_sidecars(spark, layout.deltas, published, HEADER_FILE)
+    headers = {snapshot: header_line(content) for snapshot, content in sidecars.items()}
 
     def entry(label: str) -> tuple:
         if label not in runs:
             return label, *_counts(Outcome(Status.BAD_LABEL)), None, None
         outcome = outcomes.get(runs[label], Outcome(Status.HELD))
-        header = headers.get(runs[label].curr)
-        header_line = None if header is None else header.decode(errors="replace").rstrip("\r\n")
-        return label, *_counts(outcome), header_line, str(outcome.error) if outcome.error else None
+        return label, *_counts(outcome), headers.get(runs[label].curr), str(outcome.error) if outcome.error else None
 
     schema = f"table_label string, {_COUNTS_SCHEMA}, header_line string, error string"
     return manifest_frame(spark, map(entry, tables), schema)

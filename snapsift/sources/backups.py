@@ -2,17 +2,21 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsift.functions.dates import parse_snap_id
+from snapsift.functions.evaluation import computed_once
 from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
-from snapsift.keys import SNAPSHOT, Snapshot
+from snapsift.functions.paths import scanned_folder, template_position
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
 from snapsift.operators.timeline import rows_of
-from snapsift.runtime.manifests import collect_manifest, collect_snapshots
+from snapsift.runtime.manifests import collect_manifest, collect_snapshots, manifest_frame
 from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import Storage, literal_path
 from snapsift.sources import folders
@@ -23,7 +27,7 @@ from snapsift.sources.file_sizing import (
     protect_leading_marks,
     spread_over_tasks,
 )
-from snapsift.sources.formats import GZIP_TEXT, PLAIN_TEXT, TextLines
+from snapsift.sources.formats import GZIP_TEXT, PLAIN_TEXT, TextLines, stream_reader
 
 # One task has to unpack a gzip file whole. Above this size, other tasks take over the rest of the work.
 LARGE_GZIP_BYTES = 512 << 20
@@ -111,6 +115,22 @@ class BackupFolders:
     def headers(self, snapshots: Collection[Snapshot]) -> Mapping[Snapshot, bytes]:
         return folders.read_sidecars(self.spark, self.area, snapshots, HEADER_FILE)
 
+    def as_tables(self, since: date = date.min) -> tuple[DataFrame, DataFrame]:
+        """The backups from a day on, as the ``lines`` and the ``headers`` that the operators take."""
+        snapshots = [snapshot for snapshot in self.snapshots() if snapshot.snap_date >= since]
+        entries = [(*snapshot, header_line(content)) for snapshot, content in self.headers(snapshots).items()]
+        return self.lines(snapshots), manifest_frame(self.spark, entries, f"{SNAPSHOT_SCHEMA}, header_line string")
+
+    def as_stream(self) -> DataFrame:
+        """The snapshot columns, ``file_name`` and ``line`` of all data files, as a stream of their arrivals."""
+        template = self.area.template
+        pattern = f"{literal_path(self.area.root)}/{template.format(date='[0-9]' * 8, schema='*', table='*')}"
+        names = F.split(scanned_folder(template), "/")
+        day, *table = (names[template_position(template, field)] for field in ("date", "schema", "table"))
+        snapshot = computed_once(snap_date=parse_snap_id(day), schema_name=table[0], table_name=table[1])
+        lines = stream_reader(self.spark, TextLines.schema).text(pattern)
+        return lines.select(snapshot, "_metadata.file_name", "line").where(~is_sidecar("file_name")).dropna()
+
 
 @dataclass(frozen=True)
 class BackupTable:
@@ -153,6 +173,11 @@ class BackupTable:
         return {snapshot: self.header_files[snapshot] for snapshot in snapshots if snapshot in self.header_files}
 
 
+def header_line(content: bytes) -> str:
+    """The text of a header file."""
+    return content.decode(errors="replace").rstrip("\r\n")
+
+
 def header_files(headers: DataFrame) -> dict[Snapshot, bytes]:
     """The content of the header file for each ``header_line`` of a table of headers."""
     rows = collect_manifest(headers.select(*SNAPSHOT, "header_line"))

@@ -63,7 +63,7 @@ def scanned_data(scan: DataFrame, area: Area, snapshots: Sequence[Snapshot], *co
         return data.select(F.lit(0).alias("folder_no"), *snapshot_literals(snapshots[0]), *columns)
     entries = [(f"{area.relative_folder(snapshot)}/", number, *snapshot) for number, snapshot in enumerate(snapshots)]
     known = manifest_frame(scan.sparkSession, entries, f"_folder string, {_NUMBERED_SCHEMA}")
-    located = data.select(scanned_folder(area.template.count("/") + 1).alias("_folder"), *columns)
+    located = data.select(scanned_folder(area.template).alias("_folder"), *columns)
     unexpected = F.raise_error(F.concat(F.lit("found data in the unexpected folder "), "_folder"))
     keys = (F.coalesce(name, unexpected).alias(name) for name in ("folder_no", *SNAPSHOT))
     return located.join(known, "_folder", "left").select(*keys, *located.columns[1:])

@@ -5,9 +5,22 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import literal_path
 
+STREAM_BYTES_PER_TASK = 128 << 20
+
+# By default Spark skips a file that is a week older than the newest, as a late copy of a backup file may be.
+_ANY_FILE_AGE = "36500d"
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every file, oldest first, in batches that are sized to the cluster."""
+    batch_bytes = STREAM_BYTES_PER_TASK * shuffle_width(spark)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that adds files and leaves the marker to the caller, who writes it after the header."""

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.keys import SNAPSHOT_SCHEMA
-from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import literal_path
-
-STREAM_BYTES_PER_TASK = 128 << 20
+from snapsift.sources.formats import stream_reader
 
 SCHEMAS = {
     "snapshot_lines": f"{SNAPSHOT_SCHEMA}, file_name string, arrived_at timestamp_ntz, line string",
@@ -38,8 +36,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same table as a stream of its files, oldest first, in batches that are sized to the cluster."""
+    """The same table as a stream of its files."""
     # A stream takes a folder or a pattern but no single file. This pattern matches the table in either form.
     pattern = literal_path(f"{folder}/{name}") + ".{parquet}"
-    batch_bytes = STREAM_BYTES_PER_TASK * shuffle_width(spark)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_reader(spark, SCHEMAS[name]).parquet(pattern)

@@ -182,6 +182,16 @@ def test_catching_up_publishes_only_the_day_after_the_gap(spark, layout):
     assert [sidecar(layout.deltas, snap(5), name) for name in (HEADER_FILE, MARKER_FILE)] == ["id\n", "1\n"]
 
 
+def test_jobs_on_tables_also_run_on_backup_folders(spark, layout):
+    for day, lines in {-3: ["too early"], 1: ["a"], 4: ["a", "b"]}.items():
+        put_backup(layout.backups, snap(day), lines)
+    put_header(layout.backups, snap(4), "id")
+    tables = BackupFolders(spark, layout.backups).as_tables(since=march(1))
+    assert catch_up(*tables, layout.deltas) == [Run(*snap(4), march(1))]
+    assert published_lines(layout.deltas, snap(4)) == ["b"]
+    assert sidecar(layout.deltas, snap(4), HEADER_FILE) == "id\n"
+
+
 def test_a_weekly_delta_holds_the_new_lines_as_they_stand_at_the_end_of_the_week(spark, tmp_path):
     area, monday = Area(str(tmp_path), WEEK_FOLDER), snap(4)
     lines = history_frame(spark, {snap(3): ["a"], monday: ["a", "brief", "kept"], snap(5): ["a", "kept", "kept"]})

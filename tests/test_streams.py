@@ -1,5 +1,6 @@
 """The streaming jobs after each batch, and after being stopped at the worst moments."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -10,13 +11,14 @@ from snapsift.layout import MARKER_FILE
 from snapsift.queries.streams import stream_first_seen_lines
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage
+from snapsift.sources.backups import BackupFolders
 from snapsift.sources.tables import SCHEMAS
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines
 from snapsift.streaming.mirror import MirrorStream
 from snapsift.streaming.store_watch import RunTriggers, UploadVolume
 from snapsift.streaming.table_delta import TableDeltaStream
-from tests.support import bag, history_frame, march, snap, sql_rows, write_parquet
+from tests.support import bag, history_frame, march, put_backup, put_header, snap, sql_rows, write_parquet
 
 
 @pytest.fixture(params=["undisturbed", "stopped before storing", "stopped after storing"])
@@ -68,6 +70,22 @@ def test_daily_deltas_appear_grow_and_are_withdrawn_as_late_files_come(spark, de
     assert deliver(job, *arriving((6, "a"), (7, "a"), (8, "b"))) == bag([(*snap(7), "b", 1)])
 
 
+def test_backup_folders_can_be_read_as_a_stream(spark, layout, tmp_path):
+    job, table = DailyDeltaStream(spark, f"{tmp_path}/job"), "a b"
+    put_backup(layout.backups, snap(4, table), ["old"])
+    put_backup(layout.backups, snap(5, table), ["old", "late", ""], "part-0.gz")
+    put_header(layout.backups, snap(5, table), "id")
+    put_backup(layout.dumps, snap(5, table), ["not a backup"])
+    stream = BackupFolders(spark, layout.backups).as_stream()
+    job.start(stream).awaitTermination()
+    assert bag(job.read()) == bag((*snap(5, table), line, 1) for line in ("late", ""))
+
+    late_file = put_backup(layout.backups, snap(4, table), ["late"], "part-1.txt")
+    os.utime(late_file, (1_000_000, 1_000_000))
+    job.start(stream).awaitTermination()
+    assert bag(job.read()) == bag([(*snap(5, table), "", 1)])
+
+
 def test_a_line_is_sent_in_the_batch_that_first_holds_it_and_never_again(spark, deliver, tmp_path):
     job = FirstSeenLines(spark, f"{tmp_path}/job")
     first = ("s", "t", "a", march(5))
