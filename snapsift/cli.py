@@ -12,6 +12,7 @@ from snapsift.errors import SnapsiftError
 from snapsift.keys import Run
 from snapsift.layout import Layout
 from snapsift.plans.daily_batch import publish_batch
+from snapsift.plans.guarded_publish import suspect_backups
 from snapsift.plans.late_files import rerun_stale
 from snapsift.plans.runs import DeltaJob, Status
 from snapsift.plans.table_job import publish_table
@@ -55,7 +56,9 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> bool:
-    report = _print_report(publish_batch(spark, args.labels, _layout(args), args.run_date, args.resume))
+    layout = _layout(args)
+    held = suspect_backups(BackupFolders(spark, layout.backups), args.screen_since) if args.screen_since else ()
+    report = _print_report(publish_batch(spark, args.labels, layout, args.run_date, args.resume, set(held)))
     return all(entry.status in (Status.PUBLISHED, Status.KEPT) for entry in report)
 
 
@@ -98,6 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("labels", nargs="+", metavar="schema.table")
     batch.add_argument("--run-date", type=yyyymmdd, help="the day after the later backup (default: today, UTC)")
     batch.add_argument("--resume", action="store_true", help="leave finished folders untouched")
+    batch.add_argument(
+        "--screen-since", type=yyyymmdd, help="hold back backups that look spoiled beside those from this day on"
+    )
     batch.set_defaults(command=_batch)
 
     rerun = commands.add_parser("rerun", parents=[recent], help="redo deltas whose backups have changed since")

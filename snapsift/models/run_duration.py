@@ -11,7 +11,7 @@ from snapsift.functions.dates import seconds_between
 from snapsift.keys import SNAPSHOT
 from snapsift.layout import GZIP_SUFFIX
 from snapsift.operators.objects import BACKUP, DELTA, DUMP, bytes_of, is_data, is_kind, is_marker, puts
-from snapsift.runtime.scratch import cached, materialize
+from snapsift.runtime.scratch import materialize
 
 # A gzip file cannot be split, so the largest one bounds a run however many executors there are.
 FEATURES = ("plain_bytes", "gzip_bytes", "largest_gzip_bytes", "n_files", "n_unsized_files")
@@ -24,15 +24,13 @@ _RIDGE = 1e-3
 def observed_runs(events: DataFrame) -> DataFrame:
     """Per run that ended after it began: its ``seconds`` and the ``FEATURES`` of its input files.
 
-    A run begins with the first object of its dump and ends with the first marker of its delta.
+    A run begins with the first object of its dump and ends with the first marker of its delta. A file that
+    was put several times counts once, at its largest.
     """
     files = (
         puts(events, BACKUP, DUMP, DELTA)
         .groupBy(*SNAPSHOT, "kind", "name")
-        .agg(
-            F.min("event_at").alias("first_put_at"),
-            F.max_by("size_bytes", F.struct("event_at", "event_id")).alias("size_bytes"),
-        )
+        .agg(F.min("event_at").alias("first_put_at"), F.max("size_bytes").alias("size_bytes"))
     )
     is_input, is_gzip = is_kind(BACKUP) & is_data(), F.col("name").endswith(GZIP_SUFFIX)
     began = F.min(F.when(is_kind(DUMP), F.col("first_put_at")))
@@ -64,10 +62,9 @@ def fit_durations(training: DataFrame) -> LinearRegressionModel:
         error = F.greatest(F.abs(F.col("seconds") - F.col("prediction")), F.lit(MIN_SECONDS))
         return runs.withColumn("weight", 1 / error).drop("prediction")
 
-    with cached(training.select("features", "seconds")) as runs:
-        model = regression.fit(weighted(runs.withColumn("prediction", F.lit(0.0))))
-        for _ in range(REWEIGHTINGS):
-            model = regression.fit(weighted(model.transform(runs)))
+    model = regression.fit(weighted(training.withColumn("prediction", F.lit(0.0))))
+    for _ in range(REWEIGHTINGS):
+        model = regression.fit(weighted(model.transform(training)))
     return model
 
 

@@ -13,7 +13,7 @@ from snapsift.operators.history import successive_line_changes
 from snapsift.operators.skew import expand_copies, lookup
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.runtime.manifests import collect_manifest, collect_snapshots, count_by_snapshot, manifest_frame
-from snapsift.runtime.scratch import cached
+from snapsift.runtime.scratch import interim_table
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import Parquet
@@ -74,7 +74,7 @@ class ChangeStore:
 
     def _write_sets(self, changes: DataFrame, snapshots: list[Snapshot]) -> DataFrame:
         """Write the change sets and return their rows for the index."""
-        with cached(changes.select(*SNAPSHOT, "line", "change")) as rows:
+        with interim_table(changes.select(*SNAPSHOT, "line", "change"), "changes") as rows:
             volumes = measure(rows.withColumn("copies", F.lit(1)), Snapshot, snapshots)
             spread = spread_over_tasks(rows, {snapshot: size.n_bytes for snapshot, size in volumes.items()})
             folders.write_folders(spread, self.sets, snapshots, CHANGE_SET_FORMAT)

@@ -1,19 +1,26 @@
 """Publishing only the deltas of backups that look sound."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import Area
 from snapsift.models.suspects import judge_snapshots
 from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
-from snapsift.runtime.manifests import collect_runs, manifest_frame
+from snapsift.runtime.manifests import collect_runs, collect_snapshots, manifest_frame
 from snapsift.runtime.scratch import materialize
-from snapsift.sources.backups import header_files
+from snapsift.sources.backups import BackupFolders, header_files
 from snapsift.sources.deltas import publish_deltas
 
 
+def suspect_backups(backups: BackupFolders, since: date) -> list[Snapshot]:
+    """The backups for a nightly batch to hold back, judged among all from ``since`` on."""
+    return collect_snapshots(judge_snapshots(*backups.as_tables(since)).where("hold"))
+
+
 def publish_trusted(lines: DataFrame, headers: DataFrame, area: Area) -> DataFrame:
     """Publish each sound backup's delta against the last sound one before it; suspects get no folder.
 

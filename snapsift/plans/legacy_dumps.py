@@ -10,7 +10,7 @@ from snapsift.layout import FINGERPRINT_FOLDER, QUARANTINE_FOLDER, Area, Layout
 from snapsift.operators import legacy
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.runtime.manifests import count_by_snapshot, manifest_frame
-from snapsift.runtime.scratch import cached
+from snapsift.runtime.scratch import interim_table
 from snapsift.sources import folders
 from snapsift.sources.backups import Backups, write_backups
 from snapsift.sources.deltas import write_deltas
@@ -38,9 +38,11 @@ def publish_by_old_hashes(backups: Backups, layout: Layout) -> dict[Snapshot, in
     calendar = snapshot_calendar(manifest_frame(spark, stored, SNAPSHOT_SCHEMA))
     counts = {snapshot: 0 for snapshot in stored if Run.nightly(snapshot).prev in stored}
     headers = backups.headers(counts)
-    with cached(legacy.new_hashes(dumps, calendar)) as hashes:
-        counts |= count_by_snapshot(hashes)
-        with cached(legacy.lines_with_hashes(dumps, hashes)) as deltas:
+    with interim_table(legacy.new_hashes(dumps, calendar), "new-hashes") as hashes:
+        n_new = count_by_snapshot(hashes)
+        counts |= n_new
+        later_dumps = read_legacy_dumps(spark, layout.dumps, n_new)
+        with interim_table(legacy.lines_with_hashes(later_dumps, hashes), "deltas") as deltas:
             measured = measure(deltas, Snapshot, counts)
             volumes = {target: measured[target]._replace(n_entries=count) for target, count in counts.items()}
             for sink in layout.sinks:

@@ -1,4 +1,4 @@
-"""Serving a queue of single launches, each of which compares any two dates of one table."""
+"""Serving single launches, each for two dates of one table: those that people request and those that events trigger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,16 @@ from snapsift.keys import RUN_SCHEMA, Run
 from snapsift.layout import Layout
 from snapsift.operators.launches import with_default_ids
 from snapsift.operators.skew import lookup
-from snapsift.plans.runs import DeltaJob, Status
-from snapsift.runtime.manifests import collect_manifest, manifest_frame
+from snapsift.plans.runs import DeltaJob, Outcome, Status
+from snapsift.runtime.manifests import collect_manifest, collect_runs, manifest_frame
 from snapsift.sources.backups import Backups
 
 
+def _with_dates(launches: DataFrame) -> DataFrame:
+    dates = {"prev_date": parse_snap_id(F.col("prev_id")), "snap_date": parse_snap_id(F.col("curr_id"))}
+    return launches.withColumns(dates)
+
+
 def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> DataFrame:
     """Carry out the requests and answer each. ``backups`` and ``layout`` stand in for the roots they name.
 
@@ -21,9 +26,7 @@ def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> Dat
     or 'failed'; only 'done' comes with ``n_new_rows`` and ``n_new_keys``.
     """
     spark = requests.sparkSession
-    dated = with_default_ids(requests).withColumns(
-        {"prev_date": parse_snap_id(F.col("prev_id")), "snap_date": parse_snap_id(F.col("curr_id"))}
-    )
+    dated = _with_dates(with_default_ids(requests))
     latest = (
         dated.dropna(subset=["prev_date", "snap_date"])
         .groupBy(*Run._fields)
@@ -40,3 +43,8 @@ def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> Dat
         .fillna({"status": "bad_date"})
         .select("request_id", "prev_id", "curr_id", "status", "n_new_rows", "n_new_keys")
     )
+
+
+def serve_triggers(triggers: DataFrame, backups: Backups, layout: Layout) -> dict[Run, Outcome]:
+    """Carry out the runs that ``RunTriggers`` has stored. Finished ones are kept, so this can be called on a timer."""
+    return DeltaJob(backups, layout, resume=True).publish(collect_runs(_with_dates(triggers)))

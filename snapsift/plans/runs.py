@@ -20,7 +20,7 @@ from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
-from snapsift.runtime.scratch import cached
+from snapsift.runtime.scratch import interim_table
 from snapsift.runtime.storage import concurrently
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.deltas import write_deltas
@@ -149,7 +149,7 @@ class DeltaJob:
         last_runs = {run.curr: run for run in runs}
         headers = self.backups.headers(last_runs.keys())
         rewritten = set(last_runs)
-        with cached(self._counted_deltas(runs, inventory)) as counted:
+        with interim_table(self._counted_deltas(runs, inventory), "deltas") as counted:
             volumes = measure(counted, Run, runs)
             remaining = counted if len(last_runs) == len(volumes) else _of_runs(counted, last_runs.values())
             for sink in self.layout.sinks:

@@ -14,7 +14,7 @@ from snapsift.layout import BACKUP_FOLDER, QUARANTINE_FOLDER, Area
 from snapsift.operators.field_types import Field, parse_lines
 from snapsift.operators.skew import expand_copies
 from snapsift.runtime.manifests import collect_dates, manifest_frame
-from snapsift.runtime.scratch import cached
+from snapsift.runtime.scratch import interim_table
 from snapsift.sources import folders
 from snapsift.sources.backups import write_backups
 from snapsift.sources.formats import Parquet
@@ -67,7 +67,7 @@ class TypedLoad:
         if not folders.unsealed(self.spark, self.table, [snapshot]):
             return False
         accepted = F.col("reject_reason").isNull()
-        with cached(parse_lines(counted_delta.select("line", "copies"), self.columns)) as parsed:
+        with interim_table(parse_lines(counted_delta.select("line", "copies"), self.columns), "parsed") as parsed:
             outputs = (
                 (parsed.where(~accepted).select("line", "reject_reason", "copies"), self.quarantine),
                 (parsed.where(accepted).drop("reject_reason"), self.table),

@@ -31,9 +31,13 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="snapsift-")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, shared_root(spark), f"snapsift-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    folder = OwnFolder(spark, shared_root(spark), f"snapsift-{purpose}")
+    folder = _new_folder(spark, purpose)
     _made.append(folder)
     return folder.path
 
@@ -44,19 +48,18 @@ def discard_scratch() -> None:
         _made.pop().discard()
 
 
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage by writing a table, which also shows the planner its real size."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return _through_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def interim_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only inside the block. The table is deleted after it."""
+    with _new_folder(rows.sparkSession, purpose) as folder:
+        yield _through_table(rows, folder.path)

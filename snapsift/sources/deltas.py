@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area
 from snapsift.runtime.manifests import manifest_frame
-from snapsift.runtime.scratch import cached
+from snapsift.runtime.scratch import interim_table
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import Volume, arrange_lines, measure
 from snapsift.sources.formats import GZIP_TEXT
@@ -45,9 +45,9 @@ def publish_deltas(
     headers: Mapping[Snapshot, bytes] | None = None,
 ) -> dict[Snapshot, DeltaSize]:
     """Count and write the deltas of ``snapshots``. One without new lines is published empty, with a 0."""
-    with cached(counted):
-        volumes = measure(counted, Snapshot, snapshots)
-        write_deltas(counted, area, volumes, headers)
+    with interim_table(counted, "deltas") as stored:
+        volumes = measure(stored, Snapshot, snapshots)
+        write_deltas(stored, area, volumes, headers)
     return {snapshot: DeltaSize(volume.n_rows, volume.n_entries) for snapshot, volume in volumes.items()}
 
 

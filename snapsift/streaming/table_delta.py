@@ -44,12 +44,12 @@ class TableDeltaStream:
         add_batch(self._output, expand_copies(new), batch_id)
 
     def finish(self) -> int:
-        """Once the last batch is done: write the marker with the number of distinct new lines."""
+        """Once the last batch is done: write or update the marker with the number of distinct new lines."""
         self._known.unpersist()
         n_new_keys = self.read().select("line").distinct().count()
         storage, marker = Storage(self.spark, self.path), f"{self.path}/{MARKER_FILE}"
-        if not storage.exists(marker):
-            storage.create_whole(marker, count_marker(n_new_keys))
+        write = storage.write if storage.exists(marker) else storage.create_whole
+        write(marker, count_marker(n_new_keys))
         return n_new_keys
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from itertools import product
 
 import pytest
 
@@ -32,6 +33,15 @@ def test_batch_reports_every_label_and_exits_with_1_if_any_is_unpublished(layout
     assert published_lines(layout.deltas, snap(5)) == ["b", "b"]
 
 
+def test_a_screened_batch_holds_back_a_backup_that_was_cut_short(spark, layout, capsys):
+    for day, table in product(range(1, 7), ("whole", "cut")):
+        n_lines = 20 if (day, table) == (6, "cut") else 100 + day
+        put_backup(layout.backups, snap(day, table), map(str, range(n_lines)))
+    options = ["--run-date", "20240307", "--screen-since", "20240301"]
+    assert main(["batch", layout.input_root, layout.output_root, "s.whole", "s.cut", *options]) == 1
+    assert [json.loads(line)["status"] for line in capsys.readouterr().out.splitlines()] == ["published", "held"]
+
+
 def test_rerun_and_verify_keep_to_the_earlier_backup_that_a_delta_was_made_from(layout, roots, tmp_path, capsys):
     put_backup(layout.backups, snap(1), ["b"])
     recent = [*roots, "--dup", f"{tmp_path}/drop", "--since", "20240301"]

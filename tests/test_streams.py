@@ -8,17 +8,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapsift.layout import MARKER_FILE
+from snapsift.plans.requests import serve_triggers
 from snapsift.queries.streams import stream_first_seen_lines
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage
 from snapsift.sources.backups import BackupFolders
-from snapsift.sources.tables import SCHEMAS
+from snapsift.sources.tables import SCHEMAS, stream_table
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines
 from snapsift.streaming.mirror import MirrorStream
 from snapsift.streaming.store_watch import RunTriggers, UploadVolume
 from snapsift.streaming.table_delta import TableDeltaStream
-from tests.support import bag, history_frame, march, put_backup, put_header, snap, sql_rows, write_parquet
+from tests.support import (
+    bag,
+    history_frame,
+    march,
+    published_lines,
+    put_backup,
+    put_header,
+    snap,
+    sql_rows,
+    write_parquet,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["undisturbed", "stopped before storing", "stopped after storing"])
@@ -62,6 +74,10 @@ def test_new_lines_are_appended_and_the_marker_waits_for_the_end(spark, deliver,
     job.finish()
     assert Path(job.path, MARKER_FILE).read_text() == "2\n"
 
+    deliver(job, "backup_curr", [("overdue", "newer")])
+    job.finish()
+    assert Path(job.path, MARKER_FILE).read_text() == "3\n"
+
 
 def test_daily_deltas_appear_grow_and_are_withdrawn_as_late_files_come(spark, deliver, tmp_path):
     job = DailyDeltaStream(spark, f"{tmp_path}/job")
@@ -118,6 +134,18 @@ def test_a_trigger_is_stored_once_by_the_batch_that_completes_its_pair(spark, de
     assert deliver(job, "store_events", [put(4, 6, "_SUCCESS", early)]) == bag([(*pair, middle)])
 
 
+def test_a_triggered_run_is_carried_out_once(spark, layout, tmp_path):
+    events = [put(day, day, MARKER_FILE, datetime(2024, 3, 9)) for day in (4, 5)]
+    for day in (3, 4, 5):
+        put_backup(layout.backups, snap(day), ["old", str(day)])
+    job, backups = RunTriggers(spark, f"{tmp_path}/job"), BackupFolders(spark, layout.backups)
+    job.start(stream_table(spark, write_tables(tmp_path, store_events=events), "store_events")).awaitTermination()
+    for status in ("published", "kept"):
+        outcomes = serve_triggers(job.read(), backups, layout)
+        assert {run.curr: outcome.status for run, outcome in outcomes.items()} == {snap(5): status}
+    assert published_lines(layout.deltas, snap(5)) == ["5"]
+
+
 def test_an_event_delivered_again_in_a_later_batch_is_counted_once(spark, deliver, tmp_path):
     job = UploadVolume(spark, f"{tmp_path}/job")
     hour = datetime(2024, 3, 5, 23)
