@@ -142,6 +142,7 @@ class BackupTable:
     rows: DataFrame
     header_files: Mapping[Snapshot, bytes] = field(default_factory=dict)
     announced: Collection[Snapshot] = ()
+    _states: dict[Snapshot, Inventory | None] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -151,6 +152,12 @@ class BackupTable:
         return sorted({*collect_snapshots(self.rows), *self.header_files, *self.announced})
 
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
+        """Signatures come from the lines, so each is worked out once. After the rows change, make a new object."""
+        if unread := set(snapshots) - self._states.keys():
+            self._states.update(dict.fromkeys(unread) | self._read_inventory(unread))
+        return {snapshot: state for snapshot in snapshots if (state := self._states[snapshot])}
+
+    def _read_inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         items = self.lines(snapshots).select(
             *SNAPSHOT,
             F.xxhash64("line").alias("item_hash"),

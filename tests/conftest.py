@@ -11,8 +11,14 @@ from snapsift.runtime.session import local_session
 from tests import awkward_site
 from tests.support import write_tables
 
-# Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
-TEST_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+TEST_SETTINGS = {
+    # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    # The tests run thousands of short jobs, whose records would otherwise fill the default heap.
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+}
 
 
 @pytest.fixture(scope="session")

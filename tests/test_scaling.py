@@ -16,6 +16,7 @@ from snapsift.sources import file_sizing
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
+from snapsift.sources.folders import snapshot_literals
 from snapsift.sources.tables import load_table
 from tests.support import bag, published_lines, put_backup, settings, snap
 
@@ -115,6 +116,15 @@ def test_rows_are_shuffled_for_writing_only_if_they_lie_scattered(spark, plan_of
     assert spread.count() == 7000
 
 
+def test_a_repeated_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
+    rows = spark.range(2000, numPartitions=4).select(*snapshot_literals(snap(1)), (F.col("id") % 50).alias("id"))
+    first, repeated = (
+        bag(file_sizing.spread_over_tasks(attempt, {snap(1): 20 << 20}).select("id", F.spark_partition_id()))
+        for attempt in (rows, rows.sortWithinPartitions(F.desc("id")))
+    )
+    assert first == repeated and len({task for _, task in first}) == 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, plan_of, how):
     rows = spark.range(400_000, numPartitions=8).select("id", F.least("id", F.lit(20_000)).alias("key"))
