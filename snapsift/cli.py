@@ -50,7 +50,7 @@ def _print_report(report: DataFrame, **context: str) -> list[Row]:
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
     roots = args.input_root, args.output_root
-    size = publish_table(spark, *roots, args.schema, args.table, args.prev, args.curr, args.dup)
+    size = publish_table(spark, *roots, args.schema, args.table, args.prev, args.curr, args.dup, args.allow_initial)
     print(json.dumps(size._asdict()))
     return True
 
@@ -95,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("table")
     table.add_argument("--prev", type=yyyymmdd, help="the earlier backup (default: yesterday, UTC)")
     table.add_argument("--curr", type=yyyymmdd, help="the later backup (default: today, UTC)")
+    table.add_argument("--allow-initial", action="store_true", help="without an earlier backup, publish everything")
     table.set_defaults(command=_table)
 
     batch = commands.add_parser("batch", parents=[roots], help="publish yesterday's delta of many tables")

@@ -10,7 +10,7 @@ class MissingBackupError(SnapsiftError):
 
 
 class IncompleteStoreError(SnapsiftError):
-    """A base or change set that a restore needs is missing or cut short."""
+    """A delta, change set or summary that a job needs is missing or cut short."""
 
 
 class ManifestTooLargeError(SnapsiftError):

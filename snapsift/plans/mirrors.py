@@ -1,16 +1,22 @@
 """The receiver's jobs: bring a stored mirror forward with deltas, or repair it from a full backup."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsift.errors import IncompleteStoreError
+from snapsift.functions.dates import is_dated
 from snapsift.keys import ONE_DAY, RECORD
+from snapsift.layout import Area
 from snapsift.operators.compare import compare_daily_lines, is_new, with_record_key
 from snapsift.operators.mirror import RECORDS_SCHEMA, merge_outcomes, newest_per_key, one_line_per_key
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.runtime.manifests import collect_dates
 from snapsift.runtime.scratch import materialize
+from snapsift.sources.deltas import read_deltas
+from snapsift.sources.folders import list_folders, unsealed
 from snapsift.sources.stored_table import StoredTable
 
 
@@ -30,24 +36,43 @@ def start_upserted_mirror(mirror: StoredTable, lines: DataFrame, as_of: date) ->
         mirror.replace(one_line_per_key(lines).withColumns(unapplied), as_of=as_of.isoformat(), applied=[])
 
 
+def _pending_days(mirror: StoredTable, days: Iterable[date]) -> list[date]:
+    note = mirror.note()
+    return sorted({day for day in days if day.isoformat() > note["as_of"] and day.isoformat() not in note["applied"]})
+
+
+def _upsert(mirror: StoredTable, deltas: DataFrame, days: list[date]) -> None:
+    """The latest delta with a key wins, so all days are folded in one job. Deltas carry no removals.
+
+    The days are recorded in the same commit as the rows, so a restart neither skips nor repeats one.
+    """
+    upserts = (
+        with_record_key(deltas)
+        .groupBy(*RECORD, F.col("snap_date").alias("applied_date"))
+        .agg(F.max("line").alias("line"), F.lit(1).cast("bigint").alias("n_applied"))
+    )
+    mirror.add(_merge_upserts(upserts), applied=[*mirror.note()["applied"], *(day.isoformat() for day in days)])
+
+
 def apply_deltas(mirror: StoredTable, lines: DataFrame) -> list[date]:
-    """Upsert the delta of each date in ``lines`` that the mirror has not had yet, and return those dates.
+    """Upsert the delta of each day of the backups that the mirror has not had yet, and return those days."""
+    if pending := _pending_days(mirror, collect_dates(lines)):
+        needed = lines.where(is_dated([*pending, *(day - ONE_DAY for day in pending)]))
+        _upsert(mirror, compare_daily_lines(needed).where(is_new() & is_dated(pending)), pending)
+    return pending
+
 
-    The latest delta with a key wins, so all dates are folded in one job. They are recorded in the same
-    commit as the rows, so a restart neither skips nor repeats one. Deltas carry no removals.
+def apply_published(mirror: StoredTable, deltas: Area, through: date) -> list[date]:
+    """Like ``apply_deltas`` for a receiver that has only the published folders.
+
+    ``through`` is the last day whose batch has ended. Fails before changing anything if a folder has no marker.
     """
-    note = mirror.note()
-    later = lines.where(F.col("snap_date") > date.fromisoformat(note["as_of"]))
-    pending = [day for day in collect_dates(later) if day.isoformat() not in note["applied"]]
-    if pending:
-        needed = lines.where(F.col("snap_date").isin(*pending, *(day - ONE_DAY for day in pending)))
-        deltas = compare_daily_lines(needed).where(is_new() & F.col("snap_date").isin(pending))
-        upserts = (
-            with_record_key(deltas)
-            .groupBy(*RECORD, F.col("snap_date").alias("applied_date"))
-            .agg(F.max("line").alias("line"), F.lit(1).cast("bigint").alias("n_applied"))
-        )
-        mirror.add(_merge_upserts(upserts), applied=[*note["applied"], *(day.isoformat() for day in pending)])
+    published = [folder for folder in list_folders(mirror.spark, deltas) if folder.snap_date <= through]
+    if pending := _pending_days(mirror, (folder.snap_date for folder in published)):
+        due = [folder for folder in published if folder.snap_date in pending]
+        if incomplete := unsealed(mirror.spark, deltas, due):
+            raise IncompleteStoreError(f"no marker in {deltas.folder(incomplete[0])}")
+        _upsert(mirror, read_deltas(mirror.spark, deltas, due), pending)
     return pending
 
 

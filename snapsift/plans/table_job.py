@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
-from snapsift.keys import ONE_DAY, Run, today
+from snapsift.keys import ONE_DAY, Run, Snapshot, today
 from snapsift.layout import REMOVED_FOLDER, Area, Layout
+from snapsift.operators.compare import count_copies
 from snapsift.plans.runs import DeltaJob, Status, raise_failures
 from snapsift.sources.backups import BackupFolders, Backups
 from snapsift.sources.deltas import DeltaSize, publish_deltas
@@ -23,25 +24,36 @@ def publish_table(
     prev: date | None = None,
     curr: date | None = None,
     dup_root: str | None = None,
+    allow_initial: bool = False,
 ) -> DeltaSize:
     """Publish the lines of the backup of ``curr`` that the backup of ``prev`` lacks.
 
     ``curr`` defaults to today and ``prev`` to yesterday, each on its own and in UTC. The delta replaces
     ``{output_root}/{curr}T/{schema}/{table}/`` and, if given, ``{dup_root}/{schema}/{table}/{curr}``.
-    Raises ``MissingBackupError`` and publishes nothing if either backup is missing.
+    Raises ``MissingBackupError`` and publishes nothing if either backup is missing, except that with
+    ``allow_initial`` a table without the earlier backup is published whole.
     """
     now = today()
     run = Run(curr or now, schema_name, table_name, prev or now - ONE_DAY)
     layout = Layout(input_root, output_root, dup_root)
-    outcomes = DeltaJob(BackupFolders(spark, layout.backups), layout).publish([run])
+    backups = BackupFolders(spark, layout.backups)
+    outcomes = DeltaJob(backups, layout).publish([run])
     raise_failures(outcomes)
     outcome = outcomes[run]
+    if allow_initial and outcome.status == Status.MISSING_PREV:
+        return _publish_whole(backups, layout, run.curr)
     if outcome.status != Status.PUBLISHED:
         missing = run.curr if outcome.status == Status.MISSING_CURR else run.prev
         raise MissingBackupError(f"no backup at {layout.backups.folder(missing)}")
     return DeltaSize(outcome.n_new_rows, outcome.n_new_keys)
 
 
+def _publish_whole(backups: Backups, layout: Layout, snapshot: Snapshot) -> DeltaSize:
+    counted, headers = count_copies(backups.lines([snapshot])), backups.headers([snapshot])
+    sizes = [publish_deltas(counted, sink, [snapshot], headers) for sink in layout.sinks]
+    return sizes[0][snapshot]
+
+
 def removed_area(layout: Layout) -> Area:
     return Area(layout.output_root, REMOVED_FOLDER)
 

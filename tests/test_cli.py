@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from snapsift.cli import main
+from snapsift.layout import MARKER_FILE
 from snapsift.queries import plain_sql
-from tests.support import assert_matches_sql, bag, published_lines, put_backup, snap
+from tests.support import assert_matches_sql, bag, published_lines, put_backup, sidecar, snap
 
 
 @pytest.fixture
@@ -66,6 +67,14 @@ def test_a_missing_backup_exits_with_1(roots):
     assert main(["table", *roots, "s", "t", "--prev", "20240101", "--curr", "20240305"]) == 1
 
 
+def test_an_initial_load_must_be_allowed_and_still_needs_the_later_backup(layout, roots):
+    initial = ["table", *roots, "s", "t", "--allow-initial", "--prev", "20240101"]
+    assert main([*initial, "--curr", "20240306"]) == 1
+    assert main([*initial, "--curr", "20240305"]) == 0
+    assert published_lines(layout.deltas, snap(5)) == ["a", "b", "b"]
+    assert sidecar(layout.deltas, snap(5), MARKER_FILE) == "2\n"
+
+
 @pytest.mark.parametrize("day", ["2024-03-05", "20240230", "2024W101"])
 def test_a_bad_date_is_a_usage_error(day):
     with pytest.raises(SystemExit):

@@ -12,6 +12,7 @@ from snapsift.keys import TABLE
 from snapsift.operators.drilldown import differing_ranges
 from snapsift.operators.mirror import one_line_per_key
 from snapsift.plans import archives, mirrors
+from snapsift.plans.backfill import backfill
 from snapsift.plans.change_store import ChangeStore
 from snapsift.queries import plain_sql, site
 from snapsift.queries.receivers import mirror_checksum_drilldown
@@ -19,7 +20,7 @@ from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage
 from snapsift.sources.stored_table import StoredTable
 from snapsift.sources.tables import load_table
-from tests.support import assert_matches_sql, bag, headers_frame, history_frame, march, snap, sql_rows
+from tests.support import assert_matches_sql, bag, headers_frame, history_frame, march, put_backup, snap, sql_rows
 
 
 def refuse_commit(*_):
@@ -52,6 +53,19 @@ def test_upserting_in_stages_with_a_stop_equals_upserting_at_once(spark, awkward
     assert_matches_sql(mirror.read(), awkward_tables, plain_sql("mirror_upsert"))
 
 
+def test_a_receiver_reaches_the_same_mirror_from_the_published_folders_alone(spark, awkward_tables, layout, tmp_path):
+    backfill(load_table(spark, awkward_tables, "snapshot_lines"), layout.deltas)
+    put_backup(layout.deltas, snap(7), ["1|still being written"], "part-0.gz")
+    mirror = mirrors.upserted_mirror(spark, f"{tmp_path}/mirror")
+    mirrors.start_upserted_mirror(mirror, load_table(spark, awkward_tables, "mirror_rows"), site.FIRST_DAY)
+    mirrors.apply_published(mirror, layout.deltas, march(4))
+    with pytest.raises(IncompleteStoreError):
+        mirrors.apply_published(mirror, layout.deltas, march(7))
+
+    assert mirrors.apply_published(mirror, layout.deltas, march(6)) == [march(5), march(6)]
+    assert_matches_sql(mirror.read(), awkward_tables, plain_sql("mirror_upsert"))
+
+
 def test_a_stopped_merge_leaves_the_old_mirror_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     mirror = mirrors.plain_mirror(spark, str(tmp_path))
     mirror.replace(one_line_per_key(history_frame(spark, {snap(1): ["1|old", "2|gone"]})))
