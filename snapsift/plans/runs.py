@@ -20,7 +20,7 @@ from snapsift.operators.compare import compare_runs
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
-from snapsift.runtime.scratch import interim_table
+from snapsift.runtime.scratch import interim_table, shared_root
 from snapsift.runtime.storage import concurrently
 from snapsift.sources.backups import Backups, Inventory
 from snapsift.sources.deltas import write_deltas
@@ -84,6 +84,10 @@ class DeltaJob:
     resume: bool = False
     keep_dumps: bool = True
 
+    def __post_init__(self) -> None:
+        """Fail at once if the cluster names no shared folder, rather than once for every table."""
+        shared_root(self.backups.spark)
+
     def publish(self, runs: Sequence[Run]) -> dict[Run, Outcome]:
         """Carry out the runs and report on each. Of several runs for one folder, the last one remains."""
         try:

@@ -12,11 +12,11 @@ from snapsift.functions.lines import DELIMITER, fields
 from snapsift.keys import SNAPSHOT, Snapshot
 from snapsift.layout import BACKUP_FOLDER, QUARANTINE_FOLDER, Area
 from snapsift.operators.field_types import Field, parse_lines
-from snapsift.operators.skew import expand_copies
 from snapsift.runtime.manifests import collect_dates, manifest_frame
 from snapsift.runtime.scratch import interim_table
 from snapsift.sources import folders
 from snapsift.sources.backups import write_backups
+from snapsift.sources.file_sizing import measure, spell_out
 from snapsift.sources.formats import Parquet
 
 QUARANTINE_FORMAT = Parquet("line string, reject_reason string")
@@ -67,13 +67,15 @@ class TypedLoad:
         if not folders.unsealed(self.spark, self.table, [snapshot]):
             return False
         accepted = F.col("reject_reason").isNull()
-        with interim_table(parse_lines(counted_delta.select("line", "copies"), self.columns), "parsed") as parsed:
+        counted = counted_delta.select(*folders.snapshot_literals(snapshot), "line", "copies")
+        with interim_table(parse_lines(counted, self.columns), "parsed") as parsed:
             outputs = (
-                (parsed.where(~accepted).select("line", "reject_reason", "copies"), self.quarantine),
+                (parsed.where(~accepted).select(*counted.columns, "reject_reason"), self.quarantine),
                 (parsed.where(accepted).drop("reject_reason"), self.table),
             )
             for rows, area in outputs:
-                folders.write_folders(expand_copies(rows), area, [snapshot], self._format(area))
+                copies = spell_out(rows, measure(rows, Snapshot, [snapshot]))
+                folders.write_folders(copies, area, [snapshot], self._format(area))
                 folders.seal_folders(self.spark, area, {snapshot: b""})
         return True
 

@@ -94,12 +94,17 @@ def _deal_out(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) -> DataFram
     )
 
 
+def spell_out(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFrame:
+    """Counted rows as plain ones, ready for a writer. The copies of a hot row are dealt out first."""
+    has_hot_row = any(volume.most_copies > COPIES_PER_PIECE for volume in volumes.values())
+    spread = _deal_out if has_hot_row else spread_over_tasks
+    folder_bytes = {folder: volume.n_bytes for folder, volume in volumes.items()}
+    return unfold_pieces(spread(cut_into_pieces(counted), folder_bytes))
+
+
 def arrange_lines(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFrame:
-    """Counted lines made ready for a text writer. The copies of a hot line are dealt out, then spelled out."""
-    pieces = cut_into_pieces(counted.select(*SNAPSHOT, "line", "copies"))
-    has_hot_line = any(volume.most_copies > COPIES_PER_PIECE for volume in volumes.values())
-    spread = _deal_out if has_hot_line else spread_over_tasks
-    lines = unfold_pieces(spread(pieces, {folder: volume.n_bytes for folder, volume in volumes.items()}))
+    """Counted lines made ready for a text writer."""
+    lines = spell_out(counted.select(*SNAPSHOT, "line", "copies"), volumes)
     if any(volume.has_leading_marks for volume in volumes.values()):
         return protect_leading_marks(lines, SNAPSHOT)
     return lines

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from snapsift.errors import SnapsiftError
 from snapsift.operators.compare import compare, compare_daily_lines
 from snapsift.operators.skew import COPIES_PER_PIECE, expand_copies, lookup
-from snapsift.queries import audits, comparisons, old_dumps, receivers, site, typed
+from snapsift.plans.runs import DeltaJob
+from snapsift.queries import all_queries, audits, comparisons, old_dumps, plain_sql, receivers, site, typed
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import CHECKPOINT_DIR, shared_root
 from snapsift.sources import file_sizing
@@ -18,7 +19,7 @@ from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
 from snapsift.sources.folders import snapshot_literals
 from snapsift.sources.tables import load_table
-from tests.support import bag, published_lines, put_backup, settings, snap
+from tests.support import assert_matches_sql, bag, published_lines, put_backup, settings, snap
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -116,6 +117,12 @@ def test_rows_are_shuffled_for_writing_only_if_they_lie_scattered(spark, plan_of
     assert spread.count() == 7000
 
 
+@pytest.mark.parametrize("name", ["daily_runs_dump_reuse", "rolling_delta_backfill", "typed_table_unload"])
+def test_folders_written_without_a_shuffle_hold_the_same_rows(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(file_sizing, "MIN_FILE_BYTES", 1)
+    assert_matches_sql(all_queries()[name](spark, awkward_tables), awkward_tables, plain_sql(name))
+
+
 def test_a_repeated_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
     rows = spark.range(2000, numPartitions=4).select(*snapshot_literals(snap(1)), (F.col("id") % 50).alias("id"))
     first, repeated = (
@@ -140,7 +147,9 @@ def cluster_session(configured):
     return SimpleNamespace(conf=configured, sparkContext=context)
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(layout):
     assert shared_root(cluster_session({CHECKPOINT_DIR: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(SnapsiftError):
         shared_root(cluster_session({}))
+    with pytest.raises(SnapsiftError):
+        DeltaJob(BackupFolders(cluster_session({}), layout.backups), layout)
