@@ -1,5 +1,7 @@
 """Keeping Spark from repeating a costly expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(**columns: Column) -> Column:
     the output of a generator, and this one yields exactly one row.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed or fetched once even if ``use`` reads it in a loop over an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
