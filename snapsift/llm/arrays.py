@@ -36,6 +36,11 @@ def runs(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(heads))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of keys that fit 32 signed bits, several times faster as one plain sort."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's place in a sorted table, and whether it is really there."""
     places = np.searchsorted(table, values)
@@ -61,6 +66,14 @@ class Ragged(NamedTuple):
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
         return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
 
+    @classmethod
+    def from_binary(cls, strings: pa.Array) -> "Ragged":
+        """The bytes of each string; a null has none."""
+        strings = strings.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = strings.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+        return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
@@ -110,7 +123,7 @@ class RollingHash:
     def __init__(self, values: np.ndarray):
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(np.cumprod(np.full(len(values), _HASH_BASE, np.uint64)) * values, out=self._sums[1:])
-        self._unshift = np.cumprod(np.full(len(values) + 1, _HASH_BASE_INVERSE, np.uint64))
+        self._unshift = np.cumprod(np.full(len(values) + 1, _HASH_BASE_INVERSE, np.uint64)) * np.uint64(_HASH_BASE)
 
     def of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return (self._sums[starts + lengths] - self._sums[starts]) * self._unshift[starts]

@@ -6,16 +6,22 @@ it under the query's name.
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.llm.decontamination import contamination_report, find_leaks
+from snapsift.llm.identity import TEXT_KEY, text_key
+from snapsift.llm.jaccard_join import similarity_groups
 from snapsift.llm.language_id import LanguageModel
+from snapsift.llm.mentions import CANDIDATE, SEED_SHAPES
 from snapsift.llm.packing import pack
+from snapsift.llm.personal_data import find_personal_data
+from snapsift.llm.repeated_passages import remove_repeats
 from snapsift.llm.sharding import numbered_shards, write_shards
 from snapsift.llm.tables import held_out, load_table
 from snapsift.llm.tokenizing import token_pieces, tokenizer_file
 from snapsift.llm.top_k import quantize, top_inner_products
+from snapsift.llm.toxicity import ToxicityModel
 from snapsift.runtime.scratch import scratch_folder
 
 
@@ -24,6 +30,34 @@ def plain_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _listing(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's seed entities, counted and as a digest, and all its spans as ``kind:start:end``."""
+    documents = load_table(spark, folder, "documents")
+    order = F.array_position(F.lit([*SEED_SHAPES, CANDIDATE]), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind")))
+    by_text = find_personal_data(documents).groupBy(*TEXT_KEY).agg(in_order.alias("found"))
+    spans = F.coalesce("found", F.array())
+    return (
+        documents.select("doc_id", *text_key())
+        .join(by_text, TEXT_KEY, "left")
+        .select(
+            "doc_id",
+            *(_count_of(kind, spans) for kind in SEED_SHAPES),
+            F.sha2(_listing(F.filter(spans, lambda span: span.kind != CANDIDATE)), 256).alias("base_sha256"),
+            _listing(spans).alias("spans"),
+            _count_of(CANDIDATE, spans),
+        )
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents into 64 shards and return, as read back from them, where each lies and its size."""
     documents = load_table(spark, folder, "documents")
@@ -44,6 +78,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return model.identify(documents).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of the documents that are not held out."""
+    documents = load_table(spark, folder, "documents")
+    model = ToxicityModel.fit(documents, load_table(spark, folder, "labels").where(~held_out()))
+    return model.score(documents).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, where a link is 90% of all three-word shingles in common."""
+    return similarity_groups(load_table(spark, folder, "documents"), width=3, percent=90)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = token_pieces(load_table(spark, folder, "documents"), tokenizer_file())
@@ -54,3 +100,14 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product, in steps of 1/64."""
     vectors = load_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(load_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -4,16 +4,17 @@ A null text is an empty one throughout. No text is ever cut short.
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from snapsift.llm.arrays import Ragged, offsets_of, stretches
+from snapsift.llm.arrays import Ragged, RollingHash, offsets_of, stretches
 
 SLICE_BYTES = 1 << 20
+_HASHED_CHARACTERS = 1 << 16
 
 # What a character is to a word. Scripts that are written without spaces count each letter as a word.
 SEPARATOR, DIGIT, MARK, LETTER, UNSPACED_LETTER = range(5)
@@ -69,11 +70,20 @@ def folded_characters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(points, offsets_of([len(text) for text in folded])), kinds.take(points)
 
 
-def folded_words(texts: pa.Array) -> Ragged:
-    """Each text's hashed words: its runs of letters, marks and digits, whatever their case or Unicode form."""
+def folded_words(texts: pa.Array, stems: Sequence[int] = ()) -> Ragged:
+    """Each text's hashed words: its runs of letters, marks and digits, whatever their case or Unicode form.
+
+    For every length in ``stems``, a word is followed by the hash of at most so many of its first characters.
+    """
     characters, kinds = folded_characters(texts)
     in_word = kinds != SEPARATOR
     joins = in_word & (kinds != UNSPACED_LETTER)
-    begins = in_word & ~(joins & np.roll(joins, 1))
-    words = Ragged(characters.values[in_word], np.flatnonzero(np.append(begins[in_word], True)))
-    return Ragged(hashes_of(words.to_binary()), np.searchsorted(np.flatnonzero(begins), characters.offsets))
+    continues = joins & np.roll(joins, 1)
+    starts, ends = np.flatnonzero(in_word & ~continues), np.flatnonzero(np.roll(in_word, 1) & ~continues)
+    hashes = np.empty((len(starts), 1 + len(stems)), np.uint64)
+    for words in stretches(np.diff(starts, append=len(kinds)), _HASHED_CHARACTERS):
+        first, lengths = starts[words.start], ends[words] - starts[words]
+        rolling = RollingHash(characters.values[first : ends[words.stop - 1]])
+        for column, longest in enumerate((len(kinds), *stems)):
+            hashes[words, column] = rolling.of(starts[words] - first, np.minimum(lengths, longest))
+    return Ragged(hashes.ravel(), np.searchsorted(starts, characters.offsets) * hashes.shape[1])
