@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snapsift.functions.evaluation import once
 from snapsift.llm.arrays import Ragged, offsets_of, ranges, run_heads, runs
 from snapsift.llm.identity import TEXT_KEY, text_key
-from snapsift.llm.segments import cut_segments
+from snapsift.llm.segments import cut_segments, may_repeat_itself
 from snapsift.llm.suffix_sort import repeated_windows
 from snapsift.llm.text import sliced
 from snapsift.llm.workspace import Store, workspace
@@ -42,12 +42,18 @@ def _segments(parts: DataFrame, length: int, span: int) -> DataFrame:
         for batch in sliced(batches):
             texts = Ragged.from_binary(batch["text"])
             rows, starts, windows, cores = cut_segments(texts, length, span)
-            data, ends = memoryview(texts.values), starts + windows + length - 1
-            digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            columns = [starts - texts.offsets[rows], windows, cores, pa.array(digests, pa.binary())]
-            yield pa.record_batch([*batch.select(_PART).take(rows).columns, *columns], [*_RUN, "core", "digest"])
+            data, ends = texts.values.tobytes(), starts + windows + length - 1
+            contents = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+            described = {
+                "start": starts - texts.offsets[rows],
+                "windows": windows,
+                "core": cores,
+                "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
+                "periodic": pa.array([may_repeat_itself(content, length) for content in contents], pa.bool_()),
+            }
+            yield pa.record_batch({name: batch[name].take(rows) for name in _PART} | described)
 
-    return parts.mapInArrow(cut, f"{_RUN_SCHEMA}, core bigint, digest binary")
+    return parts.mapInArrow(cut, f"{_RUN_SCHEMA}, core bigint, digest binary, periodic boolean")
 
 
 def _with_text(segments: DataFrame, parts: DataFrame, length: int) -> DataFrame:
@@ -79,7 +85,7 @@ def _sorted_runs(segments: DataFrame, length: int, shards: int) -> DataFrame:
 def _repeated_runs(parts: DataFrame, length: int, span: int, shard_bytes: int, store: Store) -> Iterator[DataFrame]:
     """Tables of runs that together hold every window of the parts whose bytes another window has too."""
     segments = store(_segments(parts, length, span), "segments")
-    variants = segments.groupBy("core", "digest").agg(
+    variants = segments.groupBy("core", "digest", "periodic").agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _RUN)
     )
     variants = store(variants, "variants")
@@ -87,7 +93,7 @@ def _repeated_runs(parts: DataFrame, length: int, span: int, shard_bytes: int, s
 
     cores = variants.groupBy("core").agg(
         F.sum(F.col("windows") + length - 1).alias("n_bytes"),
-        ((F.count("*") > 1) & (F.min("copies") == 1)).alias("undecided"),
+        (((F.count("*") > 1) | F.bool_or("periodic")) & (F.min("copies") == 1)).alias("undecided"),
     )
     is_hot = (F.col("n_bytes") > shard_bytes // 2) & F.lit(span > 1)
     cores = store(cores.where("undecided").select("core", "n_bytes", is_hot.alias("hot")), "cores")

@@ -56,3 +56,9 @@ def cut_segments(texts: Ragged, length: int, span: int) -> Segments:
     starts = np.repeat(bounds[:-1], parts) + span * ranges(0, parts)
     windows = np.minimum(np.repeat(bounds[1:], parts) - starts, span)
     return Segments(np.repeat(rows, parts), starts, windows, cores[np.searchsorted(changes, starts, side="right") - 1])
+
+
+def may_repeat_itself(segment: bytes, length: int) -> bool:
+    """Whether two windows of one segment can be equal: the bytes that all its windows cover must then recur."""
+    windows = len(segment) - length + 1
+    return segment.find(segment[windows - 1 : length], windows) >= 0
