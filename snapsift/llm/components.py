@@ -23,7 +23,8 @@ def _large_star(edges: DataFrame, store: Store) -> DataFrame:
 def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Hand every node and its other parents to its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges, store), "node").select(child.alias("node"), F.col("lowest").alias("parent"))
+    with_lowest = edges.join(_lowest_parents(edges, store), "node")
+    return with_lowest.select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

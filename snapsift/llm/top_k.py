@@ -134,7 +134,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
-        return rows.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other))
+        met = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return rows.select("*", block.alias(own), met.alias(other))
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
