@@ -38,9 +38,9 @@ def _count_of(kind: str, spans: Column) -> Column:
     return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's seed entities, counted and as a digest, and all its spans as ``kind:start:end``."""
-    documents = load_table(spark, folder, "documents")
+    documents = load_table(spark, sf_dir, "documents")
     order = F.array_position(F.lit([*SEED_SHAPES, CANDIDATE]), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind")))
     by_text = find_personal_data(documents).groupBy(*TEXT_KEY).agg(in_order.alias("found"))
@@ -58,53 +58,53 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents into 64 shards and return, as read back from them, where each lies and its size."""
-    documents = load_table(spark, folder, "documents")
+    documents = load_table(spark, sf_dir, "documents")
     written = write_shards(documents, scratch_folder(spark, "shards"), numbered_shards(64))
     return written.select("doc_id", "shard", "slot", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item with at most a fifth of its words edited."""
-    documents = load_table(spark, folder, "documents")
-    return contamination_report(documents, find_leaks(documents, load_table(spark, folder, "benchmark")))
+    documents = load_table(spark, sf_dir, "documents")
+    return contamination_report(documents, find_leaks(documents, load_table(spark, sf_dir, "benchmark")))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from the documents that are not held out."""
-    documents = load_table(spark, folder, "documents")
+    documents = load_table(spark, sf_dir, "documents")
     model = LanguageModel.fit(documents.where(~held_out()))
     return model.identify(documents).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels of the documents that are not held out."""
-    documents = load_table(spark, folder, "documents")
-    model = ToxicityModel.fit(documents, load_table(spark, folder, "labels").where(~held_out()))
+    documents = load_table(spark, sf_dir, "documents")
+    model = ToxicityModel.fit(documents, load_table(spark, sf_dir, "labels").where(~held_out()))
     return model.score(documents).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group and number of links, where a link is 90% of all three-word shingles in common."""
-    return similarity_groups(load_table(spark, folder, "documents"), width=3, percent=90)
+    return similarity_groups(load_table(spark, sf_dir, "documents"), width=3, percent=90)
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(load_table(spark, folder, "documents"), tokenizer_file())
+    pieces = token_pieces(load_table(spark, sf_dir, "documents"), tokenizer_file())
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product, in steps of 1/64."""
-    vectors = load_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    vectors = load_table(spark, sf_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(load_table(spark, folder, "documents")).select(
+    return remove_repeats(load_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
