@@ -17,7 +17,7 @@ from snapsift.operators.compare import compare
 from snapsift.operators.skew import lookup
 from snapsift.runtime.scratch import materialize
 
-HISTORY_DAYS = 60
+# Keys with this many versions or more share a cell.
 MAX_VERSIONS = 4
 
 # A night on which this much more of a table goes than usual is an accident or a new layout, not churn.
@@ -26,31 +26,47 @@ UPHEAVAL_SHARE = 0.25
 # How many vanished lines of its own it takes for an estimate to count as much as the broader one.
 PRIOR_EVENTS = 10
 
+_WORD_DAYS = 64
 _FEATURES = ("tenure", "versions")
 _CELL = (*TABLE, *_FEATURES)
 
 
+def _day_set(days_ago: Column, n_words: int) -> Column:
+    """Aggregate days into an array of 64-bit words, in which the lowest bit of the first stands for today."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago % _WORD_DAYS)
+    word = F.floor(days_ago / _WORD_DAYS)
+    return F.array(*(F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(n_words)))
+
+
+def _has_day(days: str, days_ago: Column) -> Column:
+    return F.getbit(F.get(days, F.floor(days_ago / _WORD_DAYS).cast("int")), days_ago % _WORD_DAYS) == 1
+
+
 def line_histories(lines: DataFrame, as_of: date) -> DataFrame:
-    """Per distinct line, two sets of days as bits, the lowest standing for ``as_of``; later days are unread.
+    """Per distinct line, its ``age`` in days and two sets of days, as long as the history is; later days are unread.
 
     ``present`` has the days that hold the line, ``renewed`` those on which its key got a line not seen before.
     """
-    days_ago = F.datediff(F.lit(as_of), "snap_date")
-    recent = lines.where(F.col("snap_date").between(as_of - (HISTORY_DAYS - 1) * ONE_DAY, as_of))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago)
-    histories = materialize(
-        recent.groupBy("line", *TABLE).agg(F.bit_or(bit).alias("present"), F.max(bit).alias("first_day")),
-        "line-histories",
-    ).withColumn("record_key", record_key("line"))
-    keys = histories.groupBy(*RECORD).agg(F.bit_or("first_day").alias("renewed"))
-    return lookup(histories, keys, RECORD).select(*TABLE, "line", "present", "renewed")
+    days_ago, known = F.datediff(F.lit(as_of), "snap_date"), lines.where(F.col("snap_date") <= as_of)
+    n_words = (known.agg(F.max(days_ago)).first()[0] or 0) // _WORD_DAYS + 1
+    by_line = known.groupBy("line", *TABLE).agg(
+        _day_set(days_ago, n_words).alias("present"), F.max(days_ago).alias("age")
+    )
+    histories = materialize(by_line, "line-histories").withColumn("record_key", record_key("line"))
+    keys = histories.groupBy(*RECORD).agg(_day_set(F.col("age"), n_words).alias("renewed"))
+    return lookup(histories, keys, RECORD).select(*TABLE, "line", "age", "present", "renewed")
 
 
 def _features(days_ago: Column) -> list[Column]:
     """What was known of a line that many days ago."""
 
-    def n_days(bits: str) -> Column:
-        return F.bit_count(F.call_function("shiftright", F.col(bits), days_ago))
+    def n_days_in(word: Column, number: Column) -> Column:
+        too_recent = F.greatest(days_ago - number * _WORD_DAYS, F.lit(0))
+        older = F.call_function("shiftrightunsigned", word, too_recent)
+        return F.when(too_recent < _WORD_DAYS, F.bit_count(older)).otherwise(0)
+
+    def n_days(days: str) -> Column:
+        return F.aggregate(F.transform(days, n_days_in), F.lit(0), lambda total, more: total + more)
 
     return [
         F.length(F.bin(n_days("present"))).alias("tenure"),
@@ -64,27 +80,22 @@ def _count_outcomes(histories: DataFrame) -> DataFrame:
     Cells that only today's lines are in appear too, with nothing counted.
     """
     days_ago, n_lines = F.col("days_ago"), F.col("n_lines")
-
-    def on_next_day(bits: str) -> Column:
-        return F.when(days_ago > 0, F.getbit(bits, days_ago - 1) == 1)
-
-    backed_up = histories.groupBy(*TABLE).agg(F.bit_or("present").alias("backed_up"))
-    patterns = histories.groupBy(*TABLE, "present", "renewed").agg(F.count("*").alias("n_lines"))
+    survives = F.when(days_ago > 0, _has_day("present", days_ago - 1)).otherwise(False)
+    next_day = Window.partitionBy(*TABLE).orderBy("days_ago").rangeBetween(-1, -1)
+    was_backed_up = F.count("*").over(next_day) > 0
     nights = (
-        lookup(patterns, backed_up, TABLE)
-        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.length(F.bin("present")) - 1)))
-        .where(F.getbit("present", days_ago) == 1)
+        histories.groupBy(*TABLE, "age", "present", "renewed")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), "age")))
+        .where(_has_day("present", days_ago))
         .groupBy(*TABLE, "days_ago", *_features(days_ago))
-        .agg(
-            F.sum(F.when(on_next_day("backed_up"), n_lines).otherwise(0)).alias("n_trials"),
-            F.sum(F.when(on_next_day("backed_up") & ~on_next_day("present"), n_lines).otherwise(0)).alias("n_gone"),
-        )
+        .agg(F.sum(n_lines).alias("n_trials"), F.sum(F.when(survives, 0).otherwise(n_lines)).alias("n_gone"))
+        .withColumns({name: F.when(was_backed_up, F.col(name)).otherwise(0) for name in ("n_trials", "n_gone")})
     )
     night = Window.partitionBy(*TABLE, "days_ago")
     usual_share = F.percentile("share", 0.5).over(Window.partitionBy(*TABLE))
     return (
-        nights.repartition(*TABLE)
-        .withColumn("share", F.try_divide(F.sum("n_gone").over(night), F.sum("n_trials").over(night)))
+        nights.withColumn("share", F.try_divide(F.sum("n_gone").over(night), F.sum("n_trials").over(night)))
         .withColumn("counts", F.col("share") <= usual_share + UPHEAVAL_SHARE)
         .groupBy(*_CELL)
         .agg(*(F.sum(F.when(F.col("counts"), F.col(n)).otherwise(0)).alias(n) for n in ("n_trials", "n_gone")))
@@ -114,7 +125,7 @@ def fit_hazards(histories: DataFrame) -> DataFrame:
 def score_lines(lines: DataFrame, as_of: date) -> DataFrame:
     """Each distinct line of ``as_of`` with its ``score``, learned from the backups up to that day."""
     histories = materialize(line_histories(lines, as_of), "keyed-histories")
-    current = histories.where(F.getbit("present", F.lit(0)) == 1).select(*TABLE, "line", *_features(F.lit(0)))
+    current = histories.where(_has_day("present", F.lit(0))).select(*TABLE, "line", *_features(F.lit(0)))
     return lookup(current, materialize(fit_hazards(histories), "hazards"), _CELL).select(*TABLE, "line", "score")
 
 

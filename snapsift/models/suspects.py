@@ -1,31 +1,29 @@
 """Recognising backups that were cut short, sent twice or reformatted, before their deltas go out.
 
-What is normal is learned per table from its own history. Medians and median deviations are used throughout,
-so that the bad backups in that history do not distort it.
+What is normal is learned per table from its earlier backups that were accepted, so neither later days nor a long
+spell of bad backups can change a verdict. Spark reduces each backup to a profile; ``verdicts`` walks through those.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import line_identity
 from snapsift.functions.lines import field_count
-from snapsift.keys import SNAPSHOT, TABLE
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Snapshot
+from snapsift.models.verdicts import JUDGEMENT_SCHEMA, judge_table
 from snapsift.operators.compare import compare_days, is_new
 from snapsift.operators.timeline import table_timeline
-
-SUSPECT_VERDICTS = ("empty", "cut_short", "doubled", "reformatted")
-
-NEIGHBOURS = 4
-MAX_DEVIATIONS = 5
-MIN_SPREAD = 0.05
-_MEDIAN_DEVIATION_TO_SIGMA = 1.4826
+from snapsift.runtime.manifests import manifest_frame
 
 
 def profile_snapshots(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per snapshot: ``n_rows``, ``copies_per_line``, ``new_share`` and ``misfit_share``.
 
     The shares are of the distinct lines. A misfit has not as many fields as the header, or as the table's
-    latest header if this one is missing. ``new_layout`` tells whether the header differs from the one before.
+    latest header if this one is missing. ``new_layout`` tells whether the header differs from the one before,
+    and ``undelimited`` whether most lines lack the delimiter without the header naming a single column.
     """
     line, n_lines = F.col("line"), F.col("n_lines")
     shaped = lines.select(line_identity(line).alias("identity"), field_count(line).alias("width"), *SNAPSHOT)
@@ -42,6 +40,7 @@ def profile_snapshots(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     timeline = table_timeline()
     n_fitting = F.when(F.col("commonest.width") != field_count("header"), 0).otherwise(F.col("commonest.n_lines"))
+    has_one_column = F.coalesce(F.col("header").rlike(r"\A\w+\z"), F.lit(False))
     follows_lines = F.lag(F.when(n_lines > 0, F.col("snap_date"))).over(timeline) == F.date_sub("snap_date", 1)
     return (
         counts.join(headers, list(SNAPSHOT), "full")
@@ -52,71 +51,22 @@ def profile_snapshots(lines: DataFrame, headers: DataFrame) -> DataFrame:
             (F.col("n_rows") / n_lines).alias("copies_per_line"),
             F.when(follows_lines, F.col("n_new") / n_lines).alias("new_share"),
             (1 - n_fitting / n_lines).alias("misfit_share"),
+            ((F.col("commonest.width") == 1) & ~has_one_column).alias("undelimited"),
             F.coalesce(F.col("header") != F.lag("header").over(timeline), F.lit(False)).alias("new_layout"),
         )
     )
 
 
-def _with_scores(profiles: DataFrame) -> DataFrame:
-    """Add how many of its table's usual deviations each measure lies from the median of the nearby backups.
-
-    Nearby backups, not all, so that steady growth is normal. A single line's worth always counts as usual.
-    """
-    nearby, table = table_timeline().rowsBetween(-NEIGHBOURS, NEIGHBOURS), Window.partitionBy(*TABLE)
-    measures = {
-        "size_score": F.log(F.nullif(F.col("n_rows"), F.lit(0))),
-        "copies_score": F.log("copies_per_line"),
-        "shape_score": F.col("misfit_share"),
-        "churn_score": F.col("new_share"),
-    }
-
-    def spread(name: str) -> Column:
-        learned = F.percentile(F.abs(name), 0.5).over(table) * _MEDIAN_DEVIATION_TO_SIGMA
-        return F.greatest(learned, F.lit(MIN_SPREAD), F.try_divide(F.lit(1), "expected_rows"))
-
-    return (
-        profiles.withColumn("expected_rows", F.percentile("n_rows", 0.5).over(nearby))
-        .withColumns({name: value - F.percentile(value, 0.5).over(nearby) for name, value in measures.items()})
-        .withColumns({name: F.col(name) / spread(name) for name in measures})
-    )
-
-
-def judge_snapshots(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def judge_snapshots(lines: DataFrame, headers: DataFrame, vouched: Collection[Snapshot] = ()) -> DataFrame:
     """Per snapshot: its scores, a ``verdict``, and whether to ``hold`` back its delta.
 
-    The ``SUSPECT_VERDICTS`` are held. 'new_layout', 'grown' and 'high_churn' are only worth a look, and the
-    rest is 'ok'. ``base_date`` is the table's latest earlier backup that is not held: the one to compare with,
-    since a delta against a bad backup would republish all that it lacked.
-    """
-
-    def high(score: str) -> Column:
-        return F.col(score) > MAX_DEVIATIONS
+    'empty', 'cut_short', 'doubled' and 'reformatted' are held. 'new_layout', 'grown' and 'high_churn' are only worth
+    a look, and the rest is 'ok', as is a table's first backup. ``base_date`` is the table's latest earlier backup that
+    is not held: the one to compare with, since a delta against a bad backup would republish all that it lacked.
 
-    verdict = (
-        F.when((F.col("n_rows") == 0) & (F.col("expected_rows") > 0), "empty")
-        .when(F.col("size_score") < -MAX_DEVIATIONS, "cut_short")
-        .when(high("size_score") & high("copies_score"), "doubled")
-        .when(high("shape_score"), "reformatted")
-        .when(F.col("new_layout"), "new_layout")
-        .when(high("size_score"), "grown")
-        .when(high("churn_score"), "high_churn")
-        .otherwise("ok")
-    )
-    earlier = table_timeline().rowsBetween(Window.unboundedPreceding, -1)
-    explained = (F.col("verdict") == "high_churn") & F.lag("hold").over(table_timeline())
-    return (
-        _with_scores(profile_snapshots(lines, headers))
-        .withColumns({"verdict": verdict, "hold": verdict.isin(*SUSPECT_VERDICTS)})
-        .select(
-            *SNAPSHOT,
-            "n_rows",
-            "expected_rows",
-            "size_score",
-            "copies_score",
-            "shape_score",
-            "churn_score",
-            F.when(explained, "ok").otherwise(F.col("verdict")).alias("verdict"),
-            "hold",
-            F.max(F.when(~F.col("hold"), F.col("snap_date"))).over(earlier).alias("base_date"),
-        )
-    )
+    A table that has really shrunk stays held until someone has ``vouched`` for a backup, from which learning restarts.
+    """
+    entries = [(*snapshot, True) for snapshot in set(vouched)]
+    approvals = manifest_frame(lines.sparkSession, entries, f"{SNAPSHOT_SCHEMA}, vouched boolean")
+    profiles = profile_snapshots(lines, headers).join(approvals, list(SNAPSHOT), "left")
+    return profiles.groupBy(*TABLE).applyInArrow(judge_table, JUDGEMENT_SCHEMA)
