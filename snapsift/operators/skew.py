@@ -26,15 +26,15 @@ def unfold_pieces(pieces: DataFrame) -> DataFrame:
     return repeated.drop("copies", "_piece", "_copy")
 
 
-def expand_copies(counted: DataFrame) -> DataFrame:
+def expand_copies(counted: DataFrame, tasks: int | None = None) -> DataFrame:
     """Turn each row into as many rows as its ``copies`` column says, and drop that column.
 
     Comparisons carry a repeated line as one counted row. To undo that without one task producing all
-    copies, the count is cut into pieces that are dealt out first. The number of partitions is fixed because
+    copies, the count is cut into pieces that are dealt out first. The number of ``tasks`` is fixed because
     adaptive execution would judge the pieces by their small size and merge them again.
     """
     pieces = cut_into_pieces(counted)
-    return unfold_pieces(pieces.repartition(shuffle_width(counted.sparkSession), *pieces.columns))
+    return unfold_pieces(pieces.repartition(tasks or shuffle_width(counted.sparkSession), *pieces.columns))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,21 +5,30 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from snapsift.functions.paths import segment_from_end
 from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import literal_path
 
 STREAM_BYTES_PER_TASK = 128 << 20
 
 # By default Spark skips a file that is a week older than the newest, as a late copy of a backup file may be.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
 def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader that takes every file, oldest first, in batches that are sized to the cluster."""
     batch_bytes = STREAM_BYTES_PER_TASK * shuffle_width(spark)
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+
+
+def folder_sizes(spark: SparkSession, parent: str, names: Sequence[str]) -> list[int]:
+    """The bytes of data in each of the named folders. No file is opened."""
+    files = spark.read.format("binaryFile").load([literal_path(f"{parent}/{name}") for name in names])
+    sizes = dict(files.groupBy(segment_from_end(F.col("path"), 2)).sum("length").collect())
+    return [sizes.get(name, 0) for name in names]
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -33,13 +42,18 @@ def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class TextLines:
-    """Text files with one ``line`` per row, one file per task and folder. Readers go by the file's suffix."""
+    """Text files with one ``line`` per row, one file per task and folder. Readers go by the file's suffix.
+
+    ``skip_damaged`` is for readers that check the number of lines themselves.
+    """
 
     compression: str
+    skip_damaged: bool = False
     schema: ClassVar[str] = "line string"
 
     def read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        return spark.read.schema(self.schema).text([literal_path(folder) for folder in folders])
+        reader = spark.read.schema(self.schema).option("ignoreCorruptFiles", self.skip_damaged)
+        return reader.text([literal_path(folder) for folder in folders])
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         _writer(rows, partition_by).option("maxRecordsPerFile", 0).text(path, compression=self.compression)

@@ -1,7 +1,7 @@
 """A Parquet table that jobs can change safely while others read it."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage, unique_name
-from snapsift.sources.formats import Parquet
+from snapsift.sources.formats import Parquet, folder_sizes
+
+FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,9 @@ class StoredTable:
     A job that stops halfway leaves the table as it was. The note is committed together with the rows, which
     lets a job record what it has applied exactly once. There must be only one writer at a time.
 
-    With a ``merge`` function, which reduces rows to one per key, ``add`` is an upsert that writes only the
-    new rows. Parts are merged on reading and are rewritten as one when there would be over ``max_parts``.
+    With a ``merge`` function, which reduces rows to one per key, ``add`` is an upsert that writes only the new rows.
+    Parts are merged on reading; given the ``keys``, which must not be null, only where a later part has the key.
+    Beyond ``max_parts``, a part is rewritten with all later ones once those together have grown to its size.
     """
 
     spark: SparkSession
@@ -37,6 +40,7 @@ class StoredTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_parts: int = 8
+    keys: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -46,19 +50,22 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         parts = self._latest().parts
-        rows = self._read_parts(parts)
-        return self.merge(rows) if self.merge and len(parts) > 1 else rows
+        if not self.merge or len(parts) <= 1:
+            return self._read_parts(parts)
+        if not self.keys:
+            return self.merge(self._read_parts(parts))
+        base, later = self._read_parts(parts[:1]), self._read_parts(parts[1:])
+        kept, touched = (base.join(later, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        return self.merge(touched.unionByName(later)).unionByName(kept)
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
-        self._commit(self._latest(), [], rows, note)
+        self._commit(self._latest(), [self._write_part(rows)], note)
 
     def add(self, rows: DataFrame, **note: Any) -> None:
         """Append the rows or, given ``merge``, upsert them; then they must be unique by key."""
         latest = self._latest()
-        if self.merge and len(latest.parts) >= self.max_parts:
-            self._commit(latest, [], self.merge(rows.unionByName(self._read_parts(latest.parts))), note)
-        else:
-            self._commit(latest, latest.parts, rows, note)
+        parts = [*latest.parts, self._write_part(rows)]
+        self._commit(latest, self._compacted(parts) if len(parts) > self.max_parts else parts, note)
 
     def unused_parts(self) -> list[str]:
         """The folders that were superseded or never committed. They can go once no job is using the table."""
@@ -77,9 +84,20 @@ class StoredTable:
             return manifest_frame(self.spark, [], self.schema)
         return Parquet(self.schema).read(self.spark, [f"{self.path}/parts/{part}" for part in parts])
 
-    def _commit(self, latest: Commit, kept: list[str], rows: DataFrame, note: dict[str, Any]) -> None:
+    def _write_part(self, rows: DataFrame) -> str:
         part = unique_name()
         rows.write.parquet(f"{self.path}/parts/{part}")
-        commit = Commit(latest.number + 1, [*kept, part], latest.note | note)
+        return part
+
+    def _compacted(self, parts: list[str]) -> list[str]:
+        sizes = folder_sizes(self.spark, f"{self.path}/parts", parts)
+        for first in range(len(parts) - 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                rows, n_files = self._read_parts(parts[first:]), sum(sizes[first:]) // FILE_BYTES + 1
+                return [*parts[:first], self._write_part((self.merge(rows) if self.merge else rows).coalesce(n_files))]
+        return parts
+
+    def _commit(self, latest: Commit, parts: list[str], note: dict[str, Any]) -> None:
+        commit = Commit(latest.number + 1, parts, latest.note | note)
         commit_file = f"{self.path}/commits/{commit.number:010d}.json"
         Storage(self.spark, self.path).create_whole(commit_file, json.dumps(vars(commit)).encode())

@@ -11,6 +11,7 @@ from snapsift.operators.compare import adjacent_days, is_new
 from snapsift.operators.timeline import on_consecutive_days, snapshot_calendar
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
+from snapsift.streaming.texts import beside_texts, identified, with_texts
 
 
 def _merge_candidates(candidates: DataFrame) -> DataFrame:
@@ -27,18 +28,18 @@ def _candidate_updates(lines: DataFrame) -> DataFrame:
     an earlier batch stored needs withdrawing, so the many lines that were never new are never written.
     """
     this_batch = F.current_timestamp()
-    line_and_null = F.explode(F.array("line", F.lit(None))).alias("line")
+    line_and_null = F.explode(F.array("identity", F.lit(None))).alias("identity")
     days = adjacent_days(
-        lines.select(*SNAPSHOT, line_and_null, this_batch.alias("batch_time")),
-        ["line", *TABLE],
+        identified(lines).select(*SNAPSHOT, line_and_null, this_batch.alias("batch_time")),
+        ["identity", *TABLE],
         copies=(F.count, F.lit(1)),
         first_batch=(F.min, F.col("batch_time")),
     )
-    has_line = F.col("line").isNotNull()
+    has_line = F.col("identity").isNotNull()
     was_stored = F.col("curr_first_batch") != this_batch
     withdrawn = F.coalesce(has_line & was_stored & (F.col("prev_first_batch") == this_batch), F.lit(False))
     return days.where((F.col("curr_copies") > 0) & (is_new() | withdrawn | ~has_line)).select(
-        *SNAPSHOT, "line", F.col("curr_copies").alias("copies"), withdrawn.alias("withdrawn")
+        *SNAPSHOT, "identity", F.col("curr_copies").alias("copies"), withdrawn.alias("withdrawn")
     )
 
 
@@ -46,7 +47,8 @@ def _candidate_updates(lines: DataFrame) -> DataFrame:
 class DailyDeltaStream:
     """Stores a line as new when it arrives, and withdraws it if it turns up for the day before after all.
 
-    The state counts each line per day, so a batch costs only as much as its own lines.
+    The state counts each line per day under its identity, without its text, and a batch costs only as much as its
+    own lines.
     """
 
     spark: SparkSession
@@ -58,8 +60,10 @@ class DailyDeltaStream:
         return StoredTable(self.spark, self.path, schema, _merge_candidates)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        updates = _candidate_updates(lines)
-        return start_stream(updates, self.path, lambda rows, n: add_batch(self._candidates, rows, n), every)
+        return start_stream(beside_texts(_candidate_updates(lines), lines), self.path, self._store, every)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        add_batch(self._candidates, with_texts(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The counted deltas so far, of the days whose table has lines on the day before."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapsift.keys import TABLE
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
+from snapsift.streaming.texts import beside_texts, identified, with_texts
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -30,7 +31,7 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str], *aggregates: Colum
 
 @dataclass(frozen=True)
 class FirstSeenLines:
-    """Appends each line that its table never had before, even if it vanished for a while."""
+    """Appends each line that its table never had before, even if it vanished for a while. The state has no text."""
 
     spark: SparkSession
     path: str
@@ -41,8 +42,11 @@ class FirstSeenLines:
         return StoredTable(self.spark, self.path, schema)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        new = first_occurrences(lines, [*TABLE, "line"], F.min("snap_date").alias("seen_date"))
-        return start_stream(new, self.path, lambda rows, n: add_batch(self._output, rows, n), every)
+        new = first_occurrences(identified(lines), ["identity", *TABLE], F.min("snap_date").alias("seen_date"))
+        return start_stream(beside_texts(new, lines), self.path, self._append, every)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        add_batch(self._output, with_texts(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._output.read()

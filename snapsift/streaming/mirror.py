@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapsift.keys import RECORD
 from snapsift.operators.compare import with_record_key
 from snapsift.operators.mirror import RECORDS_SCHEMA, newest_per_key, one_line_per_key
 from snapsift.sources.stored_table import StoredTable
@@ -25,7 +26,7 @@ class MirrorStream:
 
     @property
     def _mirror(self) -> StoredTable:
-        return StoredTable(self.spark, self.path, f"{RECORDS_SCHEMA}, last_seen date", _newest)
+        return StoredTable(self.spark, self.path, f"{RECORDS_SCHEMA}, last_seen date", _newest, keys=RECORD)
 
     def seed(self, lines: DataFrame) -> None:
         """Load a new mirror with lines that count as older than any backup. An existing one is left alone."""

@@ -1,51 +1,62 @@
 """One table's delta, published while the later backup's files are still arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapsift.functions.fingerprints import line_identity
+from snapsift.functions.lines import stored_size
 from snapsift.layout import MARKER_FILE
-from snapsift.operators.compare import count_copies
+from snapsift.operators.compare import count_copies, stack_sides
 from snapsift.operators.skew import expand_copies
-from snapsift.runtime.session import shuffle_width
-from snapsift.runtime.storage import Storage
+from snapsift.runtime.scratch import interim_table
+from snapsift.runtime.storage import OwnFolder, Storage, literal_path
 from snapsift.sources.backups import data_lines
 from snapsift.sources.deltas import count_marker
+from snapsift.sources.file_sizing import MAX_TASK_BYTES
+from snapsift.sources.formats import ANY_FILE_AGE
 from snapsift.sources.stored_table import StoredTable
 from snapsift.streaming.runner import add_batch, start_stream
+from snapsift.streaming.texts import identified
 
 
 class TableDeltaStream:
     """Appends the ``(file_name, line)`` rows of a stream whose line the finished backup ``prev`` lacks.
 
-    The earlier backup is shuffled and sorted once and then kept that way, so a batch shuffles only itself.
+    The first batch loads the identities of the earlier lines into keyed state. From then on a batch looks up only
+    its own lines, and the earlier backup is never read again, not even after a restart.
     """
 
     def __init__(self, prev: DataFrame, path: str):
         self.spark = prev.sparkSession
         self.path = path
         self._output = StoredTable(self.spark, path, "file_name string, line string")
-        self._known = (
-            data_lines(prev)
-            .select(line_identity(F.col("line")).alias("identity"))
-            .distinct()
-            .repartition(shuffle_width(self.spark), "identity")
-            .sortWithinPartitions("identity")
-        )
+        self._prev = prev
+
+    def _earlier_identities(self) -> DataFrame:
+        """A stream without a limit on its batches, so that all of it comes with the first."""
+        folder = f"{self.path}/earlier"
+        with OwnFolder(self.spark, self.path, "_staging") as draft:
+            if not draft.exists(folder):
+                identified(data_lines(self._prev)).select("identity").write.parquet(draft.path)
+                draft.move(draft.path, folder)
+        reader = self.spark.readStream.schema("identity binary").option("maxFileAge", ANY_FILE_AGE)
+        return reader.parquet(literal_path(folder))
 
     def start(self, file_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._known.persist()
-        return start_stream(data_lines(file_rows, "file_name"), self.path, self._append_new_lines, every)
+        arriving = identified(data_lines(file_rows, "file_name"))
+        sides = stack_sides(self._earlier_identities(), arriving.select("identity"))
+        verdicts = sides.groupBy("identity").agg(F.bool_and("is_curr").alias("is_new")).where("is_new")
+        return start_stream(arriving.unionByName(verdicts, allowMissingColumns=True), self.path, self._append, every)
 
-    def _append_new_lines(self, batch: DataFrame, batch_id: int) -> None:
-        counted = count_copies(batch).withColumn("identity", line_identity(F.col("line")))
-        new = counted.join(self._known, "identity", "left_anti").drop("identity")
-        add_batch(self._output, expand_copies(new), batch_id)
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        is_new = F.bool_or("is_new").over(Window.partitionBy("identity"))
+        judged = count_copies(batch).select("file_name", "line", "copies", is_new.alias("is_new"))
+        with interim_table(judged.where(F.col("is_new") & F.col("line").isNotNull()).drop("is_new"), "new") as new:
+            n_bytes = new.agg(F.sum(stored_size("line") * F.col("copies"))).first()[0] or 0
+            add_batch(self._output, expand_copies(new, tasks=n_bytes // MAX_TASK_BYTES + 1), batch_id)
 
     def finish(self) -> int:
         """Once the last batch is done: write or update the marker with the number of distinct new lines."""
-        self._known.unpersist()
         n_new_keys = self.read().select("line").distinct().count()
         storage, marker = Storage(self.spark, self.path), f"{self.path}/{MARKER_FILE}"
         write = storage.write if storage.exists(marker) else storage.create_whole

@@ -1,6 +1,7 @@
 """The streaming jobs after each batch, and after being stopped at the worst moments."""
 
 import os
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from snapsift.streaming.store_watch import RunTriggers, UploadVolume
 from snapsift.streaming.table_delta import TableDeltaStream
 from tests.support import (
     bag,
+    file_states,
     history_frame,
     march,
     published_lines,
@@ -153,3 +155,47 @@ def test_an_event_delivered_again_in_a_later_batch_is_counted_once(spark, delive
     assert deliver(job, "store_events", [event, event]) == bag([("s", hour, 1, 10, 0)])
     overdue = put(2, 4, "a", hour.replace(minute=59), size=None)
     assert deliver(job, "store_events", [event, overdue]) == bag([("s", hour, 2, 10, 1)])
+
+
+def one_file_per_batch(spark, folder, table, batches):
+    folder.mkdir()
+    for number, rows in enumerate(batches):
+        write_parquet(folder / f"{number}.parquet", rows, SCHEMAS[table])
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(str(folder))
+
+
+@pytest.mark.parametrize("job_class", [DailyDeltaStream, FirstSeenLines])
+def test_the_state_holds_no_text(spark, tmp_path, job_class):
+    lines = [random.Random(number).randbytes(10_000).hex() for number in range(100)]
+    table, rows = arriving((4, "earlier"), *((5, line) for line in lines))
+    job = job_class(spark, f"{tmp_path}/job")
+    job.start(one_file_per_batch(spark, tmp_path / "inbox", table, [rows])).awaitTermination()
+    assert {row.line for row in job.read().collect()} >= set(lines)
+    state_bytes = sum(file.stat().st_size for file in file_states(f"{job.path}/_checkpoint/state"))
+    assert 0 < state_bytes < sum(map(len, lines)) / 20
+
+
+def test_many_small_batches_never_rewrite_the_bulk_of_the_mirror(spark, tmp_path):
+    job = MirrorStream(spark, f"{tmp_path}/job")
+    job.seed(history_frame(spark, {snap(1): [f"{n}|{random.Random(n).random()}" for n in range(20_000)]}))
+    bulk = set(job.read().inputFiles())
+    batches = [arriving((day, f"0|{day}"), (day, f"{day}|new"))[1] for day in range(2, 13)]
+    job.start(one_file_per_batch(spark, tmp_path / "inbox", "snapshot_lines", batches)).awaitTermination()
+
+    mirror = job.read()
+    assert bulk < set(mirror.inputFiles())
+    assert len({Path(file).parent for file in mirror.inputFiles()}) <= 8
+    assert mirror.count() == 20_000
+    assert bag(mirror.dropna().select("line")) == bag([("0|12",), *((f"{day}|new",) for day in range(2, 13))])
+
+
+def test_only_the_first_of_many_batches_reads_the_earlier_backup(spark, tmp_path):
+    prev = manifest_frame(spark, [("f", str(n)) for n in range(5000)], SCHEMAS["backup_prev"])
+    job = TableDeltaStream(prev, f"{tmp_path}/job")
+    batches = [[("f", str(n)), ("f", f"new {n}")] for n in range(10)]
+    query = job.start(one_file_per_batch(spark, tmp_path / "inbox", "backup_curr", batches))
+    query.awaitTermination()
+
+    assert [progress.numInputRows >= 5000 for progress in query.recentProgress] == [True] + [False] * 9
+    assert bag(job.read()) == bag(new for _, new in batches)
+    assert len(job.read().inputFiles()) <= 8
