@@ -33,11 +33,10 @@ def orphaned_new_rows(
         .groupBy(*SNAPSHOT, value.alias("record_key"))
         .agg(F.sum("copies").alias("n_rows"))
     )
-    parent_days = with_record_key(lines.where(is_parent)).select("record_key", F.col("snap_date").alias("seen"))
-    first_seen = F.min(F.when(F.col("seen") >= F.col("snap_date"), F.col("seen")))
-    return (
-        lookup(mentions, parent_days.distinct(), ["record_key"], "left")
-        .groupBy(*SNAPSHOT, F.col("record_key").alias(column), "n_rows")
-        .agg(first_seen.alias("next_seen"))
-        .where(~F.col("next_seen").eqNullSafe(F.col("snap_date")))
+    parent_days = with_record_key(lines.where(is_parent)).select("record_key", "snap_date").distinct()
+    orphans = lookup(mentions, parent_days, ["record_key", "snap_date"], "left_anti")
+    days_by_key = parent_days.groupBy("record_key").agg(F.collect_list("snap_date").alias("seen"))
+    next_seen = F.array_min(F.filter("seen", lambda day: day > F.col("snap_date")))
+    return lookup(orphans, days_by_key, ["record_key"], "left").select(
+        *SNAPSHOT, F.col("record_key").alias(column), "n_rows", next_seen.alias("next_seen")
     )
