@@ -1,4 +1,4 @@
-"""The command line: publish one table or a batch, rerun or verify published deltas, or run a query."""
+"""The command line: publish one table, a batch or a history, rerun or verify published deltas, or run a query."""
 
 import argparse
 import json
@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from snapsift.errors import SnapsiftError
-from snapsift.keys import Run
+from snapsift.keys import Run, Snapshot
 from snapsift.layout import Layout
+from snapsift.plans.backfill import backfill, catch_up, publish_feed
 from snapsift.plans.daily_batch import publish_batch
 from snapsift.plans.guarded_publish import suspect_backups
 from snapsift.plans.late_files import rerun_stale
@@ -22,6 +23,7 @@ from snapsift.runtime.manifests import collect_manifest
 from snapsift.runtime.scratch import discard_scratch
 from snapsift.runtime.session import build_session
 from snapsift.sources.backups import BackupFolders
+from snapsift.sources.input_records import initial_loads
 
 log = logging.getLogger("snapsift")
 
@@ -32,6 +34,11 @@ def yyyymmdd(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def backup_folder(text: str) -> Snapshot:
+    day, schema_name, table_name = text.split("/")
+    return Snapshot(yyyymmdd(day), schema_name, table_name)
+
+
 def _layout(args: argparse.Namespace) -> Layout:
     return Layout(args.input_root, args.output_root, args.dup)
 
@@ -49,28 +56,54 @@ def _print_report(report: DataFrame, **context: str) -> list[Row]:
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
-    roots = args.input_root, args.output_root
-    size = publish_table(spark, *roots, args.schema, args.table, args.prev, args.curr, args.dup, args.allow_initial)
+    table = args.input_root, args.output_root, args.schema, args.table
+    size = publish_table(spark, *table, args.prev, args.curr, args.dup, args.allow_initial, args.from_dump)
     print(json.dumps(size._asdict()))
     return True
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> bool:
     layout = _layout(args)
-    held = suspect_backups(BackupFolders(spark, layout.backups), args.screen_since) if args.screen_since else ()
-    report = _print_report(publish_batch(spark, args.labels, layout, args.run_date, args.resume, set(held)))
+    backups = BackupFolders(spark, layout.backups)
+    held = set(suspect_backups(backups, args.screen_since, args.vouch) if args.screen_since else ())
+    report = _print_report(publish_batch(spark, args.labels, layout, args.run_date, args.resume, held, args.from_dump))
     return all(entry.status in (Status.PUBLISHED, Status.KEPT) for entry in report)
 
 
+def _print_status(snapshot: Snapshot, status: Status = Status.PUBLISHED) -> None:
+    print(json.dumps(snapshot._asdict() | {"status": status}, default=str))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    for snapshot in backfill(BackupFolders(spark, _layout(args).backups), _layout(args), args.since, args.strict):
+        _print_status(snapshot)
+    return True
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
+    for run in catch_up(BackupFolders(spark, _layout(args).backups), _layout(args)):
+        _print_status(run.curr)
+    return True
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> bool:
+    outcomes = publish_feed(BackupFolders(spark, _layout(args).backups), _layout(args), args.resume)
+    for snapshot, outcome in outcomes.items():
+        _print_status(snapshot, outcome.status)
+    return not any(outcome.error for outcome in outcomes.values())
+
+
 def _rerun(spark: SparkSession, args: argparse.Namespace) -> bool:
     backups, runs = _published_runs(spark, args)
-    rerun_stale(backups, _layout(args), runs).write.parquet(args.corrections)
+    rerun_stale(backups, _layout(args), runs, args.corrections)
     return True
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> bool:
     backups, runs = _published_runs(spark, args)
-    reports = [_print_report(verify_deltas(backups, sink, runs), root=sink.root) for sink in _layout(args).sinks]
+    layout = _layout(args)
+    initial = initial_loads(spark, layout.deltas, [run.curr for run in runs])
+    reports = [_print_report(verify_deltas(backups, sink, runs, initial), root=sink.root) for sink in layout.sinks]
     return all(entry.verdict == SOUND for report in reports for entry in report)
 
 
@@ -84,13 +117,15 @@ def build_parser() -> argparse.ArgumentParser:
     roots.add_argument("input_root", help="holds the backups as {date}/{schema}/{table}/, and the dumps")
     roots.add_argument("output_root", help="receives the deltas as {date}T/{schema}/{table}/")
     roots.add_argument("--dup", metavar="ROOT", help="a second destination, as ROOT/{schema}/{table}/{date}")
+    nightly = argparse.ArgumentParser(add_help=False, parents=[roots])
+    nightly.add_argument("--from-dump", action="store_true", help="let its dump stand in for a missing earlier backup")
     recent = argparse.ArgumentParser(add_help=False, parents=[roots])
-    recent.add_argument("--since", type=yyyymmdd, required=True, help="the first day to check")
+    recent.add_argument("--since", type=yyyymmdd, required=True, help="the first day to take")
 
     parser = argparse.ArgumentParser(prog="snapsift", description="Publish what is new in full backups.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    table = commands.add_parser("table", parents=[roots], help="publish one table's delta")
+    table = commands.add_parser("table", parents=[nightly], help="publish one table's delta")
     table.add_argument("schema")
     table.add_argument("table")
     table.add_argument("--prev", type=yyyymmdd, help="the earlier backup (default: yesterday, UTC)")
@@ -98,17 +133,31 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("--allow-initial", action="store_true", help="without an earlier backup, publish everything")
     table.set_defaults(command=_table)
 
-    batch = commands.add_parser("batch", parents=[roots], help="publish yesterday's delta of many tables")
+    batch = commands.add_parser("batch", parents=[nightly], help="publish yesterday's delta of many tables")
     batch.add_argument("labels", nargs="+", metavar="schema.table")
     batch.add_argument("--run-date", type=yyyymmdd, help="the day after the later backup (default: today, UTC)")
     batch.add_argument("--resume", action="store_true", help="leave finished folders untouched")
     batch.add_argument(
         "--screen-since", type=yyyymmdd, help="hold back backups that look spoiled beside those from this day on"
     )
+    batch.add_argument(
+        "--vouch", type=backup_folder, action="append", default=[], help="accept date/schema/table as the new normal"
+    )
     batch.set_defaults(command=_batch)
 
+    history = commands.add_parser("backfill", parents=[recent], help="publish the deltas of all tables and many days")
+    history.add_argument("--strict", action="store_true", help="fail on a backup without one on the day before")
+    history.set_defaults(command=_backfill)
+
+    gaps = commands.add_parser("catch-up", parents=[roots], help="publish the deltas across missed backups")
+    gaps.set_defaults(command=_catch_up)
+
+    feed = commands.add_parser("feed", parents=[roots], help="publish all new and removed lines as a replayable feed")
+    feed.add_argument("--resume", action="store_true", help="leave finished folders untouched")
+    feed.set_defaults(command=_feed)
+
     rerun = commands.add_parser("rerun", parents=[recent], help="redo deltas whose backups have changed since")
-    rerun.add_argument("--corrections", metavar="PATH", required=True, help="new folder for the changed lines")
+    rerun.add_argument("--corrections", metavar="PATH", required=True, help="folder that collects the changed lines")
     rerun.set_defaults(command=_rerun)
 
     verify = commands.add_parser("verify", parents=[recent], help="check published deltas against the backups")

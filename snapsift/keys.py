@@ -1,8 +1,11 @@
 """How tables, snapshots and comparisons are identified, as columns and as Python values."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
+
+Item = TypeVar("Item")
+Key = TypeVar("Key")
 
 TABLE = ("schema_name", "table_name")
 SNAPSHOT = ("snap_date", *TABLE)
@@ -25,6 +28,11 @@ class Snapshot(NamedTuple):
     def table(self) -> tuple[str, str]:
         return self.schema_name, self.table_name
 
+    @property
+    def table_path(self) -> str:
+        """The table as one string, for keys of JSON notes. No name holds a slash."""
+        return "/".join(self.table)
+
     @property
     def snap_id(self) -> str:
         """The date as folders spell it: ``yyyyMMdd``."""
@@ -58,6 +66,14 @@ def sides_of(runs: Iterable[Run]) -> set[Snapshot]:
     return {side for run in runs for side in (run.prev, run.curr)}
 
 
+def grouped(items: Iterable[Item], key: Callable[[Item], Key]) -> dict[Key, list[Item]]:
+    """The items by their key, each group in the order given."""
+    groups: dict[Key, list[Item]] = {}
+    for item in items:
+        groups.setdefault(key(item), []).append(item)
+    return groups
+
+
 def today() -> date:
     """Today in UTC, the zone in which backups are dated."""
     return datetime.now(UTC).date()

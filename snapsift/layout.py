@@ -1,6 +1,7 @@
 """Where backups, dumps and deltas live. The paths are the catalog; there is no metastore."""
 
 from dataclasses import dataclass
+from enum import StrEnum
 
 from snapsift.keys import Snapshot
 
@@ -15,11 +16,22 @@ GZIP_SUFFIX = ".gz"
 
 # Folders of the further outputs: removed lines, weekly deltas, fingerprint sets and quarantined rows.
 REMOVED_FOLDER = "{date}R/{schema}/{table}"
+DUPLICATE_REMOVED_FOLDER = "{schema}/{table}/{date}R"
 WEEK_FOLDER = "{date}W/{schema}/{table}"
 FINGERPRINT_FOLDER = "{date}F/{schema}/{table}"
 QUARANTINE_FOLDER = "{date}Q/{schema}/{table}"
 
 
+class Kind(StrEnum):
+    """What a published folder holds: the lines that came, or those that went."""
+
+    DELTA = "delta"
+    REMOVED = "removed"
+
+
+_SINK_FOLDERS = {Kind.DELTA: (DELTA_FOLDER, DUPLICATE_FOLDER), Kind.REMOVED: (REMOVED_FOLDER, DUPLICATE_REMOVED_FOLDER)}
+
+
 def is_storable(snapshot: Snapshot) -> bool:
     """Whether the schema and table names are single path segments, which keeps them inside their root."""
     return all(name not in ("", ".", "..") and "/" not in name for name in snapshot.table)
@@ -51,10 +63,13 @@ class Area:
 
 @dataclass(frozen=True)
 class Layout:
-    """The roots of a deployment. ``dup_root`` is an optional second destination for every delta."""
+    """The roots of a deployment. ``dup_root`` is an optional second destination for all that is published.
+
+    Without an ``output_root``, a job serves that second destination alone.
+    """
 
     input_root: str
-    output_root: str
+    output_root: str | None
     dup_root: str | None = None
 
     @property
@@ -69,7 +84,15 @@ class Layout:
     def deltas(self) -> Area:
         return Area(self.output_root, DELTA_FOLDER)
 
+    @property
+    def removed(self) -> Area:
+        return Area(self.output_root, REMOVED_FOLDER)
+
     @property
     def sinks(self) -> list[Area]:
         """Every area that receives the deltas."""
-        return [self.deltas, Area(self.dup_root, DUPLICATE_FOLDER)] if self.dup_root else [self.deltas]
+        return self.sinks_of(Kind.DELTA)
+
+    def sinks_of(self, kind: Kind) -> list[Area]:
+        roots = self.output_root, self.dup_root
+        return [Area(root, template) for root, template in zip(roots, _SINK_FOLDERS[kind], strict=True) if root]

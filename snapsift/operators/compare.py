@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import is_dated
 from snapsift.functions.lines import has_key, record_key
-from snapsift.keys import RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run, sides_of
+from snapsift.keys import ONE_DAY, RECORD, RUN_SCHEMA, SNAPSHOT, TABLE, Run, sides_of
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
 
@@ -136,6 +136,16 @@ def compare_daily_lines(lines: DataFrame) -> DataFrame:
     return compare_days(lines.select("line", *SNAPSHOT))
 
 
+def compare_history(lines: DataFrame, runs: Collection[Run]) -> DataFrame:
+    """The same rows as ``compare_runs``. Nightly runs that follow each other share the shuffle of the day between."""
+    nightly = {run for run in runs if run.snap_date - run.prev_date == ONE_DAY}
+    if len(sides_of(nightly)) == 2 * len(nightly):
+        return compare_runs(lines, runs)
+    by_day = lookup(compare_daily_lines(lines), manifest_frame(lines.sparkSession, nightly, RUN_SCHEMA), SNAPSHOT)
+    others = set(runs) - nightly
+    return by_day.unionByName(compare_runs(lines, others)) if others else by_day
+
+
 def with_record_key(lines: DataFrame) -> DataFrame:
     """The lines that have a key, with that ``record_key``."""
     return lines.where(has_key("line")).withColumn("record_key", record_key("line"))

@@ -4,10 +4,13 @@ Membership is tested on sets and the output is a multiset, so extra copies of an
 Rows compare exactly, on all columns; these operators take text lines and typed rows alike.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import digest, digest_hex
+from snapsift.keys import ONE_DAY, TABLE
 from snapsift.operators.compare import compare, compare_days, is_new, side_counts, stack_sides
 from snapsift.operators.skew import expand_copies
 
@@ -34,6 +37,19 @@ def delta_sizes(counted: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def nightly_manifest(lines: DataFrame, calendar: DataFrame, day: date) -> DataFrame:
+    """For every table of the calendar, what the run of ``day`` would do: its ``status`` and, if 'ready', its size.
+
+    The other statuses are 'missing_curr' and 'missing_prev', for which the batch refuses a table.
+    """
+    is_prev, is_curr = (F.col("snap_date") == side for side in (day - ONE_DAY, day))
+    status = F.when(~F.bool_or(is_curr), "missing_curr").when(~F.bool_or(is_prev), "missing_prev").otherwise("ready")
+    prev, curr = (lines.where(side).select(*TABLE, "line") for side in (is_prev, is_curr))
+    sizes = delta_sizes(counted_delta(compare(prev, curr)), *TABLE)
+    counts = {name: F.when(F.col("status") == "ready", F.zeroifnull(name)) for name in ("n_new_rows", "n_new_keys")}
+    return calendar.groupBy(*TABLE).agg(status.alias("status")).join(sizes, list(TABLE), "left").withColumns(counts)
+
+
 def new_fingerprints(prev: DataFrame, curr: DataFrame) -> DataFrame:
     """The distinct fingerprints ``fp`` of the new lines. Only digests are shuffled, never the lines."""
     prev_digests, curr_digests = (side.select(digest("line").alias("digest")) for side in (prev, curr))

@@ -10,7 +10,6 @@ from snapsift.keys import SNAPSHOT
 from snapsift.operators.compare import compare, compare_days, count_copies, is_new
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
-from snapsift.operators.timeline import on_consecutive_days
 from snapsift.runtime.manifests import collect_dates
 
 
@@ -28,10 +27,16 @@ def invalid_rows(dumps: DataFrame) -> DataFrame:
     return dumps.where(framed_hash(F.col("framed")).isNull())
 
 
-def new_hashes(dumps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per dump with one on the day before, the distinct ``old_hash`` values which that day lacks."""
-    comparison = compare_days(valid_rows(dumps).select("old_hash", *SNAPSHOT))
-    return on_consecutive_days(comparison.where(is_new()), calendar).select(*SNAPSHOT, "old_hash")
+def new_hashes(dumps: DataFrame) -> DataFrame:
+    """Per dump, the distinct ``old_hash`` values that the day before lacks, and a null one if both days have rows.
+
+    That null tells the dumps that can be compared at all, without reading them a second time.
+    """
+    hash_and_null = F.explode(F.array("old_hash", F.lit(None))).alias("old_hash")
+    comparison = compare_days(parse_dumps(dumps).select(hash_and_null, *SNAPSHOT))
+    on_both_days = (F.col("prev_copies") > 0) & (F.col("curr_copies") > 0)
+    wanted = F.when(F.col("old_hash").isNull(), on_both_days).otherwise(is_new())
+    return comparison.where(wanted).select(*SNAPSHOT, "old_hash")
 
 
 def lines_with_hashes(dumps: DataFrame, hashes: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from snapsift.functions.dates import is_dated
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Snapshot
 from snapsift.operators.skew import lookup
-from snapsift.runtime.manifests import held_if_short, manifest_frame
+from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.scratch import materialize
 
 
 def table_timeline() -> WindowSpec:
@@ -27,6 +28,9 @@ def snapshot_calendar(lines: DataFrame, headers: DataFrame | None = None) -> Dat
 
     ``prev_date`` and ``next_date`` are the table's neighbouring snapshots, however far away, and
     ``consecutive`` tells whether the previous one is of the previous calendar day.
+
+    The calendar is stored, since Spark cannot foresee that a summary of a huge table is tiny and would shuffle
+    whatever is joined to it before finding out.
     """
     evidence = lines.select(*SNAPSHOT)
     if headers is not None:
@@ -38,7 +42,7 @@ def snapshot_calendar(lines: DataFrame, headers: DataFrame | None = None) -> Dat
         F.lead("snap_date").over(table_timeline()).alias("next_date"),
         prev_date.eqNullSafe(F.date_sub("snap_date", 1)).alias("consecutive"),
     )
-    return held_if_short(calendar)
+    return materialize(calendar, "calendar")
 
 
 def rows_of(rows: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.keys import TABLE
+from snapsift.keys import RECORD, SNAPSHOT_SCHEMA, TABLE
 from snapsift.operators import history
 from snapsift.operators.skew import expand_copies
 from snapsift.operators.timeline import snapshot_calendar
+from snapsift.runtime.manifests import collect_snapshots, manifest_frame
 from snapsift.sources.stored_table import StoredTable
 
 _INTERVALS_SCHEMA = (
@@ -35,24 +36,27 @@ def archived_lines(archive: StoredTable, day: date) -> DataFrame:
 
 def version_table(spark: SparkSession, path: str) -> StoredTable:
     """The history of every record's versions."""
-    return StoredTable(spark, path, history.VERSIONS_SCHEMA, history.merge_versions)
+    return StoredTable(spark, path, history.VERSIONS_SCHEMA, history.merge_versions, keys=RECORD)
 
 
 def build_versions(versions: StoredTable, lines: DataFrame, headers: DataFrame, through: date) -> None:
     """Fill the version table from all backups up to ``through``, in one job."""
     early = F.col("snap_date") <= through
     calendar = snapshot_calendar(lines.where(early), headers.where(early))
-    versions.replace(history.record_versions(lines.where(early), calendar), through=through.isoformat())
+    latest = collect_snapshots(calendar.where(F.col("next_date").isNull()))
+    covered = {snapshot.table_path: snapshot.snap_id for snapshot in latest}
+    versions.replace(history.record_versions(lines.where(early), calendar), covered=covered)
 
 
 def extend_versions(versions: StoredTable, lines: DataFrame, headers: DataFrame, day: date) -> None:
     """Merge the backups of one more day, writing only the versions that it closes or opens.
 
-    Days must come in order. One that the table already covers changes nothing.
+    Each table's days must come in order, and one that its history already covers changes nothing. So for a table
+    whose backup came late, just call this again.
     """
-    if versions.note().get("through", "") >= day.isoformat():
-        return
-    on_day = F.col("snap_date") == day
-    snapshots = snapshot_calendar(lines.where(on_day), headers.where(on_day))
-    updates = history.version_updates(versions.read(), lines.where(on_day), snapshots)
-    versions.add(updates, through=day.isoformat())
+    on_day, covered = F.col("snap_date") == day, versions.note().get("covered", {})
+    arrived = collect_snapshots(snapshot_calendar(lines.where(on_day), headers.where(on_day)))
+    if due := [snapshot for snapshot in arrived if covered.get(snapshot.table_path, "") < snapshot.snap_id]:
+        snapshots = manifest_frame(versions.spark, due, SNAPSHOT_SCHEMA)
+        updates = history.version_updates(versions.read(), lines.where(on_day), snapshots)
+        versions.add(updates, covered=covered | {snapshot.table_path: snapshot.snap_id for snapshot in due})

@@ -1,5 +1,6 @@
-"""Publishing from a table that holds the whole history of lines: backfills, catch-ups and weekly deltas."""
+"""Publishing a whole history of backups: backfills, catch-ups, replayable feeds and weekly deltas."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,50 +8,73 @@ from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
 from snapsift.keys import ONE_DAY, TABLE, Run, Snapshot
-from snapsift.layout import Area
+from snapsift.layout import Area, Kind, Layout
 from snapsift.operators.changes import week_start, weekly_deltas
-from snapsift.operators.compare import compare_daily_lines, compare_runs
-from snapsift.operators.delta import counted_delta
-from snapsift.operators.timeline import rows_of, snapshot_calendar
-from snapsift.runtime.manifests import collect_runs, collect_snapshots
+from snapsift.operators.timeline import snapshot_calendar
+from snapsift.plans.runs import DeltaJob, Outcome, raise_failures
+from snapsift.runtime.manifests import collect_snapshots
 from snapsift.runtime.scratch import materialize
-from snapsift.sources.backups import header_files
+from snapsift.sources.backups import Backups, header_files, in_passes
 from snapsift.sources.deltas import publish_deltas
 
 
-def backfill(
-    lines: DataFrame,
-    area: Area,
-    headers: DataFrame | None = None,
-    since: date | None = None,
-    strict: bool = False,
-) -> list[Snapshot]:
+def _require_predecessors(backups: Backups, since: date) -> None:
+    for snapshots in in_passes(backups, since):
+        needed = {Run.nightly(snapshot).prev for snapshot in snapshots}
+        if missing := needed.difference(backups.snapshots({snapshot.snap_date for snapshot in needed})):
+            raise MissingBackupError(f"earlier backups are missing, first of all {min(missing)}")
+
+
+def backfill(backups: Backups, layout: Layout, since: date = date.min, strict: bool = False) -> list[Snapshot]:
     """Publish the delta of every table and day, from ``since`` on if given, and return the snapshots.
 
-    All days are compared in one shuffle. Each delta gets its own folder, which can be read or replaced
-    alone. A day whose table has no lines on the day before is an initial load and published whole;
-    with ``strict`` it is an error instead, raised before anything is written.
+    The history is taken in passes, and all days of a pass are compared in one shuffle. Each delta gets its own
+    folder, which can be read or replaced alone. A day whose table has no backup on the day before is an initial load
+    and published whole; with ``strict`` it is an error instead, raised before anything is written.
     """
-    if since:
-        lines = lines.where(F.col("snap_date") >= since - ONE_DAY)
-    present = set(collect_snapshots(lines))
-    targets = sorted(snapshot for snapshot in present if not since or snapshot.snap_date >= since)
-    if strict and (missing := sorted({Run.nightly(target).prev for target in targets} - present)):
-        raise MissingBackupError(f"{len(missing)} earlier backups are missing, first of all {missing[0]}")
-    deltas = rows_of(counted_delta(compare_daily_lines(lines)), targets)
-    sidecars = None if headers is None else header_files(rows_of(headers, targets))
-    publish_deltas(deltas, area, targets, sidecars)
-    return targets
-
-
-def catch_up(lines: DataFrame, headers: DataFrame, area: Area) -> list[Run]:
+    if strict:
+        _require_predecessors(backups, since)
+    job, published = DeltaJob(backups, layout, keep_dumps=False, allow_initial=True), []
+    for snapshots in in_passes(backups, since):
+        raise_failures(job.publish([Run.nightly(snapshot) for snapshot in snapshots]))
+        published += snapshots
+    return published
+
+
+def bases_in_passes(backups: Backups) -> Iterator[dict[Snapshot, date | None]]:
+    """Every snapshot with the date of its table's latest earlier one, however old; None for a table's first."""
+    latest: dict[tuple[str, str], date] = {}
+    for snapshots in in_passes(backups):
+        bases = {}
+        for snapshot in snapshots:
+            bases[snapshot], latest[snapshot.table] = latest.get(snapshot.table), snapshot.snap_date
+        yield bases
+
+
+def catch_up(backups: Backups, layout: Layout) -> list[Run]:
     """After each gap in a table's backups, publish the delta against the last backup before the gap."""
-    calendar = snapshot_calendar(lines, headers)
-    runs = collect_runs(calendar.where(F.col("prev_date").isNotNull() & ~F.col("consecutive")))
-    targets = [run.curr for run in runs]
-    deltas = counted_delta(compare_runs(lines, runs))
-    publish_deltas(deltas, area, targets, header_files(rows_of(headers, targets)))
-    return runs
+    job, published = DeltaJob(backups, layout, keep_dumps=False), []
+    for bases in bases_in_passes(backups):
+        runs = [Run(*curr, base) for curr, base in bases.items() if base and curr.snap_date > base + ONE_DAY]
+        raise_failures(job.publish(runs))
+        published += runs
+    return published
+
+
+def publish_feed(backups: Backups, layout: Layout, resume: bool = False) -> dict[Snapshot, Outcome]:
+    """Publish, for every snapshot, the lines that came and those that went since its table's previous one.
+
+    A table's first delta is the whole table, so either sink alone lets a receiver rebuild the distinct lines of every
+    snapshot. A table stops at its first failure, which its later days report too; the other tables go on.
+    """
+    job = DeltaJob(backups, layout, resume, keep_dumps=False, allow_initial=True, kinds=tuple(Kind))
+    outcomes: dict[Snapshot, Outcome] = {}
+    for bases in bases_in_passes(backups):
+        stopped = {snapshot.table: outcome for snapshot, outcome in outcomes.items() if outcome.error}
+        runs = [Run(*snapshot, base) if base else Run.nightly(snapshot) for snapshot, base in bases.items()]
+        done = job.publish([run for run in runs if run.curr.table not in stopped])
+        outcomes |= {run.curr: done.get(run) or stopped[run.curr.table] for run in runs}
+    return outcomes
 
 
 def compact_weeks(lines: DataFrame, headers: DataFrame, area: Area) -> DataFrame:

@@ -2,18 +2,27 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.errors import IncompleteStoreError
+from snapsift.functions.dates import is_dated
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Snapshot
 from snapsift.layout import Area
 from snapsift.operators.history import successive_line_changes
 from snapsift.operators.skew import expand_copies, lookup
 from snapsift.operators.timeline import snapshot_calendar
-from snapsift.runtime.manifests import collect_manifest, collect_snapshots, count_by_snapshot, manifest_frame
-from snapsift.runtime.scratch import interim_table
+from snapsift.runtime.manifests import (
+    collect_manifest,
+    collect_snapshots,
+    count_by_snapshot,
+    date_ranges,
+    manifest_frame,
+    snapshots_per_day,
+)
+from snapsift.runtime.scratch import interim_table, materialize
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import Parquet
@@ -43,58 +52,69 @@ class ChangeStore:
         return StoredTable(self.spark, f"{self.root}/index", f"{SNAPSHOT_SCHEMA}, n_changes bigint")
 
     def build(self, lines: DataFrame, headers: DataFrame) -> None:
-        """Fill the store from a whole history of backups."""
-        snapshots = collect_snapshots(snapshot_calendar(lines, headers))
-        calendar = snapshot_calendar(manifest_frame(self.spark, snapshots, SNAPSHOT_SCHEMA))
-        change = F.col("curr_copies") - F.col("prev_copies")
-        changes = successive_line_changes(lines, calendar).withColumn("change", change)
-        self.index.replace(self._write_sets(changes, snapshots))
+        """Fill the store from a whole history of backups, writing its folders one date range at a time."""
+        calendar, change = snapshot_calendar(lines, headers), F.col("curr_copies") - F.col("prev_copies")
+        changes = successive_line_changes(lines, calendar).select(*SNAPSHOT, "line", change.alias("change"))
+        entries = [manifest_frame(self.spark, [], self.index.schema)]
+        with interim_table(changes, "changes") as stored:
+            for days in date_ranges(snapshots_per_day(calendar)):
+                snapshots = collect_snapshots(calendar.where(is_dated(days)))
+                entries.append(self._write_sets(stored.where(is_dated(days)), snapshots))
+        self.index.replace(reduce(DataFrame.union, entries))
 
     def extend(self, lines: DataFrame, headers: DataFrame, day: date) -> None:
         """Add the backups of one more day, after which they need not be kept. Known days change nothing."""
-        latest = _latest_per_table(collect_snapshots(self.index.read()))
+        latest = {snapshot.table: snapshot for snapshot in collect_snapshots(self._latest_sets(date.max))}
         on_day = F.col("snap_date") == day
         arrived = collect_snapshots(snapshot_calendar(lines.where(on_day), headers.where(on_day)))
         due = [new for new in arrived if new.table not in latest or latest[new.table].snap_date < day]
         if not due:
             return
-        undone = self._checked_sets(day)[0].select(*TABLE, "line", (-F.col("change")).alias("change"))
+        undone = self._checked_sets(day).withColumn("change", -F.col("change"))
         done = lines.where(on_day).select(*TABLE, "line", F.lit(1).cast("bigint").alias("change"))
         dated = lookup(undone.unionByName(done), manifest_frame(self.spark, due, SNAPSHOT_SCHEMA), TABLE)
-        changes = dated.groupBy("line", *SNAPSHOT).agg(F.sum("change").alias("change")).where("change != 0")
-        self.index.add(self._write_sets(changes, due))
+        with interim_table(_net_changes(dated, SNAPSHOT), "changes") as changes:
+            self.index.add(self._write_sets(changes, due))
 
     def restore(self, as_of: date) -> DataFrame:
         """Each table's lines, copies included, in its latest snapshot (``restored_date``) up to ``as_of``."""
-        changes, snapshots = self._checked_sets(as_of)
-        counted = changes.groupBy("line", *TABLE).agg(F.sum("change").alias("copies"))
-        restored = manifest_frame(self.spark, _latest_per_table(snapshots).values(), SNAPSHOT_SCHEMA)
-        dated = lookup(counted, restored, TABLE).withColumnRenamed("snap_date", "restored_date")
-        return expand_copies(dated.select(*TABLE, "restored_date", "line", "copies"))
+        dated = lookup(_net_changes(self._checked_sets(as_of), TABLE), self._latest_sets(as_of), TABLE)
+        renamed = dated.withColumnsRenamed({"snap_date": "restored_date", "change": "copies"})
+        return expand_copies(renamed.select(*TABLE, "restored_date", "line", "copies"))
+
+    def _latest_sets(self, as_of: date) -> DataFrame:
+        listed = self.index.read().where(F.col("snap_date") <= as_of)
+        return listed.groupBy(*TABLE).agg(F.max("snap_date").alias("snap_date"))
 
     def _write_sets(self, changes: DataFrame, snapshots: list[Snapshot]) -> DataFrame:
         """Write the change sets and return their rows for the index."""
-        with interim_table(changes.select(*SNAPSHOT, "line", "change"), "changes") as rows:
-            volumes = measure(rows.withColumn("copies", F.lit(1)), Snapshot, snapshots)
-            spread = spread_over_tasks(rows, {snapshot: size.n_bytes for snapshot, size in volumes.items()})
-            folders.write_folders(spread, self.sets, snapshots, CHANGE_SET_FORMAT)
+        volumes = measure(changes.withColumn("copies", F.lit(1)), Snapshot, snapshots)
+        spread = spread_over_tasks(changes, {snapshot: size.n_bytes for snapshot, size in volumes.items()})
+        folders.write_folders(spread, self.sets, snapshots, CHANGE_SET_FORMAT)
         entries = [(*snapshot, volume.n_rows) for snapshot, volume in volumes.items()]
         return manifest_frame(self.spark, entries, self.index.schema).coalesce(1)
 
-    def _checked_sets(self, as_of: date) -> tuple[DataFrame, list[Snapshot]]:
-        """The rows of all change sets up to a date, and their snapshots."""
+    def _checked_sets(self, as_of: date) -> DataFrame:
+        """All tables' changes up to a date. Each date range is added up and stored before the next is opened."""
         if not self.index.exists():
             raise IncompleteStoreError(f"no change store at {self.root}")
-        listed = collect_manifest(self.index.read().where(F.col("snap_date") <= as_of))
-        expected = {Snapshot(*row[:3]): row.n_changes for row in listed}
+        listed = self.index.read().where(F.col("snap_date") <= as_of)
+        changes = folders.read_folders(self.spark, self.sets, [], CHANGE_SET_FORMAT).drop("snap_date")
+        for number, days in enumerate(date_ranges(snapshots_per_day(listed))):
+            earlier = materialize(_net_changes(changes, TABLE), "restored") if number else changes
+            changes = earlier.unionByName(self._checked_range(listed.where(is_dated(days))).drop("snap_date"))
+        return changes
+
+    def _checked_range(self, listed: DataFrame) -> DataFrame:
+        expected = {Snapshot(*row[:3]): row.n_changes for row in collect_manifest(listed)}
         present = folders.existing_folders(self.spark, self.sets, expected)
         changes = folders.read_folders(self.spark, self.sets, present, CHANGE_SET_FORMAT)
         found = dict.fromkeys(present, 0) | count_by_snapshot(changes)
         if broken := sorted(snapshot for snapshot, size in expected.items() if found.get(snapshot) != size):
             first = self.sets.folder(broken[0])
             raise IncompleteStoreError(f"{len(broken)} change sets are missing or cut short, first {first}")
-        return changes, list(expected)
+        return changes
 
 
-def _latest_per_table(snapshots: list[Snapshot]) -> dict[tuple[str, str], Snapshot]:
-    return {snapshot.table: snapshot for snapshot in sorted(snapshots)}
+def _net_changes(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return changes.groupBy("line", *keys).agg(F.sum("change").alias("change")).where("change != 0")

@@ -4,13 +4,13 @@ from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapsift.keys import ONE_DAY, SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot, today
+from snapsift.keys import ONE_DAY, SNAPSHOT_SCHEMA, Run, Snapshot, today
 from snapsift.layout import HEADER_FILE, Layout
+from snapsift.plans.cutover import publish_from_dumps
 from snapsift.plans.runs import DeltaJob, Outcome, Status
-from snapsift.runtime.manifests import manifest_frame
-from snapsift.sources.backups import BackupFolders, Backups, header_line
+from snapsift.runtime.manifests import count_by_snapshot, manifest_frame
+from snapsift.sources.backups import BackupFolders, Backups, header_line, in_passes
 from snapsift.sources.dumps import ensure_dumps, read_dumps
 from snapsift.sources.folders import read_sidecars, unsealed
 
@@ -34,11 +34,13 @@ def publish_batch(
     run_date: date | None = None,
     resume: bool = False,
     held: Collection[Snapshot] = (),
+    from_dumps: bool = False,
 ) -> DataFrame:
     """Publish the delta of the day before ``run_date`` (default: today, UTC) for every listed table.
 
     No table's trouble stops another. With ``resume`` the batch picks up after a stop: it learns from the
     markers what is finished and redoes the rest. Runs that involve a snapshot in ``held`` are not made.
+    With ``from_dumps``, a table whose earlier backup is gone is compared with the dump of it.
 
     Returns one row per distinct label: its ``status``, and where that is 'published' the delta's size and
     ``header_line``. ``error`` says why a table 'failed'.
@@ -47,7 +49,8 @@ def publish_batch(
     tables = {label: parse_label(label) for label in labels}
     runs = {label: Run.nightly(Snapshot(snap_date, *names)) for label, names in tables.items() if names}
     cleared = [run for run in runs.values() if run.prev not in held and run.curr not in held]
-    outcomes = DeltaJob(BackupFolders(spark, layout.backups), layout, resume).publish(cleared)
+    job = DeltaJob(BackupFolders(spark, layout.backups), layout, resume)
+    outcomes = publish_from_dumps(job, cleared) if from_dumps else job.publish(cleared)
     published = [run.curr for run, outcome in outcomes.items() if outcome.status == Status.PUBLISHED]
     sidecars = read_sidecars(spark, layout.deltas, published, HEADER_FILE)
     headers = {snapshot: header_line(content) for snapshot, content in sidecars.items()}
@@ -69,23 +72,16 @@ def publish_history(backups: Backups, layout: Layout, days_per_pass: int = 7) ->
     order. Each backup is read once, to make its dump, which is then both that day's later side and the next
     day's earlier side. Returns one row per snapshot with ``status``, ``n_dump_rows`` and the delta's size.
     """
-    spark, snapshots = backups.spark, backups.snapshots()
-    days = sorted({snapshot.snap_date for snapshot in snapshots})
-    outcomes: dict[Run, Outcome] = {}
-    for start in range(0, len(days), days_per_pass):
-        due = set(days[start : start + days_per_pass])
-        runs = [Run.nightly(snapshot) for snapshot in snapshots if snapshot.snap_date in due]
-        outcomes |= DeltaJob(backups, layout).publish(runs)
-
-    # A backup with no neighbour on either side was in no comparison, but the day after it may still come.
-    compared = {run.prev for run, outcome in outcomes.items() if outcome.status != Status.MISSING_PREV}
-    alone = {run.curr for run, outcome in outcomes.items() if outcome.status == Status.MISSING_PREV}
-    ensure_dumps(backups, layout.dumps, alone - compared)
-
-    dumped = set(snapshots) - set(unsealed(spark, layout.dumps, snapshots))
-    dump_rows = read_dumps(spark, layout.dumps, dumped).groupBy(*SNAPSHOT).count()
-    entries = [(*run.curr, *_counts(outcome)) for run, outcome in outcomes.items()]
-    manifest = manifest_frame(spark, entries, f"{SNAPSHOT_SCHEMA}, {_COUNTS_SCHEMA}")
-    return manifest.join(dump_rows, list(SNAPSHOT), "left").select(
-        *SNAPSHOT, "status", F.coalesce("count", F.lit(0)).alias("n_dump_rows"), "n_new_rows", "n_new_keys"
-    )
+    spark, entries = backups.spark, []
+    for snapshots in in_passes(backups, max_days=days_per_pass):
+        outcomes = DeltaJob(backups, layout).publish([Run.nightly(snapshot) for snapshot in snapshots])
+        # A backup with no neighbour on either side was in no comparison, but the day after it may still come.
+        compared = {run.prev for run, outcome in outcomes.items() if outcome.status != Status.MISSING_PREV}
+        alone = {run.curr for run, outcome in outcomes.items() if outcome.status == Status.MISSING_PREV}
+        ensure_dumps(backups, layout.dumps, alone - compared)
+
+        dumped = set(snapshots) - set(unsealed(spark, layout.dumps, snapshots))
+        n_rows = count_by_snapshot(read_dumps(spark, layout.dumps, dumped))
+        entries += [(*run.curr, n_rows.get(run.curr, 0), *_counts(outcome)) for run, outcome in outcomes.items()]
+    manifest = manifest_frame(spark, entries, f"{SNAPSHOT_SCHEMA}, n_dump_rows bigint, {_COUNTS_SCHEMA}")
+    return manifest.select(*Snapshot._fields, "status", "n_dump_rows", "n_new_rows", "n_new_keys")

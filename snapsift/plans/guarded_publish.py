@@ -1,27 +1,26 @@
 """Publishing only the deltas of backups that look sound."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
-from snapsift.layout import Area
+from snapsift.layout import Layout
 from snapsift.models.suspects import judge_snapshots
-from snapsift.operators.compare import compare_runs
-from snapsift.operators.delta import counted_delta
+from snapsift.plans.runs import DeltaJob, raise_failures
 from snapsift.runtime.manifests import collect_runs, collect_snapshots, manifest_frame
 from snapsift.runtime.scratch import materialize
-from snapsift.sources.backups import BackupFolders, header_files
-from snapsift.sources.deltas import publish_deltas
+from snapsift.sources.backups import BackupFolders, BackupTable
 
 
-def suspect_backups(backups: BackupFolders, since: date) -> list[Snapshot]:
-    """The backups for a nightly batch to hold back, judged among all from ``since`` on."""
-    return collect_snapshots(judge_snapshots(*backups.as_tables(since)).where("hold"))
+def suspect_backups(backups: BackupFolders, since: date, vouched: Collection[Snapshot] = ()) -> list[Snapshot]:
+    """The backups for a nightly batch to hold back, each judged by the sound ones before it from ``since`` on."""
+    return collect_snapshots(judge_snapshots(*backups.as_tables(since), vouched).where("hold"))
 
 
-def publish_trusted(lines: DataFrame, headers: DataFrame, area: Area) -> DataFrame:
+def publish_trusted(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
     """Publish each sound backup's delta against the last sound one before it; suspects get no folder.
 
     Returns the rows of ``judge_snapshots`` with ``n_new_rows``, null where nothing was published.
@@ -29,8 +28,8 @@ def publish_trusted(lines: DataFrame, headers: DataFrame, area: Area) -> DataFra
     judged = materialize(judge_snapshots(lines, headers), "verdicts")
     cleared = judged.where(~F.col("hold") & F.col("base_date").isNotNull())
     runs = collect_runs(cleared.withColumnRenamed("base_date", "prev_date"))
-    deltas = counted_delta(compare_runs(lines, runs))
-    sizes = publish_deltas(deltas, area, [run.curr for run in runs], header_files(headers))
-    entries = [(*snapshot, size.n_new_rows) for snapshot, size in sizes.items()]
+    outcomes = DeltaJob(BackupTable.of(lines, headers), layout, keep_dumps=False).publish(runs)
+    raise_failures(outcomes)
+    entries = [(*run.curr, outcome.n_new_rows) for run, outcome in outcomes.items()]
     published = manifest_frame(lines.sparkSession, entries, f"{SNAPSHOT_SCHEMA}, n_new_rows bigint")
     return judged.join(published, list(SNAPSHOT), "left")

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.functions.dates import is_dated
-from snapsift.keys import SNAPSHOT, Run, sides_of
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, sides_of
 from snapsift.layout import Layout
-from snapsift.operators.compare import compare
 from snapsift.plans.runs import DeltaJob, raise_failures
-from snapsift.runtime.scratch import materialize
+from snapsift.runtime.storage import Storage, literal_path, unique_name
 from snapsift.sources.backups import Backups, BackupTable
-from snapsift.sources.deltas import read_deltas
+from snapsift.sources.deltas import Delivery, read_deltas
 from snapsift.sources.folders import unsealed
 
+CORRECTIONS_SCHEMA = f"{SNAPSHOT_SCHEMA}, line string, first_copies bigint, final_copies bigint"
+
 
 def publish_as_of_each_night(arrivals: DataFrame, layout: Layout, runs: Sequence[Run]) -> None:
     """Make nightly runs from the lines that had ``arrived_at`` the store by the midnight ending their day.
@@ -28,25 +29,41 @@ def publish_as_of_each_night(arrivals: DataFrame, layout: Layout, runs: Sequence
         is_later_side = is_dated(run.snap_date for run in nights)
         run_date = F.when(is_later_side, F.col("snap_date")).otherwise(F.date_add("snap_date", 1))
         seen = arrivals.where(F.col("arrived_at").cast("date") <= run_date)
-        raise_failures(DeltaJob(BackupTable(seen, announced=sides_of(runs)), layout).publish(nights))
+        backups = BackupTable.announcing(seen, dict.fromkeys(sides_of(runs)))
+        raise_failures(DeltaJob(backups, layout).publish(nights))
+
+
+def _corrections(delivery: Delivery) -> DataFrame:
+    """How a delivery differs from the sealed folders that it is about to replace."""
+    spark, area = delivery.counted.sparkSession, delivery.sinks[0]
+    delivered = delivery.volumes.keys() - unsealed(spark, area, delivery.volumes)
+    first = read_deltas(spark, area, delivered).withColumn("was_sent", F.lit(True))
+    return (
+        delivery.counted.unionByName(first, allowMissingColumns=True)
+        .groupBy(*SNAPSHOT, "line")
+        .agg(F.count("was_sent").alias("first_copies"), F.coalesce(F.sum("copies"), F.lit(0)).alias("final_copies"))
+        .where(F.col("first_copies") != F.col("final_copies"))
+    )
+
 
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """What all attempts of a rerun stored at ``path``, each correction once."""
+    stored = spark.read.schema(CORRECTIONS_SCHEMA).parquet(literal_path(path))
+    return stored.drop("attempt").distinct()
 
-def rerun_stale(backups: Backups, layout: Layout, runs: Sequence[Run]) -> DataFrame:
+
+def rerun_stale(backups: Backups, layout: Layout, runs: Sequence[Run], corrections_path: str) -> DataFrame:
     """Redo those of the runs whose input has changed since, and return the corrections for receivers.
 
-    Only changed backups are dumped again and only the deltas that depend on them are replaced. The result
-    has a row for each line whose copies differ between the two deltas: ``first_copies``, ``final_copies``.
+    Only changed backups are dumped again and only the deltas that depend on them are replaced. There is a correction
+    for each line whose copies differ between the two deltas: ``first_copies``, ``final_copies``. They are added to
+    ``corrections_path`` before their delta is touched, so after a stop, a second call with that path loses none.
     """
-    spark = backups.spark
-    job = DeltaJob(backups, layout)
-    stale = job.stale(runs)
-    targets = {run.curr for run in stale}
-    delivered = targets - set(unsealed(spark, layout.deltas, targets))
-    first = materialize(read_deltas(spark, layout.deltas, delivered), "first-deltas")
-    raise_failures(job.publish(stale))
-    return (
-        compare(first, read_deltas(spark, layout.deltas, targets))
-        .where(F.col("prev_copies") != F.col("curr_copies"))
-        .withColumnsRenamed({"prev_copies": "first_copies", "curr_copies": "final_copies"})
-        .select(*SNAPSHOT, "line", "first_copies", "final_copies")
-    )
+
+    def store_corrections(delivery: Delivery) -> None:
+        _corrections(delivery).write.parquet(f"{corrections_path}/attempt={unique_name()}")
+
+    Storage(backups.spark, corrections_path).make_folder(corrections_path)
+    job = DeltaJob(backups, layout, allow_initial=True, before_publishing=store_corrections)
+    raise_failures(job.publish(job.stale(runs)))
+    return read_corrections(backups.spark, corrections_path)

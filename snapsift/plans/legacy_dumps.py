@@ -3,17 +3,20 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import digest_hex
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, Snapshot
-from snapsift.layout import FINGERPRINT_FOLDER, QUARANTINE_FOLDER, Area, Layout
+from snapsift.keys import SNAPSHOT, Snapshot
+from snapsift.layout import FINGERPRINT_FOLDER, MARKER_FILE, QUARANTINE_FOLDER, Area, Layout
 from snapsift.operators import legacy
-from snapsift.operators.timeline import snapshot_calendar
-from snapsift.runtime.manifests import count_by_snapshot, manifest_frame
+from snapsift.operators.timeline import rows_of
+from snapsift.runtime.manifests import collect_snapshots, count_by_snapshot
 from snapsift.runtime.scratch import interim_table
+from snapsift.runtime.storage import Storage, concurrently
 from snapsift.sources import folders
 from snapsift.sources.backups import Backups, write_backups
-from snapsift.sources.deltas import write_deltas
+from snapsift.sources.deltas import Delivery, deliver_or_raise
+from snapsift.sources.dumps import dump_signatures
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import GZIP_TEXT, Parquet
 
@@ -21,6 +24,18 @@ FINGERPRINT_SET_FORMAT = Parquet("digest binary, copies bigint")
 _SET_ROW_BYTES = 40
 
 
+def sealed_legacy_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> list[Snapshot]:
+    """Those of the snapshots whose dump was finished and is text. Parquet dumps lie in the same area."""
+    storage = Storage(spark, area.root)
+    others = sorted(folders.existing_folders(spark, area, snapshots) - dump_signatures(spark, area, snapshots).keys())
+    listings = concurrently(lambda snapshot: storage.file_names(area.folder(snapshot)), others)
+    return [
+        snapshot
+        for snapshot, names in zip(others, listings, strict=True)
+        if MARKER_FILE in names and not any(name.endswith(".parquet") for name in names)
+    ]
+
+
 def read_legacy_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> DataFrame:
     """The snapshot columns and the ``framed`` rows of dumps stored as gzip text."""
     return folders.read_folders(spark, area, snapshots, GZIP_TEXT).withColumnRenamed("line", "framed")
@@ -30,23 +45,21 @@ def publish_by_old_hashes(backups: Backups, layout: Layout) -> dict[Snapshot, in
     """Publish the delta of every old dump that has one on the day before, judged by the hashes alone.
 
     This gives what the old dumps always gave, collisions included; the backups only supply the headers.
-    Returns the number of distinct new hashes of each delta, which is also what its marker holds.
+    A folder that is empty, unsealed or Parquet is no old dump. Returns the number of distinct new hashes of each
+    delta, which is also what its marker holds.
     """
     spark = backups.spark
-    stored = set(folders.list_folders(spark, layout.dumps))
-    dumps = read_legacy_dumps(spark, layout.dumps, stored)
-    calendar = snapshot_calendar(manifest_frame(spark, stored, SNAPSHOT_SCHEMA))
-    counts = {snapshot: 0 for snapshot in stored if Run.nightly(snapshot).prev in stored}
-    headers = backups.headers(counts)
-    with interim_table(legacy.new_hashes(dumps, calendar), "new-hashes") as hashes:
+    stored = sealed_legacy_dumps(spark, layout.dumps, folders.list_folders(spark, layout.dumps))
+    with interim_table(legacy.new_hashes(read_legacy_dumps(spark, layout.dumps, stored)), "new-hashes") as found:
+        targets = collect_snapshots(found.where(F.col("old_hash").isNull()))
+        hashes = rows_of(found.dropna(), targets)
         n_new = count_by_snapshot(hashes)
-        counts |= n_new
+        counts = dict.fromkeys(targets, 0) | n_new
         later_dumps = read_legacy_dumps(spark, layout.dumps, n_new)
         with interim_table(legacy.lines_with_hashes(later_dumps, hashes), "deltas") as deltas:
             measured = measure(deltas, Snapshot, counts)
             volumes = {target: measured[target]._replace(n_entries=count) for target, count in counts.items()}
-            for sink in layout.sinks:
-                write_deltas(deltas, sink, volumes, headers)
+            deliver_or_raise(Delivery(deltas, layout.sinks, volumes, backups.headers(targets)))
     return counts
 
 

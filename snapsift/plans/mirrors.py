@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.errors import IncompleteStoreError
-from snapsift.functions.dates import is_dated
-from snapsift.keys import ONE_DAY, RECORD
+from snapsift.keys import RECORD, Run, Snapshot, sides_of
 from snapsift.layout import Area
 from snapsift.operators.compare import compare_daily_lines, is_new, with_record_key
 from snapsift.operators.mirror import RECORDS_SCHEMA, merge_outcomes, newest_per_key, one_line_per_key
-from snapsift.operators.timeline import snapshot_calendar
-from snapsift.runtime.manifests import collect_dates
+from snapsift.operators.timeline import rows_of, snapshot_calendar
 from snapsift.runtime.scratch import materialize
+from snapsift.sources.backups import BackupTable, in_passes
 from snapsift.sources.deltas import read_deltas
 from snapsift.sources.folders import list_folders, unsealed
 from snapsift.sources.stored_table import StoredTable
@@ -26,40 +25,54 @@ def _merge_upserts(records: DataFrame) -> DataFrame:
 
 def upserted_mirror(spark: SparkSession, path: str) -> StoredTable:
     """A mirror that knows of each record how many deltas held it and the date of the latest."""
-    return StoredTable(spark, path, f"{RECORDS_SCHEMA}, n_applied bigint, applied_date date", _merge_upserts)
+    schema = f"{RECORDS_SCHEMA}, n_applied bigint, applied_date date"
+    return StoredTable(spark, path, schema, _merge_upserts, keys=RECORD)
 
 
 def start_upserted_mirror(mirror: StoredTable, lines: DataFrame, as_of: date) -> None:
     """Load a new mirror with a copy of the database as of a date. An existing mirror is left alone."""
     if not mirror.exists():
         unapplied = {"n_applied": F.lit(0).cast("bigint"), "applied_date": F.lit(None).cast("date")}
-        mirror.replace(one_line_per_key(lines).withColumns(unapplied), as_of=as_of.isoformat(), applied=[])
+        mirror.replace(one_line_per_key(lines).withColumns(unapplied), as_of=as_of.isoformat(), applied={})
 
 
-def _pending_days(mirror: StoredTable, days: Iterable[date]) -> list[date]:
+def _day_bit(note: dict, snapshot: Snapshot) -> int:
+    """A table's applied days are noted as the bits of one number, the lowest for the day after ``as_of``."""
+    days_after = (snapshot.snap_date - date.fromisoformat(note["as_of"])).days
+    return 1 << days_after - 1 if days_after > 0 else 0
+
+
+def _pending(mirror: StoredTable, snapshots: Iterable[Snapshot]) -> list[Snapshot]:
     note = mirror.note()
-    return sorted({day for day in days if day.isoformat() > note["as_of"] and day.isoformat() not in note["applied"]})
+    return sorted(one for one in snapshots if _day_bit(note, one) & ~note["applied"].get(one.table_path, 0))
 
 
-def _upsert(mirror: StoredTable, deltas: DataFrame, days: list[date]) -> None:
-    """The latest delta with a key wins, so all days are folded in one job. Deltas carry no removals.
+def _upsert(mirror: StoredTable, deltas: DataFrame, snapshots: list[Snapshot]) -> None:
+    """The latest delta with a key wins, so days are folded in one job and may come late. Deltas carry no removals.
 
-    The days are recorded in the same commit as the rows, so a restart neither skips nor repeats one.
+    Each table's days are recorded in the same commit as the rows, so a restart neither skips nor repeats one.
     """
+    note = mirror.note()
+    applied = note["applied"]
+    for snapshot in snapshots:
+        applied[snapshot.table_path] = applied.get(snapshot.table_path, 0) | _day_bit(note, snapshot)
     upserts = (
         with_record_key(deltas)
         .groupBy(*RECORD, F.col("snap_date").alias("applied_date"))
         .agg(F.max("line").alias("line"), F.lit(1).cast("bigint").alias("n_applied"))
     )
-    mirror.add(_merge_upserts(upserts), applied=[*mirror.note()["applied"], *(day.isoformat() for day in days)])
+    mirror.add(_merge_upserts(upserts), applied=applied)
 
 
 def apply_deltas(mirror: StoredTable, lines: DataFrame) -> list[date]:
-    """Upsert the delta of each day of the backups that the mirror has not had yet, and return those days."""
-    if pending := _pending_days(mirror, collect_dates(lines)):
-        needed = lines.where(is_dated([*pending, *(day - ONE_DAY for day in pending)]))
-        _upsert(mirror, compare_daily_lines(needed).where(is_new() & is_dated(pending)), pending)
-    return pending
+    """Upsert the delta of each table and day of the backups that the mirror has not had yet; return those days."""
+    days = set()
+    for snapshots in in_passes(BackupTable.announcing(lines)):
+        if pending := _pending(mirror, snapshots):
+            needed = rows_of(lines, sides_of(map(Run.nightly, pending)))
+            _upsert(mirror, rows_of(compare_daily_lines(needed).where(is_new()), pending), pending)
+            days |= {snapshot.snap_date for snapshot in pending}
+    return sorted(days)
 
 
 def apply_published(mirror: StoredTable, deltas: Area, through: date) -> list[date]:
@@ -68,12 +81,11 @@ def apply_published(mirror: StoredTable, deltas: Area, through: date) -> list[da
     ``through`` is the last day whose batch has ended. Fails before changing anything if a folder has no marker.
     """
     published = [folder for folder in list_folders(mirror.spark, deltas) if folder.snap_date <= through]
-    if pending := _pending_days(mirror, (folder.snap_date for folder in published)):
-        due = [folder for folder in published if folder.snap_date in pending]
-        if incomplete := unsealed(mirror.spark, deltas, due):
+    if pending := _pending(mirror, published):
+        if incomplete := unsealed(mirror.spark, deltas, pending):
             raise IncompleteStoreError(f"no marker in {deltas.folder(incomplete[0])}")
-        _upsert(mirror, read_deltas(mirror.spark, deltas, due), pending)
-    return pending
+        _upsert(mirror, read_deltas(mirror.spark, deltas, pending), pending)
+    return sorted({folder.snap_date for folder in pending})
 
 
 def plain_mirror(spark: SparkSession, path: str) -> StoredTable:

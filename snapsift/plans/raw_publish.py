@@ -5,13 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT, TABLE, Run, Snapshot
-from snapsift.layout import HEADER_FILE, Area
-from snapsift.operators.compare import compare_runs
-from snapsift.operators.delta import counted_delta
-from snapsift.plans.runs import Status
+from snapsift.keys import SNAPSHOT, TABLE, Run
+from snapsift.layout import HEADER_FILE, Layout
+from snapsift.plans.runs import DeltaJob, Status, raise_failures
 from snapsift.runtime.manifests import collect_manifest, manifest_frame
-from snapsift.sources.deltas import publish_deltas
+from snapsift.sources.backups import BackupTable
 from snapsift.sources.raw_files import locate_files, scan_files
 
 DAMAGED = "damaged"
@@ -22,7 +20,7 @@ _REPORT_SCHEMA = (
 )
 
 
-def publish_raw_files(files: DataFrame, prev: date, curr: date, area: Area, damaged_path: str) -> DataFrame:
+def publish_raw_files(files: DataFrame, prev: date, curr: date, layout: Layout, damaged_path: str) -> DataFrame:
     """Publish the delta of every table whose files of both days are sound, and report on all tables.
 
     Any file, even a sidecar, makes a snapshot exist. ``status`` is 'missing_curr', 'missing_prev', 'damaged'
@@ -33,14 +31,12 @@ def publish_raw_files(files: DataFrame, prev: date, curr: date, area: Area, dama
     tables = collect_manifest(_judge_tables(located, scan.damaged, prev, curr))
     runs = [Run(curr, *table[:2], prev) for table in tables if table.status == Status.PUBLISHED]
 
-    header_rows = located.where((F.col("file_name") == HEADER_FILE) & (F.col("snap_date") == curr))
-    headers = {
-        Snapshot(*row[:3]): bytes(row.file_bytes)
-        for row in collect_manifest(header_rows.select(*SNAPSHOT, "file_bytes"))
-    }
-    deltas = counted_delta(compare_runs(scan.lines, runs))
-    sizes = publish_deltas(deltas, area, [run.curr for run in runs], headers)
-    report = [(*table, *sizes.get(Snapshot(curr, *table[:2]), (None, None))) for table in tables]
+    header = F.when(F.col("file_name") == HEADER_FILE, F.col("file_bytes"))
+    backups = BackupTable(scan.lines, located.select(*SNAPSHOT, header.alias("header_file")))
+    outcomes = DeltaJob(backups, layout, keep_dumps=False).publish(runs)
+    raise_failures(outcomes)
+    sizes = {run.curr.table: (outcome.n_new_rows, outcome.n_new_keys) for run, outcome in outcomes.items()}
+    report = [(*table, *sizes.get(table[:2], (None, None))) for table in tables]
     return manifest_frame(files.sparkSession, report, _REPORT_SCHEMA)
 
 

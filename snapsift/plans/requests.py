@@ -13,7 +13,8 @@ from snapsift.runtime.manifests import collect_manifest, collect_runs, manifest_
 from snapsift.sources.backups import Backups
 
 
-def _with_dates(launches: DataFrame) -> DataFrame:
+def with_dates(launches: DataFrame) -> DataFrame:
+    """The ``prev_date`` and ``snap_date`` that the two ids spell; null where one is no real date."""
     dates = {"prev_date": parse_snap_id(F.col("prev_id")), "snap_date": parse_snap_id(F.col("curr_id"))}
     return launches.withColumns(dates)
 
@@ -26,7 +27,7 @@ def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> Dat
     or 'failed'; only 'done' comes with ``n_new_rows`` and ``n_new_keys``.
     """
     spark = requests.sparkSession
-    dated = _with_dates(with_default_ids(requests))
+    dated = with_dates(with_default_ids(requests))
     latest = (
         dated.dropna(subset=["prev_date", "snap_date"])
         .groupBy(*Run._fields)
@@ -47,4 +48,4 @@ def serve_requests(requests: DataFrame, backups: Backups, layout: Layout) -> Dat
 
 def serve_triggers(triggers: DataFrame, backups: Backups, layout: Layout) -> dict[Run, Outcome]:
     """Carry out the runs that ``RunTriggers`` has stored. Finished ones are kept, so this can be called on a timer."""
-    return DeltaJob(backups, layout, resume=True).publish(collect_runs(_with_dates(triggers)))
+    return DeltaJob(backups, layout, resume=True).publish(collect_runs(with_dates(triggers)))

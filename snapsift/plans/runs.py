@@ -1,33 +1,38 @@
-"""The delta job for any number of runs: dump the backups, compare the dumps, publish what is new.
+"""The delta job for any number of runs, and the one path by which all jobs publish what they compare.
 
-Small tables share their Spark jobs, so that thousands of them cost little more than one. Large tables get
-jobs of their own, which write straight to their folders. If a shared job fails, its runs are retried in
-halves until the failure is confined to the run that causes it.
+Small tables share their Spark jobs, so that thousands of them cost little more than one. Large tables get jobs of
+their own. If a shared comparison fails, its runs are retried in halves until the failure is confined to the run that
+causes it. Nothing has been published by then, and nothing is retried once publishing has begun.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
+from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapsift.keys import RUN_SCHEMA, Run, Snapshot, sides_of
-from snapsift.layout import Layout
-from snapsift.operators.compare import compare_runs
+from snapsift.keys import RUN_SCHEMA, Run, Snapshot, grouped, sides_of
+from snapsift.layout import Area, Kind, Layout
+from snapsift.operators.compare import compare_history, compare_runs, is_new, is_removed
 from snapsift.operators.delta import counted_delta
 from snapsift.operators.skew import lookup
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import interim_table, shared_root
-from snapsift.runtime.storage import concurrently
+from snapsift.runtime.storage import check_writable, concurrently
 from snapsift.sources.backups import Backups, Inventory
-from snapsift.sources.deltas import write_deltas
-from snapsift.sources.dumps import diff_dumps, refresh_dumps
+from snapsift.sources.deltas import Delivery, deliver
+from snapsift.sources.dumps import diff_dumps, read_dumps, refresh_dumps
 from snapsift.sources.file_sizing import measure
 from snapsift.sources.folders import list_folders, unsealed
-from snapsift.sources.input_records import InputRecord, read_input_records, write_input_records
+from snapsift.sources.input_records import InputRecord, initial_loads, read_input_records, write_input_records
 
 log = logging.getLogger(__name__)
 
@@ -55,38 +60,62 @@ class Outcome:
     error: Exception | None = None
 
 
-def _group_by_size(runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> list[list[Run]]:
+class StandIn(NamedTuple):
+    """Where the digests of a backup that no longer exists are stored, and what identifies them."""
+
+    area: Area
+    signature: str
+
+
+def _group_by_size(runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> Iterable[list[Run]]:
     """One group for each large table and one for all others. No two groups touch the same folder."""
     table_bytes: Counter[tuple[str, str]] = Counter()
     for snapshot, state in inventory.items():
         table_bytes[snapshot.table] += state.n_bytes
-    groups: dict[tuple[str, str] | None, list[Run]] = {}
-    for run in runs:
-        table = run.curr.table
-        groups.setdefault(table if table_bytes[table] > OWN_JOB_BYTES else None, []).append(run)
-    return list(groups.values())
+    return grouped(runs, lambda run: run.curr.table if table_bytes[run.curr.table] > OWN_JOB_BYTES else None).values()
 
 
 def _of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     return lookup(rows, manifest_frame(rows.sparkSession, runs, RUN_SCHEMA), Run._fields, "left_semi")
 
 
+def failed(runs: Collection[Run], error: Exception) -> dict[Run, Outcome]:
+    """Log an error and make it the outcome of the runs."""
+    log.error("giving up on %d runs, first %s", len(runs), min(runs, default=None), exc_info=error)
+    return dict.fromkeys(runs, Outcome(Status.FAILED, error=error))
+
+
 @dataclass(frozen=True)
 class DeltaJob:
-    """Publishes deltas of ``backups`` to the sinks of ``layout``.
+    """Publishes deltas of ``backups`` to the sinks of ``layout``, and records what each was made from.
 
-    With ``resume``, folders that already have their marker are left untouched. Without ``keep_dumps`` the
-    backups are compared directly, which suits one-off runs whose dumps no later run would use.
+    - ``resume``: folders that already have their marker are left untouched.
+    - ``keep_dumps``: without it the backups are compared directly, which suits runs that no later one follows.
+    - ``allow_initial``: a backup without its earlier one is published whole instead of being refused.
+    - ``kinds``: the folders that each run gets; an outcome counts the first. With both kinds the runs are a feed,
+      which a gap would falsify, so a table stops at its first failure.
+    - ``stand_ins``: stored digests that take the place of missing earlier backups. They need ``keep_dumps``.
+    - ``before_publishing``: is shown each delivery while the folders that it replaces are still there.
     """
 
     backups: Backups
     layout: Layout
     resume: bool = False
     keep_dumps: bool = True
+    allow_initial: bool = False
+    kinds: Sequence[Kind] = (Kind.DELTA,)
+    stand_ins: Mapping[Snapshot, StandIn] = field(default_factory=dict)
+    before_publishing: Callable[[Delivery], None] | None = None
 
     def __post_init__(self) -> None:
         """Fail at once if the cluster names no shared folder, rather than once for every table."""
         shared_root(self.backups.spark)
+        if self.stand_ins and (not self.keep_dumps or Kind.REMOVED in self.kinds):
+            raise ValueError("digests can stand in only for the earlier side of deltas that are made from dumps")
+
+    @property
+    def _is_feed(self) -> bool:
+        return len(self.kinds) > 1
 
     def publish(self, runs: Sequence[Run]) -> dict[Run, Outcome]:
         """Carry out the runs and report on each. Of several runs for one folder, the last one remains."""
@@ -95,20 +124,22 @@ class DeltaJob:
         except Exception as error:
             return self._isolate_failure(runs, error)
         outcomes = self._settled_without_work(runs, inventory)
-        groups = _group_by_size([run for run in runs if run not in outcomes], inventory)
+        due = [run for run in runs if run not in outcomes]
+        if due and (error := self._unwritable_root()):
+            return outcomes | failed(due, error)
+        groups = _group_by_size(due, inventory)
         for finished in concurrently(lambda group: self._attempt(group, inventory), groups, CONCURRENT_JOBS):
             outcomes |= finished
         return outcomes
 
     def stale(self, runs: Collection[Run]) -> list[Run]:
-        """The runs whose backups exist and whose delta is missing or was made from other input."""
-        inventory = self.backups.inventory(sides_of(runs))
-        possible = [run for run in runs if run.prev in inventory and run.curr in inventory]
-        records = read_input_records(self.backups.spark, self.layout.deltas, {run.curr for run in possible})
-        unfinished = self._unfinished(possible)
-        return [
-            run for run in possible if run.curr in unfinished or records.get(run.curr) != InputRecord.of(run, inventory)
-        ]
+        """The runs that can be made again and whose delta is missing or was made from other input."""
+        spark, deltas = self.backups.spark, self.layout.deltas
+        signatures = self._signatures(self.backups.inventory(sides_of(runs)))
+        initial = initial_loads(spark, deltas, {run.curr for run in runs if run.prev not in signatures})
+        possible = [run for run in runs if run.curr in signatures and (run.prev in signatures or run.curr in initial)]
+        records = read_input_records(spark, deltas, {run.curr for run in possible} - self._unfinished(possible))
+        return [run for run in possible if records.get(run.curr) != InputRecord.of(run, signatures)]
 
     def published_since(self, day: date) -> list[Run]:
         """The run behind each delta folder from that day on. Without a record it is taken to be the nightly one."""
@@ -117,10 +148,12 @@ class DeltaJob:
         records = read_input_records(spark, deltas, found)
         return [Run(*curr, records[curr].prev_date) if curr in records else Run.nightly(curr) for curr in found]
 
-    def _settled_without_work(
-        self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]
-    ) -> dict[Run, Outcome]:
-        settled = {run: Outcome(Status.MISSING_PREV) for run in runs if run.prev not in inventory}
+    def _signatures(self, inventory: Mapping[Snapshot, Inventory]) -> dict[Snapshot, str]:
+        return {snapshot: source.signature for snapshot, source in {**self.stand_ins, **inventory}.items()}
+
+    def _settled_without_work(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> dict[Run, Outcome]:
+        bases = self._signatures(inventory)
+        settled = {run: Outcome(Status.MISSING_PREV) for run in runs if not (run.prev in bases or self.allow_initial)}
         settled |= {run: Outcome(Status.MISSING_CURR) for run in runs if run.curr not in inventory}
         if self.resume:
             possible = [run for run in runs if run not in settled]
@@ -129,49 +162,110 @@ class DeltaJob:
         return settled
 
     def _unfinished(self, runs: Collection[Run]) -> set[Snapshot]:
-        targets = {run.curr for run in runs}
-        return set().union(*(unsealed(self.backups.spark, sink, targets) for sink in self.layout.sinks))
+        targets, sinks = {run.curr for run in runs}, chain.from_iterable(map(self.layout.sinks_of, self.kinds))
+        return set().union(*(unsealed(self.backups.spark, sink, targets) for sink in sinks))
 
-    def _attempt(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> dict[Run, Outcome]:
+    def _unwritable_root(self) -> Exception | None:
+        """Find at once a fault that all tables share, which retrying in halves would meet again for every table."""
+        areas = [*self.layout.sinks, self.layout.dumps] if self.keep_dumps else self.layout.sinks
         try:
-            return self._publish_together(runs, {side: inventory[side] for side in sides_of(runs)})
+            for root in (shared_root(self.backups.spark), *(area.root for area in areas)):
+                check_writable(self.backups.spark, root)
         except Exception as error:
-            return self._isolate_failure(runs, error)
+            return error
+        return None
+
+    def _attempt(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> dict[Run, Outcome]:
+        inventory = {side: inventory[side] for side in sides_of(runs) if side in inventory}
+        with ExitStack() as cleanup:
+            try:
+                changes = cleanup.enter_context(interim_table(self._changes(runs, inventory), "deltas"))
+            except Exception as error:
+                return self._isolate_failure(runs, error)
+            try:
+                return self._publish_changes(changes, runs, inventory)
+            except Exception as error:
+                return failed(runs, error)
 
     def _isolate_failure(self, runs: Sequence[Run], error: Exception) -> dict[Run, Outcome]:
-        if len(runs) <= 1:
-            log.error("giving up on %s", runs, exc_info=error)
-            return dict.fromkeys(runs, Outcome(Status.FAILED, error=error))
+        units = list(grouped(runs, lambda run: run.curr.table).values()) if self._is_feed else [[run] for run in runs]
+        if len(units) <= 1:
+            return failed(runs, error)
         log.warning("a job of %d runs failed; retrying them in halves", len(runs))
-        middle = len(runs) // 2
-        return self.publish(runs[:middle]) | self.publish(runs[middle:])
+        middle = len(units) // 2
+        return self.publish(list(chain(*units[:middle]))) | self.publish(list(chain(*units[middle:])))
 
-    def _publish_together(
-        self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]
+    def _changes(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        """The run columns, ``kind``, ``line`` and ``copies`` of everything to publish."""
+        if self.keep_dumps:
+            refresh_dumps(self.backups, self.layout.dumps, inventory)
+            finders = {Kind.DELTA: self._new_in_dumps, Kind.REMOVED: self._removed_in_dumps}
+            by_kind = (finders[kind](runs, inventory).withColumn("kind", F.lit(kind.value)) for kind in self.kinds)
+            return reduce(DataFrame.unionByName, by_kind)
+        kind = F.when(is_new(), Kind.DELTA.value).when(is_removed(), Kind.REMOVED.value)
+        copies = F.col("prev_copies") + F.col("curr_copies")
+        return (
+            compare_history(self.backups.lines(inventory), runs)
+            .select(*Run._fields, kind.alias("kind"), "line", copies.alias("copies"))
+            .where(F.col("kind").isin([wanted.value for wanted in self.kinds]))
+        )
+
+    def _new_in_dumps(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        spark, dumps = self.backups.spark, self.layout.dumps
+        areas = {base: stand_in.area for base, stand_in in self.stand_ins.items()} | dict.fromkeys(inventory, dumps)
+
+        def new_lines(earlier_area: Area | None, alike: list[Run]) -> DataFrame:
+            if earlier_area:
+                return diff_dumps(spark, dumps, alike, earlier_area)
+            return counted_delta(compare_runs(read_dumps(spark, dumps, [run.curr for run in alike]), alike))
+
+        by_area = grouped(runs, lambda run: areas.get(run.prev))
+        return reduce(DataFrame.unionByName, (new_lines(area, alike) for area, alike in by_area.items()))
+
+    def _removed_in_dumps(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
+        swapped = [Run(*run.prev, run.snap_date) for run in runs if run.prev in inventory]
+        removed = diff_dumps(self.backups.spark, self.layout.dumps, swapped)
+        return removed.withColumns({"snap_date": F.col("prev_date"), "prev_date": F.col("snap_date")})
+
+    def _headers(self, kind: Kind, runs: Iterable[Run]) -> dict[Snapshot, bytes]:
+        """Each folder gets the header of the side that its lines come from."""
+        sources = {run.curr: run.curr if kind == Kind.DELTA else run.prev for run in runs}
+        found = self.backups.headers(set(sources.values()))
+        return {target: found[source] for target, source in sources.items() if source in found}
+
+    def _publish_changes(
+        self, changes: DataFrame, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]
     ) -> dict[Run, Outcome]:
-        spark = self.backups.spark
-        last_runs = {run.curr: run for run in runs}
-        headers = self.backups.headers(last_runs.keys())
-        rewritten = set(last_runs)
-        with interim_table(self._counted_deltas(runs, inventory), "deltas") as counted:
-            volumes = measure(counted, Run, runs)
-            remaining = counted if len(last_runs) == len(volumes) else _of_runs(counted, last_runs.values())
-            for sink in self.layout.sinks:
-                targets = unsealed(spark, sink, last_runs) if self.resume else last_runs
-                write_deltas(remaining, sink, {target: volumes[last_runs[target]] for target in targets}, headers)
-                rewritten.intersection_update(targets)
-        records = {target: InputRecord.of(run, inventory) for target, run in last_runs.items() if target in rewritten}
-        write_input_records(spark, self.layout.deltas, records)
-        return {run: Outcome(Status.PUBLISHED, size.n_rows, size.n_entries) for run, size in volumes.items()}
-
-    def _counted_deltas(self, runs: Sequence[Run], inventory: Mapping[Snapshot, Inventory]) -> DataFrame:
-        if not self.keep_dumps:
-            return counted_delta(compare_runs(self.backups.lines(inventory), runs))
-        refresh_dumps(self.backups, self.layout.dumps, inventory)
-        return diff_dumps(self.backups.spark, self.layout.dumps, runs)
-
-
-def raise_failures(outcomes: Mapping[Run, Outcome]) -> None:
+        last_runs, deliveries, sizes = {run.curr: run for run in runs}, [], {}
+        for kind in self.kinds:
+            counted = changes.where(F.col("kind") == kind.value)
+            sizes[kind] = measure(counted, Run, runs)
+            remaining = counted if len(last_runs) == len(sizes[kind]) else _of_runs(counted, last_runs.values())
+            volumes = {target: sizes[kind][run] for target, run in last_runs.items()}
+            headers = self._headers(kind, last_runs.values())
+            deliveries.append(Delivery(remaining, self.layout.sinks_of(kind), volumes, headers))
+            if self.before_publishing:
+                self.before_publishing(deliveries[-1])
+
+        rewritten, signatures = self._deltas_to_rewrite(last_runs), self._signatures(inventory)
+        errors = deliver(deliveries, self.resume, chained=self._is_feed)
+        if records := {target: InputRecord.of(last_runs[target], signatures) for target in rewritten - errors.keys()}:
+            write_input_records(self.backups.spark, self.layout.deltas, records)
+
+        counts = sizes[self.kinds[0]]
+        outcomes = {run: Outcome(Status.PUBLISHED, size.n_rows, size.n_entries) for run, size in counts.items()}
+        for target, affected in grouped((run for run in runs if run.curr in errors), lambda run: run.curr).items():
+            outcomes |= failed(affected, errors[target])
+        return outcomes
+
+    def _deltas_to_rewrite(self, targets: Collection[Snapshot]) -> set[Snapshot]:
+        """The folders below the output root whose input records this job is about to outdate."""
+        if Kind.DELTA not in self.kinds or not self.layout.output_root:
+            return set()
+        return set(unsealed(self.backups.spark, self.layout.deltas, targets) if self.resume else targets)
+
+
+def raise_failures(outcomes: Mapping[Run | Snapshot, Outcome]) -> None:
     """For callers that cannot go on past a failed run: raise the first run's error."""
     for outcome in outcomes.values():
         if outcome.error:

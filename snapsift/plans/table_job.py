@@ -3,16 +3,23 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from snapsift.errors import MissingBackupError
-from snapsift.keys import ONE_DAY, Run, Snapshot, today
-from snapsift.layout import REMOVED_FOLDER, Area, Layout
-from snapsift.operators.compare import count_copies
-from snapsift.plans.runs import DeltaJob, Status, raise_failures
+from snapsift.keys import ONE_DAY, Run, today
+from snapsift.layout import Kind, Layout
+from snapsift.plans.cutover import publish_from_dumps
+from snapsift.plans.runs import DeltaJob, Outcome, Status
 from snapsift.sources.backups import BackupFolders, Backups
-from snapsift.sources.deltas import DeltaSize, publish_deltas
-from snapsift.sources.dumps import diff_dumps, ensure_dumps
+from snapsift.sources.deltas import DeltaSize
+
+
+def _published_size(run: Run, outcome: Outcome, layout: Layout) -> DeltaSize:
+    if outcome.error:
+        raise outcome.error
+    if outcome.status != Status.PUBLISHED:
+        missing = run.curr if outcome.status == Status.MISSING_CURR else run.prev
+        raise MissingBackupError(f"no backup at {layout.backups.folder(missing)}")
+    return DeltaSize(outcome.n_new_rows, outcome.n_new_keys)
 
 
 def publish_table(
@@ -25,47 +32,27 @@ def publish_table(
     curr: date | None = None,
     dup_root: str | None = None,
     allow_initial: bool = False,
+    from_dump: bool = False,
 ) -> DeltaSize:
     """Publish the lines of the backup of ``curr`` that the backup of ``prev`` lacks.
 
     ``curr`` defaults to today and ``prev`` to yesterday, each on its own and in UTC. The delta replaces
     ``{output_root}/{curr}T/{schema}/{table}/`` and, if given, ``{dup_root}/{schema}/{table}/{curr}``.
-    Raises ``MissingBackupError`` and publishes nothing if either backup is missing, except that with
-    ``allow_initial`` a table without the earlier backup is published whole.
+    Raises ``MissingBackupError`` and publishes nothing if either backup is missing, with two exceptions for the earlier
+    one: with ``from_dump`` its dump may stand in, and with ``allow_initial`` the table is published whole.
     """
     now = today()
     run = Run(curr or now, schema_name, table_name, prev or now - ONE_DAY)
     layout = Layout(input_root, output_root, dup_root)
-    backups = BackupFolders(spark, layout.backups)
-    outcomes = DeltaJob(backups, layout).publish([run])
-    raise_failures(outcomes)
-    outcome = outcomes[run]
-    if allow_initial and outcome.status == Status.MISSING_PREV:
-        return _publish_whole(backups, layout, run.curr)
-    if outcome.status != Status.PUBLISHED:
-        missing = run.curr if outcome.status == Status.MISSING_CURR else run.prev
-        raise MissingBackupError(f"no backup at {layout.backups.folder(missing)}")
-    return DeltaSize(outcome.n_new_rows, outcome.n_new_keys)
-
-
-def _publish_whole(backups: Backups, layout: Layout, snapshot: Snapshot) -> DeltaSize:
-    counted, headers = count_copies(backups.lines([snapshot])), backups.headers([snapshot])
-    sizes = [publish_deltas(counted, sink, [snapshot], headers) for sink in layout.sinks]
-    return sizes[0][snapshot]
-
-
-def removed_area(layout: Layout) -> Area:
-    return Area(layout.output_root, REMOVED_FOLDER)
+    job = DeltaJob(BackupFolders(spark, layout.backups), layout, allow_initial=allow_initial)
+    outcomes = publish_from_dumps(job, [run]) if from_dump else job.publish([run])
+    return _published_size(run, outcomes[run], layout)
 
 
 def publish_removed(backups: Backups, layout: Layout, run: Run) -> DeltaSize:
     """Publish the lines that vanished, which the delta never shows, with the earlier backup's header.
 
-    This is the delta with the sides swapped. It goes to ``{output_root}/{curr}R/{schema}/{table}/`` and
-    uses the same dumps as the ordinary run.
+    This is the delta with the sides swapped, from the same dumps as the ordinary run. It goes to
+    ``{output_root}/{curr}R/{schema}/{table}/`` and, if there is one, to ``{dup_root}/{schema}/{table}/{curr}R``.
     """
-    ensure_dumps(backups, layout.dumps, {run.prev, run.curr})
-    swapped = Run(*run.prev, run.snap_date)
-    removed = diff_dumps(backups.spark, layout.dumps, [swapped]).withColumn("snap_date", F.col("prev_date"))
-    headers = {run.curr: header for header in backups.headers([run.prev]).values()}
-    return publish_deltas(removed, removed_area(layout), [run.curr], headers)[run.curr]
+    return _published_size(run, DeltaJob(backups, layout, kinds=[Kind.REMOVED]).publish([run])[run], layout)

@@ -24,15 +24,16 @@ class _Tally(NamedTuple):
     n_distinct: int = 0
 
 
-def verify_deltas(backups: Backups, area: Area, runs: Collection[Run]) -> DataFrame:
+def verify_deltas(backups: Backups, area: Area, runs: Collection[Run], initial: Collection[Snapshot] = ()) -> DataFrame:
     """Recompute each run's delta from the backups, never from a dump, and compare its folder with that.
 
     ``n_missing`` and ``n_extra`` count the copies that the folder lacks or should not hold. ``verdict`` is the
     first that applies of 'no_backup' (the counts are null), 'no_marker', 'wrong_lines', 'wrong_count' (in the
-    marker), 'wrong_header' and 'ok'. No two runs may share a folder. Nothing is written.
+    marker), 'wrong_header' and 'ok'. The ``initial`` loads need no earlier backup. No two runs may share a folder.
+    Nothing is written.
     """
     spark, stored = backups.spark, backups.inventory(sides_of(runs))
-    checkable = {run.curr: run for run in runs if run.prev in stored and run.curr in stored}
+    checkable = {run.curr: run for run in runs if run.curr in stored and (run.prev in stored or run.curr in initial)}
     due = counted_delta(compare_runs(backups.lines(stored), checkable.values()))
     tallies = _tally(due, read_deltas(spark, area, existing_folders(spark, area, checkable)))
     markers, headers = (read_sidecars(spark, area, checkable, name) for name in (MARKER_FILE, HEADER_FILE))

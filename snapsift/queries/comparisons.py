@@ -51,8 +51,8 @@ def multi_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def delta_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of the last day's delta for each table that has one, without publishing anything."""
-    return delta.delta_sizes(delta.counted_delta(compare(*_last_two_days(spark, sf_dir))), *TABLE)
+    """What the last night's batch would do with each table, and its delta's size, without publishing anything."""
+    return delta.nightly_manifest(*site.lines_and_calendar(spark, sf_dir), site.LAST_DAY)
 
 
 def signed_line_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,4 +72,4 @@ def line_change_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suspect_snapshot_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge each backup by its table's normal behaviour, publish the sound ones' deltas and report on all."""
-    return publish_trusted(*site.lines_and_headers(spark, sf_dir), site.empty_layout(spark).deltas)
+    return publish_trusted(*site.lines_and_headers(spark, sf_dir), site.empty_layout(spark))

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run
+from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, TABLE, Run
 from snapsift.operators import legacy
 from snapsift.operators.skew import lookup
 from snapsift.plans import legacy_dumps
+from snapsift.plans.cutover import publish_from_dumps
+from snapsift.plans.runs import DeltaJob, Status, raise_failures
 from snapsift.plans.verification import verify_deltas
 from snapsift.queries import site
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.backups import BackupFolders
-from snapsift.sources.deltas import read_deltas
+from snapsift.sources.deltas import read_deltas, read_published
+from snapsift.sources.folders import list_folders
 from snapsift.sources.tables import load_table
 
 
@@ -30,6 +33,23 @@ def hashed_dump_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup(read_deltas(spark, layout.deltas, counts), markers, SNAPSHOT)
 
 
+def legacy_to_current_cutover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the last day's deltas with old dumps as the only earlier side; return the folders and the refusals."""
+    layout = site.empty_layout(spark)
+    site.export_old_dumps(spark, sf_dir, layout.dumps)
+    site.export_backups(spark, sf_dir, layout.backups, site.LAST_DAY)
+    backups = BackupFolders(spark, layout.backups)
+    sides = backups.snapshots() + list_folders(spark, layout.dumps, [site.DAY_BEFORE_LAST])
+    runs = sorted({Run(site.LAST_DAY, *side.table, site.DAY_BEFORE_LAST) for side in sides})
+    outcomes = publish_from_dumps(DeltaJob(backups, layout), runs)
+    raise_failures(outcomes)
+    refused = {run: outcome.status.value for run, outcome in outcomes.items() if outcome.status != Status.PUBLISHED}
+    published = read_published(spark, layout.deltas, [run.curr for run in runs if run not in refused])
+    folders = published.select(*TABLE, "kind", "line")
+    refusals = [(*run.curr.table, "refused", status) for run, status in refused.items()]
+    return folders.union(manifest_frame(spark, refusals, folders.schema))
+
+
 def published_delta_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check the folders published from the old dumps against the backups, to learn which must be sent again."""
     backups, layout = site.all_backups(spark, sf_dir), site.empty_layout(spark)

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from snapsift.functions.dates import snap_id
 from snapsift.functions.fingerprints import digest_hex
-from snapsift.keys import ONE_DAY, RUN_SCHEMA, SNAPSHOT
-from snapsift.layout import WEEK_FOLDER, Area, Layout
+from snapsift.keys import ONE_DAY, RUN_SCHEMA, SNAPSHOT, SNAPSHOT_SCHEMA, Run
+from snapsift.layout import WEEK_FOLDER, Area, Kind, Layout
 from snapsift.operators.launches import resolve_locations
 from snapsift.operators.skew import lookup
 from snapsift.operators.timeline import snapshot_calendar
 from snapsift.plans import backfill, daily_batch, late_files, table_job
+from snapsift.plans.erasure import Erasure
 from snapsift.plans.raw_publish import publish_raw_files
 from snapsift.plans.requests import serve_requests
+from snapsift.plans.routed_runs import ROOTS, RoutedRuns, store_of
+from snapsift.plans.runs import DeltaJob, raise_failures
 from snapsift.queries import site
 from snapsift.queries.site import LEDGER_RUN
 from snapsift.runtime.manifests import collect_manifest, collect_runs, manifest_frame
 from snapsift.runtime.scratch import scratch_folder
 from snapsift.sources.backups import BackupFolders, BackupTable, write_file_rows
-from snapsift.sources.deltas import read_deltas, read_published
+from snapsift.sources.deltas import describe_folders, read_deltas, read_published
 from snapsift.sources.dumps import ensure_dumps, read_dumps
 from snapsift.sources.raw_files import scan_files
 from snapsift.sources.tables import load_table
@@ -64,7 +67,7 @@ def removed_lines_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the ledger's vanished lines, so that receivers can delete them, and return them."""
     layout = site.empty_layout(spark)
     table_job.publish_removed(site.ledger_backups(spark, sf_dir), layout, LEDGER_RUN)
-    return read_deltas(spark, table_job.removed_area(layout), [LEDGER_RUN.curr]).select("line")
+    return read_deltas(spark, layout.removed, [LEDGER_RUN.curr]).select("line")
 
 
 def hashed_dump_create(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,14 +94,14 @@ def snapshot_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_files_delta_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the last day's deltas from raw files, refusing tables with damaged ones, and report on each."""
     files = load_table(spark, sf_dir, "backup_files")
-    deltas = site.empty_layout(spark).deltas
-    return publish_raw_files(files, site.DAY_BEFORE_LAST, site.LAST_DAY, deltas, deltas.path("damaged_files"))
+    layout = site.empty_layout(spark)
+    return publish_raw_files(files, site.DAY_BEFORE_LAST, site.LAST_DAY, layout, layout.deltas.path("damaged_files"))
 
 
 def daily_batch_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the batch of the night after the last backups over the hand-kept list, and report each label."""
     layout = site.empty_layout(spark, with_duplicate=True)
-    site.export_last_two_days(spark, sf_dir, layout.backups)
+    site.export_backups(spark, sf_dir, layout.backups, site.DAY_BEFORE_LAST, site.LAST_DAY)
     labels = [label for (label,) in collect_manifest(load_table(spark, sf_dir, "batch_tables").distinct())]
     return daily_batch.publish_batch(spark, labels, layout, site.LAST_DAY + ONE_DAY).drop("error")
 
@@ -114,7 +117,7 @@ def late_files_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     layout = site.empty_layout(spark)
     runs = collect_runs(snapshot_calendar(lines).where("consecutive"))
     late_files.publish_as_of_each_night(lines, layout, runs)
-    return late_files.rerun_stale(BackupTable(lines), layout, runs)
+    return late_files.rerun_stale(BackupTable.announcing(lines), layout, runs, layout.deltas.path("corrections"))
 
 
 def requested_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,16 +133,15 @@ def run_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rolling_delta_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the deltas of all tables and days in one go, initial loads included, and return them."""
-    lines, headers = site.lines_and_headers(spark, sf_dir)
-    area = site.empty_layout(spark).deltas
-    return read_deltas(spark, area, backfill.backfill(lines, area, headers))
+    layout = site.empty_layout(spark)
+    return read_deltas(spark, layout.deltas, backfill.backfill(site.all_backups(spark, sf_dir), layout))
 
 
 def gap_catch_up_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     """After missed backups, publish the deltas against the last backups that exist, and return them."""
-    area = site.empty_layout(spark).deltas
-    runs = backfill.catch_up(*site.lines_and_headers(spark, sf_dir), area)
-    published = read_deltas(spark, area, [run.curr for run in runs])
+    layout = site.empty_layout(spark)
+    runs = backfill.catch_up(site.all_backups(spark, sf_dir), layout)
+    published = read_deltas(spark, layout.deltas, [run.curr for run in runs])
     return lookup(published, manifest_frame(spark, runs, RUN_SCHEMA), SNAPSHOT).select(
         *SNAPSHOT, F.col("prev_date").alias("base_date"), "line"
     )
@@ -149,3 +151,41 @@ def weekly_delta_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold each week's daily deltas into one and say what became of every line in them."""
     area = Area(scratch_folder(spark, "weekly"), WEEK_FOLDER)
     return backfill.compact_weeks(*site.lines_and_headers(spark, sf_dir), area)
+
+
+def partner_feed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the whole history as a replayable feed at both destinations, and return what each folder holds."""
+    layout = site.empty_layout(spark, with_duplicate=True)
+    outcomes = backfill.publish_feed(site.all_backups(spark, sf_dir), layout)
+    raise_failures(outcomes)
+    entries = [
+        (name, kind.value, *snapshot, *content)
+        for kind in Kind
+        for name, sink in zip(("primary", "duplicate"), layout.sinks_of(kind), strict=True)
+        for snapshot, content in describe_folders(spark, sink, outcomes).items()
+    ]
+    contents = "n_rows bigint, n_bytes bigint, marker bigint, header_line string"
+    found = manifest_frame(spark, entries, f"sink string, folder_kind string, {SNAPSHOT_SCHEMA}, {contents}")
+    _, calendar = site.lines_and_calendar(spark, sf_dir)
+    return found.join(calendar.withColumnRenamed("prev_date", "base_date"), list(SNAPSHOT)).select(
+        "sink", "folder_kind", *SNAPSHOT, "base_date", "n_rows", "n_bytes", "marker", "header_line"
+    )
+
+
+def routed_runs_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serve the launches at their own roots, each bucket moved to the shared folder, and report on every folder."""
+    requests, folder = load_table(spark, sf_dir, "run_requests"), scratch_folder(spark, "stores")
+    roots = collect_manifest(requests.select(F.explode(F.array(*ROOTS))).dropna().distinct())
+    named = sorted({store_of(root) for (root,) in roots} | {site.BACKUP_STORE})
+    stores = {store: f"{folder}/{number}" for number, store in enumerate(named)}
+    site.export_backups(spark, sf_dir, Layout(f"{stores[site.BACKUP_STORE]}/{site.BACKUP_PREFIX}", None).backups)
+    return RoutedRuns(spark, stores).serve(requests).drop("n_bytes")
+
+
+def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish all nightly deltas, erase the closed accounts from backups, dumps and deltas, and report per backup."""
+    layout = site.empty_layout(spark, with_duplicate=True)
+    site.export_backups(spark, sf_dir, layout.backups)
+    backups = BackupFolders(spark, layout.backups)
+    raise_failures(DeltaJob(backups, layout).publish([Run.nightly(snapshot) for snapshot in backups.snapshots()]))
+    return Erasure(spark, layout, ("core", "accounts"), "account_id").run()

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.keys import ONE_DAY
+from snapsift.layout import Kind
 from snapsift.operators.drilldown import differing_ranges
 from snapsift.operators.mirror import append_drift, one_line_per_key
 from snapsift.plans import archives, mirrors
 from snapsift.plans.change_store import ChangeStore
+from snapsift.plans.feed_replay import FeedReplay
+from snapsift.plans.ledger_totals import LedgerTotals
 from snapsift.queries import site
 from snapsift.runtime.manifests import collect_dates
 from snapsift.runtime.scratch import scratch_folder
@@ -61,3 +64,24 @@ def snapshot_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = ChangeStore(spark, scratch_folder(spark, "change-store"))
     store.build(*site.lines_and_headers(spark, sf_dir))
     return store.restore(site.DAY_BEFORE_LAST)
+
+
+def receiver_folder_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each table's distinct lines, rebuilt from the received folders up to its first missing or incomplete one."""
+    layout = site.empty_layout(spark)
+    areas = {Kind.DELTA: layout.deltas, Kind.REMOVED: layout.removed}
+    for kind, area in areas.items():
+        site.export_received(spark, sf_dir, kind.value, area)
+    replay = FeedReplay(spark, areas, scratch_folder(spark, "replay"))
+    replay.advance()
+    return replay.read()
+
+
+def ledger_totals_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ledger's totals per account and currency, brought forward by one day's changes, beside those changes."""
+    (prev, curr), run = site.ledger_lines(spark, sf_dir), site.LEDGER_RUN
+    ledger = LedgerTotals(spark, scratch_folder(spark, "ledger"))
+    ledger.start(prev, run.prev_date)
+    ledger.store_changes(prev, curr, run.prev_date, run.snap_date)
+    ledger.apply(run.snap_date)
+    return ledger.report()

@@ -5,20 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.keys import ONE_DAY, Run, Snapshot
-from snapsift.layout import Area, Layout
+from snapsift.keys import ONE_DAY, SNAPSHOT, Run, Snapshot
+from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, Layout
 from snapsift.operators.timeline import snapshot_calendar
+from snapsift.runtime.manifests import collect_manifest, collect_snapshots
 from snapsift.runtime.scratch import scratch_folder
-from snapsift.runtime.storage import concurrently
+from snapsift.runtime.storage import Storage, concurrently
 from snapsift.sources.backups import BackupTable, data_lines, header_file, header_files, write_backups, write_file_rows
-from snapsift.sources.folders import snapshot_literals
-from snapsift.sources.formats import PLAIN_TEXT
+from snapsift.sources.file_sizing import arrange_lines, measure
+from snapsift.sources.folders import snapshot_literals, write_folders
+from snapsift.sources.formats import GZIP_TEXT, PLAIN_TEXT
 from snapsift.sources.tables import load_table
 
 FIRST_DAY = date(2024, 2, 21)
 LAST_DAY = date(2024, 3, 5)
 DAY_BEFORE_LAST = LAST_DAY - ONE_DAY
 
+# Where launches find the site's backups.
+BACKUP_STORE, BACKUP_PREFIX = "s3://vault-a.example", "inbound"
+
 # The run whose two backups are the tables backup_prev and backup_curr.
 LEDGER_RUN = Run(LAST_DAY, "books", "ledger", DAY_BEFORE_LAST)
 LEDGER_TABLES = {LEDGER_RUN.prev: "backup_prev", LEDGER_RUN.curr: "backup_curr"}
@@ -43,14 +48,13 @@ def ledger_backups(spark: SparkSession, sf_dir: str) -> BackupTable:
     """The ledger's two backups, read straight from their tables."""
     sides = {snapshot: load_table(spark, sf_dir, name) for snapshot, name in LEDGER_TABLES.items()}
     prev, curr = (data_lines(rows, *snapshot_literals(snapshot)) for snapshot, rows in sides.items())
-    headers = {snapshot: header for snapshot, rows in sides.items() if (header := header_file(rows))}
-    return BackupTable(prev.unionByName(curr), headers, announced=sides.keys())
+    headers = {snapshot: header_file(rows) for snapshot, rows in sides.items()}
+    return BackupTable.announcing(prev.unionByName(curr), headers)
 
 
 def all_backups(spark: SparkSession, sf_dir: str) -> BackupTable:
     """The backups of all tables and days, read straight from the table of lines."""
-    lines, headers = lines_and_headers(spark, sf_dir)
-    return BackupTable(lines, header_files(headers))
+    return BackupTable.of(*lines_and_headers(spark, sf_dir))
 
 
 def empty_layout(spark: SparkSession, with_duplicate: bool = False) -> Layout:
@@ -68,13 +72,25 @@ def export_ledger(spark: SparkSession, sf_dir: str, area: Area) -> None:
     concurrently(export, LEDGER_TABLES)
 
 
-def export_last_two_days(spark: SparkSession, sf_dir: str, area: Area) -> None:
-    """Lay out the backups that the last nightly batch compares as folders of text."""
-    in_batch = F.col("snap_date").isin(DAY_BEFORE_LAST, LAST_DAY)
-    lines, headers = (table.where(in_batch) for table in lines_and_headers(spark, sf_dir))
+def export_backups(spark: SparkSession, sf_dir: str, area: Area, *days: date) -> None:
+    """Lay out the backups of the given days, or else all, as folders of text."""
+    wanted = F.col("snap_date").isin(*days) if days else F.lit(True)
+    lines, headers = (table.where(wanted) for table in lines_and_headers(spark, sf_dir))
     write_backups(lines, header_files(headers), area, PLAIN_TEXT)
 
 
 def export_old_dumps(spark: SparkSession, sf_dir: str, area: Area) -> None:
     """Lay out the old dumps as folders of gzip text."""
     write_backups(load_table(spark, sf_dir, "hashed_dumps").withColumnRenamed("framed", "line"), {}, area)
+
+
+def export_received(spark: SparkSession, sf_dir: str, kind: str, area: Area) -> None:
+    """Lay out the folders of one kind that a receiver got as gzip text, with their headers and markers as they came."""
+    rows = load_table(spark, sf_dir, "received_lines").where(F.col("folder_kind") == kind)
+    counted = data_lines(rows, *SNAPSHOT).withColumn("copies", F.lit(1))
+    volumes = measure(counted, Snapshot, collect_snapshots(rows))
+    write_folders(arrange_lines(counted, volumes), area, volumes, GZIP_TEXT)
+    sidecars = rows.where(F.col("file_name").isin(HEADER_FILE, MARKER_FILE)).groupBy(*SNAPSHOT, "file_name")
+    storage = Storage(spark, area.root)
+    for *snapshot, name, lines in collect_manifest(sidecars.agg(F.collect_set("line"))):
+        storage.write(area.file(Snapshot(*snapshot), name), "".join(f"{line}\n" for line in lines).encode())

@@ -1,6 +1,6 @@
 """Manifests: lists with one entry per folder or table, the only rows that jobs hold in Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -11,7 +11,8 @@ from snapsift.errors import ManifestTooLargeError
 from snapsift.keys import SNAPSHOT, Run, Snapshot
 
 MAX_ENTRIES = 1_000_000
-MAX_HELD_FOR_JOINS = 100_000
+# Jobs over a whole history take it in passes of about this many snapshots, and so never come near that limit.
+PASS_SNAPSHOTS = 50_000
 
 
 def manifest_frame(spark: SparkSession, entries: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -30,16 +31,6 @@ def collect_manifest(entries: DataFrame) -> list[Row]:
     return rows
 
 
-def held_if_short(entries: DataFrame) -> DataFrame:
-    """The same rows: as a manifest if they are few, and otherwise as they are, distributed.
-
-    Spark cannot foresee that a summary of a huge table is tiny. It would shuffle whatever is joined to the
-    summary before it finds out, whereas it knows the size of a manifest from the start.
-    """
-    rows = entries.take(MAX_HELD_FOR_JOINS + 1)
-    return entries if len(rows) > MAX_HELD_FOR_JOINS else manifest_frame(entries.sparkSession, rows, entries.schema)
-
-
 def collect_snapshots(rows: DataFrame) -> list[Snapshot]:
     """The snapshots that occur in ``rows``, oldest first."""
     return sorted(Snapshot(*row) for row in collect_manifest(rows.select(*SNAPSHOT).distinct()))
@@ -58,3 +49,21 @@ def collect_runs(rows: DataFrame) -> list[Run]:
 def collect_dates(rows: DataFrame) -> list[date]:
     """The values of ``snap_date`` in ``rows``, oldest first."""
     return sorted(row.snap_date for row in collect_manifest(rows.select("snap_date").distinct()))
+
+
+def snapshots_per_day(rows: DataFrame) -> dict[date, int]:
+    """How many snapshots occur in ``rows`` on each date."""
+    return dict(collect_manifest(rows.select(*SNAPSHOT).distinct().groupBy("snap_date").count()))
+
+
+def date_ranges(per_day: Mapping[date, int], max_days: int | None = None) -> Iterator[list[date]]:
+    """The days in order, cut into passes of at most ``PASS_SNAPSHOTS`` snapshots. A day is never split."""
+    days, n_snapshots = [], 0
+    for day in sorted(per_day):
+        if days and (n_snapshots + per_day[day] > PASS_SNAPSHOTS or len(days) == max_days):
+            yield days
+            days, n_snapshots = [], 0
+        days.append(day)
+        n_snapshots += per_day[day]
+    if days:
+        yield days

@@ -25,12 +25,16 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 def concurrently(
     action: Callable[[Item], Result], items: Iterable[Item], workers: int = CONCURRENT_CALLS
 ) -> list[Result]:
-    """Apply ``action`` to all items in threads, since calls to storage and to Spark mostly wait."""
+    """Apply ``action`` to all items in threads, since calls to storage and to Spark mostly wait.
+
+    An item that fails does not keep the others from their turn; the first error is raised at the end.
+    """
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        return list(pool.map(action, items))
+        futures = [pool.submit(action, item) for item in items]
+    return [future.result() for future in futures]
 
 
 def unique_name() -> str:
@@ -62,6 +66,10 @@ class Storage:
         """The names of everything directly in a folder; none if the folder is missing."""
         return list(self._files.entries(folder)) if self.exists(folder) else []
 
+    def file_names(self, folder: str) -> list[str]:
+        """The names of the files directly in an existing folder."""
+        return [name for name, is_folder in self._files.entries(folder).items() if not is_folder]
+
     def walk(self, root: str, patterns: Sequence[str]) -> list[tuple[str, ...]]:
         """The folders below ``root`` whose names match one regular expression per level, as those names."""
 
@@ -112,3 +120,9 @@ class OwnFolder(Storage):
 
     def __exit__(self, *failure: object) -> None:
         self.discard()
+
+
+def check_writable(spark: SparkSession, root: str) -> None:
+    """Raise the storage's own error unless a file can be made below ``root``."""
+    with OwnFolder(spark, root, "_probe") as folder:
+        folder.write(f"{folder.path}/empty", b"")

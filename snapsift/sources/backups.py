@@ -1,6 +1,7 @@
 """Full backups as the delta job sees them: folders of text files, or a table of their lines."""
 
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -8,7 +9,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.functions.dates import parse_snap_id
+from snapsift.functions.dates import is_dated, parse_snap_id
 from snapsift.functions.evaluation import computed_once
 from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
@@ -16,7 +17,13 @@ from snapsift.functions.paths import scanned_folder, template_position
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
 from snapsift.operators.timeline import rows_of
-from snapsift.runtime.manifests import collect_manifest, collect_snapshots, manifest_frame
+from snapsift.runtime.manifests import (
+    collect_manifest,
+    collect_snapshots,
+    date_ranges,
+    manifest_frame,
+    snapshots_per_day,
+)
 from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import Storage, literal_path
 from snapsift.sources import folders
@@ -35,6 +42,9 @@ LARGE_GZIP_BYTES = 512 << 20
 # A table's rows may come in any order. Beyond this many folders, not every task should write to each.
 MAX_FOLDERS_PER_TASK = 4
 
+HEADER_FILES_SCHEMA = f"{SNAPSHOT_SCHEMA}, header_file binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Inventory(NamedTuple):
     """What a backup holds at the moment. The signature changes whenever its data does."""
@@ -51,8 +61,11 @@ class Backups(Protocol):
     def spark(self) -> SparkSession:
         """The session that reads them."""
 
-    def snapshots(self) -> list[Snapshot]:
-        """All that exist, oldest first."""
+    def snapshots_per_day(self) -> Mapping[date, int]:
+        """How many there are of each date."""
+
+    def snapshots(self, days: Collection[date] | None = None) -> list[Snapshot]:
+        """All that exist, or those of some days, oldest first."""
 
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         """The state of those of the snapshots that exist."""
@@ -67,11 +80,17 @@ class Backups(Protocol):
         """The header files of those of the snapshots that have one."""
 
 
+def in_passes(backups: Backups, since: date = date.min, max_days: int | None = None) -> Iterator[list[Snapshot]]:
+    """The snapshots from a day on, in date ranges that one set of Spark jobs can take however long the history is."""
+    per_day = {day: count for day, count in backups.snapshots_per_day().items() if day >= since}
+    return map(backups.snapshots, date_ranges(per_day, max_days))
+
+
 def _take_inventory(items: DataFrame) -> dict[Snapshot, Inventory]:
     """Sum up files or lines, given the snapshot columns, ``item_hash``, ``n_bytes`` and ``is_gzip``."""
     totals = items.groupBy(*SNAPSHOT).agg(
-        F.concat_ws(":", F.count("*"), *lane_sums(F.col("item_hash"))),
-        F.sum("n_bytes"),
+        F.concat_ws(":", F.count("item_hash"), *lane_sums(F.col("item_hash"))),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)),
         F.max(F.when(F.col("is_gzip"), F.col("n_bytes")).otherwise(0)),
     )
     return {Snapshot(*row[:3]): Inventory(*row[3:]) for row in collect_manifest(totals)}
@@ -84,18 +103,24 @@ class BackupFolders:
     spark: SparkSession
     area: Area
 
-    def snapshots(self) -> list[Snapshot]:
-        return folders.list_folders(self.spark, self.area)
+    def snapshots_per_day(self) -> Mapping[date, int]:
+        return Counter(snapshot.snap_date for snapshot in self.snapshots())
+
+    def snapshots(self, days: Collection[date] | None = None) -> list[Snapshot]:
+        return folders.list_folders(self.spark, self.area, days)
 
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         """Signatures come from the names, sizes and times of the data files; no file is opened."""
         present = sorted(folders.existing_folders(self.spark, self.area, snapshots))
         if not present:
             return {}
-        paths = [literal_path(self.area.folder(snapshot)) for snapshot in present]
+
+        def list_files(paths: list[str]) -> DataFrame:
+            return self.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(list(map(literal_path, paths)))
+
         name = F.col("_metadata.file_name")
         files = folders.scanned_data(
-            self.spark.read.format("binaryFile").load(paths),
+            folders.scan_own_files(self.spark, self.area, present, _LISTING_SCHEMA, list_files),
             self.area,
             present,
             F.xxhash64(name, "length", "modificationTime").alias("item_hash"),
@@ -128,7 +153,8 @@ class BackupFolders:
         names = F.split(scanned_folder(template), "/")
         day, *table = (names[template_position(template, field)] for field in ("date", "schema", "table"))
         snapshot = computed_once(snap_date=parse_snap_id(day), schema_name=table[0], table_name=table[1])
-        lines = stream_reader(self.spark, TextLines.schema).text(pattern)
+        # Looking everywhere keeps Spark from taking subfolders for partitions. Their files get no date and drop out.
+        lines = stream_reader(self.spark, TextLines.schema).text(pattern, recursiveFileLookup=True)
         return lines.select(snapshot, "_metadata.file_name", "line").where(~is_sidecar("file_name")).dropna()
 
 
@@ -136,20 +162,37 @@ class BackupFolders:
 class BackupTable:
     """Backups held as a table with the snapshot columns and ``line``.
 
-    A snapshot exists if it has rows or a header file. Those ``announced`` exist even while they have neither.
+    ``sidecars`` has ``HEADER_FILES_SCHEMA``. A snapshot exists if it has a row in either, even a null header file.
     """
 
     rows: DataFrame
-    header_files: Mapping[Snapshot, bytes] = field(default_factory=dict)
-    announced: Collection[Snapshot] = ()
+    sidecars: DataFrame
     _states: dict[Snapshot, Inventory | None] = field(default_factory=dict, init=False, repr=False)
 
+    @classmethod
+    def of(cls, lines: DataFrame, headers: DataFrame) -> "BackupTable":
+        """From a table of lines and one with a ``header_line`` per snapshot."""
+        header = F.concat("header_line", F.lit("\n")).cast("binary")
+        return cls(lines, headers.select(*SNAPSHOT, header.alias("header_file")))
+
+    @classmethod
+    def announcing(cls, lines: DataFrame, snapshots: Mapping[Snapshot, bytes | None] | None = None) -> "BackupTable":
+        """From a table of lines. The given snapshots exist even while they have none, with or without a header."""
+        entries = [(*snapshot, header) for snapshot, header in (snapshots or {}).items()]
+        return cls(lines, manifest_frame(lines.sparkSession, entries, HEADER_FILES_SCHEMA))
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def snapshots(self) -> list[Snapshot]:
-        return sorted({*collect_snapshots(self.rows), *self.header_files, *self.announced})
+    def _evidence(self) -> DataFrame:
+        return self.rows.select(*SNAPSHOT).union(self.sidecars.select(*SNAPSHOT))
+
+    def snapshots_per_day(self) -> Mapping[date, int]:
+        return snapshots_per_day(self._evidence())
+
+    def snapshots(self, days: Collection[date] | None = None) -> list[Snapshot]:
+        return collect_snapshots(self._evidence() if days is None else self._evidence().where(is_dated(days)))
 
     def inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
         """Signatures come from the lines, so each is worked out once. After the rows change, make a new object."""
@@ -164,8 +207,8 @@ class BackupTable:
             stored_size("line").alias("n_bytes"),
             F.lit(False).alias("is_gzip"),
         )
-        known = {*self.header_files, *self.announced}.intersection(snapshots)
-        return dict.fromkeys(known, Inventory()) | _take_inventory(items)
+        known = rows_of(self.sidecars, snapshots).select(*SNAPSHOT)
+        return _take_inventory(items.unionByName(known, allowMissingColumns=True))
 
     def lines(self, snapshots: Collection[Snapshot]) -> DataFrame:
         return rows_of(self.rows, snapshots).select(*SNAPSHOT, "line")
@@ -177,7 +220,8 @@ class BackupTable:
         return spread_over_tasks(lines, {snapshot: state.n_bytes for snapshot, state in inventory.items()})
 
     def headers(self, snapshots: Collection[Snapshot]) -> Mapping[Snapshot, bytes]:
-        return {snapshot: self.header_files[snapshot] for snapshot in snapshots if snapshot in self.header_files}
+        present = rows_of(self.sidecars, snapshots).select(*SNAPSHOT, "header_file").dropna()
+        return {Snapshot(*row[:3]): bytes(row.header_file) for row in collect_manifest(present)}
 
 
 def header_line(content: bytes) -> str:

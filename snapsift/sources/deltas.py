@@ -1,16 +1,19 @@
 """Published deltas: gzip text, the backup's header, and last a marker with the number of distinct lines."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot
+from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot, grouped
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import interim_table
+from snapsift.runtime.storage import concurrently
 from snapsift.sources import folders
+from snapsift.sources.backups import header_line
 from snapsift.sources.file_sizing import Volume, arrange_lines, measure
 from snapsift.sources.formats import GZIP_TEXT
 
@@ -26,16 +29,83 @@ def count_marker(count: int) -> bytes:
     return f"{count}\n".encode()
 
 
-def write_deltas(
-    counted: DataFrame,
-    area: Area,
-    volumes: Mapping[Snapshot, Volume],
-    headers: Mapping[Snapshot, bytes] | None = None,
-) -> None:
-    """Replace the folder of each snapshot in ``volumes`` by its ``copies`` of each ``line``, and seal it."""
-    folders.write_folders(arrange_lines(counted, volumes), area, volumes, GZIP_TEXT)
-    markers = {snapshot: count_marker(volume.n_entries) for snapshot, volume in volumes.items()}
-    folders.seal_folders(counted.sparkSession, area, markers, headers)
+class Delivery(NamedTuple):
+    """For each snapshot in ``volumes``: the ``copies`` of each ``line`` and the header, for all ``sinks``."""
+
+    counted: DataFrame
+    sinks: Sequence[Area]
+    volumes: Mapping[Snapshot, Volume]
+    headers: Mapping[Snapshot, bytes]
+
+
+class _StagedSink(NamedTuple):
+    """One sink's copy of a delivery. ``first`` is that of the first sink, whose file names it takes."""
+
+    delivery: Delivery
+    staging: folders.Staging
+    first: folders.Staging
+    due: Collection[Snapshot]
+
+
+def _stage(delivery: Delivery, resume: bool, cleanup: ExitStack) -> list[_StagedSink]:
+    spark, volumes = delivery.counted.sparkSession, delivery.volumes
+    lines, staged = arrange_lines(delivery.counted, volumes, repeatable=len(delivery.sinks) > 1), []
+    for sink in delivery.sinks:
+        if due := set(folders.unsealed(spark, sink, volumes) if resume else volumes):
+            staging = cleanup.enter_context(folders.Staging(spark, sink))
+            staged.append(_StagedSink(delivery, staging, staged[0].staging if staged else staging, due))
+    concurrently(lambda sink: sink.staging.fill(lines, volumes, GZIP_TEXT), staged)
+    return staged
+
+
+def _hand_over(snapshot: Snapshot, staged: Sequence[_StagedSink]) -> None:
+    """Put a snapshot's data and headers in all sinks, and only then its markers. A failure undoes all of it."""
+    placed = []
+    try:
+        for delivery, staging, first, _ in reversed(staged):
+            if staging is not first:
+                staging.name_files_like(first, snapshot)
+            if snapshot in delivery.headers:
+                staging.write(f"{staging.folder(snapshot)}/{HEADER_FILE}", delivery.headers[snapshot])
+            staging.place(snapshot)
+            placed.append(staging)
+        for delivery, staging, _, _ in staged:
+            marker = count_marker(delivery.volumes[snapshot].n_entries)
+            staging.create_whole(staging.area.file(snapshot, MARKER_FILE), marker)
+    except Exception:
+        for staging in reversed(placed):
+            staging.take_back(snapshot)
+        raise
+
+
+def deliver(deliveries: Sequence[Delivery], resume: bool = False, chained: bool = False) -> dict[Snapshot, Exception]:
+    """Replace and seal the folders of each snapshot in all sinks or in none, and return the errors of the latter.
+
+    A table's markers appear in date order. If its days are ``chained``, one that fails holds back the later ones.
+    With ``resume``, folders that have a marker are left untouched.
+    """
+    errors: dict[Snapshot, Exception] = {}
+
+    def hand_over_table(days: list[Snapshot]) -> None:
+        for number, snapshot in enumerate(days):
+            try:
+                _hand_over(snapshot, [sink for sink in staged if snapshot in sink.due])
+            except Exception as error:
+                errors.update(dict.fromkeys(days[number:] if chained else [snapshot], error))
+                if chained:
+                    return
+
+    with ExitStack() as cleanup:
+        staged = [sink for delivery in deliveries for sink in _stage(delivery, resume, cleanup)]
+        snapshots = sorted({snapshot for delivery in deliveries for snapshot in delivery.volumes})
+        concurrently(hand_over_table, grouped(snapshots, lambda snapshot: snapshot.table).values())
+    return errors
+
+
+def deliver_or_raise(delivery: Delivery) -> None:
+    """Deliver what can be, and then raise the error of the first snapshot that failed."""
+    if errors := deliver([delivery]):
+        raise errors[min(errors)]
 
 
 def publish_deltas(
@@ -47,7 +117,7 @@ def publish_deltas(
     """Count and write the deltas of ``snapshots``. One without new lines is published empty, with a 0."""
     with interim_table(counted, "deltas") as stored:
         volumes = measure(stored, Snapshot, snapshots)
-        write_deltas(stored, area, volumes, headers)
+        deliver_or_raise(Delivery(stored, [area], volumes, headers or {}))
     return {snapshot: DeltaSize(volume.n_rows, volume.n_entries) for snapshot, volume in volumes.items()}
 
 
@@ -66,3 +136,24 @@ def read_published(spark: SparkSession, area: Area, snapshots: Collection[Snapsh
     ]
     sidecars = manifest_frame(spark, sidecar_lines, f"{SNAPSHOT_SCHEMA}, line string, kind string")
     return read_deltas(spark, area, snapshots).withColumn("kind", F.lit("data")).unionByName(sidecars)
+
+
+class FolderContent(NamedTuple):
+    """What a receiver finds in a sealed folder: its data lines and their bytes, its count and its header."""
+
+    n_rows: int
+    n_bytes: int
+    marker: int
+    header_line: str | None
+
+
+def describe_folders(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> dict[Snapshot, FolderContent]:
+    """Read back those of the snapshots' folders that are sealed."""
+    markers = folders.read_sidecars(spark, area, snapshots, MARKER_FILE)
+    sidecars = folders.read_sidecars(spark, area, markers, HEADER_FILE)
+    headers = {snapshot: header_line(content) for snapshot, content in sidecars.items()}
+    volumes = measure(read_deltas(spark, area, markers).withColumn("copies", F.lit(1)), Snapshot, markers)
+    return {
+        snapshot: FolderContent(volume.n_rows, volume.n_bytes, int(markers[snapshot]), headers.get(snapshot))
+        for snapshot, volume in volumes.items()
+    }

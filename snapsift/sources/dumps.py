@@ -21,9 +21,18 @@ from snapsift.sources.formats import Parquet
 
 DUMP_FORMAT = Parquet("line string, digest binary")
 
+_MARKER_PREFIX = b"sha256 "
+
 
 def _marker(inventory: Inventory) -> bytes:
-    return f"sha256 {inventory.signature}\n".encode()
+    return _MARKER_PREFIX + f"{inventory.signature}\n".encode()
+
+
+def dump_signatures(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> dict[Snapshot, str]:
+    """For those of the snapshots that have a complete dump of this format: the signature of its backup."""
+    markers = folders.read_sidecars(spark, area, snapshots, MARKER_FILE)
+    own = {snapshot: marker for snapshot, marker in markers.items() if marker.startswith(_MARKER_PREFIX)}
+    return {snapshot: marker.removeprefix(_MARKER_PREFIX).decode().strip() for snapshot, marker in own.items()}
 
 
 def refresh_dumps(backups: Backups, area: Area, inventory: Mapping[Snapshot, Inventory]) -> list[Snapshot]:
@@ -50,10 +59,13 @@ def read_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot])
     return folders.read_folders(spark, area, snapshots, DUMP_FORMAT)
 
 
-def diff_dumps(spark: SparkSession, area: Area, runs: Collection[Run]) -> DataFrame:
-    """The counted delta of each run, from the dumps alone. Through the shuffle, a number stands for the run."""
+def diff_dumps(spark: SparkSession, area: Area, runs: Collection[Run], earlier_area: Area | None = None) -> DataFrame:
+    """The counted delta of each run, from the dumps alone. Through the shuffle, a number stands for the run.
+
+    The earlier sides may instead be in an ``earlier_area`` of any Parquet folders with a ``digest``.
+    """
     runs = sorted(set(runs))
-    earlier = folders.read_numbered_folders(spark, area, [run.prev for run in runs], DUMP_FORMAT)
+    earlier = folders.read_numbered_folders(spark, earlier_area or area, [run.prev for run in runs], DUMP_FORMAT)
     later = folders.read_numbered_folders(spark, area, [run.curr for run in runs], DUMP_FORMAT)
     counted = counted_delta_by_digest(earlier.drop(*SNAPSHOT), later.drop(*SNAPSHOT))
     numbered = manifest_frame(spark, [(n, *run) for n, run in enumerate(runs)], f"folder_no int, {RUN_SCHEMA}")

@@ -102,16 +102,19 @@ def spell_out(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFra
     return unfold_pieces(spread(cut_into_pieces(counted), folder_bytes))
 
 
-def arrange_lines(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFrame:
-    """Counted lines made ready for a text writer."""
-    lines = spell_out(counted.select(*SNAPSHOT, "line", "copies"), volumes)
-    if any(volume.has_leading_marks for volume in volumes.values()):
-        return protect_leading_marks(lines, SNAPSHOT)
-    return lines
-
-
-def protect_leading_marks(lines: DataFrame, folder_columns: Sequence[str] = ()) -> DataFrame:
-    """Put a spare byte order mark before a file's first line if that has one, since readers drop the first."""
+def arrange_lines(counted: DataFrame, volumes: Mapping[Snapshot, Volume], repeatable: bool = False) -> DataFrame:
+    """Counted lines made ready for a text writer. If ``repeatable``, writing them twice gives the same files."""
+    counted = counted.select(*SNAPSHOT, "line", "copies")
+    marked = {folder: volume for folder, volume in volumes.items() if volume.has_leading_marks}
+    lines = spell_out(counted, {folder: volume for folder, volume in volumes.items() if folder not in marked})
+    if marked:
+        lines = lines.unionByName(_with_spare_marks(spell_out(counted, marked), SNAPSHOT), allowMissingColumns=True)
+        return lines.sortWithinPartitions(*SNAPSHOT, "_position", "line").drop("_position")
+    return lines.sortWithinPartitions(*SNAPSHOT, "line") if repeatable else lines
+
+
+def _with_spare_marks(lines: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """The lines with their ``_position`` in their file, the first with a second byte order mark if it has one."""
     tasks = shuffle_width(lines.sparkSession)
     position = F.row_number().over(Window.partitionBy("_task", *folder_columns).orderBy("line"))
     spare_mark = F.when((F.col("_position") == 1) & has_leading_mark(), BYTE_ORDER_MARK).otherwise("")
@@ -119,6 +122,10 @@ def protect_leading_marks(lines: DataFrame, folder_columns: Sequence[str] = ())
         lines.withColumn("_task", F.spark_partition_id() % tasks)
         .repartitionById(tasks, "_task")
         .withColumn("_position", position)
-        .sortWithinPartitions(*folder_columns, "_position")
-        .select(*folder_columns, F.concat(spare_mark, "line").alias("line"))
+        .select(*folder_columns, F.concat(spare_mark, "line").alias("line"), "_position")
     )
+
+
+def protect_leading_marks(lines: DataFrame) -> DataFrame:
+    """Put a spare byte order mark before a file's first line if that has one, since readers drop the first."""
+    return _with_spare_marks(lines, ()).sortWithinPartitions("_position").drop("_position")

@@ -4,14 +4,17 @@ A folder is complete once it has a marker, and the marker is always written last
 destroys anything: its former content is kept under ``{root}/_replaced/``.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snapsift.functions.lines import is_sidecar
+from snapsift.functions.lines import SIDECAR_PREFIXES, is_sidecar
 from snapsift.functions.paths import scanned_folder
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, is_storable
@@ -20,13 +23,16 @@ from snapsift.runtime.storage import OwnFolder, Storage, concurrently, unique_na
 from snapsift.sources.formats import FileFormat
 
 REPLACED = "_replaced"
+STAGING = "_staging"
 _ANY_NAME = "(?s).+"
+_JOB_ID = re.compile("[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _NUMBERED_SCHEMA = f"folder_no int, {SNAPSHOT_SCHEMA}"
 
 
-def list_folders(spark: SparkSession, area: Area) -> list[Snapshot]:
-    """The snapshots that have a folder in the area, oldest first."""
-    patterns = area.template.format(date="[0-9]{8}", schema=_ANY_NAME, table=_ANY_NAME).split("/")
+def list_folders(spark: SparkSession, area: Area, days: Iterable[date] | None = None) -> list[Snapshot]:
+    """The snapshots that have a folder in the area, of all days or of some, oldest first."""
+    ids = "[0-9]{8}" if days is None else "|".join(day.isoformat().replace("-", "") for day in days)
+    patterns = area.template.format(date=f"(?:{ids})", schema=_ANY_NAME, table=_ANY_NAME).split("/")
     found = []
     for names in Storage(spark, area.root).walk(area.root, patterns):
         segments = dict(zip(area.template.split("/"), names, strict=True))
@@ -69,13 +75,33 @@ def scanned_data(scan: DataFrame, area: Area, snapshots: Sequence[Snapshot], *co
     return located.join(known, "_folder", "left").select(*keys, *located.columns[1:])
 
 
+def scan_own_files(
+    spark: SparkSession, area: Area, snapshots: Iterable[Snapshot], schema: str, read: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """Have ``read`` scan the files that lie directly in the snapshots' folders.
+
+    Spark skips subfolders, unless one is named like ``retry=1``: then it reads that alone as a partition, or gives up.
+    If it does either, the files are named to it one by one.
+    """
+    paths = [area.folder(snapshot) for snapshot in sorted(set(snapshots))]
+    try:
+        scan = read(paths)
+        if scan.columns == StructType.fromDDL(schema).names:
+            return scan
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith("CONFLICTING_"):
+            raise
+    listings = zip(paths, concurrently(Storage(spark, area.root).file_names, paths), strict=True)
+    return read([f"{path}/{name}" for path, names in listings for name in names if name[0] not in SIDECAR_PREFIXES])
+
+
 def read_numbered_folders(
     spark: SparkSession, area: Area, snapshots: Sequence[Snapshot], file_format: FileFormat
 ) -> DataFrame:
     """The rows of all data files in the snapshots' folders, as ``scanned_data`` gives them."""
     if not snapshots:
         return manifest_frame(spark, [], f"{_NUMBERED_SCHEMA}, {file_format.schema}")
-    scan = file_format.read(spark, [area.folder(snapshot) for snapshot in sorted(set(snapshots))])
+    scan = scan_own_files(spark, area, snapshots, file_format.schema, lambda paths: file_format.read(spark, paths))
     return scanned_data(scan, area, snapshots, *scan.columns)
 
 
@@ -86,38 +112,64 @@ def read_folders(
     return read_numbered_folders(spark, area, sorted(set(snapshots)), file_format).drop("folder_no")
 
 
-def write_folders(
-    rows: DataFrame, area: Area, snapshots: Collection[Snapshot], file_format: FileFormat
-) -> None:
-    """Replace the folders of ``snapshots`` by their rows; a snapshot without rows gets an empty folder.
+class Staging(OwnFolder):
+    """New content for folders of an area, out of its readers' sight until each folder is placed."""
+
+    def __init__(self, spark: SparkSession, area: Area):
+        super().__init__(spark, area.root, STAGING)
+        self.area = area
+        self._former = Area(area.path(f"{REPLACED}/{unique_name()}"), area.template)
+        self._spare = Area(f"{self.path}/folders", area.template)
+        self._partitions: dict[Snapshot, str] = {}
+
+    def folder(self, snapshot: Snapshot) -> str:
+        return self._partitions.get(snapshot) or self._spare.folder(snapshot)
+
+    def fill(self, rows: DataFrame, snapshots: Collection[Snapshot], file_format: FileFormat) -> None:
+        """Write the folders of ``snapshots``, the only ones that ``rows`` may hold, in one job."""
+        if len(snapshots) == 1:
+            file_format.write(rows.drop(*SNAPSHOT), self.folder(next(iter(snapshots))))
+        elif snapshots:
+            root = f"{self.path}/partitions"
+            file_format.write(rows, root, SNAPSHOT)
+            written = self.walk(root, [_ANY_NAME] * len(SNAPSHOT))
+            self._partitions = {_partition_of(names): "/".join((root, *names)) for names in written}
+
+    def name_files_like(self, other: "Staging", snapshot: Snapshot) -> None:
+        """Give a folder's files the names of their twins, from which they differ by the id of the writing job."""
+        twins = {_JOB_ID.sub("", name): name for name in other.names(other.folder(snapshot))}
+        folder = self.folder(snapshot)
+        for name in self.names(folder):
+            if twin := twins.get(_JOB_ID.sub("", name)):
+                self.move(f"{folder}/{name}", f"{folder}/{twin}")
+
+    def place(self, snapshot: Snapshot) -> None:
+        """Swap the new folder in, an empty one if it got no rows. If that fails, the former one stays."""
+        target = self.area.folder(snapshot)
+        self.make_folder(self.folder(snapshot))
+        if self.exists(target):
+            self.move(target, self._former.folder(snapshot))
+        try:
+            self.move(self.folder(snapshot), target)
+        except Exception:
+            self._restore(snapshot)
+            raise
 
-    ``rows`` must hold no other snapshots. A single folder is written in place. Several are written by one
-    partitioned job and then moved, because Spark cannot name partition folders freely.
-    """
-    spark = rows.sparkSession
-    storage = Storage(spark, area.root)
-    former = Area(area.path(f"{REPLACED}/{unique_name()}"), area.template)
+    def take_back(self, snapshot: Snapshot) -> None:
+        """Undo ``place``."""
+        self.move(self.area.folder(snapshot), self.folder(snapshot))
+        self._restore(snapshot)
 
-    def vacate(snapshot: Snapshot) -> str:
-        folder = area.folder(snapshot)
-        if storage.exists(folder):
-            storage.move(folder, former.folder(snapshot))
-        return folder
+    def _restore(self, snapshot: Snapshot) -> None:
+        if self.exists(self._former.folder(snapshot)):
+            self.move(self._former.folder(snapshot), self.area.folder(snapshot))
 
-    def place(snapshot: Snapshot, staged: str | None) -> None:
-        if staged:
-            storage.move(staged, vacate(snapshot))
-        else:
-            storage.make_folder(vacate(snapshot))
 
-    if len(snapshots) == 1:
-        file_format.write(rows.drop(*SNAPSHOT), vacate(next(iter(snapshots))))
-    elif snapshots:
-        with OwnFolder(spark, area.root, "_staging") as staging:
-            file_format.write(rows, staging.path, SNAPSHOT)
-            partitions = storage.walk(staging.path, [_ANY_NAME] * len(SNAPSHOT))
-            written = {_partition_of(names): "/".join((staging.path, *names)) for names in partitions}
-            concurrently(lambda snapshot: place(snapshot, written.get(snapshot)), snapshots)
+def write_folders(rows: DataFrame, area: Area, snapshots: Collection[Snapshot], file_format: FileFormat) -> None:
+    """Replace the folders of ``snapshots`` by their rows. If writing fails, every folder stays as it was."""
+    with Staging(rows.sparkSession, area) as staging:
+        staging.fill(rows, snapshots, file_format)
+        concurrently(staging.place, snapshots)
 
 
 def _partition_of(names: tuple[str, ...]) -> Snapshot:
@@ -154,11 +206,4 @@ def seal_folders(
             storage.write(area.file(snapshot, HEADER_FILE), headers[snapshot])
         storage.create_whole(area.file(snapshot, MARKER_FILE), markers[snapshot])
 
-    def seal_in_date_order(snapshots: list[Snapshot]) -> None:
-        for snapshot in sorted(snapshots):
-            seal(snapshot)
-
-    by_table: dict[tuple[str, str], list[Snapshot]] = {}
-    for snapshot in markers:
-        by_table.setdefault(snapshot.table, []).append(snapshot)
-    concurrently(seal_in_date_order, by_table.values())
+    concurrently(seal, markers)

@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 from snapsift.keys import Run, Snapshot
 from snapsift.layout import Area
 from snapsift.runtime.storage import Storage, concurrently
-from snapsift.sources.backups import Inventory
 
 INPUT_RECORDS = "_inputs"
+# The signature of the earlier side of an initial load.
+NO_BACKUP = "none"
 
 
 class InputRecord(NamedTuple):
@@ -24,8 +25,8 @@ class InputRecord(NamedTuple):
     curr_signature: str
 
     @classmethod
-    def of(cls, run: Run, inventory: Mapping[Snapshot, Inventory]) -> "InputRecord":
-        return cls(run.prev_date, inventory[run.prev].signature, inventory[run.curr].signature)
+    def of(cls, run: Run, signatures: Mapping[Snapshot, str]) -> "InputRecord":
+        return cls(run.prev_date, signatures.get(run.prev, NO_BACKUP), signatures[run.curr])
 
 
 def _path(deltas: Area, snapshot: Snapshot) -> str:
@@ -51,3 +52,9 @@ def read_input_records(spark: SparkSession, deltas: Area, snapshots: Iterable[Sn
             continue
         records[snapshot] = InputRecord(date.fromisoformat(prev_date), *signatures)
     return records
+
+
+def initial_loads(spark: SparkSession, deltas: Area, snapshots: Iterable[Snapshot]) -> set[Snapshot]:
+    """Those of the deltas that were knowingly published whole, for want of an earlier backup."""
+    records = read_input_records(spark, deltas, snapshots)
+    return {snapshot for snapshot, record in records.items() if record.prev_signature == NO_BACKUP}

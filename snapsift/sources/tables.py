@@ -22,6 +22,7 @@ SCHEMAS = {
     "store_events": (
         "event_id bigint, event_at timestamp_ntz, event_kind string, object_uri string, size_bytes bigint"
     ),
+    "received_lines": f"{SNAPSHOT_SCHEMA}, folder_kind string, file_name string, line string",
     "batch_tables": "table_label string",
     "run_requests": (
         "request_id bigint, submitted_at timestamp_ntz, input_root string, output_root string, "

@@ -7,6 +7,7 @@ import gzip
 import random
 from datetime import datetime, time, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tests.support import march
 
@@ -57,6 +58,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "snapshot_lines": lines,
         "snapshot_headers": headers,
+        "received_lines": _received(random.Random(seed)),
         "backup_prev": _ledger(rng, ["old|header"]),
         "backup_curr": _ledger(rng, ["first|header", "", "first|header"]),
         "backup_files": _files(),
@@ -204,3 +206,14 @@ def _requests(rng: random.Random) -> list[tuple]:
         )
         for request_id in rng.sample(range(100), k=50)
     ]
+
+
+def _received(rng: random.Random) -> list[tuple]:
+    rows = []
+    for day, table, kind in product(DAYS, TABLES, ("delta", "removed")):
+        lines = rng.choices(ODD_LINES, k=rng.choice([0, 4, 12]))
+        count = str(len(set(lines)))
+        marker = rng.choice([[count]] * 50 + [["", count], [f"0{count}"], ["99"], []])
+        files = [("part.gz", line) for line in lines] + [("_SUCCESS", line) for line in marker] + [(".log", "noise")]
+        rows += [(day, *table, kind, *file) for file in files] * rng.choice([1] * 60 + [2, 2, 0])
+    return rows

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapsift.keys import SNAPSHOT_SCHEMA, Snapshot
-from snapsift.layout import HEADER_FILE, Area
+from snapsift.layout import HEADER_FILE, MARKER_FILE, Area
 from snapsift.runtime.manifests import manifest_frame
+from snapsift.sources.backups import BackupTable
 from snapsift.sources.tables import SCHEMAS
 
 
@@ -44,6 +45,12 @@ def headers_frame(spark: SparkSession, headers: Mapping[Snapshot, str]) -> DataF
     return manifest_frame(spark, rows, SCHEMAS["snapshot_headers"])
 
 
+def backup_table(
+    spark: SparkSession, history: Mapping[Snapshot, Iterable[str]], headers: Mapping[Snapshot, str] | None = None
+) -> BackupTable:
+    return BackupTable.of(history_frame(spark, history), headers_frame(spark, headers or {}))
+
+
 def write_parquet(path: Path, rows: Iterable[tuple], schema: str) -> None:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
@@ -112,6 +119,12 @@ def put_header(area: Area, snapshot: Snapshot, header: str) -> None:
     put_backup(area, snapshot, [header], HEADER_FILE)
 
 
+def put_sealed(area: Area, snapshot: Snapshot, lines: Iterable[str], *marker: str) -> None:
+    """A folder with one gzip file and a marker of the given lines."""
+    put_backup(area, snapshot, lines, "part-0.gz")
+    put_backup(area, snapshot, marker, MARKER_FILE)
+
+
 def published_lines(area: Area, snapshot: Snapshot) -> list[str]:
     """The sorted lines of a folder's data files, read without Spark. They must all be gzip."""
     files = [file for file in Path(area.folder(snapshot)).iterdir() if not file.name.startswith(("_", "."))]

@@ -16,10 +16,11 @@ from snapsift.plans.late_files import rerun_stale
 from snapsift.plans.requests import serve_requests
 from snapsift.runtime import manifests
 from snapsift.runtime.storage import Storage
-from snapsift.sources.backups import BackupFolders
+from snapsift.sources.backups import BackupFolders, BackupTable
 from snapsift.sources.folders import list_folders
 from snapsift.sources.tables import SCHEMAS
 from tests.support import (
+    backup_table,
     bag,
     file_states,
     headers_frame,
@@ -135,7 +136,7 @@ def test_a_late_file_redoes_its_dump_and_two_deltas_and_nothing_else(spark, layo
     before = [file_states(folder) for folder in unaffected]
 
     put_backup(layout.backups, snap(2), ["late", "late"], "part-1.txt")
-    corrections = rerun_stale(backups, layout, nights)
+    corrections = rerun_stale(backups, layout, nights, layout.deltas.path("corrections"))
     assert bag(corrections) == bag([(*snap(2), "late", 0, 2), (*snap(3), "late", 1, 0)])
     assert [file_states(folder) for folder in unaffected] == before
     assert runs.DeltaJob(backups, layout).stale(nights) == []
@@ -158,25 +159,25 @@ def test_of_requests_for_one_folder_the_highest_successful_one_remains(spark, la
 
 
 def test_a_strict_backfill_fails_on_a_day_without_predecessor(spark, layout):
-    lines = history_frame(spark, {snap(1): ["a"], snap(3): ["a"], snap(4): ["a", "b"]})
+    backups = backup_table(spark, {snap(1): ["a"], snap(3): ["a"], snap(4): ["a", "b"]})
     with pytest.raises(MissingBackupError):
-        backfill(lines, layout.deltas, since=march(2), strict=True)
+        backfill(backups, layout, since=march(2), strict=True)
     assert not Path(layout.output_root).exists()
-    assert backfill(lines, layout.deltas, since=march(4), strict=True) == [snap(4)]
+    assert backfill(backups, layout, since=march(4), strict=True) == [snap(4)]
     assert published_lines(layout.deltas, snap(4)) == ["b"]
 
 
 def test_one_day_of_a_backfill_can_be_replaced_alone(spark, layout):
-    backfill(history_frame(spark, {snap(1): ["a"], snap(2): ["a", "b"]}), layout.deltas)
+    backfill(backup_table(spark, {snap(1): ["a"], snap(2): ["a", "b"]}), layout)
     first_day = file_states(layout.deltas.folder(snap(1)))
-    backfill(history_frame(spark, {snap(1): ["a"], snap(2): ["a"]}), layout.deltas, since=march(2))
+    backfill(backup_table(spark, {snap(1): ["a"], snap(2): ["a"]}), layout, since=march(2))
     assert published_lines(layout.deltas, snap(2)) == []
     assert file_states(layout.deltas.folder(snap(1))) == first_day
 
 
 def test_catching_up_publishes_only_the_day_after_the_gap(spark, layout):
-    lines = history_frame(spark, {snap(1): ["a"], snap(2): ["b"], snap(5): ["a", "a", "b"], snap(6): ["c"]})
-    catch_up(lines, headers_frame(spark, {snap(5): "id"}), layout.deltas)
+    history = {snap(1): ["a"], snap(2): ["b"], snap(5): ["a", "a", "b"], snap(6): ["c"]}
+    catch_up(backup_table(spark, history, {snap(5): "id"}), layout)
     assert list_folders(spark, layout.deltas) == [snap(5)]
     assert published_lines(layout.deltas, snap(5)) == ["a", "a"]
     assert [sidecar(layout.deltas, snap(5), name) for name in (HEADER_FILE, MARKER_FILE)] == ["id\n", "1\n"]
@@ -187,7 +188,7 @@ def test_jobs_on_tables_also_run_on_backup_folders(spark, layout):
         put_backup(layout.backups, snap(day), lines)
     put_header(layout.backups, snap(4), "id")
     tables = BackupFolders(spark, layout.backups).as_tables(since=march(1))
-    assert catch_up(*tables, layout.deltas) == [Run(*snap(4), march(1))]
+    assert catch_up(BackupTable.of(*tables), layout) == [Run(*snap(4), march(1))]
     assert published_lines(layout.deltas, snap(4)) == ["b"]
     assert sidecar(layout.deltas, snap(4), HEADER_FILE) == "id\n"
 

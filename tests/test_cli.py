@@ -7,8 +7,9 @@ import pytest
 
 from snapsift.cli import main
 from snapsift.layout import MARKER_FILE
+from snapsift.plans.late_files import read_corrections
 from snapsift.queries import plain_sql
-from tests.support import assert_matches_sql, bag, published_lines, put_backup, sidecar, snap
+from tests.support import assert_matches_sql, bag, published_lines, put_backup, put_sealed, sidecar, snap
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def test_table_prints_the_counts_and_rerun_writes_the_corrections(spark, layout,
 
     put_backup(layout.backups, snap(4), ["b"], "late.txt")
     assert main(["rerun", *roots, "--since", "20240301", "--corrections", f"{tmp_path}/fixes"]) == 0
-    assert bag(spark.read.parquet(f"{tmp_path}/fixes")) == bag([(*snap(5), "b", 2, 0)])
+    assert bag(read_corrections(spark, f"{tmp_path}/fixes")) == bag([(*snap(5), "b", 2, 0)])
 
 
 def test_batch_reports_every_label_and_exits_with_1_if_any_is_unpublished(layout, roots, capsys):
@@ -58,6 +59,28 @@ def test_rerun_and_verify_keep_to_the_earlier_backup_that_a_delta_was_made_from(
     assert main(["verify", *recent]) == 0
 
 
+@pytest.mark.parametrize(
+    ("command", "days"), [(["backfill", "--since", "20240301"], [4, 5, 8]), (["catch-up"], [8]), (["feed"], [4, 5, 8])]
+)
+def test_what_any_command_publishes_can_be_verified_and_rerun(layout, roots, tmp_path, capsys, command, days):
+    put_backup(layout.backups, snap(8), ["a", "c"])
+    both = [*roots, "--dup", f"{tmp_path}/drop"]
+    assert main([*command, *both]) == 0
+    assert [int(json.loads(line)["snap_date"][-2:]) for line in capsys.readouterr().out.splitlines()] == days
+
+    put_backup(layout.backups, snap(8), ["late"], "late.txt")
+    assert main(["rerun", *both, "--since", "20240301", "--corrections", f"{tmp_path}/fixes"]) == 0
+    assert "late" in published_lines(layout.deltas, snap(8))
+    assert main(["verify", *both, "--since", "20240301"]) == 0
+
+
+def test_a_dump_stands_in_for_the_earlier_backup_only_on_request(layout, roots):
+    put_sealed(layout.dumps, snap(3), ["z^1"])
+    batch = ["batch", *roots, "s.t", "--run-date", "20240305"]
+    assert main(batch) == 1
+    assert main([*batch, "--from-dump"]) == 0
+
+
 def test_query_stores_the_result(spark, sample_tables, tmp_path):
     assert main(["query", "delta_rows", sample_tables, f"{tmp_path}/result"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sample_tables, plain_sql("delta_rows"))

@@ -2,14 +2,16 @@
 
 import statistics
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapsift.models.line_change import backtest_change_scores, score_lines
 from snapsift.models.run_duration import predict_durations
+from snapsift.models.suspects import judge_snapshots
 from snapsift.plans.guarded_publish import publish_trusted
-from snapsift.queries import estimates
+from snapsift.queries import estimates, site
 from snapsift.queries.estimates import LINES_GONE_SQL, RUN_SECONDS_SQL
 from snapsift.sources.folders import list_folders
 from snapsift.sources.tables import load_table
@@ -56,6 +58,57 @@ def test_the_day_to_be_predicted_has_no_effect_on_the_scores(spark, sample_table
     assert bag(backtest_change_scores(lines, march(4)).drop("gone")) <= bag(blind)
 
 
+def test_a_snapshot_200_days_old_affects_the_scores(spark):
+    recent = {snap(day): [f"{n}|x" for n in range(50)] + [f"volatile|{day}"] for day in range(1, 5)}
+    old = {snap(day): [f"{n}|x" for n in range(40)] + [f"{n}|{day}" for n in range(40, 50)] for day in (-200, -199)}
+    short, long = (
+        {row.line: row.score for row in score_lines(history_frame(spark, history), march(4)).collect()}
+        for history in (recent, old | recent)
+    )
+    assert short["0|x"] == short["49|x"]
+    assert long["0|x"] != long["49|x"]
+
+
+def test_scores_do_not_depend_on_where_old_days_fall_in_the_words_of_a_day_set(spark):
+    def scores(first_old_day):
+        days = [*range(first_old_day, first_old_day + 6), 3, 4]
+        history = {snap(day): [f"{n}|{turn // (n % 5 + 1)}" for n in range(40)] for turn, day in enumerate(days)}
+        return bag(score_lines(history_frame(spark, history), march(4)))
+
+    assert scores(-62) == scores(-20)
+
+
+def held_days(spark, history, vouched=()):
+    headers = headers_frame(spark, dict.fromkeys(history, "id|value"))
+    judged = judge_snapshots(history_frame(spark, history), headers, vouched)
+    return sorted(row.snap_date.day for row in judged.collect() if row.hold)
+
+
+def test_five_spoiled_nights_in_a_row_are_all_held_whatever_follows_and_fast_growth_is_not(spark):
+    history = {snap(day): [f"{n}|x" for n in range(int(50 * 1.2**day))] for day in range(1, 20)}
+    # The damage is made up for the test.
+    history |= {snap(day): [line.replace("|", ",") for line in history[snap(day)]] for day in range(11, 16)}
+    assert held_days(spark, history) == [11, 12, 13, 14, 15]
+    assert held_days(spark, {snapshot: history[snapshot] for snapshot in map(snap, range(1, 14))}) == [11, 12, 13]
+
+
+def test_a_table_that_has_shrunk_stays_held_until_someone_vouches_for_it(spark):
+    history = {snap(day): [f"{n}|x" for n in range(300 if day < 5 else 100)] for day in range(1, 10)}
+    assert held_days(spark, history) == [5, 6, 7, 8, 9]
+    assert held_days(spark, history, vouched=[snap(7)]) == [5, 6]
+
+
+def test_the_spoiled_backups_of_the_sample_site_are_the_ones_held(spark, large_tables):
+    judged = judge_snapshots(*site.lines_and_headers(spark, large_tables)).where("hold").collect()
+    assert {(row.table_name, row.snap_date, row.verdict) for row in judged} == {
+        ("payments", date(2024, 2, 25), "cut_short"),
+        ("import_queue", date(2024, 2, 27), "empty"),
+        ("refunds", date(2024, 2, 28), "reformatted"),
+        ("shipments", date(2024, 3, 2), "doubled"),
+        ("import_queue", date(2024, 3, 5), "empty"),
+    }
+
+
 def test_spoiled_backups_are_held_back_and_later_ones_skip_over_them(spark, layout):
     history = {snap(day): [f"{n}|x" for n in range(200 + 4 * day)] for day in range(1, 25)}
     headers = dict.fromkeys(history, "id|value")
@@ -68,7 +121,7 @@ def test_spoiled_backups_are_held_back_and_later_ones_skip_over_them(spark, layo
         history[snap(day)], headers[snap(day)] = [f"{line}|y" for line in history[snap(day)]], "id|value|more"
     history[snap(24)] = history[snap(24)][:100]
 
-    report = publish_trusted(history_frame(spark, history), headers_frame(spark, headers), layout.deltas).collect()
+    report = publish_trusted(history_frame(spark, history), headers_frame(spark, headers), layout).collect()
     held = {4: "cut_short", 8: "doubled", 12: "reformatted", 16: "empty", 24: "cut_short"}
     assert {row.snap_date.day: row.verdict for row in report if row.verdict != "ok"} == held | {20: "new_layout"}
     assert list_folders(spark, layout.deltas) == [snap(day) for day in range(2, 25) if day not in held]
@@ -81,4 +134,7 @@ def test_every_snapshot_is_judged_and_few_are_held(spark, tables):
     rows = estimates.suspect_snapshot_detection(spark, tables).collect()
     assert bag(row[:3] for row in rows) == bag(sql_rows(tables, statement))
     assert all(row.n_new_rows is None for row in rows if row.hold)
-    assert sum(row.hold and row.n_rows > 0 for row in rows) <= 0.03 * len(rows)
+    misfitting = """SELECT snap_date, schema_name, table_name FROM snapshot_lines NATURAL JOIN snapshot_headers
+                    GROUP BY ALL HAVING mode(len(split(line, '|'))) <> mode(len(split(header_line, '|')))"""
+    assert {row[:3] for row in rows if row.verdict == "reformatted"} <= set(sql_rows(tables, misfitting))
+    assert sum(row.verdict in ("cut_short", "doubled") for row in rows) <= 0.01 * len(rows)

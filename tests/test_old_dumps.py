@@ -1,16 +1,25 @@
 """What the jobs on old ``line^hash`` dumps leave in storage."""
 
+from pathlib import Path
+
+import pytest
+
+from snapsift.errors import MissingBackupError
+from snapsift.keys import Run
 from snapsift.layout import HEADER_FILE, MARKER_FILE, QUARANTINE_FOLDER, Area
+from snapsift.plans.cutover import publish_from_dumps
 from snapsift.plans.legacy_dumps import migrate_dumps, publish_by_old_hashes, read_legacy_dumps
+from snapsift.plans.runs import DeltaJob
+from snapsift.plans.table_job import publish_table
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.folders import list_folders
-from tests.support import file_states, published_lines, put_backup, put_header, sidecar, snap
+from tests.support import file_states, march, published_lines, put_backup, put_header, put_sealed, sidecar, snap
 
 
 def test_markers_count_new_hashes_even_if_there_are_none(spark, layout):
-    put_backup(layout.dumps, snap(1), ["old^1"], "part-0.gz")
-    put_backup(layout.dumps, snap(2), ["lost^1", "old^2", "a^b^2", "a^b^2", "garbled^x"], "part-0.gz")
-    put_backup(layout.dumps, snap(3), ["old^2"], "part-0.gz")
+    put_sealed(layout.dumps, snap(1), ["old^1"])
+    put_sealed(layout.dumps, snap(2), ["lost^1", "old^2", "a^b^2", "a^b^2", "garbled^x"])
+    put_sealed(layout.dumps, snap(3), ["old^2"])
 
     put_header(layout.backups, snap(2), "id")
     assert publish_by_old_hashes(BackupFolders(spark, layout.backups), layout) == {snap(2): 1, snap(3): 0}
@@ -22,9 +31,66 @@ def test_markers_count_new_hashes_even_if_there_are_none(spark, layout):
 
 def test_migration_quarantines_invalid_rows_and_leaves_the_old_dumps_alone(spark, layout):
     invalid = ["", "no caret", "no caret", "plus^+1"]
-    put_backup(layout.dumps, snap(1), ["a^1", *invalid], "part-0.gz")
+    put_sealed(layout.dumps, snap(1), ["a^1", *invalid])
     before = file_states(layout.input_root)
 
     assert migrate_dumps(read_legacy_dumps(spark, layout.dumps, [snap(1)]), layout.output_root) == [snap(1)]
     assert published_lines(Area(layout.output_root, QUARANTINE_FOLDER), snap(1)) == invalid
     assert file_states(layout.input_root) == before
+
+
+def test_an_empty_or_unsealed_earlier_folder_is_no_dump(spark, layout):
+    Path(layout.dumps.folder(snap(1, "left over"))).mkdir(parents=True)
+    put_backup(layout.dumps, snap(1, "unsealed"), ["a^1"], "part-0.gz")
+    put_sealed(layout.dumps, snap(1, "no rows"), [])
+    for table in ("left over", "unsealed", "no rows"):
+        put_sealed(layout.dumps, snap(2, table), ["a^1", "b^2"])
+    assert publish_by_old_hashes(BackupFolders(spark, layout.backups), layout) == {}
+    assert list_folders(spark, layout.deltas) == []
+
+
+def test_parquet_dumps_are_never_read_as_text(spark, layout):
+    put_backup(layout.backups, snap(1), ["a"])
+    put_backup(layout.backups, snap(2), ["a", "b"])
+    publish_table(spark, layout.input_root, layout.output_root, "s", "t", march(1), march(2))
+    assert publish_by_old_hashes(BackupFolders(spark, layout.backups), layout) == {}
+    assert published_lines(layout.deltas, snap(2)) == ["b"]
+
+
+def test_the_first_run_works_from_an_old_dump_and_the_next_from_the_dump_it_left(spark, layout):
+    def publish(day, **options):
+        roots = layout.input_root, layout.output_root
+        return publish_table(spark, *roots, "s", "t", march(day - 1), march(day), **options)
+
+    put_sealed(layout.dumps, snap(1), ["old^7", "a^b^7", "garbled^x"])
+    old_dump = file_states(layout.dumps.folder(snap(1)))
+    expiring = put_backup(layout.backups, snap(2), ["old", "a^b", "garbled", "new", "new"])
+    with pytest.raises(MissingBackupError):
+        publish(2)
+    assert publish(2, from_dump=True) == (3, 2)
+    assert published_lines(layout.deltas, snap(2)) == ["garbled", "new", "new"]
+    assert published_lines(Area(layout.input_root, QUARANTINE_FOLDER), snap(1)) == ["garbled^x"]
+    assert file_states(layout.dumps.folder(snap(1))) == old_dump
+
+    expiring.unlink()
+    expiring.parent.rmdir()
+    put_backup(layout.backups, snap(3), ["new", "newer"])
+    assert publish(3, from_dump=True) == (1, 1)
+
+
+def test_tables_without_a_usable_dump_are_refused_and_stop_no_other(spark, layout):
+    put_sealed(layout.dumps, snap(1, "sound"), ["a^1"])
+    put_sealed(layout.dumps, snap(1, "invalid"), ["a^x"])
+    put_backup(layout.dumps, snap(1, "unsealed"), ["a^1"], "part-0.gz")
+    put_sealed(layout.dumps, snap(1, "damaged"), [])
+    # Made up for the test: a file that only claims to be gzip.
+    Path(layout.dumps.file(snap(1, "damaged"), "part-0.gz")).write_bytes(b"not gzip")
+    expected = {"sound": "published", "invalid": "missing_prev", "unsealed": "missing_prev", "damaged": "failed"}
+    for table in expected:
+        put_backup(layout.backups, snap(2, table), ["a", "b"])
+
+    job = DeltaJob(BackupFolders(spark, layout.backups), layout)
+    outcomes = publish_from_dumps(job, [Run.nightly(snap(2, table)) for table in expected])
+    assert {run.table_name: outcome.status for run, outcome in outcomes.items()} == expected
+    assert list_folders(spark, layout.deltas) == [snap(2, "sound")]
+    assert sidecar(layout.dumps, snap(2, "invalid"), MARKER_FILE)

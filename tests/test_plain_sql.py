@@ -1,11 +1,24 @@
-"""Every query whose result plain SQL can state returns exactly that."""
+"""Every query whose result plain SQL can state returns exactly that, and in the promised columns."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from snapsift.queries import all_queries, names_with_sql, plain_sql
+from tests.result_schemas import RESULT_SCHEMAS
 from tests.support import assert_matches_sql
 
 
+def promised_columns(name):
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(RESULT_SCHEMAS[name])]
+
+
 @pytest.mark.parametrize("name", names_with_sql())
 def test_query_returns_what_its_sql_states(spark, tables, name):
-    assert_matches_sql(all_queries()[name](spark, tables), tables, plain_sql(name))
+    result = all_queries()[name](spark, tables)
+    assert_matches_sql(result, tables, plain_sql(name))
+    assert name not in RESULT_SCHEMAS or result.dtypes == promised_columns(name)
+
+
+@pytest.mark.parametrize("name", sorted((RESULT_SCHEMAS.keys() & all_queries().keys()).difference(names_with_sql())))
+def test_query_without_sql_has_the_promised_columns(spark, empty_tables, name):
+    assert all_queries()[name](spark, empty_tables).dtypes == promised_columns(name)

@@ -69,7 +69,7 @@ def test_the_job_reports_every_table(spark, tables):
 
 def test_refused_tables_get_no_folder_and_damaged_files_are_listed(spark, awkward_tables, layout, tmp_path):
     files = load_table(spark, awkward_tables, "backup_files")
-    publish_raw_files(files, march(4), march(5), layout.deltas, f"{tmp_path}/damaged")
+    publish_raw_files(files, march(4), march(5), layout, f"{tmp_path}/damaged")
 
     sound = Snapshot(march(5), "a b", "sound")
     assert list_folders(spark, layout.deltas) == [sound, Snapshot(march(5), "s", "bare")]

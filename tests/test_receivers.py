@@ -16,11 +16,23 @@ from snapsift.plans.backfill import backfill
 from snapsift.plans.change_store import ChangeStore
 from snapsift.queries import plain_sql, site
 from snapsift.queries.receivers import mirror_checksum_drilldown
+from snapsift.runtime import manifests
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage
+from snapsift.sources.backups import BackupTable
 from snapsift.sources.stored_table import StoredTable
 from snapsift.sources.tables import load_table
-from tests.support import assert_matches_sql, bag, headers_frame, history_frame, march, put_backup, snap, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    headers_frame,
+    history_frame,
+    march,
+    put_backup,
+    put_sealed,
+    snap,
+    sql_rows,
+)
 
 
 def refuse_commit(*_):
@@ -54,7 +66,7 @@ def test_upserting_in_stages_with_a_stop_equals_upserting_at_once(spark, awkward
 
 
 def test_a_receiver_reaches_the_same_mirror_from_the_published_folders_alone(spark, awkward_tables, layout, tmp_path):
-    backfill(load_table(spark, awkward_tables, "snapshot_lines"), layout.deltas)
+    backfill(BackupTable.announcing(load_table(spark, awkward_tables, "snapshot_lines")), layout)
     put_backup(layout.deltas, snap(7), ["1|still being written"], "part-0.gz")
     mirror = mirrors.upserted_mirror(spark, f"{tmp_path}/mirror")
     mirrors.start_upserted_mirror(mirror, load_table(spark, awkward_tables, "mirror_rows"), site.FIRST_DAY)
@@ -66,6 +78,24 @@ def test_a_receiver_reaches_the_same_mirror_from_the_published_folders_alone(spa
     assert_matches_sql(mirror.read(), awkward_tables, plain_sql("mirror_upsert"))
 
 
+def test_a_table_published_after_its_day_was_applied_still_reaches_the_mirror(spark, layout, tmp_path):
+    mirror = mirrors.upserted_mirror(spark, f"{tmp_path}/mirror")
+    mirrors.start_upserted_mirror(mirror, history_frame(spark, {}), march(1))
+    put_sealed(layout.deltas, snap(2, "prompt"), ["1|a"])
+    put_sealed(layout.deltas, snap(3, "late"), ["1|newer"])
+    mirrors.apply_published(mirror, layout.deltas, march(3))
+    put_sealed(layout.deltas, snap(2, "late"), ["1|older", "2|b"])
+    assert mirrors.apply_published(mirror, layout.deltas, march(3)) == [march(2)]
+    assert bag(mirror.read().select("line", "n_applied")) == bag([("1|a", 1), ("1|newer", 2), ("2|b", 1)])
+
+
+def test_a_table_backed_up_after_its_day_was_merged_still_reaches_the_version_history(spark, tmp_path):
+    versions, history = archives.version_table(spark, str(tmp_path)), {snap(2, "prompt"): ["1|a"]}
+    for arrived in (history, history | {snap(2, "late"): ["1|b"]}):
+        archives.extend_versions(versions, history_frame(spark, arrived), headers_frame(spark, {}), march(2))
+    assert bag(versions.read().select("table_name", "version_no")) == bag([("prompt", 1), ("late", 1)])
+
+
 def test_a_stopped_merge_leaves_the_old_mirror_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     mirror = mirrors.plain_mirror(spark, str(tmp_path))
     mirror.replace(one_line_per_key(history_frame(spark, {snap(1): ["1|old", "2|gone"]})))
@@ -110,6 +140,15 @@ def test_a_change_store_can_grow_by_the_day(spark, awkward_tables, tmp_path):
         assert bag(store.restore(day).select(*TABLE, "line")) == state_on(awkward_tables, day)
 
 
+def test_a_change_store_longer_than_a_manifest_is_built_and_restored_in_passes(spark, tmp_path, monkeypatch):
+    history = {snap(day, table): ["same", str(day)] for day in range(1, 5) for table in "abc"}
+    monkeypatch.setattr(manifests, "MAX_ENTRIES", 6)
+    monkeypatch.setattr(manifests, "PASS_SNAPSHOTS", 6)
+    store = ChangeStore(spark, str(tmp_path))
+    store.build(history_frame(spark, history), headers_frame(spark, {}))
+    assert bag(store.restore(march(4)).select("line")) == bag([("same",), ("4",)] * 3)
+
+
 def test_a_restore_fails_if_and_only_if_it_needs_a_lost_change_set(spark, tmp_path):
     store = ChangeStore(spark, str(tmp_path))
     with pytest.raises(IncompleteStoreError):

@@ -8,7 +8,7 @@ import pytest
 from snapsift.errors import MissingBackupError
 from snapsift.keys import ONE_DAY, Run, Snapshot, today
 from snapsift.layout import HEADER_FILE, MARKER_FILE
-from snapsift.plans.table_job import publish_removed, publish_table, removed_area
+from snapsift.plans.table_job import publish_removed, publish_table
 from snapsift.runtime.storage import Storage
 from snapsift.sources import backups, dumps
 from snapsift.sources.backups import BackupFolders
@@ -119,7 +119,7 @@ def test_removed_lines_get_their_own_folder_and_the_earlier_header(spark, layout
     put_header(layout.backups, CURR, "later")
 
     assert publish_removed(BackupFolders(spark, layout.backups), layout, Run.nightly(CURR)) == (2, 1)
-    area = removed_area(layout)
+    area = layout.removed
     assert published_lines(area, CURR) == ["gone", "gone"]
     assert [sidecar(area, CURR, name) for name in (HEADER_FILE, MARKER_FILE)] == ["earlier\n", "1\n"]
     assert not Path(layout.deltas.folder(CURR)).exists()
