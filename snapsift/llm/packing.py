@@ -2,8 +2,8 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ class BestFitPacker:
 
     def place(self, length: int) -> tuple[int, int]:
         """The bin of the next piece, and its offset there."""
+        if not length or not 0 < length <= self._capacity:
+            raise ValueError(f"a piece must have 1 to {self._capacity} tokens, not {length}")
         if self._spaces >> length:
             number, space = self._take_fullest(length)
         else:
@@ -66,7 +68,7 @@ def pack(
     """The rows of ``token_pieces`` with a ``sequence_id`` and their ``offset`` there, gapless from 0.
 
     Pieces are dealt by hash into lanes of about ``lane_pieces``, so neither a source nor a very long document makes
-    a large one. Each lane is fed to a packer of its own, longest pieces first and ties by ``doc_id`` and ``piece``;
+    a large one. Each lane streams past its own packer, longest pieces first and ties by ``doc_id`` and ``piece``;
     the result therefore does not depend on partitioning or retries. Repeated rows are all placed. Other columns are
     carried along, but for the two that are replaced. A ``length`` outside 1 to ``capacity`` fails the job.
     """
@@ -75,17 +77,24 @@ def pack(
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     lanes = max(1, math.ceil(pieces.count() / lane_pieces))
 
-    def pack_lane(key: tuple[pa.Scalar, ...], lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = lane["length"].fill_null(0).to_pylist()
-        if min(lengths) < 1 or max(lengths) > capacity:
-            raise ValueError(f"pieces must have 1 to {capacity} tokens")
-        bins, offsets = np.array(list(map(BestFitPacker(capacity, open_bins).place, lengths))).T
-        sequence_ids = (key[0].as_py() << _LANE_SHIFT) + bins
-        return lane.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
-
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes))).applyInArrow(pack_lane, schema)
+    def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = packer = None
+        for batch in batches:
+            sequence_ids, offsets = [], []
+            for first_id, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist(), strict=True):
+                if first_id != current:
+                    current, packer = first_id, BestFitPacker(capacity, open_bins)
+                number, offset = packer.place(length)
+                sequence_ids.append(first_id + number)
+                offsets.append(offset)
+            placed = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
+            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+
+    # A lane is named by the id of its first sequence.
+    lane = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes)), _LANE_SHIFT)
+    dealt = pieces.withColumn("sequence_id", lane).repartition("sequence_id")
+    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    return in_order.mapInArrow(pack_lanes, StructType([*dealt.schema]).add("offset", "long"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
