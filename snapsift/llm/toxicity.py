@@ -23,6 +23,7 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
 
 _STEMS = (3, 5, 7)
+_OVERDRAW = 1.1
 # The G statistic that a term without any bearing on the label exceeds once in ten thousand times.
 _SIGNIFICANT = 15.1
 
@@ -73,9 +74,10 @@ def _training_sample(examples: DataFrame, vocabulary: np.ndarray, max_examples:
         for batch in batches:
             yield batch.set_column(2, "terms", _features(Ragged.from_arrow(batch["terms"]), vocabulary).to_lists())
 
-    drawn = examples.select(F.xxhash64("doc_id").alias("lot"), "toxic", "terms")
-    last_lot = drawn.select("lot").orderBy("lot").limit(max_examples).agg(F.max("lot")).first()[0]
-    sample = drawn.where(F.col("lot") <= last_lot).mapInArrow(encode, "lot bigint, toxic int, terms array<smallint>")
+    share = min(1.0, _OVERDRAW * max_examples / max(examples.count(), 1))
+    lots = examples.select(F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("lot"), "toxic", "terms")
+    drawn = lots.where(F.col("lot") <= share * 2**63)
+    sample = drawn.mapInArrow(encode, "lot bigint, toxic int, terms array<smallint>")
     return sample.orderBy(*sample.columns).limit(max_examples).toArrow()
 
 
