@@ -98,8 +98,8 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     )
     in_text = Window.partitionBy(*TEXT_KEY)
     located = (
-        matches.repartition(*TEXT_KEY)
-        .distinct()
+        matches.distinct()
+        .repartition(*TEXT_KEY)
         .withColumn("end", F.sum("advance").over(Window.partitionBy(*TEXT_KEY, "kind").orderBy("number")))
         .withColumn("start", F.col("end") - F.length("value"))
         .where(_is_valid(F.col("kind"), F.col("value")))

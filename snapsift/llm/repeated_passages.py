@@ -64,7 +64,8 @@ def _with_text(segments: DataFrame, parts: DataFrame, length: int) -> DataFrame:
         return F.transform("wanted", lambda segment: segment.withField("text", excerpt(segment)))
 
     wanted = segments.groupBy(*_PART).agg(F.collect_list(F.struct("start", "windows", "core", "hot")).alias("wanted"))
-    return parts.join(wanted, _PART).select(*_PART, F.inline(once(F.col("text"), excerpts)))
+    # A row that is repeated, id and all, must still give each of its segments only once.
+    return parts.join(wanted, _PART).select(*_PART, F.inline(once(F.col("text"), excerpts))).distinct()
 
 
 def _sorted_runs(segments: DataFrame, length: int, shards: int) -> DataFrame:
