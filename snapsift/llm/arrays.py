@@ -41,6 +41,11 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
+def scattered(ids: np.ndarray, count: int) -> np.ndarray:
+    """A number below ``count`` for each 64-bit id, evenly spread also where the ids follow a pattern."""
+    return ((ids.view(np.uint64) * np.uint64(_HASH_BASE) >> 32) * np.uint64(count) >> 32).view(np.int64)
+
+
 def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's place in a sorted table, and whether it is really there."""
     places = np.searchsorted(table, values)

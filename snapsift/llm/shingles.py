@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.llm.arrays import Ragged, RollingHash, offsets_of, ranges, run_heads, runs, stable_order
+from snapsift.llm.arrays import Ragged, RollingHash, offsets_of, ranges, run_heads, runs, scattered, stable_order
 from snapsift.llm.text import hashes_of, sliced, split_at_spaces
 from snapsift.runtime.session import shuffle_width
 
@@ -32,6 +32,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged(RollingHash(hashes_of(words)).of(starts, lengths).view(np.int64), offsets_of(counts)).as_sets()
 
 
+def _lists_by_group(values: np.ndarray, groups: np.ndarray, listed: np.ndarray) -> pa.Array:
+    """One list for each of the ``listed`` groups, of values that are sorted by their ``groups``."""
+    return Ragged(values, np.append(np.searchsorted(groups, listed), len(values))).to_lists()
+
+
 def _postings(doc_ids: np.ndarray, sets: Ragged, buckets: int) -> pa.RecordBatch:
     """Some documents' shingles as one row per bucket, at four bytes a shingle.
 
@@ -51,30 +56,37 @@ def _postings(doc_ids: np.ndarray, sets: Ragged, buckets: int) -> pa.RecordBatch
     single_buckets, shared_buckets = bucket_of(hashes), bucket_of(shared)
     firsts, counts = runs(run_heads(single_buckets, owners))
     used = np.union1d(single_buckets[firsts], shared_buckets)
-
-    def by_bucket(values: np.ndarray, their_buckets: np.ndarray) -> pa.Array:
-        return Ragged(values, np.append(np.searchsorted(their_buckets, used), len(values))).to_lists()
-
     return pa.record_batch(
         {
             "bucket": used,
-            "doc_ids": by_bucket(doc_ids[owners[firsts]], single_buckets[firsts]),
-            "counts": by_bucket(counts.astype(np.int32), single_buckets[firsts]),
-            "keys": by_bucket(hashes.astype(np.int32), single_buckets),
-            "shared_keys": by_bucket(shared.astype(np.int32), shared_buckets),
+            "doc_ids": _lists_by_group(doc_ids[owners[firsts]], single_buckets[firsts], used),
+            "counts": _lists_by_group(counts.astype(np.int32), single_buckets[firsts], used),
+            "keys": _lists_by_group(hashes.astype(np.int32), single_buckets, used),
+            "shared_keys": _lists_by_group(shared.astype(np.int32), shared_buckets, used),
         }
     )
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
+def _tallies(bucket: pa.Table, homes: int) -> pa.Table:
+    """How many of one bucket's keys each document has to itself, as one row for each ``home`` of documents."""
     doc_ids, counts, keys, shared_keys = (Ragged.from_arrow(lists).values for lists in bucket.columns[1:])
     all_keys = np.concatenate([keys, shared_keys])
     order = stable_order(all_keys)
     heads = run_heads(all_keys[order])
     is_private = np.empty(len(order), bool)
     is_private[order] = heads & np.roll(heads, -1)
-    private = Ragged(keys, offsets_of(counts)).sums(is_private[: len(keys)], np.int64)
-    return pa.table({"doc_id": doc_ids, "n_private": private}).filter(private > 0)
+    private = Ragged(keys, offsets_of(counts)).sums(is_private[: len(keys)], np.int32)
+    doc_ids, private = doc_ids[private > 0], private[private > 0]
+    home = scattered(doc_ids, homes)
+    order, used = stable_order(home), np.unique(home)
+    lists = [_lists_by_group(values[order], home[order], used) for values in (doc_ids, private)]
+    return pa.table([used, *lists], ["home", "doc_ids", "counts"])
+
+
+def _add_up(home: pa.Table) -> pa.Table:
+    doc_ids, places = np.unique(Ragged.from_arrow(home["doc_ids"]).values, return_inverse=True)
+    totals = np.bincount(places, Ragged.from_arrow(home["counts"]).values)
+    return pa.table({"doc_id": doc_ids, "n_private": totals.astype(np.int64)})
 
 
 def private_shingle_counts(documents: DataFrame, width: int) -> DataFrame:
@@ -89,6 +101,9 @@ def private_shingle_counts(documents: DataFrame, width: int) -> DataFrame:
         for batch in sliced(batches, _COMBINED_BYTES):
             yield _postings(batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width), buckets)
 
+    def tally(bucket: pa.Table) -> pa.Table:
+        return _tallies(bucket, buckets)
+
     postings = documents.select("doc_id", "text").mapInArrow(post_shingles, _POSTINGS_SCHEMA)
-    counts = postings.groupBy("bucket").applyInArrow(_count_private, "doc_id bigint, n_private bigint")
-    return counts.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
+    tallies = postings.groupBy("bucket").applyInArrow(tally, "home bigint, doc_ids array<bigint>, counts array<int>")
+    return tallies.groupBy("home").applyInArrow(_add_up, "doc_id bigint, n_private bigint")
