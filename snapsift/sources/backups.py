@@ -16,7 +16,7 @@ from snapsift.functions.lines import is_sidecar, stored_size
 from snapsift.functions.paths import scanned_folder, template_position
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
-from snapsift.operators.timeline import rows_of
+from snapsift.operators.timeline import rows_of, snapshot_calendar
 from snapsift.runtime.manifests import (
     collect_manifest,
     collect_snapshots,
@@ -146,6 +146,10 @@ class BackupFolders:
         entries = [(*snapshot, header_line(content)) for snapshot, content in self.headers(snapshots).items()]
         return self.lines(snapshots), manifest_frame(self.spark, entries, f"{SNAPSHOT_SCHEMA}, header_line string")
 
+    def calendar(self) -> DataFrame:
+        """The ``snapshot_calendar`` from the folder listing, without opening any backup."""
+        return snapshot_calendar(manifest_frame(self.spark, self.snapshots(), SNAPSHOT_SCHEMA))
+
     def as_stream(self) -> DataFrame:
         """The snapshot columns, ``file_name`` and ``line`` of all data files, as a stream of their arrivals."""
         template = self.area.template

@@ -5,10 +5,8 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from snapsift.functions.paths import segment_from_end
 from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import literal_path
 
@@ -24,13 +22,6 @@ def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
 
 
-def folder_sizes(spark: SparkSession, parent: str, names: Sequence[str]) -> list[int]:
-    """The bytes of data in each of the named folders. No file is opened."""
-    files = spark.read.format("binaryFile").load([literal_path(f"{parent}/{name}") for name in names])
-    sizes = dict(files.groupBy(segment_from_end(F.col("path"), 2)).sum("length").collect())
-    return [sizes.get(name, 0) for name in names]
-
-
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that adds files and leaves the marker to the caller, who writes it after the header."""
     return (

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.storage import Storage, unique_name
-from snapsift.sources.formats import Parquet, folder_sizes
-
-FILE_BYTES = 128 << 20
+from snapsift.sources.compaction import parts_to_fold
+from snapsift.sources.formats import Parquet
 
 
 @dataclass(frozen=True)
@@ -90,12 +89,9 @@ class StoredTable:
         return part
 
     def _compacted(self, parts: list[str]) -> list[str]:
-        sizes = folder_sizes(self.spark, f"{self.path}/parts", parts)
-        for first in range(len(parts) - 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
-                rows, n_files = self._read_parts(parts[first:]), sum(sizes[first:]) // FILE_BYTES + 1
-                return [*parts[:first], self._write_part((self.merge(rows) if self.merge else rows).coalesce(n_files))]
-        return parts
+        folded, n_files = parts_to_fold(self.spark, f"{self.path}/parts", parts)
+        rows = self.merge(self._read_parts(folded)) if self.merge else self._read_parts(folded)
+        return [*parts[: -len(folded)], self._write_part(rows.coalesce(n_files))] if folded else parts
 
     def _commit(self, latest: Commit, parts: list[str], note: dict[str, Any]) -> None:
         commit = Commit(latest.number + 1, parts, latest.note | note)

@@ -193,6 +193,14 @@ def test_jobs_on_tables_also_run_on_backup_folders(spark, layout):
     assert sidecar(layout.deltas, snap(4), HEADER_FILE) == "id\n"
 
 
+def test_the_calendar_of_folders_opens_no_backup(spark, layout):
+    # Made up for the test: files that only claim to be gzip.
+    for day in (1, 2, 4):
+        put_backup(layout.backups, snap(day), [], "broken.gz").write_bytes(b"not gzip")
+    calendar = BackupFolders(spark, layout.backups).calendar()
+    assert bag(calendar.select("prev_date", "consecutive")) == bag([(None, False), (march(1), True), (march(2), False)])
+
+
 def test_a_weekly_delta_holds_the_new_lines_as_they_stand_at_the_end_of_the_week(spark, tmp_path):
     area, monday = Area(str(tmp_path), WEEK_FOLDER), snap(4)
     lines = history_frame(spark, {snap(3): ["a"], monday: ["a", "brief", "kept"], snap(5): ["a", "kept", "kept"]})
