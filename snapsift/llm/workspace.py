@@ -9,18 +9,23 @@ from snapsift.runtime.scratch import interim_table
 
 Store = Callable[[DataFrame, str], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Nothing reads a finished step's shuffle files again, so Spark may release them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time. Larger batches would only sit in memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield ``store(rows, purpose)``, which writes a step's result to the shared folder and reads it back.
 
-    A lost executor then costs only the running step. As nothing reads a finished step's shuffle files again,
-    Spark is told to release them at once. The tables are deleted when the block ends, so whatever outlives it
-    must be written with ``materialize``.
+    A lost executor then costs only the running step. When the block ends, the tables are deleted and the session's
+    settings restored, so whatever outlives it must be written with ``materialize``.
     """
     with ExitStack() as cleanup:
-        cleanup.callback(spark.conf.set, _RELEASE_SHUFFLES, spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        for key, value in _SETTINGS.items():
+            cleanup.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
         yield lambda rows, purpose: cleanup.enter_context(interim_table(rows, purpose))
