@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapsift.llm.arrays import Ragged, find_sorted
 from snapsift.llm.factorization_machine import FactorizationMachine, Training
 from snapsift.llm.text import folded_words, sliced, text_slices
-from snapsift.llm.workspace import workspace
+from snapsift.llm.workspace import Store, workspace
 
 THRESHOLD = 0.3
 # The machine is fitted in one process, on at most MAX_EXAMPLES rows of at most MAX_TERMS two-byte term numbers each.
@@ -41,13 +41,21 @@ def _features(terms: Ragged, vocabulary: np.ndarray) -> Ragged:
     return Ragged(places.astype(np.int16), terms.offsets).where(known)
 
 
-def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _drawn_labels(documents: DataFrame, labels: DataFrame, max_examples: int, store: Store) -> DataFrame:
+    """The labels of at most ``max_examples`` of the documents: those with the lowest hashes of their ids."""
+    verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    verdicts = store(verdicts.join(documents, "doc_id", "left_semi"), "labels")
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    likely = verdicts.where(lot * verdicts.count() <= _OVERDRAW * max_examples)
+    return likely.orderBy(lot, "doc_id").limit(max_examples)
+
+
+def _examples(documents: DataFrame, drawn_labels: DataFrame) -> DataFrame:
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             yield batch.select(["doc_id", "toxic"]).append_column("terms", term_sets(batch["text"]).to_lists())
 
-    verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.select("doc_id", "text").join(verdicts, "doc_id")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn_labels), "doc_id")
     labelled = labelled.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean").cast("int"), "text")
     return labelled.mapInArrow(list_terms, "doc_id bigint, toxic int, terms array<int>")
 
@@ -67,17 +75,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.union1d([row.term for row in best], np.arange(32)).astype(np.int32)
 
 
-def _training_sample(examples: DataFrame, vocabulary: np.ndarray, max_examples: int) -> pa.Table:
-    """The examples with the lowest hashes of their ids. Only about that many are encoded and sent."""
+def _encoded(examples: DataFrame, vocabulary: np.ndarray, max_examples: int) -> pa.Table:
+    """The examples in a fixed order, their terms as numbers. Only repeated ids can make the limit matter."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.set_column(2, "terms", _features(Ragged.from_arrow(batch["terms"]), vocabulary).to_lists())
 
-    share = min(1.0, _OVERDRAW * max_examples / max(examples.count(), 1))
-    lots = examples.select(F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("lot"), "toxic", "terms")
-    drawn = lots.where(F.col("lot") <= share * 2**63)
-    sample = drawn.mapInArrow(encode, "lot bigint, toxic int, terms array<smallint>")
+    sample = examples.mapInArrow(encode, "doc_id bigint, toxic int, terms array<smallint>")
     return sample.orderBy(*sample.columns).limit(max_examples).toArrow()
 
 
@@ -99,16 +104,16 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the whole ``text`` of the documents whose ``doc_id`` has a ``toxic`` label, 0 or 1.
 
-        Spark chooses the terms from all of them; the machine is fitted on a sample of ``max_examples``. Null labels
-        and ids are ignored, an id is toxic if any of its labels says so, and repeated documents count each time.
-        Without any example, the model scores everything 0.
+        At most ``max_examples`` of them are used. That bounds the labels that are broadcast, so the corpus is never
+        shuffled. Null labels and ids are ignored, an id is toxic if any of its labels says so, and repeated documents
+        count each time. Without any example, the model scores everything 0.
         """
         if max_terms > 32_000:
             raise ValueError("max_terms may be 32,000 at most")
         with workspace(documents.sparkSession) as store:
-            examples = store(_examples(documents, labels), "examples")
+            examples = store(_examples(documents, _drawn_labels(documents, labels, max_examples, store)), "examples")
             vocabulary = _telling_terms(examples, max_terms)
-            sample = _training_sample(examples, vocabulary, max_examples)
+            sample = _encoded(examples, vocabulary, max_examples)
         rows, toxic = Ragged.from_arrow(sample["terms"]), sample["toxic"].to_numpy()
         return cls(vocabulary, FactorizationMachine.fit(rows, toxic, len(vocabulary), training or Training()))
 
