@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.functions.fingerprints import digest_hex
-from snapsift.keys import SNAPSHOT, Snapshot
+from snapsift.keys import SNAPSHOT, Run, Snapshot
 from snapsift.layout import FINGERPRINT_FOLDER, MARKER_FILE, QUARANTINE_FOLDER, Area, Layout
 from snapsift.operators import legacy
 from snapsift.operators.timeline import rows_of
@@ -19,9 +19,12 @@ from snapsift.sources.deltas import Delivery, deliver_or_raise
 from snapsift.sources.dumps import dump_signatures
 from snapsift.sources.file_sizing import measure, spread_over_tasks
 from snapsift.sources.formats import GZIP_TEXT, Parquet
+from snapsift.sources.input_records import InputRecord, write_input_records
 
 FINGERPRINT_SET_FORMAT = Parquet("digest binary, copies bigint")
 _SET_ROW_BYTES = 40
+# No backup has this signature, so a rerun redoes from the backups whatever was published by old hashes.
+_OLD_HASHES = "old hashes"
 
 
 def sealed_legacy_dumps(spark: SparkSession, area: Area, snapshots: Collection[Snapshot]) -> list[Snapshot]:
@@ -60,6 +63,8 @@ def publish_by_old_hashes(backups: Backups, layout: Layout) -> dict[Snapshot, in
             measured = measure(deltas, Snapshot, counts)
             volumes = {target: measured[target]._replace(n_entries=count) for target, count in counts.items()}
             deliver_or_raise(Delivery(deltas, layout.sinks, volumes, backups.headers(targets)))
+    records = {target: InputRecord(Run.nightly(target).prev_date, _OLD_HASHES, _OLD_HASHES) for target in targets}
+    write_input_records(spark, layout.deltas, records)
     return counts
 
 

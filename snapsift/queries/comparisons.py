@@ -46,7 +46,10 @@ def _last_two_days(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
 
 
 def multi_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last day's deltas of all tables from a single shuffle. A table without earlier lines is all new."""
+    """The last day's deltas of all tables from one comparison. A table without earlier lines is all new.
+
+    The backups are shuffled once. The counted delta is then dealt out, so that many tasks spell out a hot line.
+    """
     return delta.new_rows(*_last_two_days(spark, sf_dir))
 
 

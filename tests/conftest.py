@@ -18,6 +18,7 @@ TEST_SETTINGS = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "10",
     "spark.ui.retainedStages": "10",
+    "spark.driver.memory": "3g",
 }
 
 

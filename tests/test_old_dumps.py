@@ -13,6 +13,7 @@ from snapsift.plans.runs import DeltaJob
 from snapsift.plans.table_job import publish_table
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.folders import list_folders
+from snapsift.sources.input_records import read_input_records
 from tests.support import file_states, march, published_lines, put_backup, put_header, put_sealed, sidecar, snap
 
 
@@ -27,6 +28,7 @@ def test_markers_count_new_hashes_even_if_there_are_none(spark, layout):
     assert published_lines(layout.deltas, snap(2)) == ["a^b", "a^b", "old"]
     assert [sidecar(layout.deltas, snap(day), MARKER_FILE) for day in (2, 3)] == ["1\n", "0\n"]
     assert [sidecar(layout.deltas, snap(day), HEADER_FILE) for day in (2, 3)] == ["id\n", None]
+    assert read_input_records(spark, layout.deltas, [snap(2)])[snap(2)].prev_date == march(1)
 
 
 def test_migration_quarantines_invalid_rows_and_leaves_the_old_dumps_alone(spark, layout):

@@ -45,6 +45,23 @@ def test_a_comparison_is_one_shuffle_of_combined_rows_and_no_join(spark, sample_
         assert "Join" not in plan and "arrived_at" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "n_shuffles_of_the_delta"),
+    [
+        ("delta_rows", 1),
+        ("multi_table_delta", 1),
+        ("typed_snapshot_delta", 1),
+        ("delta_rows_by_fingerprint", 0),
+        ("new_fingerprints", 0),
+    ],
+)
+def test_a_delta_query_shuffles_its_input_once(spark, sample_tables, plan_of, name, n_shuffles_of_the_delta):
+    plan = plan_of(all_queries()[name](spark, sample_tables))
+    after_comparing, comparing = plan.split("Filter", 1)
+    assert after_comparing.count("Exchange") == n_shuffles_of_the_delta
+    assert comparing.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
