@@ -1,7 +1,11 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
+import unicodedata
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +22,7 @@ TOKEN = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _VOCABULARY_BYTES = 32 << 20
-_CALL_BYTES = 1 << 12
-_SPACING_PROBE = " Two  words,\tit's\n12 more. \r\n\v\f(End) "
+_PROBE = " Two  words,\tit's\n12 camelCase. \r\n\v\f(End) ΟΔΟΣ Größe?! mixed漢字 "
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -31,25 +34,41 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are just those of its words, one after another."""
-    by_word = [token for word in _SPACING_PROBE.split() for token in _ids(tokenizer, word)]
-    return tokenizer.pre_tokenizer is not None and by_word == _ids(tokenizer, _SPACING_PROBE)
-
-
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
     for rows in text_slices(texts):
         encoded = [np.array(_ids(tokenizer, text), TOKEN) for text in decoded(texts[rows])]
         yield rows, Ragged(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
 
 
+class _Spelling(dict):
+    """For ``str.translate``: how the tokenizer spells each letter inside a word, and a space for anything else."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+
+    def __missing__(self, point: int) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(f"a{chr(point)}a")
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self[point] = parts[0][0][1:-1] if chr(point).isalpha() and len(parts) == 1 else " "
+        return self[point]
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    ids, lengths = [np.empty(0, TOKEN)], np.zeros(len(words), np.int64)
-    for rows in text_slices(words, _CALL_BYTES):
-        encoding = tokenizer.encode(decoded(words[rows]), is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN))
-        lengths[rows] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=rows.stop - rows.start)
-    return Ragged(np.concatenate(ids), offsets_of(lengths))
+    """Letters followed by punctuation, as most words are, skip the tokenizer's slow steps before its model."""
+    spelling, tokenize = _Spelling(tokenizer), tokenizer.model.tokenize
+    encode_rest = lru_cache(maxsize=4096)(partial(_ids, tokenizer))
+    ids, offsets = array("I"), array("q", [0])
+    for rows in text_slices(words):
+        for word in decoded(words[rows]):
+            letters = word.rstrip(string.punctuation)
+            spelled = letters.translate(spelling)
+            if " " in spelled or not unicodedata.is_normalized("NFC", letters):
+                ids.extend(_ids(tokenizer, word))
+            else:
+                ids.extend([token.id for token in tokenize(spelled)] + encode_rest(word[len(letters) :]))
+            offsets.append(len(ids))
+    return Ragged(np.asarray(ids, TOKEN), np.asarray(offsets))
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
@@ -63,6 +82,15 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[sli
         yield rows, Ragged(by_word.values, by_word.offsets[bounds - bounds[0]])
 
 
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether this tokenizer drops white space and keeps runs of letters together, as ``_encode_by_word`` needs."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    _, by_word = next(_encode_by_word(tokenizer, pa.array([probe])))
+    return by_word.values.tolist() == _ids(tokenizer, probe)
+
+
 def _pieces(doc_ids: pa.Array, ids: Ragged, max_length: int, end_id: int) -> pa.RecordBatch:
     sizes = ids.lengths() + 1
     counts = -(-sizes // max_length)
@@ -89,7 +117,7 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_by_word if _drops_white_space(tokenizer) else _encode_whole
+        encode = _encode_by_word if _works_by_word(tokenizer) else _encode_whole
         for batch in sliced(batches, _VOCABULARY_BYTES):
             for rows, ids in encode(tokenizer, batch["text"]):
                 yield _pieces(batch["doc_id"][rows], ids, max_length, end_id)
