@@ -1,6 +1,8 @@
 """Small cases whose results were worked out by hand, as a check on the queries that is independent of their SQL."""
 
 from datetime import datetime
+from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
@@ -35,6 +37,18 @@ def events(*changes):
     return {"store_events": list(rows)}
 
 
+def ledger(prev, curr):
+    return {"backup_prev": [("f", line) for line in prev], "backup_curr": [("f", line) for line in curr]}
+
+
+def ticket(ticket_id, day, parent_id, subject=None):
+    return ticket_id, march(day), parent_id, None, subject, None, None, None, None, None
+
+
+def fingerprint(line):
+    return sha256(line.encode()).hexdigest()
+
+
 RELAID = backups(
     {ONE: ["1|a|x|mon", "2|b|y|mon", "odd"], TWO: ["1|x|a|tue|+", "2|z|b|mon|+", "2|z|b|mon|+", "odd", "odder"]},
     {ONE: "id|p|q|updated_at", TWO: "id|q|p|updated_at|more"},
@@ -55,8 +69,51 @@ STORE = events(
     (5, "inbound/20240230/s/t/data", 1),
 )
 ACCOUNTS = {Snapshot(march(day), "core", "accounts"): ["8|"] for day in (1, 3, 4)}
+LEDGER = ledger(["a", "gone"], ["a", "a", "A", "A", ""])
+RETURNING = backups({snap(4): ["1|a"], snap(5): ["1|b"], snap(6): ["2|c"], snap(7): ["1|b", "1|b"]})
+TICKETS = {
+    "ticket_snapshots": [
+        *(ticket(ticket_id, day, parent) for day in (4, 5) for ticket_id, parent in ((1, 99), (2, 1), (5, None))),
+        ticket(3, 4, 2),
+        ticket(3, 5, 2, subject=""),
+        ticket(4, 5, 4),
+    ]
+}
 
 CASES = {
+    "delta_counts": (LEDGER, [(3, 2)]),
+    "new_fingerprints": (LEDGER, [(fingerprint("A"),), (fingerprint(""),)]),
+    "delta_typed_load": (
+        ledger([], ["7||-1.50|EUR|open|2024-03-01|", "8|1|1.5||||", "x|y"]),
+        [
+            ("7||-1.50|EUR|open|2024-03-01|", None, 7, None, Decimal("-1.50"), "EUR", "open", march(1), None),
+            ("8|1|1.5||||", "amount", *[None] * 7),
+            ("x|y", "field_count", *[None] * 7),
+        ],
+    ),
+    "delta_load_order": (TICKETS, [(1, False, 1, 0), (2, False, 1, 1), (3, True, 1, 2), (4, True, None, None)]),
+    "legacy_dump_scan": (
+        dumps({ONE: ['"a^b^-07', "bare", "big^9223372036854775808"]}),
+        [(*ONE, '"a^b', -7), (*ONE, "bare", None), (*ONE, "big", None)],
+    ),
+    "legacy_dump_migration": (dumps({ONE: ["a^1", "a^2", "b^x"]}), [(*ONE, fingerprint("a"), 2)]),
+    "weekly_delta_compaction": (
+        RETURNING,
+        [("s", "t", march(4), "1|b", march(5), 2, 2), ("s", "t", march(4), "2|c", march(6), 1, 0)],
+    ),
+    "record_version_history": (
+        RETURNING,
+        [
+            ("s", "t", "1", 1, "1|a", march(4), march(5), "update"),
+            ("s", "t", "1", 2, "1|b", march(5), march(6), "delete"),
+            ("s", "t", "1", 3, "1|b", march(7), None, None),
+            ("s", "t", "2", 1, "2|c", march(6), march(7), "delete"),
+        ],
+    ),
+    "resent_backup_files": (
+        {"snapshot_lines": [(*ONE, name, at(hour), "x") for name, hour in [("z", 1), ("a", 2), ("b", 3), ("b", 3)]]},
+        [(*ONE, "a", "z", 1)],
+    ),
     "header_aware_delta": (RELAID, [(*TWO, "2|z|b|mon|+"), (*TWO, "2|z|b|mon|+"), (*TWO, "odder")]),
     "column_change_counts": (
         RELAID,
