@@ -7,7 +7,7 @@ in bits. That bounds their overlap from above, and only the pairs that it leaves
 import numpy as np
 import pyarrow as pa
 
-from snapsift.llm.arrays import Ragged, find_sorted
+from snapsift.llm.arrays import Ragged, find_sorted, offsets_of
 
 LINKS_SCHEMA = "set_id bigint, linked_id bigint, n_links bigint"
 
@@ -33,6 +33,18 @@ def overlaps(sets: Ragged, row: int, others: np.ndarray) -> np.ndarray:
     return theirs.sums(find_sorted(sets.row(row), theirs.values)[1], np.int64)
 
 
+def departures(sets: Ragged) -> Ragged:
+    """For each set, sorted, the shingles in which it differs from the majority of the sets.
+
+    Two sets differ exactly where their departures do, and among near copies those are a small part of the whole.
+    """
+    n_sets = len(sets.offsets) - 1
+    shingles, holders = np.unique(sets.values, return_counts=True)
+    usual = shingles[2 * holders > n_sets]
+    rows = [np.setxor1d(sets.row(row), usual, assume_unique=True) for row in range(n_sets)]
+    return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
+
 def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each set with links in this tile: the smallest set that they reach, and the documents it is linked to.
 
@@ -42,6 +54,8 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     ids, copies, blocks, native = (tile[name].to_numpy() for name in ("set_id", "copies", "block", "native"))
     sets, lower_anchors = Ragged.from_arrow(tile["shingles"]), Ragged.from_arrow(tile["lower_anchors"])
     sizes, signatures, facing = sets.lengths(), bitmaps(sets), tile["facing"].to_numpy()
+    departing = departures(sets)
+    surplus = sizes - departing.lengths()
 
     def similar(row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
         return others[100 * shared >= percent * (sizes[row] + sizes[others] - shared)]
@@ -53,7 +67,7 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
         if not len(others):
             continue
         others = others[overlaps(lower_anchors, row, others) == 0]
-        others = similar(row, others, overlaps(sets, row, others))
+        others = similar(row, others, (surplus[row] + surplus[others]) // 2 + overlaps(departing, row, others))
         n_links[others] += copies[row]
         n_links[row] += copies[others].sum()
         merged = np.unique(reached[np.append(others, row)])

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from snapsift.llm.arrays import Ragged, offsets_of
-from snapsift.llm.bitmap_tiles import bitmaps, overlap_bounds, overlaps
+from snapsift.llm.bitmap_tiles import bitmaps, departures, overlap_bounds, overlaps
 from snapsift.llm.components import component_roots
 from snapsift.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from snapsift.llm.queries import plain_sql, similar_documents
@@ -85,6 +85,15 @@ def test_bitmaps_never_understate_an_overlap(members):
     assert (overlap_bounds(bitmaps(sets), sets.lengths(), 0, others) >= overlaps(sets, 0, others)).all()
 
 
+@given(st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=7))
+def test_sets_differ_exactly_where_their_departures_do(members):
+    sets = Ragged(np.concatenate([sorted(one) for one in members]), offsets_of([len(one) for one in members]))
+    departing = departures(sets)
+    assert len(departing.values) <= len(sets.values)
+    for row, other in enumerate(members):
+        assert set(departing.row(0)) ^ set(departing.row(row)) == members[0] ^ other
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(9).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 400)), (7, 7), (70, 70)]
