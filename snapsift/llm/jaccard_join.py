@@ -4,12 +4,11 @@
 2. Documents with equal sets collapse into one, so any number of copies costs as much as a single document.
 3. With all shingles ordered by rarity, two similar sets share one among their first few. Such a shingle's first
    holder is an anchor of the set, and only sets that have an anchor in common and about the same size meet.
-4. Each anchor's size band is cut into tiles of bounded size, which ``bitmap_tiles`` compares.
+4. ``size_bands`` cuts each anchor's sets into tiles of bounded size, which ``bitmap_tiles`` compares.
 
 No step caps, samples or estimates anything; the only assumption is that 64-bit hashes tell a pair's shingles apart.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,16 +20,13 @@ from pyspark.sql import functions as F
 from snapsift.llm.bitmap_tiles import LINKS_SCHEMA, link_tile
 from snapsift.llm.components import component_roots
 from snapsift.llm.shingles import private_shingle_counts, shingle_sets
+from snapsift.llm.size_bands import BLOCK_SHINGLES, SizeBands
 from snapsift.llm.text import sliced
 from snapsift.llm.workspace import Store, workspace
 from snapsift.runtime.scratch import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# A tile is two blocks. A block holds about this many shingles, every set counting for 512 more than it has.
-BLOCK_SHINGLES = 1 << 19
-
-_SET_OVERHEAD = 512
 
 
 def _sets(documents: DataFrame, private_counts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -69,54 +65,46 @@ def _anchors(distinct_sets: DataFrame, percent: int, store: Store) -> DataFrame:
     )
 
 
-def _tile_places(anchored: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
-    """A row for each set and tile that it lies in.
-
-    Partners' sizes fall into the same or neighbouring bands, so a set is ``native`` to its band and visits the one
-    below. A crowded band is dealt into blocks, and each ``block`` is ``facing`` every block once.
-    """
-    own_band = F.floor(F.log("n_shingles") / math.log(101 / percent))
-    entries = (
-        anchored.select("*", F.posexplode("anchors").alias("place", "anchor"))
-        .select("*", F.explode(F.array(own_band, own_band - 1)).alias("band"))
-        .withColumns({"native": F.col("band") == own_band, "lower_anchors": F.slice("anchors", 1, F.col("place"))})
-    )
-    bands = entries.groupBy("anchor", "band").agg(
-        F.ceil(F.sum(F.least(F.col("n_shingles") + _SET_OVERHEAD, F.lit(block_shingles))) / block_shingles).alias("n"),
-        (F.bool_or("native") & (F.count("*") > 1)).alias("has_pairs"),
-    )
-    return entries.join(store(bands.where("has_pairs"), "bands"), ["anchor", "band"]).select(
-        "set_id",
-        "anchor",
-        "band",
-        "native",
-        "lower_anchors",
-        F.pmod(F.xxhash64("set_id"), F.col("n")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("facing"),
-    )
-
-
-def _links(distinct_sets: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
+def _links(places: DataFrame, distinct_sets: DataFrame, percent: int, store: Store) -> DataFrame:
     def compare_tile(tile: pa.Table) -> pa.Table:
         return link_tile(tile, percent)
 
-    anchored = store(_anchors(distinct_sets, percent, store), "anchors")
-    members = _tile_places(anchored, percent, block_shingles, store).join(distinct_sets, "set_id")
+    members = places.join(distinct_sets, "set_id")
     tiles = members.groupBy("anchor", "band", F.least("block", "facing"), F.greatest("block", "facing"))
     return store(tiles.applyInArrow(compare_tile, LINKS_SCHEMA), "links")
 
 
+def _counted_groups(bands: SizeBands, distinct_sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The ``root`` and the ``n_links`` of each linked ``node``, from all tiles."""
+    links = _links(bands.all_tiles(), distinct_sets, percent, store)
+    counts = links.groupBy(F.col("set_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return counts.join(component_roots(links.drop("n_links"), store), "node", "left")
+
+
+def _groups(bands: SizeBands, distinct_sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The same ``root`` for each ``node``, without the tiles whose sets are already known to belong together."""
+    roots = component_roots(_links(bands.chained_tiles(), distinct_sets, percent, store).drop("n_links"), store)
+    if bands.crowded().isEmpty():
+        return roots
+    links = _links(bands.remaining_tiles(roots), distinct_sets, percent, store)
+    return component_roots(roots.union(links.drop("n_links")), store)
+
+
 def similarity_groups(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``n_links``.
 
     Two documents link when they share at least ``percent`` of the shingles that either has (see ``shingle_sets``).
     A text that is null or has no words links with nothing. Rows without an id are left out, and rows that share one
     are a single document with the greatest of their texts. Other columns are ignored; no rows give no rows.
+
+    Counting the links among n near copies takes n² comparisons. Without ``count_links`` there is no ``n_links``, and
+    the same groups take work in proportion to n.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent from 1 to 100")
@@ -130,27 +118,23 @@ def similarity_groups(
         shingles = linkable.select(F.col("doc_id").alias("set_id"), "n_shingles", "shingles")
         distinct_sets = store(equals.drop("digest").join(shingles, "set_id"), "distinct-sets")
 
-        links = _links(distinct_sets, percent, block_shingles, store)
-        roots = component_roots(links.select("set_id", "linked_id"), store).withColumnRenamed("node", "set_id")
-        outcomes = (
-            equals.join(roots, "set_id", "left")
-            .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-            .select(
-                "digest",
-                F.coalesce("root", "set_id").alias("component_id"),
-                (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
-            )
-        )
-        grouped = linkable.join(outcomes, "digest").select("doc_id", "n_shingles", "component_id", "n_links")
-        alone = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id", F.lit(0))
-        return materialize(grouped.union(alone), "similarity-groups")
+        bands = SizeBands(store(_anchors(distinct_sets, percent, store), "anchors"), percent, block_shingles, store)
+        groups = (_counted_groups if count_links else _groups)(bands, distinct_sets, percent, store)
+        if_linkable, if_alone = {"component_id": F.coalesce("root", "set_id")}, {"component_id": F.col("doc_id")}
+        if count_links:
+            if_linkable["n_links"], if_alone["n_links"] = F.col("copies") - 1 + F.zeroifnull("n_links"), F.lit(0)
+        outcomes = equals.join(groups, F.col("set_id") == F.col("node"), "left").withColumns(if_linkable)
+        grouped = linkable.join(outcomes, "digest").select("doc_id", "n_shingles", *if_linkable)
+        alone = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles").withColumns(if_alone)
+        return materialize(grouped.unionByName(alone), "similarity-groups")
 
 
 def drop_near_duplicates(
     documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
     """One row, with all its columns, for each group of ``similarity_groups``: that of its smallest ``doc_id``."""
-    firsts = similarity_groups(documents, width, percent).where(F.col("doc_id") == F.col("component_id"))
+    groups = similarity_groups(documents, width, percent, count_links=False)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     rows = documents.select("doc_id", F.struct("*").alias("row"), place.alias("place")).where(F.col("place") == 1)
     return rows.join(firsts, "doc_id", "left_semi").select("row.*")

@@ -11,6 +11,7 @@ from snapsift.llm.bitmap_tiles import bitmaps, departures, overlap_bounds, overl
 from snapsift.llm.components import component_roots
 from snapsift.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from snapsift.llm.queries import plain_sql, similar_documents
+from snapsift.llm.size_bands import SizeBands
 from snapsift.llm.workspace import workspace
 from snapsift.runtime.manifests import manifest_frame
 from tests.llm.support import (
@@ -60,6 +61,28 @@ def test_groups_and_links_equal_those_of_comparing_all_pairs(spark, width, perce
     assert bag(groups) == bag(plain_groups(texts, width, percent))
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    chance = random.Random(3)
+    passage = random_words(chance, 100)
+    # Each ending recurs in a few texts only, and its first half in very many, so all these texts share a crowded band.
+    endings = [random_words(chance, 8) for _ in range(6)]
+    texts = [passage + one + other + random_words(chance, 9) for one in endings for other in endings for _ in range(2)]
+    texts = [*map(" ".join, texts), *awkward_texts()]
+    groups = similarity_groups(documents_frame(spark, enumerate(texts)), block_shingles=1500, count_links=False)
+    assert bag(groups) == bag(row[:3] for row in plain_groups(texts, 5, 80))
+
+
+def test_a_large_known_group_meets_outsiders_but_not_itself(spark):
+    anchored = spark.range(1000).selectExpr("id AS set_id", "488 AS n_shingles", "array(0L) AS anchors")
+    roots = spark.range(1, 999).selectExpr("id AS node", "0L AS root")
+    with workspace(spark) as store:
+        bands = SizeBands(anchored, 80, 10_000, store)
+        assert bands.all_tiles().where("native").count() == 100 * 1000
+        assert bands.chained_tiles().where("native").count() <= 3 * 1000
+        places = bands.remaining_tiles(roots).where("native").select("set_id", "facing")
+        assert bag(places) == bag([*((inside, 0) for inside in range(999)), *((999, block) for block in range(101))])
+
+
 def test_sample_documents_match_the_plain_sql(spark, sample_tables):
     assert_matches_sql(similar_documents(spark, sample_tables), sample_tables, plain_sql("similar_documents"))
 
