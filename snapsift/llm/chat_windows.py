@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsift.functions.evaluation import computed_once
@@ -24,7 +24,7 @@ def approximate_tokens(text: Column) -> Column:
 
 
 def _sections(turns: DataFrame, history_turns: int, section_bits: int) -> DataFrame:
-    """Each section's ``turns`` in order, after those ``carried`` in from earlier: the system turn and some history."""
+    """Each turn in its ``section``, and ``carried`` into the later ones that need it as system turn or history."""
     own = F.shiftright("turn", section_bits)
     turns_left = (1 << section_bits) - F.col("turn").bitwiseAND((1 << section_bits) - 1)
     is_history = (turns_left <= history_turns) & (F.col("role") != SYSTEM)
@@ -34,11 +34,38 @@ def _sections(turns: DataFrame, history_turns: int, section_bits: int) -> DataFr
     systems = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(first).select("conv_id", "first.*")
     occupied = turns.select("conv_id", own.alias("section")).distinct()
     retained = systems.join(occupied, "conv_id").where(F.col("section") > own)
+    return dealt.unionByName(retained).withColumn("carried", F.col("section") > own)
 
-    entry = F.struct("turn", "role", "text", "tokens", (F.col("section") > own).alias("carried"))
-    in_order = F.sort_array(F.collect_list(entry)).alias("turns")
-    sections = dealt.unionByName(retained).groupBy("conv_id", "section").agg(in_order)
-    return sections.where(~F.element_at("turns", -1).carried)
+
+def _parts(sections: DataFrame, history_turns: int, part_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part`` of a section in order, after those that are ``carried`` in from earlier.
+
+    A section has several parts only where many rows share a turn number. Those stream through a sort, which can
+    spill, and no list grows with them.
+    """
+    in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
+    said, is_system = F.struct("role", "text", "tokens"), F.col("role") == SYSTEM
+    system = F.first(F.when(is_system, said), True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = sections.withColumns({"place": F.row_number().over(in_order) - 1, "system": system})
+
+    def entry(part: Column, place: Column, turn: Column, carried: Column) -> Column:
+        return F.struct(part.alias("part"), place.alias("place"), turn.withField("carried", carried).alias("turn"))
+
+    place = F.col("place")
+    part, turns_left = F.floor(place / part_turns), part_turns - place % part_turns
+    is_history = (turns_left <= history_turns) & ~is_system
+    brings_system = (turns_left == part_turns) & F.col("system").isNotNull()
+    entries = F.array(
+        entry(part, place, said, F.col("carried")),
+        F.when(is_history, entry(part + 1, place, said, F.lit(True))),
+        F.when(brings_system, entry(part, F.lit(-1), F.col("system"), F.lit(True))),
+    )
+    return (
+        numbered.select("conv_id", "section", F.inline(F.array_compact(entries)))
+        .groupBy("conv_id", "section", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "turn"))).turn.alias("turns"))
+        .where(~F.element_at("turns", -1).carried)
+    )
 
 
 def _prefix_sums(values: Column) -> Column:
@@ -133,12 +160,15 @@ def chat_windows(
         character_sums=_prefix_sums(F.transform("rendered", lambda text: F.length(text))),
         spans=_spans(budget, history_turns),
     )
+    part_turns = (2 << section_bits) + history_turns
     return (
-        _sections(turns, history_turns, section_bits)
+        _parts(_sections(turns, history_turns, section_bits), history_turns, part_turns)
         .select("*", measures)
         .select("*", layout)
-        .select("conv_id", "section", F.inline(F.transform("spans", _window)))
+        .select("conv_id", "section", "part", F.inline(F.transform("spans", _window)))
+        .withColumn("window", F.col("part") * part_turns + F.col("window"))
         .withColumn("over_budget", F.col("n_tokens") > budget)
+        .drop("part")
     )
 
 

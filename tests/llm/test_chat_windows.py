@@ -78,5 +78,15 @@ def test_a_very_long_conversation_is_cut_into_sections_that_keep_budget_and_cont
     assert [window.over_budget for window in windows] == [False] * (len(windows) - 1) + [True]
 
 
+def test_very_many_rows_with_one_turn_number_keep_order_context_and_targets(spark):
+    rows = [(1, None, "assistant", f"t{number % 700}") for number in range(30_000)] + [(1, 0, "system", "be brief")]
+    windows = chat_windows(turns_frame(spark, rows), budget=10**9)
+    assert bag(read_back(windows).drop("formatted_chars", "n_windows")) == bag(plain_digests(rows))
+    windows = windows.orderBy("section", "window").collect()
+    assert all(window.text.startswith("<|im_start|>system\nbe brief") for window in windows)
+    assert all(window.n_repeated == 3 for window in windows[2:])
+    assert max(len(window.loss_spans) for window in windows) < 1100
+
+
 def test_no_turns_give_no_windows(spark):
     assert read_back(chat_windows(turns_frame(spark, []))).isEmpty()
