@@ -103,8 +103,8 @@ def similarity_groups(
     A text that is null or has no words links with nothing. Rows without an id are left out, and rows that share one
     are a single document with the greatest of their texts. Other columns are ignored; no rows give no rows.
 
-    Counting the links among n near copies takes n² comparisons. Without ``count_links`` there is no ``n_links``, and
-    the same groups take work in proportion to n.
+    Counting the links among n near copies of one text takes n² comparisons. Without ``count_links`` there is no
+    ``n_links``, the groups are the same, and such copies take work in proportion to n.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent from 1 to 100")
