@@ -92,6 +92,34 @@ CASES = {
         ],
     ),
     "delta_load_order": (TICKETS, [(1, False, 1, 0), (2, False, 1, 1), (3, True, 1, 2), (4, True, None, None)]),
+    "typed_snapshot_delta": (
+        TICKETS,
+        [ticket(1, 4, 99), ticket(2, 4, 1), ticket(3, 4, 2), ticket(5, 4, None), ticket(3, 5, 2, ""), ticket(4, 5, 4)],
+    ),
+    "gap_catch_up_delta": (
+        backups({ONE: ["a"], TWO: ["b"], snap(5): ["a", "a", "b"], snap(5, "new"): ["c"]}),
+        [(*snap(5), march(2), "a")] * 2,
+    ),
+    "mirror_sync_merge": (
+        backups({snap(5): ["1|a", "2|B", "2|x", "4|d", "no key"]})
+        | {"mirror_rows": [("s", *row, None) for row in [("t", "1|a"), ("t", "2|b"), ("t", "3|c"), ("u", "9|z")]]},
+        [
+            ("s", "t", "1", "keep", "1|a"),
+            ("s", "t", "2", "update", "2|x"),
+            ("s", "t", "3", "delete", None),
+            ("s", "t", "4", "insert", "4|d"),
+            ("s", "u", "9", "keep", "9|z"),
+        ],
+    ),
+    "line_history_archive": (
+        backups({ONE: ["a", "b"], THREE: ["a", "b", "b"], snap(5): ["a"]}, {snap(4): "v"}),
+        [
+            ("s", "t", "a", march(1), march(4), 1),
+            ("s", "t", "a", march(5), None, 1),
+            ("s", "t", "b", march(1), march(3), 1),
+            ("s", "t", "b", march(3), march(4), 2),
+        ],
+    ),
     "legacy_dump_scan": (
         dumps({ONE: ['"a^b^-07', "bare", "big^9223372036854775808"]}),
         [(*ONE, '"a^b', -7), (*ONE, "bare", None), (*ONE, "big", None)],
