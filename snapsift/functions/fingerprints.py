@@ -35,6 +35,11 @@ def digest_hex(raw_digest: Column | str) -> Column:
     return F.lower(F.hex(raw_digest))
 
 
+def is_short(line: Column | str) -> Column:
+    """Whether a line is cheaper to shuffle than its digest. Never null."""
+    return (F.octet_length(line) <= _SHORT_LINE_BYTES).eqNullSafe(True)
+
+
 def line_identity(line: Column) -> Column:
     """At most 64 bytes that are equal exactly when two lines are, for shuffles that do not need the text.
 

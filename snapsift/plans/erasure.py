@@ -3,29 +3,39 @@
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.errors import IncompleteStoreError
-from snapsift.functions.lines import DELIMITER
+from snapsift.functions.lines import DELIMITER, stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, Kind, Layout
 from snapsift.operators.compare import count_copies
 from snapsift.operators.skew import lookup
-from snapsift.runtime.manifests import count_by_snapshot, date_ranges, manifest_frame
+from snapsift.runtime.manifests import collect_manifest, count_by_snapshot, date_ranges, manifest_frame
 from snapsift.runtime.scratch import interim_table
 from snapsift.runtime.storage import Storage, concurrently
 from snapsift.sources import folders
-from snapsift.sources.backups import BackupFolders
+from snapsift.sources.backups import BackupFolders, replace_backups
 from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import ensure_dumps
+from snapsift.sources.file_sizing import Volume, arrange_lines, has_leading_mark, lies_by_folder
 from snapsift.sources.formats import PLAIN_TEXT
 from snapsift.sources.stored_table import StoredTable
 
 _REPORT_SCHEMA = f"{SNAPSHOT_SCHEMA}, n_erased bigint, n_kept bigint, n_delta_erased bigint, marker bigint"
 
 
+class _Affected(NamedTuple):
+    """A folder with lines to erase: how many, how many tasks hold its lines, and what stays."""
+
+    n_erased: int
+    n_tasks: int
+    kept: Volume
+
+
 @dataclass(frozen=True)
 class Erasure:
     """A line belongs to the account in the field that its folder's header calls ``column``.
@@ -93,16 +103,44 @@ class Erasure:
             gone = last.where(F.col("seen") < last.agg(F.max("seen")).first()[0])
             self.closed.replace(gone.select("account").union(self.closed.read()).distinct())
 
+    def _affected(self, area: Area, headers: Mapping[Snapshot, bytes], closed: DataFrame) -> dict[Snapshot, _Affected]:
+        """Find and measure the folders that hold lines of closed accounts, in one scan that shuffles no text."""
+        traits = stored_size("line").alias("n_bytes"), has_leading_mark().alias("marked")
+        lines = self._with_accounts(area, headers).select(*SNAPSHOT, "account", *traits)
+        judged = lookup(lines, closed.withColumn("erased", F.lit(True)), ["account"], "left")
+        stays = F.col("erased").isNull()
+        totals = judged.withColumn("task", F.spark_partition_id()).groupBy(*SNAPSHOT).agg(
+            F.count("erased"),
+            F.count_distinct("task"),
+            F.count_if(stays),
+            F.sum(F.when(stays, F.col("n_bytes")).otherwise(0)),
+            F.bool_or(stays & F.col("marked")),
+        )
+        return {
+            Snapshot(*snapshot): _Affected(n_erased, n_tasks, Volume(n_kept, n_kept, n_bytes, 1, marked))
+            for *snapshot, n_erased, n_tasks, n_kept, n_bytes, marked in collect_manifest(totals)
+            if n_erased
+        }
+
     def _erase(self, area: Area, snapshots: Collection[Snapshot]) -> dict[Snapshot, int]:
-        """Rewrite and seal the folders that need it, and return how many lines each lost."""
+        """Rewrite and seal the folders that need it, and return how many lines each lost.
+
+        Only the marker of a published folder counts distinct lines. Backups, which are far larger, are just filtered.
+        """
         headers, closed = folders.read_sidecars(self.spark, area, snapshots, HEADER_FILE), self.closed.read()
-        n_erased = count_by_snapshot(lookup(self._with_accounts(area, headers), closed, ["account"], "left_semi"))
-        if affected := {snapshot: headers[snapshot] for snapshot in n_erased}:
+        found = self._affected(area, headers, closed)
+        if affected := {snapshot: headers[snapshot] for snapshot in found}:
             if area != self.layout.backups and (incomplete := folders.unsealed(self.spark, area, affected)):
                 raise IncompleteStoreError(f"{area.folder(incomplete[0])} is half written; publish it first")
-            kept = lookup(self._with_accounts(area, affected), closed, ["account"], "left_anti")
-            publish_deltas(count_copies(kept.drop("account")), area, affected, affected)
-        return n_erased
+            kept = lookup(self._with_accounts(area, affected), closed, ["account"], "left_anti").drop("account")
+            if area == self.layout.backups:
+                volumes = {snapshot: folder.kept for snapshot, folder in found.items()}
+                in_place = lies_by_folder(sum(folder.n_tasks for folder in found.values()), volumes)
+                lines = arrange_lines(kept.withColumn("copies", F.lit(1)), volumes, in_place=in_place)
+                replace_backups(lines, affected, area)
+            else:
+                publish_deltas(count_copies(kept), area, affected, affected)
+        return {snapshot: folder.n_erased for snapshot, folder in found.items()}
 
     def _report(
         self, snapshots: Sequence[Snapshot], n_erased: Mapping[Snapshot, int], n_delta_erased: Mapping[Snapshot, int]

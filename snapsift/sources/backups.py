@@ -15,7 +15,7 @@ from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import is_sidecar, stored_size
 from snapsift.functions.paths import scanned_folder, template_position
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
-from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, Area
+from snapsift.layout import GZIP_SUFFIX, HEADER_FILE, MARKER_FILE, Area
 from snapsift.operators.timeline import rows_of, snapshot_calendar
 from snapsift.runtime.manifests import (
     collect_manifest,
@@ -25,7 +25,7 @@ from snapsift.runtime.manifests import (
     snapshots_per_day,
 )
 from snapsift.runtime.session import shuffle_width
-from snapsift.runtime.storage import Storage, literal_path
+from snapsift.runtime.storage import Storage, concurrently, literal_path
 from snapsift.sources import folders
 from snapsift.sources.file_sizing import (
     arrange_lines,
@@ -261,6 +261,26 @@ def write_backups(
     return sorted(volumes)
 
 
+def replace_backups(arranged: DataFrame, headers: Mapping[Snapshot, bytes], area: Area) -> None:
+    """Replace the backups named in ``headers`` by lines from ``arrange_lines``.
+
+    Each folder is swapped in together with its header, so a stop never leaves a backup without one.
+    """
+
+    def swap_in(snapshot: Snapshot) -> None:
+        staging.write(f"{staging.folder(snapshot)}/{HEADER_FILE}", headers[snapshot])
+        staging.place(snapshot)
+        try:
+            staging.create_whole(area.file(snapshot, MARKER_FILE), b"")
+        except Exception:
+            staging.take_back(snapshot)
+            raise
+
+    with folders.Staging(arranged.sparkSession, area) as staging:
+        staging.fill(arranged, headers, GZIP_TEXT)
+        concurrently(swap_in, headers)
+
+
 def write_file_rows(file_rows: DataFrame, area: Area, snapshot: Snapshot) -> None:
     """Store a ``(file_name, line)`` table as one backup folder, with its header.
 

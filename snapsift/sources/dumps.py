@@ -1,6 +1,6 @@
 """Hashed dumps: each backup stored once as Parquet, with a digest beside every line.
 
-One day's dump is the earlier side of the next day's comparison, which then reads nothing but its digests.
+One day's dump is the earlier side of the next day's comparison, which then needs nothing but its digests.
 A dump's marker holds the signature of the backup it was made from, so a dump that was stopped halfway or
 made before a late file arrived is never reused.
 """
@@ -10,10 +10,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsift.errors import MissingBackupError
-from snapsift.functions.fingerprints import digest
-from snapsift.keys import RUN_SCHEMA, SNAPSHOT, Run, Snapshot
+from snapsift.functions.fingerprints import digest, is_short
+from snapsift.keys import RUN_SCHEMA, SNAPSHOT, Run, Snapshot, sides_of
 from snapsift.layout import MARKER_FILE, Area
-from snapsift.operators.delta import counted_delta_by_digest
+from snapsift.operators.compare import compare_history
+from snapsift.operators.delta import counted_delta, counted_delta_by_digest
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.sources import folders
 from snapsift.sources.backups import Backups, Inventory
@@ -63,10 +64,22 @@ def diff_dumps(spark: SparkSession, area: Area, runs: Collection[Run], earlier_a
     """The counted delta of each run, from the dumps alone. Through the shuffle, a number stands for the run.
 
     The earlier sides may instead be in an ``earlier_area`` of any Parquet folders with a ``digest``.
+
+    Where most earlier dumps are later sides too, as in a history, each line would travel with two digests. Short lines
+    then stand for themselves, and the runs on both sides of a day share their shuffle.
     """
     runs = sorted(set(runs))
     earlier = folders.read_numbered_folders(spark, earlier_area or area, [run.prev for run in runs], DUMP_FORMAT)
     later = folders.read_numbered_folders(spark, area, [run.curr for run in runs], DUMP_FORMAT)
-    counted = counted_delta_by_digest(earlier.drop(*SNAPSHOT), later.drop(*SNAPSHOT))
     numbered = manifest_frame(spark, [(n, *run) for n, run in enumerate(runs)], f"folder_no int, {RUN_SCHEMA}")
-    return counted.join(numbered, "folder_no").drop("folder_no")
+
+    def by_digest(prev: DataFrame, curr: DataFrame) -> DataFrame:
+        counted = counted_delta_by_digest(prev.drop(*SNAPSHOT), curr.drop(*SNAPSHOT))
+        return counted.join(numbered, "folder_no").drop("folder_no")
+
+    on_both_sides = {run.prev for run in runs} & {run.curr for run in runs}
+    if (earlier_area or area) != area or 2 * len(on_both_sides) <= len(runs):
+        return by_digest(earlier, later)
+    short = is_short("line")
+    by_line = counted_delta(compare_history(read_dumps(spark, area, sides_of(runs)).where(short), runs))
+    return by_digest(earlier.where(~short), later.where(~short)).unionByName(by_line)

@@ -75,6 +75,12 @@ def spread_over_tasks(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) ->
     return _deal_out(rows, folder_bytes)
 
 
+def lies_by_folder(n_files: int, volumes: Mapping[Snapshot, Volume]) -> bool:
+    """Whether rows that would make ``n_files`` where they are need no shuffle. A folder gets one file in any case."""
+    total = sum(volume.n_bytes for volume in volumes.values())
+    return (n_files - len(volumes)) * MIN_FILE_BYTES <= total <= n_files * MAX_FILE_BYTES
+
+
 def _deal_out(rows: DataFrame, folder_bytes: Mapping[Snapshot, int]) -> DataFrame:
     """Shuffle the rows of the given folders into tasks of about equal work."""
     spark = rows.sparkSession
@@ -102,11 +108,17 @@ def spell_out(counted: DataFrame, volumes: Mapping[Snapshot, Volume]) -> DataFra
     return unfold_pieces(spread(cut_into_pieces(counted), folder_bytes))
 
 
-def arrange_lines(counted: DataFrame, volumes: Mapping[Snapshot, Volume], repeatable: bool = False) -> DataFrame:
-    """Counted lines made ready for a text writer. If ``repeatable``, writing them twice gives the same files."""
+def arrange_lines(
+    counted: DataFrame, volumes: Mapping[Snapshot, Volume], repeatable: bool = False, in_place: bool = False
+) -> DataFrame:
+    """Counted lines made ready for a text writer. If ``repeatable``, writing them twice gives the same files.
+
+    With ``in_place`` they stay in their tasks, except in folders where a line begins with a byte order mark.
+    """
     counted = counted.select(*SNAPSHOT, "line", "copies")
     marked = {folder: volume for folder, volume in volumes.items() if volume.has_leading_marks}
-    lines = spell_out(counted, {folder: volume for folder, volume in volumes.items() if folder not in marked})
+    plain = {folder: volume for folder, volume in volumes.items() if folder not in marked}
+    lines = unfold_pieces(cut_into_pieces(rows_of(counted, plain))) if in_place else spell_out(counted, plain)
     if marked:
         lines = lines.unionByName(_with_spare_marks(spell_out(counted, marked), SNAPSHOT), allowMissingColumns=True)
         return lines.sortWithinPartitions(*SNAPSHOT, "_position", "line").drop("_position")

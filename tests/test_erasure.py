@@ -11,7 +11,9 @@ from snapsift.layout import HEADER_FILE, MARKER_FILE, Kind
 from snapsift.plans import erasure
 from snapsift.plans.runs import DeltaJob
 from snapsift.sources.backups import BackupFolders
-from tests.support import file_states, published_lines, put_backup, put_header, sidecar, snap
+from snapsift.sources.file_sizing import BYTE_ORDER_MARK
+from snapsift.sources.folders import Staging
+from tests.support import bag, file_states, published_lines, put_backup, put_header, settings, sidecar, snap
 
 
 def text_of(file):
@@ -56,3 +58,35 @@ def test_a_stopped_and_repeated_erasure_leaves_closed_accounts_only_in_the_copie
         assert published_lines(sink, snap(2, "orders")) == ["new|1"]
         assert sidecar(sink, snap(2, "orders"), HEADER_FILE) == "id|account\n"
         assert sidecar(sink, snap(2, "orders"), MARKER_FILE) == "1\n"
+
+
+def erase_second_account(spark, layout, orders):
+    history = {snap(1, "accounts"): ["a|1", "b|2"], snap(2, "accounts"): ["a|1"], **orders}
+    for snapshot, lines in history.items():
+        put_backup(layout.backups, snapshot, lines)
+        put_header(layout.backups, snapshot, "id|account")
+    return bag(erasure.Erasure(spark, layout, ("s", "accounts"), "account").run())
+
+
+def test_backups_are_filtered_straight_into_their_new_folders(spark, layout, monkeypatch, capsys):
+    fill = Staging.fill
+    monkeypatch.setattr(Staging, "fill", lambda staging, rows, *rest: rows.explain() or fill(staging, rows, *rest))
+    report = erase_second_account(spark, layout, {snap(1): ["x|1", "x|1", "y|2", "", "z|"], snap(2): ["y|2"]})
+
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Exchange" not in plan.replace("BroadcastExchange", "")
+    assert {(*snap(1), 1, 4, None, None), (*snap(2), 1, 0, None, None)} <= report.keys()
+    for snapshot, kept in {snap(1): ["", "x|1", "x|1", "z|"], snap(2): []}.items():
+        assert published_lines(layout.backups, snapshot) == kept
+        assert sidecar(layout.backups, snapshot, HEADER_FILE) == "id|account\n"
+        assert sidecar(layout.backups, snapshot, MARKER_FILE) == ""
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_rewritten_backups_keep_leading_byte_order_marks(spark, layout, broadcast_limit):
+    marked, others = f"{BYTE_ORDER_MARK}x|1", [f"x|{account}" for account in range(3, 40)]
+    orders = {snap(1): ["y|2", marked, marked], snap(2): ["y|2", *others]}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        erase_second_account(spark, layout, orders)
+    kept = [(*snapshot, line) for snapshot, lines in orders.items() for line in lines[1:]]
+    assert bag(BackupFolders(spark, layout.backups).lines(orders)) == bag(kept)

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapsift.errors import SnapsiftError
+from snapsift.keys import Run
 from snapsift.operators.compare import compare, compare_daily_lines
 from snapsift.operators.skew import COPIES_PER_PIECE, expand_copies, lookup
 from snapsift.plans.runs import DeltaJob
 from snapsift.queries import all_queries, audits, comparisons, old_dumps, plain_sql, receivers, site, typed
 from snapsift.runtime.manifests import manifest_frame
 from snapsift.runtime.scratch import CHECKPOINT_DIR, shared_root
-from snapsift.sources import file_sizing
+from snapsift.sources import dumps, file_sizing
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.deltas import publish_deltas
 from snapsift.sources.dumps import diff_dumps, ensure_dumps
@@ -94,6 +95,20 @@ def test_the_earlier_dump_is_read_without_its_lines(spark, layout, plan_of):
     assert "ReadSchema: struct<digest:binary>" in plan_of(diff_dumps(spark, layout.dumps, [run]))
 
 
+def test_in_a_history_of_dumps_only_long_lines_travel_with_digests(spark, layout, monkeypatch):
+    history = {snap(day): ["", "old", "o" * 65, *[f"{day % 3:064}", f"{day % 3:065}"] * 2] for day in range(1, 10)}
+    for snapshot, lines in history.items():
+        put_backup(layout.backups, snapshot, lines)
+    ensure_dumps(BackupFolders(spark, layout.backups), layout.dumps, history)
+    runs = [*(Run.nightly(snap(day)) for day in range(2, 10)), Run(*snap(9), snap(2).snap_date)]
+    by_digest, sides = dumps.counted_delta_by_digest, []
+    monkeypatch.setattr(dumps, "counted_delta_by_digest", lambda *both: sides.extend(both) or by_digest(*both))
+
+    found = diff_dumps(spark, layout.dumps, runs).select(*Run._fields, "line", "copies")
+    assert bag(found) == bag((*run, line, 2) for run in runs for line in history[run.curr][-2:])
+    assert [side.count() for side in sides] == [3 * len(runs)] * 2
+
+
 def test_the_top_lines_are_cut_down_before_their_shuffle(spark, sample_tables, plan_of):
     assert "10, Partial" in plan_of(audits.most_repeated_lines(spark, sample_tables))
 
