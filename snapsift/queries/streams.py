@@ -1,20 +1,28 @@
 """The streaming jobs, each fed a table's files as a stream until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from snapsift.runtime.scratch import scratch_folder
-from snapsift.sources.tables import load_table, stream_table
+from snapsift.sources.tables import largest_batch, load_table, stream_table
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines
 from snapsift.streaming.mirror import MirrorStream
+from snapsift.streaming.runner import run_backlog
 from snapsift.streaming.store_watch import RunTriggers, UploadVolume
 from snapsift.streaming.table_delta import TableDeltaStream
 
 
+def _feed(start: Callable[[DataFrame], StreamingQuery], spark: SparkSession, sf_dir: str, name: str) -> None:
+    run_backlog(start, stream_table(spark, sf_dir, name), largest_batch(spark, sf_dir, name))
+
+
 def stream_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger's new lines, published while the files of the later backup arrive."""
     job = TableDeltaStream(load_table(spark, sf_dir, "backup_prev"), scratch_folder(spark, "table-delta"))
-    job.start(stream_table(spark, sf_dir, "backup_curr")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "backup_curr")
     job.finish()
     return job.read()
 
@@ -22,14 +30,14 @@ def stream_table_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All tables' daily deltas, corrected as the files of either day come late."""
     job = DailyDeltaStream(spark, scratch_folder(spark, "daily-deltas"))
-    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "snapshot_lines")
     return job.read()
 
 
 def stream_first_seen_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct line of each table, sent exactly once."""
     job = FirstSeenLines(spark, scratch_folder(spark, "first-seen"))
-    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "snapshot_lines")
     return job.read()
 
 
@@ -37,19 +45,19 @@ def stream_mirror_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The receiver's copy after all backup files have streamed into it, in any order."""
     job = MirrorStream(spark, scratch_folder(spark, "mirror"))
     job.seed(load_table(spark, sf_dir, "mirror_rows"))
-    job.start(stream_table(spark, sf_dir, "snapshot_lines")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "snapshot_lines")
     return job.read()
 
 
 def stream_run_triggers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One trigger for each run whose two backups have been marked complete."""
     job = RunTriggers(spark, scratch_folder(spark, "triggers"))
-    job.start(stream_table(spark, sf_dir, "store_events")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "store_events")
     return job.read()
 
 
 def stream_upload_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of arriving backup files per schema."""
     job = UploadVolume(spark, scratch_folder(spark, "upload-volume"))
-    job.start(stream_table(spark, sf_dir, "store_events")).awaitTermination()
+    _feed(job.start, spark, sf_dir, "store_events")
     return job.read()

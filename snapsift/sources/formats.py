@@ -16,10 +16,14 @@ STREAM_BYTES_PER_TASK = 128 << 20
 ANY_FILE_AGE = "36500d"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a stream takes in one batch."""
+    return STREAM_BYTES_PER_TASK * shuffle_width(spark)
+
+
 def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader that takes every file, oldest first, in batches that are sized to the cluster."""
-    batch_bytes = STREAM_BYTES_PER_TASK * shuffle_width(spark)
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge=ANY_FILE_AGE)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

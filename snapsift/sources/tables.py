@@ -1,10 +1,11 @@
 """The Parquet tables that describe a backup site, as the ready-made queries expect them in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapsift.keys import SNAPSHOT_SCHEMA
 from snapsift.runtime.storage import literal_path
-from snapsift.sources.formats import stream_reader
+from snapsift.sources.formats import batch_bytes, stream_reader
 
 SCHEMAS = {
     "snapshot_lines": f"{SNAPSHOT_SCHEMA}, file_name string, arrived_at timestamp_ntz, line string",
@@ -41,3 +42,10 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A stream takes a folder or a pattern but no single file. This pattern matches the table in either form.
     pattern = literal_path(f"{folder}/{name}") + ".{parquet}"
     return stream_reader(spark, SCHEMAS[name]).parquet(pattern)
+
+
+def largest_batch(spark: SparkSession, folder: str, name: str) -> int:
+    """The most bytes that a batch of ``stream_table`` can have. A file is never split over batches, however large."""
+    files = spark.read.format("binaryFile").load(literal_path(f"{folder}/{name}.parquet"))
+    total, largest = files.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first()
+    return max(min(total, batch_bytes(spark)), largest)

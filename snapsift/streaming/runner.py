@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,20 +17,29 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition of the state has a buffer of its own outside the heap, and an executor may hold dozens.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
+# Bytes of compressed files for one task. As keys and counters in its hash tables they take ten to forty times as much.
+SCAN_TASK_BYTES = 8 << 20
+STATE_TASK_BYTES = 16 << 20
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block only, those settings that the session does not make itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the block only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_stream(
@@ -42,10 +52,23 @@ def start_stream(
     spark = updates.sparkSession
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    with _applied(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
         return writer.foreachBatch(on_batch).start()
 
 
+def run_backlog(start: Callable[[DataFrame], StreamingQuery], stream: DataFrame, batch_bytes: int) -> None:
+    """Run a job until it has caught up, in tasks of a fixed size, given the bytes of the stream's largest batch.
+
+    Adaptive execution does not resize the partitions of state, so a larger batch would only make for larger tasks.
+    Their number is set from the batch instead. A job that is resumed keeps the number that it began with.
+    """
+    spark = stream.sparkSession
+    width = max(shuffle_width(spark), ceil(batch_bytes / STATE_TASK_BYTES))
+    with _applied(spark, {SHUFFLE_PARTITIONS: str(width), "spark.sql.files.maxPartitionBytes": str(SCAN_TASK_BYTES)}):
+        start(stream).awaitTermination()
+
+
 def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows unless the table has them, as it does when Spark repeats a batch after a stop."""
     if table.note().get("batch_id", -1) < batch_id:

@@ -7,14 +7,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from snapsift.layout import MARKER_FILE
 from snapsift.plans.requests import serve_triggers
-from snapsift.queries.streams import stream_first_seen_lines
+from snapsift.queries.streams import stream_daily_deltas, stream_first_seen_lines
 from snapsift.runtime.manifests import manifest_frame
+from snapsift.runtime.session import shuffle_width
 from snapsift.runtime.storage import Storage
+from snapsift.sources import formats
 from snapsift.sources.backups import BackupFolders
-from snapsift.sources.tables import SCHEMAS, stream_table
+from snapsift.sources.tables import SCHEMAS, largest_batch, stream_table
+from snapsift.streaming import runner
 from snapsift.streaming.daily_deltas import DailyDeltaStream
 from snapsift.streaming.first_seen import FirstSeenLines
 from snapsift.streaming.mirror import MirrorStream
@@ -199,3 +203,37 @@ def test_only_the_first_of_many_batches_reads_the_earlier_backup(spark, tmp_path
     assert [progress.numInputRows >= 5000 for progress in query.recentProgress] == [True] + [False] * 9
     assert bag(job.read()) == bag(new for _, new in batches)
     assert len(job.read().inputFiles()) <= 8
+
+
+def test_a_large_backlog_gets_more_partitions_of_state(spark, tmp_path, monkeypatch):
+    _, rows = arriving((4, "0"), *((5, str(n)) for n in range(1000)))
+    tables, width, before = write_tables(tmp_path, snapshot_lines=rows), shuffle_width(spark) + 3, spark.conf.getAll
+    monkeypatch.setattr(runner, "STATE_TASK_BYTES", (tmp_path / "snapshot_lines.parquet").stat().st_size // width + 1)
+    deltas = stream_daily_deltas(spark, tables)
+
+    assert bag(deltas) == bag((*snap(5), str(n), 1) for n in range(1, 1000))
+    (job,) = {Path(file.removeprefix("file:")).parents[2] for file in deltas.inputFiles() if "/parts/" in file}
+    assert len(list(job.glob("_checkpoint/state/0/[0-9]*"))) == width
+    assert spark.conf.getAll == before
+
+
+def test_a_large_file_of_a_backlog_is_read_in_small_parts(spark, layout, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "SCAN_TASK_BYTES", 1000)
+    file, per_task = put_backup(layout.backups, snap(5), [f"{n:09}" for n in range(2000)]), []
+
+    def count_rows(batch, batch_id):
+        per_task.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    stream = BackupFolders(spark, layout.backups).as_stream()
+    runner.run_backlog(lambda rows: runner.start_stream(rows, f"{tmp_path}/j", count_rows), stream, file.stat().st_size)
+    assert sum(per_task) == 2000 and max(per_task) <= 101
+
+
+def test_a_batch_is_bounded_but_holds_at_least_one_whole_file(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "snapshot_lines.parquet").mkdir()
+    width = shuffle_width(spark)
+    for size in (10, 20, 30):
+        (folder / f"{size}.parquet").write_bytes(bytes(size * width))
+    for share, expected in {100: 60, 40: 40, 5: 30}.items():
+        monkeypatch.setattr(formats, "STREAM_BYTES_PER_TASK", share)
+        assert largest_batch(spark, str(tmp_path), "snapshot_lines") == expected * width
