@@ -16,7 +16,7 @@ from snapsift.llm.language_id import LanguageModel
 from snapsift.llm.mentions import CANDIDATE, SEED_SHAPES
 from snapsift.llm.packing import pack
 from snapsift.llm.personal_data import find_personal_data
-from snapsift.llm.repeated_passages import remove_repeats
+from snapsift.llm.repeated_passages import PASSAGE_WORDS, remove_repeats
 from snapsift.llm.sharding import numbered_shards, write_shards
 from snapsift.llm.tables import held_out, load_table
 from snapsift.llm.tokenizing import token_pieces, tokenizer_file
@@ -103,11 +103,15 @@ def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(load_table(spark, sf_dir, "documents")).select(
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    The last column counts its words in passages of over 50 words that occur twice, even those too short to remove.
+    """
+    return remove_repeats(load_table(spark, sf_dir, "documents"), report_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )

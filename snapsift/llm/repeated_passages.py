@@ -4,6 +4,9 @@ One suffix array of everything would move dozens of bytes for each byte of text.
 their content (see ``segments``), so that equal ones meet in one shard, and ``suffix_sort`` sorts each shard. Segments
 first travel as digests: a core that occurs once needs no sorting, and copies of a segment are sorted once. A core
 with too many different segments for one shard is cut again with a shorter span, down to single windows.
+
+The search runs over symbols of ``width`` bytes, in which all places and lengths are counted: a text's own bytes, or
+the hashes of its words.
 """
 
 import math
@@ -21,15 +24,17 @@ from snapsift.llm.arrays import Ragged, offsets_of, ranges, run_heads, runs
 from snapsift.llm.identity import TEXT_KEY, text_key
 from snapsift.llm.segments import cut_segments, may_repeat_itself
 from snapsift.llm.suffix_sort import repeated_windows
-from snapsift.llm.text import sliced
+from snapsift.llm.text import hashes_of, sliced, split_at_spaces
 from snapsift.llm.workspace import Store, workspace
 from snapsift.runtime.scratch import materialize
 
 PASSAGE_BYTES = 400
+PASSAGE_WORDS = 51
 # One suffix array covers about this much text, of which a single core may have half.
 SHARD_BYTES = 2 << 20
 
 _SPAN_DIVISOR = 16
+_WORD_WIDTH = 8
 # What is cut is a document or, further down, a part of it that begins at its origin.
 _PART = [*TEXT_KEY, "origin"]
 _RUN = [*_PART, "start", "windows"]
@@ -37,29 +42,35 @@ _RUN_SCHEMA = ", ".join(f"{name} bigint" for name in _RUN)
 _SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 
 
-def _segments(parts: DataFrame, length: int, span: int) -> DataFrame:
+def _symbols(texts: pa.Array, width: int) -> Ragged:
+    data = Ragged.from_binary(texts)
+    return Ragged(data.values.view(f"u{width}"), data.offsets // width)
+
+
+def _segments(parts: DataFrame, width: int, length: int, span: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            texts = Ragged.from_binary(batch["text"])
+            texts = _symbols(batch["text"], width)
             rows, starts, windows, cores = cut_segments(texts, length, span)
-            data, ends = texts.values.tobytes(), starts + windows + length - 1
-            contents = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+            data, ends = texts.values.tobytes(), (starts + windows + length - 1) * width
+            contents = [data[start:end] for start, end in zip((starts * width).tolist(), ends.tolist(), strict=True)]
             described = {
                 "start": starts - texts.offsets[rows],
                 "windows": windows,
                 "core": cores,
                 "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
-                "periodic": pa.array([may_repeat_itself(content, length) for content in contents], pa.bool_()),
+                "periodic": pa.array([may_repeat_itself(content, length * width) for content in contents], pa.bool_()),
             }
             yield pa.record_batch({name: batch[name].take(rows) for name in _PART} | described)
 
     return parts.mapInArrow(cut, f"{_RUN_SCHEMA}, core bigint, digest binary, periodic boolean")
 
 
-def _with_text(segments: DataFrame, parts: DataFrame, length: int) -> DataFrame:
+def _with_text(segments: DataFrame, parts: DataFrame, width: int, length: int) -> DataFrame:
     def excerpts(text: Column) -> Column:
         def excerpt(segment: Column) -> Column:
-            return F.substring(text, (segment.start + 1).cast("int"), (segment.windows + length - 1).cast("int"))
+            size = (segment.windows + length - 1) * width
+            return F.substring(text, (segment.start * width + 1).cast("int"), size.cast("int"))
 
         return F.transform("wanted", lambda segment: segment.withField("text", excerpt(segment)))
 
@@ -68,13 +79,13 @@ def _with_text(segments: DataFrame, parts: DataFrame, length: int) -> DataFrame:
     return parts.join(wanted, _PART).select(*_PART, F.inline(once(F.col("text"), excerpts))).distinct()
 
 
-def _sorted_runs(segments: DataFrame, length: int, shards: int) -> DataFrame:
+def _sorted_runs(segments: DataFrame, width: int, length: int, shards: int) -> DataFrame:
     """The runs of windows that the suffix array of their shard shows to be repeated."""
 
     def sort_shard(shard: pa.Table) -> pa.Table:
-        texts, windows = Ragged.from_binary(shard["text"].combine_chunks()), shard["windows"].to_numpy()
+        texts, windows = _symbols(shard["text"].combine_chunks(), width), shard["windows"].to_numpy()
         starts, rows = ranges(texts.offsets[:-1], windows), np.repeat(np.arange(len(shard)), windows)
-        is_repeated = repeated_windows(texts.values, starts, length)
+        is_repeated = repeated_windows(texts.values.view(np.uint8), starts * width, length * width)
         firsts, sizes = runs(run_heads(rows, is_repeated))
         rows = rows[firsts]
         run_starts = shard["start"].to_numpy()[rows] + starts[firsts] - texts.offsets[rows]
@@ -83,9 +94,11 @@ def _sorted_runs(segments: DataFrame, length: int, shards: int) -> DataFrame:
     return segments.groupBy(F.pmod(F.xxhash64("core"), F.lit(shards))).applyInArrow(sort_shard, _RUN_SCHEMA)
 
 
-def _repeated_runs(parts: DataFrame, length: int, span: int, shard_bytes: int, store: Store) -> Iterator[DataFrame]:
+def _repeated_runs(
+    parts: DataFrame, width: int, length: int, span: int, shard_bytes: int, store: Store
+) -> Iterator[DataFrame]:
     """Tables of runs that together hold every window of the parts whose bytes another window has too."""
-    segments = store(_segments(parts, length, span), "segments")
+    segments = store(_segments(parts, width, length, span), "segments")
     variants = segments.groupBy("core", "digest", "periodic").agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _RUN)
     )
@@ -93,18 +106,49 @@ def _repeated_runs(parts: DataFrame, length: int, span: int, shard_bytes: int, s
     yield store(segments.join(variants.where(F.col("copies") > 1), "digest", "left_semi").select(*_RUN), "copies")
 
     cores = variants.groupBy("core").agg(
-        F.sum(F.col("windows") + length - 1).alias("n_bytes"),
+        F.sum((F.col("windows") + length - 1) * width).alias("n_bytes"),
         (((F.count("*") > 1) | F.bool_or("periodic")) & (F.min("copies") == 1)).alias("undecided"),
     )
     is_hot = (F.col("n_bytes") > shard_bytes // 2) & F.lit(span > 1)
     cores = store(cores.where("undecided").select("core", "n_bytes", is_hot.alias("hot")), "cores")
     bytes_by_heat = dict(cores.groupBy("hot").sum("n_bytes").collect())
-    undecided = store(_with_text(variants.join(cores, "core"), parts, length), "undecided")
+    undecided = store(_with_text(variants.join(cores, "core"), parts, width, length), "undecided")
     if False in bytes_by_heat:
-        yield _sorted_runs(undecided.where(~F.col("hot")), length, math.ceil(bytes_by_heat[False] / shard_bytes))
+        yield _sorted_runs(undecided.where(~F.col("hot")), width, length, math.ceil(bytes_by_heat[False] / shard_bytes))
     if True in bytes_by_heat:
         hot_parts = undecided.where("hot").select(*TEXT_KEY, (F.col("origin") + F.col("start")).alias("origin"), "text")
-        yield from _repeated_runs(hot_parts, length, math.ceil(span / _SPAN_DIVISOR), shard_bytes, store)
+        yield from _repeated_runs(hot_parts, width, length, math.ceil(span / _SPAN_DIVISOR), shard_bytes, store)
+
+
+def _covered(texts: DataFrame, width: int, length: int, span: int, shard_bytes: int) -> DataFrame:
+    """For each text that has repeated windows, the stretches ``covered`` by them, sorted by start. They may overlap."""
+    with workspace(texts.sparkSession) as store:
+        parts = texts.select(*TEXT_KEY, F.lit(0).cast("bigint").alias("origin"), "text")
+        found = reduce(DataFrame.union, _repeated_runs(parts, width, length, span, shard_bytes, store))
+        start = F.col("origin") + F.col("start")
+        stretch = F.struct(start.alias("start"), (start + F.col("windows") + length - 1).alias("end"))
+        covered = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(stretch)).alias("covered"))
+        return materialize(covered, "repeated-passages")
+
+
+def _repeated_words(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """For each text that has any, the number of its words that are covered by ``length`` repeated words."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words, offsets = split_at_spaces(batch["text"])
+            yield batch.select(TEXT_KEY).append_column("text", Ragged(hashes_of(words), offsets).to_binary())
+
+    def add(so_far: Column, stretch: Column) -> Column:
+        end = F.greatest(so_far.end, stretch.end)
+        return F.struct(end.alias("end"), (so_far.total + end - F.greatest(so_far.end, stretch.start)).alias("total"))
+
+    texts = texts.select(*TEXT_KEY, "text")
+    hashed = texts.withColumn("text", F.col("text").cast("string")).mapInArrow(hash_words, texts.schema)
+    # A quarter of the words is enough to make a core rare, and the longer span gives fewer segments.
+    covered = _covered(hashed, _WORD_WIDTH, length, math.ceil(length * 3 / 4), shard_bytes)
+    nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("end", "total")))
+    return covered.select(*TEXT_KEY, F.aggregate("covered", nothing, add).total.alias("n_repeated_words"))
 
 
 def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,30 +166,37 @@ def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
     kept = Ragged(texts.values[is_kept], texts.offsets - offsets_of(ends - starts)[span_offsets])
     spans = pa.StructArray.from_arrays([starts - texts.offsets[rows], ends - texts.offsets[rows]], ["start", "end"])
     columns = [batch["doc_id"], texts.lengths(), Ragged(spans, span_offsets).to_lists(), kept.to_binary()]
-    return pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
+    others = batch.drop_columns(["doc_id", "text", "covered"])
+    return pa.record_batch([*columns, *others.columns], ["doc_id", "n_bytes", "removed", "kept", *others.column_names])
 
 
-def remove_repeats(documents: DataFrame, length: int = PASSAGE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = PASSAGE_BYTES, shard_bytes: int = SHARD_BYTES, report_words: int | None = None
+) -> DataFrame:
     """Cut out every byte covered by ``length`` bytes that also start elsewhere, in any document or the same one.
 
     Each row gives ``doc_id``, ``n_bytes``, ``removed`` (the maximal spans, in bytes, ends excluded) and ``kept``,
     which is binary since a cut may split a character. All occurrences go, overlapping ones too, and matches never
     cross documents. A null text is empty. Every row is a document whatever its id, so repeated rows remove each
     other. Other columns are ignored; no rows give no rows.
+
+    Many short words can repeat without filling ``length`` bytes. With ``report_words``, a second search adds
+    ``n_repeated_words``: how many words are covered by that many words that also start elsewhere, cut out or not.
+    Words lie between ASCII white space of any kind and amount, and are compared by 64-bit hashes of their bytes.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     keyed = documents.select(F.col("doc_id").cast("bigint"), *text_key(), F.col("text").cast("binary"))
-    with workspace(documents.sparkSession) as store:
-        parts = keyed.select(*TEXT_KEY, F.lit(0).cast("bigint").alias("origin"), "text")
-        found = reduce(DataFrame.union, _repeated_runs(parts, length, math.ceil(length / 2), shard_bytes, store))
-        start = F.col("origin") + F.col("start")
-        stretch = F.struct(start.alias("start"), (start + F.col("windows") + length - 1).alias("end"))
-        covered = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(stretch)).alias("covered"))
-        covered = materialize(covered, "repeated-passages")
+    marked = keyed.join(_covered(keyed, 1, length, math.ceil(length / 2), shard_bytes), TEXT_KEY, "left")
+    schema = f"doc_id bigint, n_bytes bigint, removed {_SPANS_TYPE}, kept binary"
+    if report_words:
+        counts = _repeated_words(keyed, report_words, shard_bytes)
+        marked = marked.join(counts, TEXT_KEY, "left").fillna(0, "n_repeated_words")
+        schema += ", n_repeated_words bigint"
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_cut_out, sliced(batches))
 
-    marked = keyed.join(covered, TEXT_KEY, "left").drop(*TEXT_KEY)
-    return marked.mapInArrow(cut_out, f"doc_id bigint, n_bytes bigint, removed {_SPANS_TYPE}, kept binary")
+    return marked.drop(*TEXT_KEY).mapInArrow(cut_out, schema)

@@ -27,6 +27,18 @@ def plain_removal(rows, length):
         yield doc_id, len(text), [match.span() for match in re.finditer(b"x+", marks)], kept
 
 
+def plain_repeated_words(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[text[start : start + length] for start in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        yield len({start + n for start, window in enumerate(own) if counts[window] > 1 for n in range(length)})
+
+
+def with_last_column(rows, values):
+    return [(*row, value) for row, value in zip(rows, values, strict=True)]
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -44,11 +56,47 @@ def test_the_buckets_make_up_the_suffix_array(stretches):
 
 
 def test_sample_documents_lose_what_counting_all_windows_says(spark, sample_tables):
-    plain = plain_removal(table_rows(sample_tables, "documents", "doc_id", "text"), 400)
+    rows = table_rows(sample_tables, "documents", "doc_id", "text")
+    plain = plain_removal(rows, 400)
     expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in plain]
+    expected = with_last_column(expected, plain_repeated_words(rows, 51))
     assert bag(repeated_passages(spark, sample_tables)) == bag(expected)
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    chance = random.Random(11)
+    passages = [" ".join(random_words(chance, count)) for count in (50, 51, 55)]
+    assert all(len(passage) < 398 for passage in passages)
+    texts = [f"{side} {passage} {side}" for passage in passages for side in "12"]
+    documents_frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert bag(found) == bag([(0, 0, 0), (1, 0, 0), (2, 0, 51), (3, 0, 51), (4, 0, 55), (5, 0, 55)])
+
+
+@pytest.mark.parametrize("length", [51, 2])
+def test_repeated_words_in_hot_passages_periodic_texts_and_odd_rows(spark, length):
+    chance = random.Random(12)
+
+    def filler(count):
+        return " ".join(random_words(chance, count))
+
+    passage, halved, spaced, words = filler(60), *(random_words(chance, count) for count in (60, 52, 300))
+    texts = [f"{filler(chance.randint(0, 30))} {passage} {filler(chance.randint(0, 30))}" for _ in range(80)]
+    texts += [" ".join(part) for part in (halved, halved[:30], halved[30:])] + [" ".join(spaced), "\t\n".join(spaced)]
+    texts += ["q " * 51, "r " * 52, "s é " * 300, *(" ".join(edited(chance, words, 4)) for _ in range(6)), *ODD_TEXTS]
+    twice = filler(70)
+    rows = [*enumerate(texts), (500, twice), (500, twice), (500, filler(70)), (None, passage), (None, filler(70))]
+    documents = with_clashing_columns(documents_frame(spark, rows), "n_repeated_words", "covered")
+    expected = with_last_column(plain_removal(rows, 400), plain_repeated_words(rows, length))
+    assert bag(remove_repeats(documents, shard_bytes=20_000, report_words=length)) == bag(expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_no_words_to_report(spark, rows):
+    expected = with_last_column(plain_removal(rows, 400), [0] * len(rows))
+    assert bag(remove_repeats(documents_frame(spark, rows), report_words=51)) == bag(expected)
+
+
 @pytest.mark.parametrize("length", [400, 5])
 def test_hot_passages_periodic_texts_and_odd_rows(spark, length):
     chance = random.Random(10)
