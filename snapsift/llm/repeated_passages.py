@@ -6,17 +6,18 @@ first travel as digests: a core that occurs once needs no sorting, and copies of
 with too many different segments for one shard is cut again with a shorter span, down to single windows.
 
 The search runs over symbols of ``width`` bytes, in which all places and lengths are counted: a text's own bytes, or
-the hashes of its words.
+the hashes of its words. Searches of the same documents fetch the texts that they must sort in one join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsift.functions.evaluation import once
@@ -35,6 +36,8 @@ SHARD_BYTES = 2 << 20
 
 _SPAN_DIVISOR = 16
 _WORD_WIDTH = 8
+# Cores are counted in this many buckets, whatever the size of the corpus, to find those too frequent for one task.
+_CORE_BUCKETS = 1 << 14
 # What is cut is a document or, further down, a part of it that begins at its origin.
 _PART = [*TEXT_KEY, "origin"]
 _RUN = [*_PART, "start", "windows"]
@@ -42,6 +45,32 @@ _RUN_SCHEMA = ", ".join(f"{name} bigint" for name in _RUN)
 _SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 
 
+class _Search(NamedTuple):
+    """A search for windows of ``length`` symbols, in segments of at most ``span`` windows."""
+
+    width: int
+    length: int
+    span: int
+    shard_bytes: int
+
+    def segment_bytes(self, windows: Column) -> Column:
+        return (windows + self.length - 1) * self.width
+
+
+def _in_symbols(texts: DataFrame, width: int) -> DataFrame:
+    """The same rows with their ``text`` as it is searched: its own bytes, or the hashes of its words."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words, offsets = split_at_spaces(batch["text"])
+            hashed = Ragged(hashes_of(words), offsets).to_binary()
+            yield batch.set_column(batch.column_names.index("text"), "text", hashed)
+
+    if width != _WORD_WIDTH:
+        return texts
+    return texts.withColumn("text", F.col("text").cast("string")).mapInArrow(hash_words, texts.schema)
+
+
 def _symbols(texts: pa.Array, width: int) -> Ragged:
     data = Ragged.from_binary(texts)
     return Ragged(data.values.view(f"u{width}"), data.offsets // width)
@@ -66,17 +95,89 @@ def _segments(parts: DataFrame, width: int, length: int, span: int) -> DataFrame
     return parts.mapInArrow(cut, f"{_RUN_SCHEMA}, core bigint, digest binary, periodic boolean")
 
 
-def _with_text(segments: DataFrame, parts: DataFrame, width: int, length: int) -> DataFrame:
+def _judge_by_core(segments: DataFrame, search: _Search) -> DataFrame:
+    """Judge segments in one shuffle, which brings all those of a core to one task."""
+    by_digest = Window.partitionBy("core").orderBy("digest")
+    whole_core = by_digest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = {"before": F.lag("digest").over(by_digest), "after": F.lead("digest").over(by_digest)}
+    may_repeat = F.coalesce("before", "after").isNotNull() | F.col("periodic")
+    is_first, is_last = (~F.col("digest").eqNullSafe(F.col(name)) for name in neighbours)
+    is_single = is_first & is_last
+    return segments.withColumns(neighbours).where(may_repeat).select(
+        *_RUN,
+        "core",
+        (~is_single).alias("copied"),
+        (is_first & F.bool_or(is_single).over(whole_core)).alias("undecided"),
+        F.sum(F.when(is_first, search.segment_bytes(F.col("windows")))).over(whole_core).alias("core_bytes"),
+    )
+
+
+def _judge_crowded(segments: DataFrame, search: _Search, store: Store) -> DataFrame:
+    """Judge segments by aggregations and joins, which shuffle more but spread a frequent core over many tasks."""
+    variants = segments.groupBy("core", "digest", "periodic").agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _RUN)
+    )
+    variants = store(variants, "variants")
+    copies = segments.join(variants.where(F.col("copies") > 1), "digest", "left_semi")
+    cores = variants.groupBy("core").agg(
+        F.sum(search.segment_bytes(F.col("windows"))).alias("core_bytes"),
+        (((F.count("*") > 1) | F.bool_or("periodic")) & (F.min("copies") == 1)).alias("undecided"),
+    )
+    undecided = variants.join(store(cores.where("undecided"), "cores"), "core")
+    return undecided.select(*_RUN, "core", F.lit(False).alias("copied"), "undecided", "core_bytes").unionByName(
+        copies.select(*_RUN, F.lit(True).alias("copied"), F.lit(False).alias("undecided")), allowMissingColumns=True
+    )
+
+
+def _judge(segments: DataFrame, search: _Search, store: Store) -> DataFrame:
+    """Judge segments by core, except in the buckets of cores that hold far more than their share."""
+    bucket = F.pmod(F.xxhash64("core"), F.lit(_CORE_BUCKETS))
+    counts = dict(segments.groupBy(bucket).count().collect())
+    # Twice the average, and on top of that as many segments as a core may have in a shard anyway.
+    most = 2 * sum(counts.values()) // _CORE_BUCKETS + search.shard_bytes // 2 // (search.length * search.width)
+    crowded = [number for number, count in counts.items() if count > most]
+    if not crowded:
+        return _judge_by_core(segments, search)
+    is_crowded = bucket.isin(crowded)
+    others = _judge_by_core(segments.where(~is_crowded), search)
+    return others.unionByName(_judge_crowded(segments.where(is_crowded), search, store))
+
+
+def _judged_segments(parts: DataFrame, search: _Search, store: Store, all_crowded: bool = False) -> DataFrame:
+    """The segments that may hold repeated windows.
+
+    One that is ``copied`` occurs twice as a whole. The ``undecided`` ones, one for each different content, must be
+    compared with the rest of their core, which is ``hot`` if they are too many for one shard.
+    """
+    width, length, span, shard_bytes = search
+    judge = _judge_crowded if all_crowded else _judge
+    is_hot = (F.col("core_bytes") > shard_bytes // 2) & F.lit(span > 1)
+    with workspace(parts.sparkSession) as store_briefly:
+        segments = store_briefly(_segments(parts, width, length, span), "segments")
+        judged = judge(segments, search, store_briefly).where(F.col("copied") | F.col("undecided"))
+        judged = store(judged.select(*_RUN, "core", "copied", "undecided", is_hot.alias("hot")), "judged")
+    return judged.withColumn("width", F.lit(width))
+
+
+def _with_wanted(parts: DataFrame, judged: DataFrame) -> DataFrame:
+    """The parts that have undecided segments, each with a list of those as ``wanted``."""
+    segment = F.struct("width", "start", "windows", "core", "hot")
+    wanted = judged.where("undecided").groupBy(*_PART).agg(F.collect_list(segment).alias("wanted"))
+    # A row that is repeated, id and all, must still give each of its segments only once.
+    return parts.join(wanted, _PART).dropDuplicates(_PART)
+
+
+def _with_text(parts: DataFrame, search: _Search) -> DataFrame:
+    """The ``wanted`` segments of the parts, each with its own text."""
+
     def excerpts(text: Column) -> Column:
         def excerpt(segment: Column) -> Column:
-            size = (segment.windows + length - 1) * width
-            return F.substring(text, (segment.start * width + 1).cast("int"), size.cast("int"))
+            size = search.segment_bytes(segment.windows)
+            return F.substring(text, (segment.start * search.width + 1).cast("int"), size.cast("int"))
 
         return F.transform("wanted", lambda segment: segment.withField("text", excerpt(segment)))
 
-    wanted = segments.groupBy(*_PART).agg(F.collect_list(F.struct("start", "windows", "core", "hot")).alias("wanted"))
-    # A row that is repeated, id and all, must still give each of its segments only once.
-    return parts.join(wanted, _PART).select(*_PART, F.inline(once(F.col("text"), excerpts))).distinct()
+    return parts.select(*_PART, F.inline(once(F.col("text"), excerpts))).drop("width")
 
 
 def _sorted_runs(segments: DataFrame, width: int, length: int, shards: int) -> DataFrame:
@@ -94,59 +195,53 @@ def _sorted_runs(segments: DataFrame, width: int, length: int, shards: int) -> D
     return segments.groupBy(F.pmod(F.xxhash64("core"), F.lit(shards))).applyInArrow(sort_shard, _RUN_SCHEMA)
 
 
-def _repeated_runs(
-    parts: DataFrame, width: int, length: int, span: int, shard_bytes: int, store: Store
-) -> Iterator[DataFrame]:
-    """Tables of runs that together hold every window of the parts whose bytes another window has too."""
-    segments = store(_segments(parts, width, length, span), "segments")
-    variants = segments.groupBy("core", "digest", "periodic").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _RUN)
-    )
-    variants = store(variants, "variants")
-    yield store(segments.join(variants.where(F.col("copies") > 1), "digest", "left_semi").select(*_RUN), "copies")
+def _repeated_runs(judged: DataFrame, wanted_parts: DataFrame, search: _Search, store: Store) -> Iterator[DataFrame]:
+    """Tables of runs that together hold every window of the judged segments whose bytes another window has too."""
+    width, length, span, shard_bytes = search
+    yield judged.where("copied").select(*_RUN)
 
-    cores = variants.groupBy("core").agg(
-        F.sum((F.col("windows") + length - 1) * width).alias("n_bytes"),
-        (((F.count("*") > 1) | F.bool_or("periodic")) & (F.min("copies") == 1)).alias("undecided"),
-    )
-    is_hot = (F.col("n_bytes") > shard_bytes // 2) & F.lit(span > 1)
-    cores = store(cores.where("undecided").select("core", "n_bytes", is_hot.alias("hot")), "cores")
-    bytes_by_heat = dict(cores.groupBy("hot").sum("n_bytes").collect())
-    undecided = store(_with_text(variants.join(cores, "core"), parts, width, length), "undecided")
+    undecided = store(_with_text(wanted_parts, search), "undecided")
+    bytes_by_heat = dict(undecided.groupBy("hot").agg(F.sum(search.segment_bytes(F.col("windows")))).collect())
     if False in bytes_by_heat:
         yield _sorted_runs(undecided.where(~F.col("hot")), width, length, math.ceil(bytes_by_heat[False] / shard_bytes))
     if True in bytes_by_heat:
         hot_parts = undecided.where("hot").select(*TEXT_KEY, (F.col("origin") + F.col("start")).alias("origin"), "text")
-        yield from _repeated_runs(hot_parts, width, length, math.ceil(span / _SPAN_DIVISOR), shard_bytes, store)
+        finer = search._replace(span=math.ceil(span / _SPAN_DIVISOR))
+        rejudged = _judged_segments(hot_parts, finer, store, all_crowded=True)
+        yield from _repeated_runs(rejudged, _with_wanted(hot_parts, rejudged), finer, store)
 
 
-def _covered(texts: DataFrame, width: int, length: int, span: int, shard_bytes: int) -> DataFrame:
-    """For each text that has repeated windows, the stretches ``covered`` by them, sorted by start. They may overlap."""
-    with workspace(texts.sparkSession) as store:
-        parts = texts.select(*TEXT_KEY, F.lit(0).cast("bigint").alias("origin"), "text")
-        found = reduce(DataFrame.union, _repeated_runs(parts, width, length, span, shard_bytes, store))
+def _covered(texts: DataFrame, searches: Sequence[_Search]) -> list[DataFrame]:
+    """Per search, each text that has repeated windows and the stretches ``covered`` by them, sorted by start.
+
+    The stretches may overlap. No two searches may have the same width.
+    """
+
+    def finish(search: _Search, judged: DataFrame) -> DataFrame:
+        own = F.filter("wanted", lambda segment: segment.width == search.width)
+        wanted_parts = _in_symbols(fetched.withColumn("wanted", own).where(F.size("wanted") > 0), search.width)
+        found = reduce(DataFrame.union, _repeated_runs(judged, wanted_parts, search, store))
         start = F.col("origin") + F.col("start")
-        stretch = F.struct(start.alias("start"), (start + F.col("windows") + length - 1).alias("end"))
+        stretch = F.struct(start.alias("start"), (start + F.col("windows") + search.length - 1).alias("end"))
         covered = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(stretch)).alias("covered"))
         return materialize(covered, "repeated-passages")
 
+    with workspace(texts.sparkSession) as store:
+        parts = texts.select(*TEXT_KEY, F.lit(0).cast("bigint").alias("origin"), "text")
+        segments = [_judged_segments(_in_symbols(parts, search.width), search, store) for search in searches]
+        fetched = _with_wanted(parts, reduce(DataFrame.union, segments))
+        if len(searches) > 1:
+            fetched = store(fetched, "wanted-texts")
+        return list(map(finish, searches, segments))
 
-def _repeated_words(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """For each text that has any, the number of its words that are covered by ``length`` repeated words."""
 
-    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words, offsets = split_at_spaces(batch["text"])
-            yield batch.select(TEXT_KEY).append_column("text", Ragged(hashes_of(words), offsets).to_binary())
+def _repeated_words(covered: DataFrame) -> DataFrame:
+    """For each text with ``covered`` stretches of words, the number of words in them."""
 
     def add(so_far: Column, stretch: Column) -> Column:
         end = F.greatest(so_far.end, stretch.end)
         return F.struct(end.alias("end"), (so_far.total + end - F.greatest(so_far.end, stretch.start)).alias("total"))
 
-    texts = texts.select(*TEXT_KEY, "text")
-    hashed = texts.withColumn("text", F.col("text").cast("string")).mapInArrow(hash_words, texts.schema)
-    # A quarter of the words is enough to make a core rare, and the longer span gives fewer segments.
-    covered = _covered(hashed, _WORD_WIDTH, length, math.ceil(length * 3 / 4), shard_bytes)
     nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("end", "total")))
     return covered.select(*TEXT_KEY, F.aggregate("covered", nothing, add).total.alias("n_repeated_words"))
 
@@ -189,11 +284,15 @@ def remove_repeats(
     if report_words is not None and report_words < 1:
         raise ValueError("report_words must be positive")
     keyed = documents.select(F.col("doc_id").cast("bigint"), *text_key(), F.col("text").cast("binary"))
-    marked = keyed.join(_covered(keyed, 1, length, math.ceil(length / 2), shard_bytes), TEXT_KEY, "left")
+    searches = [_Search(1, length, math.ceil(length / 2), shard_bytes)]
+    if report_words:
+        # A quarter of the words is enough to make a core rare, and the longer span gives fewer segments.
+        searches.append(_Search(_WORD_WIDTH, report_words, math.ceil(report_words * 3 / 4), shard_bytes))
+    covered = _covered(keyed, searches)
+    marked = keyed.join(covered[0], TEXT_KEY, "left")
     schema = f"doc_id bigint, n_bytes bigint, removed {_SPANS_TYPE}, kept binary"
     if report_words:
-        counts = _repeated_words(keyed, report_words, shard_bytes)
-        marked = marked.join(counts, TEXT_KEY, "left").fillna(0, "n_repeated_words")
+        marked = marked.join(_repeated_words(covered[1]), TEXT_KEY, "left").fillna(0, "n_repeated_words")
         schema += ", n_repeated_words bigint"
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

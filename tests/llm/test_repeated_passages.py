@@ -8,9 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from snapsift.llm import repeated_passages as removal
 from snapsift.llm.queries import repeated_passages
 from snapsift.llm.repeated_passages import remove_repeats
 from snapsift.llm.suffix_sort import COVER, PERIOD, SuffixSorter
+from snapsift.runtime import scratch
+from tests import support
 from tests.llm.support import ODD_TEXTS, documents_frame, edited, random_words, table_rows, with_clashing_columns
 from tests.support import bag
 
@@ -118,3 +121,46 @@ def test_hot_passages_periodic_texts_and_odd_rows(spark, length):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_documents_or_no_text(spark, rows):
     assert bag(remove_repeats(documents_frame(spark, rows))) == bag(plain_removal(rows, 400))
+
+
+@pytest.fixture
+def step_plans(spark, monkeypatch, capsys):
+    """The plans of all steps that are stored, as they are when no table is small enough to broadcast."""
+    plans, through_table = [], scratch._through_table
+
+    def explained(rows, path):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return through_table(rows, path)
+
+    monkeypatch.setattr(scratch, "_through_table", explained)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+def test_each_search_shuffles_its_digests_once_and_both_fetch_their_texts_in_one_join(spark, tmp_path, step_plans):
+    chance = random.Random(13)
+    words = random_words(chance, 300)
+    near_copies = [" ".join(edited(chance, words, 3)) for _ in range(4)]
+    rows = [*enumerate([*near_copies, "st " * 200, None, ""]), (0, near_copies[0]), (1, " ".join(words[:150]))]
+    rows.append((None, " ".join(words[100:])))
+    documents_frame(spark, rows).write.parquet(f"{tmp_path}/documents")
+    found = remove_repeats(spark.read.parquet(f"{tmp_path}/documents"), report_words=51)
+
+    assert bag(found) == bag(with_last_column(plain_removal(rows, 400), plain_repeated_words(rows, 51)))
+    assert sum(plan.count("Exchange") for plan in step_plans if "digest#" in plan) == 2
+    assert sum("Join" in plan for plan in step_plans if "doc_id#" in plan) == 1
+
+
+def test_the_segments_of_a_frequent_passage_do_not_meet_in_one_task(spark, monkeypatch):
+    chance, largest_groups, judge_by_core = random.Random(14), [], removal._judge_by_core
+    frequent, twice = (" ".join(random_words(chance, 150)) for _ in range(2))
+    rows = list(enumerate([frequent] * 200 + [twice] * 2))
+
+    def measured(segments, search):
+        largest_groups.append(max(count for _, count in segments.groupBy("core").count().collect()))
+        return judge_by_core(segments, search)
+
+    monkeypatch.setattr(removal, "_judge_by_core", measured)
+    assert bag(remove_repeats(documents_frame(spark, rows), shard_bytes=20_000)) == bag(plain_removal(rows, 400))
+    assert largest_groups == [2]
