@@ -9,28 +9,40 @@ from snapsift.functions.dates import is_dated
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Run, sides_of
 from snapsift.layout import Layout
 from snapsift.plans.runs import DeltaJob, raise_failures
+from snapsift.runtime.scratch import materialize
 from snapsift.runtime.storage import Storage, literal_path, unique_name
-from snapsift.sources.backups import Backups, BackupTable
+from snapsift.sources.backups import Backups, BackupTable, tally_lines
 from snapsift.sources.deltas import Delivery, read_deltas
 from snapsift.sources.folders import unsealed
 
 CORRECTIONS_SCHEMA = f"{SNAPSHOT_SCHEMA}, line string, first_copies bigint, final_copies bigint"
 
 
-def publish_as_of_each_night(arrivals: DataFrame, layout: Layout, runs: Sequence[Run]) -> None:
+def tally_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Store each backup's tallies by the day that its lines ``arrived_at``. They give its signature on any night."""
+    by_day = arrivals.withColumn("arrived_at", F.col("arrived_at").cast("date"))
+    return materialize(tally_lines(by_day, "arrived_at"), "arrivals")
+
+
+def publish_as_of_each_night(
+    arrivals: DataFrame, layout: Layout, runs: Sequence[Run], tallies: DataFrame | None = None
+) -> None:
     """Make nightly runs from the lines that had ``arrived_at`` the store by the midnight ending their day.
 
     A backup takes part in two runs, one night apart, and may have grown in between. Runs two days apart
     share no backup, so two passes, one over every other day, give each run its own view. A backup of which
-    nothing has arrived yet counts as empty.
+    nothing has arrived yet counts as empty. A caller that has the ``tallies`` of ``tally_arrivals`` saves a scan.
     """
+    if tallies is None:
+        tallies = tally_arrivals(arrivals.where(is_dated(side.snap_date for side in sides_of(runs))))
     for parity in (0, 1):
         nights = [run for run in runs if run.snap_date.toordinal() % 2 == parity]
         is_later_side = is_dated(run.snap_date for run in nights)
         run_date = F.when(is_later_side, F.col("snap_date")).otherwise(F.date_add("snap_date", 1))
-        seen = arrivals.where(F.col("arrived_at").cast("date") <= run_date)
+        has_arrived = F.col("arrived_at").cast("date") <= run_date
+        seen = arrivals.where(has_arrived)
         backups = BackupTable.announcing(seen, dict.fromkeys(sides_of(runs)))
-        raise_failures(DeltaJob(backups, layout).publish(nights))
+        raise_failures(DeltaJob(backups.with_tallies(tallies.where(has_arrived)), layout).publish(nights))
 
 
 def _corrections(delivery: Delivery) -> DataFrame:

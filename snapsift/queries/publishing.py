@@ -115,9 +115,11 @@ def late_files_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make each night's runs from what had arrived by then, rerun the stale ones and list the corrections."""
     lines = load_table(spark, sf_dir, "snapshot_lines")
     layout = site.empty_layout(spark)
-    runs = collect_runs(snapshot_calendar(lines).where("consecutive"))
-    late_files.publish_as_of_each_night(lines, layout, runs)
-    return late_files.rerun_stale(BackupTable.announcing(lines), layout, runs, layout.deltas.path("corrections"))
+    tallies = late_files.tally_arrivals(lines)
+    runs = collect_runs(snapshot_calendar(tallies).where("consecutive"))
+    late_files.publish_as_of_each_night(lines, layout, runs, tallies)
+    backups = BackupTable.announcing(lines).with_tallies(tallies)
+    return late_files.rerun_stale(backups, layout, runs, layout.deltas.path("corrections"))
 
 
 def requested_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple, Protocol
 
@@ -86,10 +86,32 @@ def in_passes(backups: Backups, since: date = date.min, max_days: int | None = N
     return map(backups.snapshots, date_ranges(per_day, max_days))
 
 
+def _as_items(lines: DataFrame, *kept: str) -> DataFrame:
+    return lines.select(
+        *SNAPSHOT,
+        *kept,
+        F.xxhash64("line").alias("item_hash"),
+        stored_size("line").alias("n_bytes"),
+        F.lit(False).alias("is_gzip"),
+    )
+
+
+def tally_lines(lines: DataFrame, part: str) -> DataFrame:
+    """Per snapshot and value of ``part``, the sums from which an inventory of any choice of parts can be taken."""
+    lanes = (total.alias(f"lane_{n}") for n, total in enumerate(lane_sums(F.col("item_hash"))))
+    parts = _as_items(lines, part).groupBy(*SNAPSHOT, part, "is_gzip")
+    return parts.agg(F.count("item_hash").alias("n_items"), *lanes, F.sum("n_bytes").alias("n_bytes"))
+
+
 def _take_inventory(items: DataFrame) -> dict[Snapshot, Inventory]:
-    """Sum up files or lines, given the snapshot columns, ``item_hash``, ``n_bytes`` and ``is_gzip``."""
+    """Sum up files or lines, given the snapshot columns, ``item_hash``, ``n_bytes`` and ``is_gzip``, or tallies."""
+    if "item_hash" in items.columns:
+        count, lanes = F.count("item_hash"), lane_sums(F.col("item_hash"))
+    else:
+        count = F.zeroifnull(F.sum("n_items"))
+        lanes = [F.sum(name) for name in items.columns if name.startswith("lane_")]
     totals = items.groupBy(*SNAPSHOT).agg(
-        F.concat_ws(":", F.count("item_hash"), *lane_sums(F.col("item_hash"))),
+        F.concat_ws(":", count, *lanes),
         F.coalesce(F.sum("n_bytes"), F.lit(0)),
         F.max(F.when(F.col("is_gzip"), F.col("n_bytes")).otherwise(0)),
     )
@@ -167,10 +189,12 @@ class BackupTable:
     """Backups held as a table with the snapshot columns and ``line``.
 
     ``sidecars`` has ``HEADER_FILES_SCHEMA``. A snapshot exists if it has a row in either, even a null header file.
+    Given ``tallies`` of exactly these rows, from ``tally_lines``, taking an inventory reads no lines.
     """
 
     rows: DataFrame
     sidecars: DataFrame
+    tallies: DataFrame | None = None
     _states: dict[Snapshot, Inventory | None] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -185,6 +209,9 @@ class BackupTable:
         entries = [(*snapshot, header) for snapshot, header in (snapshots or {}).items()]
         return cls(lines, manifest_frame(lines.sparkSession, entries, HEADER_FILES_SCHEMA))
 
+    def with_tallies(self, tallies: DataFrame) -> "BackupTable":
+        return replace(self, tallies=tallies)
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
@@ -205,12 +232,7 @@ class BackupTable:
         return {snapshot: state for snapshot in snapshots if (state := self._states[snapshot])}
 
     def _read_inventory(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, Inventory]:
-        items = self.lines(snapshots).select(
-            *SNAPSHOT,
-            F.xxhash64("line").alias("item_hash"),
-            stored_size("line").alias("n_bytes"),
-            F.lit(False).alias("is_gzip"),
-        )
+        items = _as_items(self.lines(snapshots)) if self.tallies is None else rows_of(self.tallies, snapshots)
         known = rows_of(self.sidecars, snapshots).select(*SNAPSHOT)
         return _take_inventory(items.unionByName(known, allowMissingColumns=True))
 
