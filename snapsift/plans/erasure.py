@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.errors import IncompleteStoreError
+from snapsift.functions.fingerprints import lane_sums
 from snapsift.functions.lines import DELIMITER, stored_size
 from snapsift.keys import SNAPSHOT, SNAPSHOT_SCHEMA, Snapshot
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Area, Kind, Layout
@@ -28,12 +29,32 @@ from snapsift.sources.stored_table import StoredTable
 _REPORT_SCHEMA = f"{SNAPSHOT_SCHEMA}, n_erased bigint, n_kept bigint, n_delta_erased bigint, marker bigint"
 
 
-class _Affected(NamedTuple):
-    """A folder with lines to erase: how many, how many tasks hold its lines, and what stays."""
+class _Tally(NamedTuple):
+    """A folder's lines: how many to erase, how many tasks hold them, what stays and, if published, their signature."""
 
+    header: bytes
     n_erased: int
     n_tasks: int
     kept: Volume
+    signature: str
+
+    @property
+    def content(self) -> tuple:
+        return self.header, self.n_erased, self.kept, self.signature
+
+
+_Tallies = dict[Snapshot, _Tally]
+
+
+def _by_twins(affected: Mapping[Area, _Tallies]) -> dict[tuple[Area, ...], _Tallies]:
+    """The folders, grouped by the areas that hold them with the same header and the same lines."""
+    groups: dict[tuple[Area, ...], _Tallies] = {}
+    for own in affected.values():
+        for snapshot, tally in own.items():
+            holders = (area for area in affected if snapshot in affected[area])
+            twins = tuple(area for area in holders if affected[area][snapshot].content == tally.content)
+            groups.setdefault(twins, {})[snapshot] = tally
+    return groups
 
 
 @dataclass(frozen=True)
@@ -66,10 +87,10 @@ class Erasure:
         entries = []
         for days in date_ranges(Counter(snapshot.snap_date for snapshot in set().union(*listed.values()))):
             due = {area: [one for one in listed[area] if days[0] <= one.snap_date <= days[-1]] for area in areas}
-            erased = dict(zip(areas, concurrently(lambda entry: self._erase(*entry), due.items()), strict=True))
+            tallies = self._erase(due)
             dumped = folders.existing_folders(self.spark, self.layout.dumps, due[backups])
             ensure_dumps(BackupFolders(self.spark, backups), self.layout.dumps, dumped)
-            entries += self._report(due[backups], erased[backups], erased[deltas])
+            entries += self._report(due[backups], tallies[backups], tallies[deltas])
         return manifest_frame(self.spark, entries, _REPORT_SCHEMA)
 
     def superseded_copies(self) -> list[str]:
@@ -103,9 +124,13 @@ class Erasure:
             gone = last.where(F.col("seen") < last.agg(F.max("seen")).first()[0])
             self.closed.replace(gone.select("account").union(self.closed.read()).distinct())
 
-    def _affected(self, area: Area, headers: Mapping[Snapshot, bytes], closed: DataFrame) -> dict[Snapshot, _Affected]:
-        """Find and measure the folders that hold lines of closed accounts, in one scan that shuffles no text."""
-        traits = stored_size("line").alias("n_bytes"), has_leading_mark().alias("marked")
+    def _tally(self, area: Area, snapshots: Collection[Snapshot], closed: DataFrame) -> _Tallies:
+        """Measure the folders that have lines and whose header names the column, in one scan that shuffles no text."""
+        headers = folders.read_sidecars(self.spark, area, snapshots, HEADER_FILE)
+        traits, sums = [stored_size("line").alias("n_bytes"), has_leading_mark().alias("marked")], []
+        if area != self.layout.backups:
+            traits.append(F.xxhash64("line").alias("line_hash"))
+            sums = lane_sums(F.col("line_hash"))
         lines = self._with_accounts(area, headers).select(*SNAPSHOT, "account", *traits)
         judged = lookup(lines, closed.withColumn("erased", F.lit(True)), ["account"], "left")
         stays = F.col("erased").isNull()
@@ -115,37 +140,55 @@ class Erasure:
             F.count_if(stays),
             F.sum(F.when(stays, F.col("n_bytes")).otherwise(0)),
             F.bool_or(stays & F.col("marked")),
+            F.concat_ws(":", *sums),
         )
-        return {
-            Snapshot(*snapshot): _Affected(n_erased, n_tasks, Volume(n_kept, n_kept, n_bytes, 1, marked))
-            for *snapshot, n_erased, n_tasks, n_kept, n_bytes, marked in collect_manifest(totals)
-            if n_erased
-        }
+        tallies = {}
+        for *key, n_erased, n_tasks, n_kept, n_bytes, marked, signature in collect_manifest(totals):
+            snapshot, kept = Snapshot(*key), Volume(n_kept, n_kept, n_bytes, 1, marked)
+            tallies[snapshot] = _Tally(headers[snapshot], n_erased, n_tasks, kept, signature)
+        return tallies
 
-    def _erase(self, area: Area, snapshots: Collection[Snapshot]) -> dict[Snapshot, int]:
-        """Rewrite and seal the folders that need it, and return how many lines each lost.
+    def _erase(self, due: Mapping[Area, Collection[Snapshot]]) -> dict[Area, _Tallies]:
+        """Rewrite and seal the folders that need it, and return the tallies, also of those that did not.
 
-        Only the marker of a published folder counts distinct lines. Backups, which are far larger, are just filtered.
+        An area that is half written or cannot be read does not keep the others from being erased.
         """
-        headers, closed = folders.read_sidecars(self.spark, area, snapshots, HEADER_FILE), self.closed.read()
-        found = self._affected(area, headers, closed)
-        if affected := {snapshot: headers[snapshot] for snapshot in found}:
-            if area != self.layout.backups and (incomplete := folders.unsealed(self.spark, area, affected)):
+        closed, tallies, affected = self.closed.read(), {}, {}
+
+        def inspect(area: Area) -> None:
+            tallies[area] = self._tally(area, due[area], closed)
+            found = {snapshot: tally for snapshot, tally in tallies[area].items() if tally.n_erased}
+            if area != self.layout.backups and (incomplete := folders.unsealed(self.spark, area, found)):
                 raise IncompleteStoreError(f"{area.folder(incomplete[0])} is half written; publish it first")
-            kept = lookup(self._with_accounts(area, affected), closed, ["account"], "left_anti").drop("account")
-            if area == self.layout.backups:
-                volumes = {snapshot: folder.kept for snapshot, folder in found.items()}
-                in_place = lies_by_folder(sum(folder.n_tasks for folder in found.values()), volumes)
-                lines = arrange_lines(kept.withColumn("copies", F.lit(1)), volumes, in_place=in_place)
-                replace_backups(lines, affected, area)
-            else:
-                publish_deltas(count_copies(kept), area, affected, affected)
-        return {snapshot: folder.n_erased for snapshot, folder in found.items()}
-
-    def _report(
-        self, snapshots: Sequence[Snapshot], n_erased: Mapping[Snapshot, int], n_delta_erased: Mapping[Snapshot, int]
-    ) -> list[tuple]:
-        n_kept = count_by_snapshot(BackupFolders(self.spark, self.layout.backups).lines(snapshots))
+            affected[area] = found
+
+        try:
+            concurrently(inspect, due)
+        finally:
+            concurrently(lambda entry: self._rewrite(*entry, closed), _by_twins(affected).items())
+        return tallies
+
+    def _rewrite(self, twins: Sequence[Area], found: _Tallies, closed: DataFrame) -> None:
+        """Replace folders that are the same in all the ``twins`` by what stays of them in the first.
+
+        Only the marker of a published folder counts distinct lines. Backups, which are far larger, are just filtered.
+        """
+        area, *duplicates = twins
+        headers = {snapshot: folder.header for snapshot, folder in found.items()}
+        kept = lookup(self._with_accounts(area, headers), closed, ["account"], "left_anti").drop("account")
+        if area == self.layout.backups:
+            volumes = {snapshot: folder.kept for snapshot, folder in found.items()}
+            in_place = lies_by_folder(sum(folder.n_tasks for folder in found.values()), volumes)
+            lines = arrange_lines(kept.withColumn("copies", F.lit(1)), volumes, in_place=in_place)
+            replace_backups(lines, headers, area)
+        else:
+            publish_deltas(count_copies(kept), area, headers, headers, duplicates)
+
+    def _report(self, snapshots: Sequence[Snapshot], backups: _Tallies, deltas: _Tallies) -> list[tuple]:
+        """Only the backups that have no tally are read, to count their lines."""
+        unread = BackupFolders(self.spark, self.layout.backups).lines(set(snapshots) - backups.keys())
+        n_kept = count_by_snapshot(unread) | {snapshot: tally.kept.n_rows for snapshot, tally in backups.items()}
+        n_erased, n_delta_erased = ({one: tally.n_erased for one, tally in own.items()} for own in (backups, deltas))
         markers = folders.read_sidecars(self.spark, self.layout.deltas, snapshots, MARKER_FILE)
         of_delta = {snapshot: (n_delta_erased.get(snapshot, 0), int(marker)) for snapshot, marker in markers.items()}
         return [(*one, n_erased.get(one, 0), n_kept.get(one, 0), *of_delta.get(one, (None, None))) for one in snapshots]

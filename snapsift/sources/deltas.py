@@ -113,11 +113,15 @@ def publish_deltas(
     area: Area,
     snapshots: Collection[Snapshot],
     headers: Mapping[Snapshot, bytes] | None = None,
+    duplicates: Sequence[Area] = (),
 ) -> dict[Snapshot, DeltaSize]:
-    """Count and write the deltas of ``snapshots``. One without new lines is published empty, with a 0."""
+    """Count and write the deltas of ``snapshots``. One without new lines is published empty, with a 0.
+
+    The ``duplicates`` get the same files as ``area``.
+    """
     with interim_table(counted, "deltas") as stored:
         volumes = measure(stored, Snapshot, snapshots)
-        deliver_or_raise(Delivery(stored, [area], volumes, headers or {}))
+        deliver_or_raise(Delivery(stored, [area, *duplicates], volumes, headers or {}))
     return {snapshot: DeltaSize(volume.n_rows, volume.n_entries) for snapshot, volume in volumes.items()}
 
 

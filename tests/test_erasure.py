@@ -6,6 +6,7 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from snapsift.errors import IncompleteStoreError
 from snapsift.keys import Run
 from snapsift.layout import HEADER_FILE, MARKER_FILE, Kind
 from snapsift.plans import erasure
@@ -13,7 +14,7 @@ from snapsift.plans.runs import DeltaJob
 from snapsift.sources.backups import BackupFolders
 from snapsift.sources.file_sizing import BYTE_ORDER_MARK
 from snapsift.sources.folders import Staging
-from tests.support import bag, file_states, published_lines, put_backup, put_header, settings, sidecar, snap
+from tests.support import bag, file_states, published_lines, put_backup, put_header, put_sealed, settings, sidecar, snap
 
 
 def text_of(file):
@@ -90,3 +91,43 @@ def test_rewritten_backups_keep_leading_byte_order_marks(spark, layout, broadcas
         erase_second_account(spark, layout, orders)
     kept = [(*snapshot, line) for snapshot, lines in orders.items() for line in lines[1:]]
     assert bag(BackupFolders(spark, layout.backups).lines(orders)) == bag(kept)
+
+
+def test_the_report_reads_only_the_backups_without_accounts(spark, layout, monkeypatch):
+    counted, count_by_snapshot = {}, erasure.count_by_snapshot
+    monkeypatch.setattr(erasure, "count_by_snapshot", lambda rows: counted.update(count_by_snapshot(rows)) or counted)
+    put_backup(layout.backups, snap(1, "headless"), ["y|2", ""])
+    report = erase_second_account(spark, layout, {snap(1): ["y|2", "y|2", "", "2"], snap(2): ["z|", "z|"], snap(3): []})
+
+    assert counted == {snap(1, "headless"): 2}
+    counts = {snap(1): (2, 2), snap(2): (0, 2), snap(3): (0, 0), snap(1, "headless"): (0, 2)}
+    counts |= {snap(1, "accounts"): (1, 1), snap(2, "accounts"): (0, 1)}
+    assert report == bag((*snapshot, *own, None, None) for snapshot, own in counts.items())
+
+
+def test_equal_folders_of_two_sinks_are_filtered_once_and_unequal_ones_apart(spark, layout, tmp_path, monkeypatch):
+    layout = replace(layout, dup_root=f"{tmp_path}/drop")
+    for sink, own, header in zip(layout.sinks, "pq", ("id|account", "account|id"), strict=True):
+        for day, lines in {1: ["y|2", "x|1", "x|1", ""], 2: ["y|2", f"{own}|1"], 3: ["1|2", "2|1"]}.items():
+            put_sealed(sink, snap(day), lines, str(len(set(lines))))
+            put_header(sink, snap(day), header if day == 3 else "id|account")
+    filtered, publish_deltas = [], erasure.publish_deltas
+    monkeypatch.setattr(erasure, "publish_deltas", lambda *given: filtered.extend(given[2]) or publish_deltas(*given))
+    erase_second_account(spark, layout, {})
+
+    assert bag(filtered) == bag(map(snap, (1, 2, 2, 3, 3)))
+    for sink, own, by_header in zip(layout.sinks, "pq", ("2|1", "1|2"), strict=True):
+        for day, kept in {1: ["", "x|1", "x|1"], 2: [f"{own}|1"], 3: [by_header]}.items():
+            assert published_lines(sink, snap(day)) == kept
+            assert sidecar(sink, snap(day), MARKER_FILE) == f"{len(set(kept))}\n"
+
+
+def test_a_half_written_duplicate_is_refused_and_the_first_sink_erased_all_the_same(spark, layout, tmp_path):
+    layout = replace(layout, dup_root=f"{tmp_path}/drop")
+    put_sealed(layout.deltas, snap(1), ["x|1", "y|2"], "2")
+    put_backup(layout.sinks[1], snap(1), ["x|1", "y|2"], "part-0.gz")
+    for sink in layout.sinks:
+        put_header(sink, snap(1), "id|account")
+    with pytest.raises(IncompleteStoreError):
+        erase_second_account(spark, layout, {})
+    assert [published_lines(sink, snap(1)) for sink in layout.sinks] == [["x|1"], ["x|1", "y|2"]]
